@@ -15,13 +15,14 @@ _MAX_ROWS_PER_TASK = 1_000_000
 _SHARED_TASKS = 8
 
 
-def arranged(rows: DataFrame, keys: Sequence[str], n_rows: int, min_rows_per_task: int) -> DataFrame:
-    """Partition and sort rows by their keys alone, so that seeded learners repeat their results.
+def learner_tasks(n_rows: int, min_rows_per_task: int) -> int:
+    """How many tasks hold a learner's rows. Learners run many short jobs, so few rows get few tasks."""
+    return max(math.ceil(n_rows / _MAX_ROWS_PER_TASK), min(_SHARED_TASKS, n_rows // min_rows_per_task), 1)
+
 
-    Learners run many short jobs, so few rows are kept in few tasks.
-    """
-    n_tasks = max(math.ceil(n_rows / _MAX_ROWS_PER_TASK), min(_SHARED_TASKS, n_rows // min_rows_per_task), 1)
-    return rows.repartition(n_tasks, *keys).sortWithinPartitions(*keys)
+def arranged(rows: DataFrame, keys: Sequence[str], n_rows: int, min_rows_per_task: int) -> DataFrame:
+    """Partition and sort rows by their keys alone, so that seeded learners repeat their results."""
+    return rows.repartition(learner_tasks(n_rows, min_rows_per_task), *keys).sortWithinPartitions(*keys)
 
 
 def sum_arrays(

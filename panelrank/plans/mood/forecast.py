@@ -115,7 +115,7 @@ def run_tree_forecast(spark: SparkSession, panel: Source, output_dir: str, featu
     forecast = predictions.selectExpr("method_name", *DAY_KEYS, f"{split} AS split_name", "target", "prediction")
     forecast = write_table(forecast, files.child(output_dir, "tree_forecast"))
     errors = regression_errors(forecast.where("split_name = 'test'"), ["method_name"]).collect()
-    append_scores(spark, output_dir, [(row.method_name, "tree", "test_mae", row.mae) for row in errors])
+    append_scores(spark, output_dir, [(row.method_name, "tree", {"test_mae": row.mae}) for row in errors])
     return forecast
 
 
@@ -127,9 +127,8 @@ def run_kernel_forecast(spark: SparkSession, panel: Source, output_dir: str) ->
     forecast = predictions.selectExpr(*DAY_KEYS, f"{split} AS split_name", "target", "prediction")
     forecast = write_table(forecast, files.child(output_dir, "kernel_forecast"))
     errors = {"kernel": regression_errors(forecast.where("split_name = 'test'")), "naive": lookback.persistence_errors(panel)}
-    measured = dict(zip(errors, map_concurrently(spark, lambda table: table.first(), errors.values())))
-    lines = [("components", name, metric, row[metric]) for name, row in measured.items() for metric in ("mse", "mae")]
-    append_scores(spark, output_dir, lines)
+    measured = zip(errors, map_concurrently(spark, lambda table: table.first(), errors.values()))
+    append_scores(spark, output_dir, [("components", name, {"mse": row.mse, "mae": row.mae}) for name, row in measured])
     return forecast
 
 

@@ -12,7 +12,7 @@ from panelrank.sources import files
 from panelrank.sources.delimited import MOOD_CSV, parse_lines
 from panelrank.sources.keyed_table import KeyedTable
 from panelrank.sources.logs import Ingested, ingest_lines, load_lines, load_log
-from panelrank.sources.tables import Source, read_table
+from panelrank.sources.tables import Source, read_table, read_tables
 from panelrank.sources.workspace import materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
@@ -106,5 +106,5 @@ def mood_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mood_upload_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals per person and variable after the uploads are merged into the log."""
-    log, lines = (read_table(spark, data_dir, name) for name in ("mood_log", "mood_csv_lines"))
+    log, lines = read_tables(spark, data_dir, "mood_log", "mood_csv_lines")
     return run_upload_merge(spark, log, lines, scratch_folder(spark, "mood"))

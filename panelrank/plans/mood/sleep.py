@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelrank.functions.sql import literal
+from panelrank.functions.sql import listed, literal
 from panelrank.operators.cleaning import signal_spans, within_spans
 from panelrank.operators.timeseries import activity_spans, with_pause_before
 from panelrank.sources.tables import read_table
@@ -26,22 +26,26 @@ def screen_spans(log: DataFrame) -> DataFrame:
     return activity_spans(readings_of(log, "screen"), "person_id", "logged_at")
 
 
-def sleeps_between(spans: DataFrame) -> DataFrame:
-    """One row per sleep between stretches of screen use, dated the day before waking.
+def with_sleep_before(spans: DataFrame) -> DataFrame:
+    """Add the struct ``sleep`` to stretches of screen use; it is null unless the pause before was a sleep.
 
-    ``sleep_hours`` is the whole pause; ``clock_hours`` leaves out whole days, as a clock face would.
+    A sleep is dated the day before waking. ``sleep_hours`` is the whole pause, and ``clock_hours``
+    leaves out whole days, as a clock face would.
     """
-    pauses = with_pause_before(spans, "person_id").where(
-        f"pause_seconds > {MAX_AWAKE_PAUSE_SECONDS} AND hour(began_at) BETWEEN {FIRST_WAKING_HOUR} AND {LAST_WAKING_HOUR}"
-    )
-    return pauses.selectExpr(
-        "person_id",
+    is_sleep = f"pause_seconds > {MAX_AWAKE_PAUSE_SECONDS} AND hour(began_at) BETWEEN {FIRST_WAKING_HOUR} AND {LAST_WAKING_HOUR}"
+    fields = [
         "paused_at AS slept_at",
         "began_at AS woke_at",
         "date_sub(date(began_at), 1) AS sleep_date",
         "double(pause_seconds) / 3600 AS sleep_hours",
         "bigint(pause_seconds) % 86400 / 3600 AS clock_hours",
-    )
+    ]
+    return with_pause_before(spans, "person_id").selectExpr("*", f"if({is_sleep}, struct({listed(fields)}), NULL) AS sleep")
+
+
+def sleeps_between(spans: DataFrame) -> DataFrame:
+    """One row per sleep between stretches of screen use."""
+    return with_sleep_before(spans).where("sleep IS NOT NULL").select("person_id", "sleep.*")
 
 
 def mood_sleep_periods(spark: SparkSession, data_dir: str) -> DataFrame:

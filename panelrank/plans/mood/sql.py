@@ -215,9 +215,9 @@ CSV_INGEST = rf"""
         SELECT line_no, try_cast(f[1] AS BIGINT) AS row_no, f[2] AS person_id,
                try_cast(f[3] AS TIMESTAMP) AS logged_at, f[4] AS variable_name, try_cast(f[5] AS DOUBLE) AS reading
         FROM unquoted
-        WHERE f[1] ~ '\d{{1,18}}' AND f[2] != '' AND f[4] != '' AND year(logged_at) > 0
-          AND f[3] ~ '\d{{4}}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{{1,6}})?'
-          AND (f[5] IN ('', 'NA') OR f[5] ~ '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?' AND isfinite(reading)))
+        WHERE regexp_full_match(f[1], '\d{{1,18}}') AND f[2] != '' AND f[4] != '' AND year(logged_at) > 0
+          AND regexp_full_match(f[3], '\d{{4}}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{{1,6}})?')
+          AND (f[5] IN ('', 'NA') OR regexp_full_match(f[5], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(reading)))
     SELECT line_no,
            CASE WHEN row_no IS NOT NULL THEN 'ok'
                 WHEN line_text = '"","id","time","variable","value"' THEN 'header' ELSE 'rejected' END AS line_status,

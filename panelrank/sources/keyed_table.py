@@ -38,7 +38,7 @@ class KeyedTable:
             return local_table(self.spark, [], self.schema)
         snapshot = version - version % self.snapshot_every
         if only is not None:
-            rows = self._scan(snapshot, version).join(only.select(*self.keys), list(self.keys), "left_semi")
+            rows = self._scan(snapshot, version).join(only.select(*self.keys).distinct(), list(self.keys), "left_semi")
             return (rows if version == snapshot else keep_last(rows, self.keys, ["version"])).drop("version")
         base = self._scan(snapshot, snapshot).drop("version")
         if version == snapshot:

@@ -1,9 +1,11 @@
 """Logs as jobs receive them: tables, or text files that are parsed on the way in."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from panelrank.operators.ordering import with_row_number
 from panelrank.session import run_concurrently
@@ -24,12 +26,16 @@ class Ingested:
     quarantine: DataFrame
 
 
-def load_log(spark: SparkSession, source: Source, layout: LineFormat) -> DataFrame:
-    """A log with its declared schema. Text files are parsed once, and bad lines reported and skipped."""
+def load_log(spark: SparkSession, source: Source, layout: LineFormat, columns: Sequence[str] = ()) -> DataFrame:
+    """A log with its declared schema, or with only the given columns of it; a table may lack the others.
+
+    Text files are parsed once, and lines that do not fit are reported and skipped.
+    """
+    schema = StructType([layout.schema[name] for name in columns or layout.schema.names])
     if not is_text(spark, source):
-        return conform(as_table(spark, source), layout.schema)
+        return conform(as_table(spark, source), schema)
     lines = spark.read.text(str(source)).selectExpr("value AS line_text")
-    parsed = materialize(parse_lines(lines, layout).drop("line_text"))
+    parsed = materialize(parse_lines(lines, layout).select("line_status", *schema.names))
     rejected = parsed.where("line_status = 'rejected'").count()
     if rejected:
         logger.warning("Skipped %d lines of %s that do not fit the declared schema.", rejected, source)

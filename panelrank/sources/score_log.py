@@ -1,35 +1,32 @@
-"""An append-only CSV log of model scores, shared by all runs that write to one folder."""
+"""An append-only log of model scores, shared by all runs that write to one folder.
 
+Each append is a JSON Lines file of its own, so concurrent runs cannot disturb each other.
+"""
+
+import json
 import logging
-import threading
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelrank.sources import files
-from panelrank.sources.tables import local_table
 
 logger = logging.getLogger(__name__)
 
-SCHEMA = "logged_at timestamp_ntz, run_name string, model_name string, metric string, score double"
-
-_CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
-# Spark stages all appends to a folder in one place, so concurrent ones have to take turns.
-_append_lock = threading.Lock()
+SCHEMA = "logged_at timestamp, run_name string, model_name string, scores map<string, double>"
 
 
-def append_scores(spark: SparkSession, folder: str, scores: Iterable[tuple[str, str, str, float | None]]) -> None:
-    """Report (run, model, metric, score) lines and add them to the log, keeping the earlier ones."""
-    now = datetime.now(timezone.utc).replace(tzinfo=None)
-    lines = [(now, *score) for score in scores]
-    for _, run_name, model_name, metric, score in lines:
-        logger.info("%s of %s (%s): %s", metric, model_name, run_name, score)
-    with _append_lock:
-        writer = local_table(spark, lines, SCHEMA).coalesce(1).write
-        writer.csv(files.child(folder, "score_log"), mode="append", **_CSV_OPTIONS)
+def append_scores(spark: SparkSession, folder: str, lines: Iterable[tuple[str, str, Mapping[str, float | None]]]) -> None:
+    """Report (run, model, scores by metric) lines and add them to ``score_log``, keeping the earlier ones."""
+    now, text = datetime.now(timezone.utc), ""
+    for run_name, model_name, scores in lines:
+        logger.info("Scores of %s (%s): %s", model_name, run_name, scores)
+        entry = {"logged_at": now.isoformat(), "run_name": run_name, "model_name": model_name, "scores": dict(scores)}
+        text += json.dumps(entry) + "\n"
+    files.write_text(spark, files.child(folder, "score_log", f"{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex}.jsonl"), text)
 
 
 def read_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.csv(files.child(folder, "score_log"), schema=SCHEMA, multiLine=True, **_CSV_OPTIONS)
+    return spark.read.json(files.child(folder, "score_log"), schema=SCHEMA)

@@ -18,6 +18,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(files.child(data_dir, f"{name}.parquet"))
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def as_table(spark: SparkSession, source: Source) -> DataFrame:
     """A DataFrame as it is, or the Parquet table at a path."""
     return source if isinstance(source, DataFrame) else spark.read.parquet(str(source))

@@ -69,7 +69,7 @@ def close(actual: object, expected: object) -> bool:
 def assert_rows(actual: DataFrame | pa.Table, expected: list[tuple]) -> None:
     """Compare with rows listed in the order of `records`."""
     found = records(actual)
-    assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}: {found[:20]}"
+    assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}: {found[:3]}"
     for row, wanted in zip(found, expected):
         wrong = {name: (a, b) for name, a, b in zip(actual.schema.names, row, wanted, strict=True) if not close(a, b)}
         assert not wrong, f"{wrong} in {row[:4]}"
