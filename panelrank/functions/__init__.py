@@ -3,4 +3,7 @@
 Each builder takes column names or Spark SQL expressions and returns Spark SQL text, ready for
 ``selectExpr`` or ``expr``. Feature tables hold hundreds of expressions, and text reaches the JVM in
 one call where a chain of ``Column`` operators needs one call per operator.
+
+Long runs of similar values are built with ``transform`` rather than spelled out. Spelled out, they
+generate a method too large for the JVM to compile, which is several times slower.
 """

@@ -1,5 +1,6 @@
 """Calendar features of zoneless timestamps. None of them depends on the session time zone."""
 
+import json
 from collections.abc import Iterable
 from datetime import date
 
@@ -18,9 +19,9 @@ DATE_PARTS = {
 }
 
 
-def date_parts(moment: str, prefix: str) -> dict[str, str]:
-    """Weekday, day of the month, month, week and year, named ``PREFIX_PART``."""
-    return {f"{prefix}_{part}": f"{function}({moment})" for part, function in DATE_PARTS.items()}
+def date_parts(column: str) -> dict[str, str]:
+    """Weekday, day of the month, month, week and year, named ``COLUMN_PART``."""
+    return {f"{column}_{part}": f"{function}({column})" for part, function in DATE_PARTS.items()}
 
 
 def weekday_flags(day: str) -> dict[str, str]:
@@ -28,18 +29,17 @@ def weekday_flags(day: str) -> dict[str, str]:
     return {name: f"int(weekday({day}) = {number})" for number, name in enumerate(WEEKDAY_FLAGS)}
 
 
-def weekday_counts(first_day: str, n_days: str) -> dict[str, str]:
-    """How many Mondays, Tuesdays and so on lie among `n_days` dates starting at `first_day`."""
-    return {
-        name: f"int((greatest({n_days}, 0L) + 6 - pmod({number} - weekday({first_day}), 7)) div 7)"
-        for number, name in enumerate(WEEKDAY_NAMES)
-    }
+def weekday_counts(first_day: str, n_days: str) -> str:
+    """An array of how many Mondays, Tuesdays and so on lie among `n_days` dates starting at `first_day`."""
+    count = f"int((greatest({n_days}, 0L) + 6 - pmod(wanted - weekday({first_day}), 7)) div 7)"
+    return f"transform(sequence(0, 6), wanted -> {count})"
 
 
-def covers_any(first_day: str, n_days: str, days: Iterable[date]) -> str:
-    """Whether any of `days` lies among the `n_days` dates starting at `first_day`."""
-    tests = [f"datediff({literal(day)}, {first_day}) BETWEEN 0 AND {n_days} - 1" for day in days]
-    return f"({' OR '.join(tests) or 'false'})"
+def covered_flags(first_day: str, n_days: str, groups: Iterable[Iterable[date]]) -> str:
+    """An array of one 0/1 flag per group of dates: whether any lies among `n_days` dates from `first_day`."""
+    numbers = json.dumps([[(day - date(1970, 1, 1)).days for day in days] for days in groups])
+    is_covered = f"day >= unix_date({first_day}) AND day < unix_date({first_day}) + {n_days}"
+    return f"transform(from_json('{numbers}', 'array<array<int>>'), days -> int(exists(days, day -> {is_covered})))"
 
 
 def add_days(moment: str, days: str) -> str:

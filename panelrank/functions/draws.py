@@ -49,9 +49,17 @@ def fold_number(keys: Sequence[str], n_folds: int, seed: int = DEFAULT_SEED) ->
 def distinct_below(bound: str, count: int, keys: Sequence[str], purpose: str, seed: int = DEFAULT_SEED) -> str:
     """An array of `count` different integers below `bound`, or all of them if there are fewer.
 
-    Every ordered selection is equally likely: each step widens the range by one, draws a place in it,
-    and moves the earlier draws at or above that place up. Nothing is ever rejected and redrawn.
+    Every ordered selection is equally likely. A few more independent draws than needed nearly always
+    hold enough different ones; where they do not, a slower method that cannot fail takes over.
     """
+    draw = random_below(f"greatest({bound}, 1)", [*keys, "attempt"], purpose, seed)
+    different = f"array_distinct(transform(sequence(1, {count + count // 4}), attempt -> {draw}))"
+    surely = _draw_by_insertion(bound, count, keys, f"{purpose} by insertion", seed)
+    return f"transform(array({different}), tried -> if(size(tried) >= {count}, slice(tried, 1, {count}), {surely}))[0]"
+
+
+def _draw_by_insertion(bound: str, count: int, keys: Sequence[str], purpose: str, seed: int) -> str:
+    """Each step widens the range by one, draws a place in it, and moves the earlier draws from there on up."""
     n_draws = f"least({count}, {bound})"
     draw = random_below("width", [*keys, "width"], purpose, seed)
     places = f"transform(sequence(bigint({bound} - {n_draws} + 1), bigint({bound})), width -> {draw})"

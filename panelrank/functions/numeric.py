@@ -1,8 +1,8 @@
 """Arithmetic that keeps nulls and never fails on a zero divisor."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from panelrank.functions.sql import listed, literal
+from panelrank.functions.sql import array, listed, literal
 
 
 def relative_change(value: str, base: str) -> str:
@@ -25,6 +25,11 @@ def signed_log(value: str) -> str:
     return f"signum({value}) * log1p(abs({value}))"
 
 
+def filled_array(values: Iterable[str], kind: str = "double") -> str:
+    """An array of numbers of one type, with 0 for null."""
+    return f"transform({array(values)}, x -> {kind}(coalesce(x, 0)))"
+
+
 def sorted_median(values: str) -> str:
     """The interpolated median of a sorted array, null for an empty one."""
     lower, upper = f"get({values}, int((size({values}) - 1) div 2))", f"get({values}, int(size({values}) div 2))"

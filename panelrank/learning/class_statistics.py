@@ -5,7 +5,7 @@ occurs in them.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import product
 
 import numpy as np
@@ -82,7 +82,7 @@ def with_probabilities(rows: DataFrame, log_scores: Scores, columns: Mapping[int
     top = greatest(list(columns.values()))
     odds = {name: f"coalesce(exp({name} - {top}), 0D)" for name in columns.values()}
     scored = assign(scored, {**odds, "predicted_label": arg_max(columns)})
-    normalized = assign(scored, {name: f"{name} / {_sum(columns.values())}" for name in columns.values()})
+    normalized = assign(scored, {name: f"try_divide({name}, {_sum(columns.values())})" for name in columns.values()})
     return normalized if log_scores else normalized.where("false")
 
 
@@ -97,5 +97,5 @@ def _centred(features: Sequence[str], means: np.ndarray) -> list[str]:
     return [f"({name} - {literal(mean)})" for name, mean in zip(features, means)]
 
 
-def _sum(terms) -> str:
+def _sum(terms: Iterable[str]) -> str:
     return f"({' + '.join(terms)})"

@@ -20,9 +20,9 @@ def learner_tasks(n_rows: int, min_rows_per_task: int) -> int:
     return max(math.ceil(n_rows / _MAX_ROWS_PER_TASK), min(_SHARED_TASKS, n_rows // min_rows_per_task), 1)
 
 
-def arranged(rows: DataFrame, keys: Sequence[str], n_rows: int, min_rows_per_task: int) -> DataFrame:
+def arranged(rows: DataFrame, keys: Sequence[str], n_tasks: int) -> DataFrame:
     """Partition and sort rows by their keys alone, so that seeded learners repeat their results."""
-    return rows.repartition(learner_tasks(n_rows, min_rows_per_task), *keys).sortWithinPartitions(*keys)
+    return rows.repartition(n_tasks, *keys).sortWithinPartitions(*keys)
 
 
 def sum_arrays(

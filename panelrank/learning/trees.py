@@ -6,7 +6,7 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegre
 from pyspark.sql import DataFrame
 
 from panelrank.functions.draws import DEFAULT_SEED
-from panelrank.learning.data import arranged
+from panelrank.learning.data import arranged, learner_tasks
 from panelrank.operators.encoding import with_vector
 from panelrank.sources.tables import local_table
 
@@ -34,7 +34,7 @@ def forest_importance(
     if n_rows := rows.count():
         vectors = with_vector(rows, features).select(*keys, "features", target)
         forest = RandomForestRegressor(labelCol=target, numTrees=n_trees, maxDepth=depth, seed=DEFAULT_SEED)
-        model = forest.fit(arranged(vectors, keys, n_rows, min_rows_per_task=1000))
+        model = forest.fit(arranged(vectors, keys, learner_tasks(n_rows, min_rows_per_task=1000)))
         importances = model.featureImportances.toArray().tolist()
     ranked = sorted(zip(features, importances), key=lambda pair: (-pair[1], pair[0]))
     records = [(name, importance, rank, rank <= n_selected) for rank, (name, importance) in enumerate(ranked, 1)]

@@ -6,6 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelrank.functions.numeric import filled_array
 from panelrank.functions.sql import array, assign, literal, named
 from panelrank.operators.joins import join_lookup
 from panelrank.operators.ordering import with_row_number
@@ -20,8 +21,7 @@ def one_hot(rows: DataFrame, column: str, values: Mapping[str, object]) -> DataF
 
 def with_vector(rows: DataFrame, columns: Sequence[str], name: str = "features") -> DataFrame:
     """Add a Spark ML vector of numeric expressions, reading a null as 0."""
-    values = array(f"coalesce(double({column}), 0D)" for column in columns)
-    return rows.withColumn(name, array_to_vector(F.expr(values)))
+    return rows.withColumn(name, array_to_vector(F.expr(filled_array(columns))))
 
 
 def sparse_vectors(

@@ -24,9 +24,9 @@ def fold_summary(scores: DataFrame, keys: Sequence[str], metric: str) -> DataFra
     return scores.groupBy(*keys).agg(*named(summary))
 
 
-def accuracy(rows: DataFrame, truth: str, prediction: str) -> float | None:
+def accuracy(rows: DataFrame, is_right: str) -> float | None:
     """The share of rows predicted right, which for single labels equals the micro-averaged F1 score."""
-    return rows.agg(F.expr(f"avg(double(({truth}) = ({prediction})))")).first()[0]
+    return rows.agg(F.expr(f"avg(double({is_right}))")).first()[0]
 
 
 def confusion_counts(rows: DataFrame, keys: Sequence[str], labels: Sequence[int]) -> DataFrame:
@@ -40,8 +40,16 @@ def confusion_counts(rows: DataFrame, keys: Sequence[str], labels: Sequence[int]
     return counted.selectExpr(*keys, "inline(cells)", "accuracy")
 
 
+def mean_hit_metrics(ranks: DataFrame, rank: str, k: int) -> DataFrame:
+    """``hit_ratio`` and ``mean_ndcg`` at `k` over rows that each hold the rank of one relevant item."""
+    return _with_hits(ranks, rank, k).agg(*named({"hit_ratio": "avg(double(hit))", "mean_ndcg": "avg(ndcg)"}))
+
+
 def with_hit_metrics(ranks: DataFrame, rank: str, k: int) -> DataFrame:
-    """Add ``hit`` and ``ndcg`` at `k` for one relevant item per row, and their means over all rows."""
-    scored = assign(ranks, {"hit": f"{rank} <= {k}", "ndcg": f"if({rank} <= {k}, 1 / log2({rank} + 1), 0D)"})
-    means = scored.agg(F.expr("struct(avg(double(hit)) AS hit_ratio, avg(ndcg) AS mean_ndcg)")).scalar()
-    return scored.withColumn("_means", means).select(*scored.columns, "_means.*")
+    """Add each row's ``hit`` and ``ndcg`` at `k`, and their means over all rows."""
+    scored, means = _with_hits(ranks, rank, k), mean_hit_metrics(ranks, rank, k).selectExpr("struct(*)")
+    return scored.withColumn("_means", means.scalar()).select(*scored.columns, "_means.*")
+
+
+def _with_hits(ranks: DataFrame, rank: str, k: int) -> DataFrame:
+    return assign(ranks, {"hit": f"{rank} <= {k}", "ndcg": f"if({rank} <= {k}, 1 / log2({rank} + 1), 0D)"})

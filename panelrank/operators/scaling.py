@@ -8,9 +8,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from panelrank.functions.sql import assign, literal, named
-from panelrank.operators.reshape import stack_columns
+from panelrank.functions.sql import array, assign, literal
 from panelrank.sources import files
 
 
@@ -27,11 +27,12 @@ class Scaler:
 
     def scaled(self, column: str) -> str:
         """The expression for a column's scaled value."""
-        start, width = self._start_and_width(column)
-        unit = f"({column} - {start}) / {width}"
-        if (self.low, self.high) == (0, 1):
-            return unit
-        return f"{unit} * {literal(self.high - self.low)} + {literal(self.low)}"
+        return self._scale(column, *self._start_and_width(column))
+
+    def scaled_array(self) -> str:
+        """The expression for the array of all scaled columns."""
+        starts, widths = map(array, zip(*map(self._start_and_width, self.ranges)))
+        return f"transform({array(self.ranges)}, (x, i) -> {self._scale('x', f'{starts}[i]', f'{widths}[i]')})"
 
     def unscaled(self, column: str, value: str) -> str:
         """The expression that takes a scaled `value` back to the units of `column`."""
@@ -48,6 +49,12 @@ class Scaler:
     def load(cls, spark: SparkSession, path: str) -> "Scaler":
         return cls(**files.read_json(spark, path))
 
+    def _scale(self, value: str, start: str, width: str) -> str:
+        unit = f"({value} - {start}) / {width}"
+        if (self.low, self.high) == (0, 1):
+            return unit
+        return f"{unit} * {literal(self.high - self.low)} + {literal(self.low)}"
+
     def _start_and_width(self, column: str) -> tuple[str, str]:
         start, end = self.ranges[column]
         return literal(start), literal(None if start is None else (end - start) or 1.0)
@@ -55,22 +62,21 @@ class Scaler:
 
 def fit_min_max(rows: DataFrame, columns: Sequence[str], low: float = 0.0, high: float = 1.0) -> Scaler:
     """Scale so that the fitted rows lie from `low` to `high`."""
-    return Scaler(_fit_ranges(rows, columns, "min(value)", "max(value)"), low, high)
+    return Scaler(_statistics(rows, columns, ["min", "max"]), low, high)
 
 
 def fit_standard(rows: DataFrame, columns: Sequence[str]) -> Scaler:
     """Scale to mean 0 and population standard deviation 1; a constant column becomes 0."""
-    mean = "if(min(value) = max(value), min(value), avg(value))"
-    return Scaler(_fit_ranges(rows, columns, mean, f"{mean} + if(min(value) = max(value), 0, stddev_pop(value))"))
+    moments = _statistics(rows, columns, ["min", "max", "avg", "stddev_pop"])
+    return Scaler({name: (low, high) if low == high else (mean, mean + std) for name, (low, high, mean, std) in moments.items()})
 
 
 def fit_max_abs(rows: DataFrame, columns: Sequence[str]) -> Scaler:
     """Divide by the largest absolute value, which keeps zeros and thus sparsity."""
-    return Scaler(_fit_ranges(rows, columns, "0D", "max(abs(value))"))
+    extremes = _statistics(rows, columns, ["min", "max"])
+    return Scaler({name: (0.0, max(abs(end or 0.0) for end in ends)) for name, ends in extremes.items()})
 
 
-def _fit_ranges(rows: DataFrame, columns: Sequence[str], start: str, end: str) -> dict[str, tuple]:
-    cells = stack_columns(rows, [f"double({name})" for name in columns])
-    ranges = cells.groupBy("column_no").agg(*named({"range_start": start, "range_end": end}))
-    found = {columns[number]: (first, last) for number, first, last in ranges.collect()}
-    return {name: found.get(name, (None, None)) for name in columns}
+def _statistics(rows: DataFrame, columns: Sequence[str], functions: Sequence[str]) -> dict[str, list[float | None]]:
+    wanted = array(array(f"double({function}({name}))" for function in functions) for name in columns)
+    return dict(zip(columns, rows.agg(F.expr(wanted)).first()[0]))

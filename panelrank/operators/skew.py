@@ -28,6 +28,9 @@ SMALL_TABLE_TASKS = 8
 # A group at the size limit shows up about this often among the rows that are probed.
 _PROBES_PER_SLICE = 100
 
+_MIN_TASK_BYTES = 1 << 20
+_ROW_GROUP_BYTES = 16 << 20
+
 
 @dataclass(frozen=True)
 class LargeGroups:
@@ -83,6 +86,13 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(task_count(rows), *keys)
 
 
+def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Deal a table over the cores if its files are too small to give each core a piece."""
+    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(cores, size // _MIN_TASK_BYTES)
+    return rows.repartition(n_tasks, key) if n_tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
+
+
 def find_large_groups(rows: DataFrame, keys: Sequence[str]) -> LargeGroups | None:
     """Estimate from a thin probe of the rows which groups exceed the slice size."""
     spark = rows.sparkSession
@@ -109,11 +119,9 @@ def split_large_groups(rows: DataFrame, keys: Sequence[str], probe: DataFrame |
     `probe` is a table that is cheap to scan and has about as many rows per key, such as the raw log
     behind `rows`, or `rows` itself. Without one, `rows` is stored first so that it is computed once.
     """
-    if is_small(rows):
-        return GroupSplit(rows)
     if probe is None:
-        rows = probe = materialize(rows)
-    found = find_large_groups(probe, keys)
+        rows = probe = reusable(rows)
+    found = None if is_small(rows) else find_large_groups(probe, keys)
     if found is None:
         return GroupSplit(rows)
     marked = found.mark(rows if rows is probe else materialize(rows))

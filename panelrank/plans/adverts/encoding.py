@@ -10,6 +10,7 @@ from panelrank.operators.encoding import count_tokens, encode_tokens, number_voc
 from panelrank.operators.joins import union_all
 from panelrank.operators.profiling import approx_quantiles
 from panelrank.operators.reshape import stack_columns
+from panelrank.operators.skew import use_all_cores
 from panelrank.session import map_concurrently
 from panelrank.sources import files
 from panelrank.sources.logs import load_lines
@@ -35,7 +36,7 @@ def parse_impressions(lines: DataFrame, labelled: bool = True) -> DataFrame:
     A valid line holds a label of 0 or 1 (unless unlabelled), 13 integers and 26 tokens, between tabs.
     """
     fields = ["[01]"] * labelled + [r"(?:-?\d{1,15})?+"] * N_NUMBERS + [r"[^\t]*+"] * N_TOKENS
-    valid = lines.where("line_text RLIKE " + literal(r"\A" + r"\t".join(fields) + r"\z"))
+    valid = use_all_cores(lines, "line_no").where("line_text RLIKE " + literal(r"\A" + r"\t".join(fields) + r"\z"))
     return valid.selectExpr("line_no", r"split(line_text, '\t', -1) AS fields").selectExpr(
         "line_no",
         f"int({'fields[0]' if labelled else 'NULL'}) AS label",

@@ -5,8 +5,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from panelrank.functions.draws import split_name
-from panelrank.functions.numeric import signed_log
-from panelrank.functions.sql import array, assign
+from panelrank.functions.numeric import filled_array, signed_log
+from panelrank.functions.sql import assign
 from panelrank.learning.embeddings import EmbeddingModel, Shards, Training, slots_of
 from panelrank.learning.networks import FactorizationMachine
 from panelrank.operators.metrics import accuracy
@@ -17,7 +17,7 @@ from panelrank.sources import files
 from panelrank.sources.logs import load_lines
 from panelrank.sources.score_log import append_scores
 from panelrank.sources.tables import Source, read_table, write_table
-from panelrank.sources.workspace import materialize, scratch_folder
+from panelrank.sources.workspace import dropping_intermediates, materialize, scratch_folder
 
 VALIDATION_SPLIT = {"validation": 0.1}
 
@@ -29,6 +29,7 @@ MODELS = {
 }
 
 
+@dropping_intermediates()
 def run_click_model(
     spark: SparkSession,
     lines: Source,
@@ -53,7 +54,7 @@ def run_click_model(
         "line_no",
         "split_name",
         f"{slots_of([f'token_ids[{place}]' for place in range(N_TOKENS)])} AS slots",
-        f"{array(f'float(coalesce({scaler.scaled(name)}, 0))' for name in NUMBERS)} AS numbers",
+        f"{filled_array(map(scaler.scaled, NUMBERS), 'float')} AS numbers",
         "label AS target",
     )
 
@@ -66,7 +67,7 @@ def run_click_model(
     scored = model.predict(everything, ["line_no", "split_name", "target"])
     scored = scored.selectExpr("line_no", "split_name", "target AS label", "probabilities[1] AS click_prob")
     scored = write_table(scored, files.child(folder, "predictions"))
-    score = accuracy(scored.where("split_name = 'validation'"), "label", "int(click_prob > 0.5)")
+    score = accuracy(scored.where("split_name = 'validation'"), "label = int(click_prob > 0.5)")
     append_scores(spark, output_dir, [("clicks", model_name, {"validation_accuracy": score})])
     return scored
 

@@ -17,7 +17,7 @@ from panelrank.functions.draws import fold_number, split_name
 from panelrank.functions.numeric import clip
 from panelrank.functions.sql import array, assign, literal
 from panelrank.learning.components import FoldMoments, Projection
-from panelrank.learning.data import arranged
+from panelrank.learning.data import arranged, learner_tasks
 from panelrank.learning.kernel import KernelProblem, fit_kernel_models, predict_kernel_models
 from panelrank.learning.trees import fit_regression_tree
 from panelrank.operators.encoding import with_vector
@@ -30,7 +30,7 @@ from panelrank.session import map_concurrently, run_concurrently
 from panelrank.sources import files
 from panelrank.sources.score_log import append_scores
 from panelrank.sources.tables import Source, as_table, local_table, write_table
-from panelrank.sources.workspace import cached, materialize, scratch_folder
+from panelrank.sources.workspace import cached, dropping_intermediates, materialize, scratch_folder
 
 METHODS = ("listed", "components")
 SWEPT_WINDOWS = (2, 3, 4, 7)
@@ -38,6 +38,7 @@ SWEPT_WINDOWS = (2, 3, 4, 7)
 # The 'components' method keeps the first components that together explain this share of the variance.
 KEPT_VARIANCE = 0.95
 
+_MIN_TREE_ROWS = 5000
 _KEPT = [*DAY_KEYS, "fold", "target"]
 
 
@@ -83,13 +84,13 @@ class Experiment:
             training = _vectors(laid_out.where(f"fold != {problem.held_out}"), trial.method, problem.inputs)
             with cached(training.select("features", "target")) as vectors:
                 tree = fit_regression_tree(vectors)
-            scored = self.rows.where(f"fold = {problem.held_out}") if held_out_only else self.rows
+            scored = self.rows.where(f"fold = {problem.held_out}").coalesce(n_tasks) if held_out_only else self.rows
             return tree.transform(_vectors(scored, trial.method, problem.inputs)).selectExpr(
                 f"{literal(trial.method)} AS method_name", *_KEPT, f"{clip('prediction', *problem.target_range)} AS prediction"
             )
 
-        n_rows = sum(self.fold_rows.values())
-        with cached(arranged(self.rows, DAY_KEYS, n_rows, min_rows_per_task=5000 * max(1, len(self.trials)))) as laid_out:
+        n_tasks = learner_tasks(sum(self.fold_rows.values()), _MIN_TREE_ROWS * max(1, len(self.trials)))
+        with cached(arranged(self.rows, DAY_KEYS, n_tasks)) as laid_out:
             predictions = map_concurrently(self.rows.sparkSession, fit_and_predict, self.trials)
         return union_all(predictions) if predictions else self._no_predictions()
 
@@ -107,6 +108,7 @@ class Experiment:
         return self.rows.selectExpr(f"explode({methods}) AS method_name", *_KEPT, f"{literal(None)} AS prediction")
 
 
+@dropping_intermediates()
 def run_tree_forecast(spark: SparkSession, panel: Source, output_dir: str, feature_file: str | None = None) -> DataFrame:
     """Fit a tree per feature set on 85% of the rows, store ``tree_forecast`` and log the test errors."""
     split = split_name(DAY_KEYS, lookback.TEST_SPLIT)
@@ -119,6 +121,7 @@ def run_tree_forecast(spark: SparkSession, panel: Source, output_dir: str, featu
     return forecast
 
 
+@dropping_intermediates()
 def run_kernel_forecast(spark: SparkSession, panel: Source, output_dir: str) -> DataFrame:
     """Fit a kernel regression on components, store ``kernel_forecast``, and log its and the naive errors."""
     panel, split = as_table(spark, panel), split_name(DAY_KEYS, lookback.THREE_WAY_SPLIT)
@@ -132,6 +135,7 @@ def run_kernel_forecast(spark: SparkSession, panel: Source, output_dir: str) ->
     return forecast
 
 
+@dropping_intermediates()
 def compare_models(panel: DataFrame, listed: Sequence[str], n_folds: int = lookback.N_FOLDS) -> DataFrame:
     """Cross-validate both learners with both feature sets on the same folds, beside the naive forecast."""
     spark, folds = panel.sparkSession, range(n_folds)
@@ -156,6 +160,7 @@ def compare_models(panel: DataFrame, listed: Sequence[str], n_folds: int = lookb
     return local_table(spark, records, schema)
 
 
+@dropping_intermediates()
 def sweep_windows(
     panel: DataFrame, listed: Sequence[str], windows: Sequence[int] = SWEPT_WINDOWS, n_folds: int = lookback.N_FOLDS
 ) -> DataFrame:

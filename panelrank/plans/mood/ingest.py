@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from panelrank.functions.sql import named
 from panelrank.operators.cleaning import keep_last
 from panelrank.operators.joins import join_lookup
+from panelrank.operators.skew import use_all_cores
 from panelrank.session import run_concurrently
 from panelrank.sources import files
 from panelrank.sources.delimited import MOOD_CSV, parse_lines
 from panelrank.sources.keyed_table import KeyedTable
 from panelrank.sources.logs import Ingested, ingest_lines, load_lines, load_log
 from panelrank.sources.tables import Source, read_table, read_tables
-from panelrank.sources.workspace import materialize, scratch_folder
+from panelrank.sources.workspace import dropping_intermediates, materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -65,7 +66,7 @@ class MoodStore:
         version = self.version()
         if version < 0:
             raise files.MissingStateError(f"{self.store_dir} holds no phone log yet. Initialize it first.")
-        valid = parse_lines(load_lines(self.spark, lines), MOOD_CSV).drop("line_text", "line_status")
+        valid = parse_lines(use_all_cores(load_lines(self.spark, lines), "line_no"), MOOD_CSV).drop("line_text", "line_status")
         upload = keep_last(materialize(valid).dropna(subset="row_no"), ["row_no"], ["line_no"])
         upload = materialize(upload.selectExpr("* EXCEPT (line_no)", "true AS uploaded"))
         replaced = materialize(self._log.read(version, only=upload))
@@ -87,6 +88,7 @@ def run_csv_ingest(spark: SparkSession, lines: Source, output_dir: str) -> Inges
     return ingest_lines(spark, lines, MOOD_CSV, output_dir)
 
 
+@dropping_intermediates()
 def run_upload_merge(spark: SparkSession, log: Source, lines: Source, store_dir: str) -> DataFrame:
     """Merge an upload into the stored log, which is first made from `log` if need be; return the totals."""
     store = MoodStore(spark, store_dir)

@@ -23,7 +23,7 @@ from panelrank.plans.mood.panel import daily_panel, mood_daily_panel
 from panelrank.session import run_concurrently
 from panelrank.sources import files
 from panelrank.sources.tables import Source, as_table, local_table, read_table, write_table
-from panelrank.sources.workspace import materialize, scratch_folder
+from panelrank.sources.workspace import dropping_intermediates, materialize, scratch_folder
 
 WINDOW_DAYS = 7
 N_FOLDS = 10
@@ -70,6 +70,7 @@ def listed_features(spark: SparkSession, feature_file: str | None = None) -> lis
     return files.read_column_list(spark, feature_file, LOOKBACK_FEATURES, (__package__, "listed_features.txt"))
 
 
+@dropping_intermediates()
 def run_model_matrix(spark: SparkSession, panel: Source, output_dir: str, feature_file: str | None = None) -> DataFrame:
     """Store ``model_matrix``: listed features scaled from -1 to 1, with split, fold and person index.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrank.functions.dates import weekday_flags
-from panelrank.functions.sql import listed, literal, named
+from panelrank.functions.sql import array, assign, listed, literal, named
 from panelrank.operators.cleaning import cut_before, drop_negative, within_spans
 from panelrank.operators.quantiles import describe_groups, describe_small_groups
 from panelrank.operators.reshape import pivot_mean
@@ -20,7 +20,7 @@ from panelrank.sources import files
 from panelrank.sources.delimited import MOOD_CSV
 from panelrank.sources.logs import load_log
 from panelrank.sources.tables import Source, read_table, write_table
-from panelrank.sources.workspace import scratch_folder
+from panelrank.sources.workspace import dropping_intermediates, scratch_folder
 
 # A missing score is carried over from at most this many of the person's earlier days.
 FILL_LIMIT = 7
@@ -61,6 +61,7 @@ def daily_statistics(log: DataFrame) -> DataFrame:
     return _widen(days, columns.SCORES, {}, fill_limit=None)
 
 
+@dropping_intermediates()
 def run_daily_panel(
     spark: SparkSession, log: Source, output_dir: str, start_dates: Mapping[str, date] = columns.START_DATES
 ) -> DataFrame:
@@ -101,16 +102,18 @@ def _summarise_days(readings: DataFrame, prepare: Callable[[DataFrame], DataFram
 
 def _widen(days: DataFrame, scores: tuple[str, ...], extra: Mapping[str, str], fill_limit: int | None) -> DataFrame:
     def statistic(variable: str, name: str) -> str:
-        value = f"statistics[{literal(variable)}][{columns.DURATION_STATISTICS.index(name)}]"
+        value = f"{column_name(variable)}[{columns.DURATION_STATISTICS.index(name)}]"
         return f"coalesce(bigint({value}), 0)" if name == "count" else value
 
-    unused = f"array_repeat(0D, {len(columns.DURATION_STATISTICS)})"
+    variables = (*scores, *columns.DURATIONS, *columns.EVENTS)
+    by_variable = days.select(*DAY_KEYS, *named({**{column_name(v): f"statistics[{literal(v)}]" for v in variables}, **extra}))
+    unused = array(["0D"] * len(columns.DURATION_STATISTICS))
     wide = {f"{column_name(v)}_{name}": statistic(v, name) for v in scores for name in columns.SCORE_STATISTICS}
-    wide |= {column_name(v): f"coalesce(statistics[{literal(v)}], {unused})" for v in columns.DURATIONS}
+    wide |= {name: f"coalesce({name}, {unused})" for name in columns.DAILY_ARRAYS}
     wide |= {f"{v}_count": statistic(v, "count") for v in columns.EVENTS}
-    table = days.select(*DAY_KEYS, *named({**wide, **extra, **weekday_flags("log_date")}))
-    levels = columns.statistic_columns(scores, columns.LEVEL_STATISTICS)
-    return forward_fill(spread(table, ["person_id"]), *DAY_KEYS, levels, fill_limit)
+    table = spread(by_variable, ["person_id"]).select(*DAY_KEYS, *named(wide), *extra)
+    filled = forward_fill(table, *DAY_KEYS, columns.statistic_columns(scores, columns.LEVEL_STATISTICS), fill_limit)
+    return assign(filled, weekday_flags("log_date"))
 
 
 def mood_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:

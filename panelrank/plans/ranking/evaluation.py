@@ -22,7 +22,7 @@ from panelrank.plans.ranking.scores import (
 )
 from panelrank.sources.score_log import append_scores
 from panelrank.sources.tables import Source, as_table, local_table, read_tables
-from panelrank.sources.workspace import scratch_folder
+from panelrank.sources.workspace import dropping_intermediates, scratch_folder
 
 _METRICS = ("ndcg", "tied_ndcg")
 
@@ -38,6 +38,7 @@ def leaderboard(scores: DataFrame, log: DataFrame, rules: Mapping[str, Rule] = W
     return searches.groupBy("model_name", "weighting").agg(*named(means))
 
 
+@dropping_intermediates()
 def run_leaderboard(
     spark: SparkSession,
     scores: Source,

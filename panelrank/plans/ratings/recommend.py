@@ -8,10 +8,12 @@ from panelrank.functions.draws import DEFAULT_SEED
 from panelrank.learning.data import arranged, learner_tasks
 from panelrank.operators.inner_products import top_inner_products
 from panelrank.operators.joins import join_lookup
+from panelrank.operators.metrics import with_hit_metrics
 from panelrank.operators.ordering import dense_index
+from panelrank.plans.ratings.negatives import Interactions, rank_held_out
 from panelrank.plans.ratings.popularity import TOP_K
 from panelrank.plans.ratings.split import PAIR, latest_ratings
-from panelrank.session import map_concurrently
+from panelrank.session import map_concurrently, run_concurrently
 from panelrank.sources.tables import read_table
 from panelrank.sources.workspace import materialize
 
@@ -34,7 +36,7 @@ def learn_factors(ratings: DataFrame, n_factors: int = N_FACTORS, n_sweeps: int
     numbered = join_lookup(numbered, items.toDF("item_id", "item"), ["item_id"], probe=liked)
     n_blocks = learner_tasks(n_likes, _RATINGS_PER_BLOCK)
     als = ALS(rank=n_factors, maxIter=n_sweeps, implicitPrefs=True, alpha=10.0, regParam=0.05, seed=DEFAULT_SEED)
-    likes = arranged(numbered.select("user", "item", F.lit(1.0).alias("rating")), ["user", "item"], n_likes, _RATINGS_PER_BLOCK)
+    likes = arranged(numbered.select("user", "item", F.lit(1.0).alias("rating")), ["user", "item"], n_blocks)
     model = als.setNumBlocks(n_blocks).fit(likes)
 
     def store(side: tuple[DataFrame, DataFrame]) -> DataFrame:
@@ -52,6 +54,26 @@ def recommend_unseen(log: DataFrame, k: int = TOP_K) -> DataFrame:
     return top_inner_products(users, items, ratings.select(*PAIR), N_FACTORS, k).join(unseen, "user_id")
 
 
+def least_squares_metrics(log: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Learn factors without the held-out ratings, and rank each held-out item in its evaluation list."""
+    interactions = Interactions(log)
+    candidates, (users, items) = run_concurrently(
+        log.sparkSession,
+        lambda: materialize(interactions.evaluation_candidates()),
+        lambda: learn_factors(materialize(interactions.training.select(*PAIR, "rating"))),
+    )
+    paired = join_lookup(candidates, users.toDF("user_id", "taste"), ["user_id"])
+    paired = join_lookup(paired, items, ["item_id"], probe=candidates)
+    product = " + ".join(f"double(taste[{i}]) * factors[{i}]" for i in range(N_FACTORS))
+    ranks = rank_held_out(paired.selectExpr("*", f"coalesce({product}, 0D) AS score"))
+    return with_hit_metrics(materialize(ranks), "test_rank", k)
+
+
+def recommender_least_squares_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hit ratio and NDCG at 10 of the kind of factors behind the recommendations, per user and overall."""
+    return least_squares_metrics(read_table(spark, data_dir, "rating_log"))
+
+
 def recommender_top_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten recommendations for every user."""
     return recommend_unseen(read_table(spark, data_dir, "rating_log"))

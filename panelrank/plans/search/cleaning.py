@@ -14,7 +14,7 @@ from panelrank.plans.search.results import distinct_results
 from panelrank.session import run_concurrently
 from panelrank.sources import files
 from panelrank.sources.tables import Source, as_table, read_stored, read_table, write_csv, write_table
-from panelrank.sources.workspace import materialize, scratch_folder
+from panelrank.sources.workspace import dropping_intermediates, materialize, scratch_folder
 
 DISTANCE, LOCATION_SCORE, COUNTRY = "orig_destination_distance", "prop_location_score2", "prop_country_id"
 
@@ -72,11 +72,13 @@ class CleaningState:
         return imputation.clip_columns(filled, self.clip_bounds)
 
 
+@dropping_intermediates()
 def run_cleaning_fit(spark: SparkSession, log: Source, state_dir: str) -> CleaningState:
     """Fit and store the statistics that fill and clip search results."""
     return CleaningState.fit(reusable(distinct_results(as_table(spark, log), FITTED_COLUMNS)), state_dir)
 
 
+@dropping_intermediates()
 def run_pair_distances(spark: SparkSession, log: Source, output_dir: str) -> DataFrame:
     """Write ``country_pair_distances``, the symmetric CSV table of median distances between countries."""
     pairs = materialize(_pair_medians(distinct_results(as_table(spark, log), [*COUNTRY_PAIR, DISTANCE])))
@@ -85,6 +87,7 @@ def run_pair_distances(spark: SparkSession, log: Source, output_dir: str) -> Dat
     return write_csv(named, files.child(output_dir, "country_pair_distances"))
 
 
+@dropping_intermediates()
 def run_location_quartiles(spark: SparkSession, log: Source, output_dir: str) -> DataFrame:
     """Write ``country_location_quartiles``, the CSV table of what fills each country's missing scores."""
     results = reusable(distinct_results(as_table(spark, log), [COUNTRY, LOCATION_SCORE]))

@@ -53,15 +53,18 @@ FEATURE_ARRAYS = {
     "holiday_flags": [f"holiday_{name}" for name in HOLIDAY_NAMES],
 }
 
-FEATURES = [
+FEATURE_COLUMNS = [
     *SEGMENT_COLUMNS,
     *MEASURES,
     *[f"srchdate_{part}" for part in (*DATE_PARTS, "hour")],
-    *[entry for entries in FEATURE_ARRAYS.values() for entry in entries],
+    *FEATURE_ARRAYS,
     *PRICE_STATISTICS,
     *[f"diff_{name}" for name in PRICE_LEVELS],
 ]
 
+# All features, each array entry by its own name.
+FEATURES = [entry for name in FEATURE_COLUMNS for entry in FEATURE_ARRAYS.get(name, [name])]
+
 # The eight features that carry most of the signal; the quick classifiers use only these.
 CORE_FEATURES = (
     "random_bool",

@@ -5,14 +5,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelrank.functions.dates import add_days, covers_any, date_parts, weekday_counts
+from panelrank.functions.dates import add_days, covered_flags, date_parts, weekday_counts
 from panelrank.functions.labels import GRADED
 from panelrank.functions.numeric import relative_change
-from panelrank.functions.sql import assign
+from panelrank.functions.sql import array, assign
 from panelrank.operators.expanding import with_expanding_statistics
 from panelrank.operators.imputation import clip_columns
 from panelrank.operators.joins import union_all
-from panelrank.operators.reshape import pack_arrays
 from panelrank.plans.search import columns
 from panelrank.plans.search.cleaning import CleaningState
 from panelrank.plans.search.columns import KEYS
@@ -23,7 +22,7 @@ from panelrank.sources import files
 from panelrank.sources.delimited import SEARCH_TEST_CSV, SEARCH_TRAIN_CSV
 from panelrank.sources.logs import load_log
 from panelrank.sources.tables import Source, as_table, read_stored, read_table, read_tables, write_table
-from panelrank.sources.workspace import materialize, scratch_folder
+from panelrank.sources.workspace import dropping_intermediates, materialize, scratch_folder
 
 # Only these columns of a log are read. The others are mostly null or give the outcome away.
 USED_COLUMNS = ("date_time", *columns.SEGMENT_COLUMNS, *columns.MEASURES)
@@ -38,16 +37,19 @@ def with_stay_features(results: DataFrame, holidays: Mapping[str, Sequence[date]
     """Add the date parts of search, check-in and check-out, and the weekdays and holidays of the stay."""
     checkin = add_days("date_time", "srch_booking_window")
     stay = {
+        "srchdate": "date(date_time)",
         "checkin": f"date({checkin})",
         "checkout": f"date({add_days(checkin, 'srch_length_of_stay')})",
-        "srchdate": "date(date_time)",
         "n_dates": "floor(srch_length_of_stay) + 1",
     }
-    features = {"srchdate_hour": "hour(date_time)", **weekday_counts("checkin", "n_dates")}
-    for day in ("srchdate", "checkin", "checkout"):
-        features |= date_parts(day, prefix=day)
-    for name in columns.HOLIDAY_NAMES:
-        features[f"holiday_{name}"] = f"int({covers_any('checkin', 'n_dates', holidays.get(name, ()))})"
+    features = {
+        **date_parts("srchdate"),
+        "srchdate_hour": "hour(date_time)",
+        "checkin_parts": array(date_parts("checkin").values()),
+        "checkout_parts": array(date_parts("checkout").values()),
+        "weekday_counts": weekday_counts("checkin", "n_dates"),
+        "holiday_flags": covered_flags("checkin", "n_dates", [holidays.get(name, ()) for name in columns.HOLIDAY_NAMES]),
+    }
     return assign(assign(results, stay), features).drop(*stay)
 
 
@@ -75,7 +77,7 @@ def feature_table(
     priced = with_price_history(state.apply(results), earlier_prices, probe=results)
     featured = with_stay_features(priced, dates_by_name(calendar))
     label = ["label"] if "label" in results.columns else []
-    return pack_arrays(featured.selectExpr(*KEYS, *columns.FEATURES, *label), columns.FEATURE_ARRAYS)
+    return featured.selectExpr(*KEYS, *columns.FEATURE_COLUMNS, *label)
 
 
 def fit_feature_state(spark: SparkSession, log: Source, state_dir: str) -> tuple[DataFrame, CleaningState]:
@@ -88,12 +90,14 @@ def fit_feature_state(spark: SparkSession, log: Source, state_dir: str) -> tuple
     return results, state
 
 
+@dropping_intermediates()
 def run_train_features(spark: SparkSession, log: Source, calendar: Source, state_dir: str, output_dir: str) -> DataFrame:
     """Fit and store the state of a labelled log, given as a table or CSV files, and store ``train_features``."""
     results, state = fit_feature_state(spark, log, state_dir)
     return write_table(feature_table(results, state, as_table(spark, calendar)), files.child(output_dir, "train_features"))
 
 
+@dropping_intermediates()
 def run_test_features(spark: SparkSession, log: Source, calendar: Source, state_dir: str, output_dir: str) -> DataFrame:
     """Store ``test_features`` for an unlabelled log, using, and not changing, the state of a training run."""
     state = CleaningState.load(spark, state_dir)

@@ -4,10 +4,9 @@ from collections import defaultdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from panelrank.functions.dates import covers_any
-from panelrank.functions.sql import array, listed, literal
+from panelrank.functions.dates import covered_flags
+from panelrank.functions.sql import listed, named
 from panelrank.operators.cleaning import first_values
 from panelrank.sources.tables import local_table, read_table
 
@@ -51,16 +50,13 @@ def dates_by_name(calendar: DataFrame) -> dict[str, list[date]]:
 def stay_counts(log: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per holiday, the searches whose stay, from check-in through check-out, includes one of its dates."""
     holidays = dates_by_name(calendar)
-    if not holidays:
-        return local_table(log.sparkSession, [], "holiday_name string, n_searches long, search_share double")
     searches = first_values(log, ["srch_id"], "prop_id", ["date_time", "srch_booking_window", "srch_length_of_stay"])
     stays = searches.selectExpr("date(date_time) + srch_booking_window AS checkin", "srch_length_of_stay + 1L AS n_dates")
-    counts = array(
-        f"struct({literal(name)} AS holiday_name, count_if({covers_any('checkin', 'n_dates', days)}) AS n_searches)"
-        for name, days in holidays.items()
-    )
-    counted = stays.agg(F.expr(f"inline({counts})"), F.expr("count(*) AS total"))
-    return counted.selectExpr("holiday_name", "n_searches", "try_divide(n_searches, total) AS search_share")
+    flags = f"posexplode({covered_flags('checkin', 'n_dates', holidays.values())}) AS (column_no, covered)"
+    shares = {"n_searches": "sum(covered * count)", "search_share": "sum(covered * count) / sum(count)"}
+    counted = stays.groupBy(*stays.columns).count().selectExpr("count", flags).groupBy("column_no").agg(*named(shares))
+    names = local_table(log.sparkSession, enumerate(holidays), "column_no int, holiday_name string")
+    return names.join(counted, "column_no", "left").drop("column_no").fillna(0, ["n_searches"])
 
 
 def holiday_stay_counts(spark: SparkSession, data_dir: str) -> DataFrame:

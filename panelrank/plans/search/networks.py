@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from panelrank.functions.labels import PROBABILITIES
-from panelrank.functions.sql import array
+from panelrank.functions.numeric import filled_array
 from panelrank.learning.classifiers import outcome_accuracy
 from panelrank.learning.embeddings import EmbeddingModel, Shards, Training, slots_of
 from panelrank.learning.networks import FactorizationMachine
@@ -16,7 +16,7 @@ from panelrank.session import run_concurrently
 from panelrank.sources import files
 from panelrank.sources.score_log import append_scores
 from panelrank.sources.tables import Source, as_table, write_table
-from panelrank.sources.workspace import scratch_folder
+from panelrank.sources.workspace import dropping_intermediates, scratch_folder
 
 CATEGORIES = (*SEGMENT_COLUMNS, "prop_id")
 
@@ -28,6 +28,7 @@ MODELS = {
 }
 
 
+@dropping_intermediates()
 def run_network(
     spark: SparkSession, standardized: Source, output_dir: str, model_name: str = "factorization", epochs: int | None = None
 ) -> DataFrame:
@@ -41,7 +42,7 @@ def run_network(
         *KEYS,
         "split_name",
         f"{slots_of(CATEGORIES)} AS slots",
-        f"{array(f'float(coalesce({name}, 0))' for name in MEASURES)} AS numbers",
+        f"{filled_array(MEASURES, 'float')} AS numbers",
         "label AS target",
     )
 

@@ -20,7 +20,7 @@ class Limit:
 
 
 # A group with more rows than this is cut into slices that different tasks process.
-SLICE_ROWS = Limit("spark.panelrank.sliceRows", 100_000)
+SLICE_ROWS = Limit("spark.panelrank.sliceRows", 200_000)
 
 # Tables up to this stored size fit one task whole, so nobody looks for hot keys in them.
 SMALL_TABLE_BYTES = Limit("spark.panelrank.smallTableBytes", 4 << 20)

@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
-from panelrank.functions.sql import array, literal
+from panelrank.functions.sql import array, listed, literal
 from panelrank.sources import schemas
 
 _TIME = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
@@ -70,15 +70,15 @@ def parse_lines(lines: DataFrame, layout: LineFormat) -> DataFrame:
     columns = list(enumerate(layout.schema))
     shaped = _matches(re.escape(layout.separator).join(_field_pattern(layout, column) for _, column in columns))
     split = lines.selectExpr("*", f"if({shaped}, {_field_texts(layout)}, NULL) AS _fields")
-    typed = split.selectExpr("*", *[f"{_convert(layout, c, f'_fields[{i}]')} AS {c.name}" for i, c in columns])
 
+    values = listed(f"{_convert(layout, column, f'_fields[{i}]')} AS {column.name}" for i, column in columns)
     in_range = " AND ".join(_in_range(layout, column, f"_fields[{i}]") for i, column in columns)
-    checked = typed.selectExpr("*", f"_fields IS NOT NULL AND {in_range} AS _ok")
+    accepted = f"get(filter(array(struct({values})), typed -> _fields IS NOT NULL AND {in_range}), 0)"
     is_header = _matches(layout.header) if layout.header else "false"
-    return checked.selectExpr(
+    return split.selectExpr(*lines.columns, f"{accepted} AS _typed").selectExpr(
         *lines.columns,
-        f"CASE WHEN _ok THEN 'ok' WHEN {is_header} THEN 'header' ELSE 'rejected' END AS line_status",
-        *[f"if(_ok, {name}, NULL) AS {name}" for name in layout.schema.names],
+        f"CASE WHEN _typed IS NOT NULL THEN 'ok' WHEN {is_header} THEN 'header' ELSE 'rejected' END AS line_status",
+        "_typed.*",
     )
 
 
@@ -118,8 +118,8 @@ def _convert(layout: LineFormat, column: StructField, text: str) -> str:
 
 def _in_range(layout: LineFormat, column: StructField, text: str) -> str:
     if column.dataType.simpleString() == "double":
-        return f"NOT (abs({column.name}) <=> double('inf'))"
-    converted = f"{column.name} IS NOT NULL"
+        return f"NOT (abs(typed.{column.name}) <=> double('inf'))"
+    converted = f"typed.{column.name} IS NOT NULL"
     return f"({converted} OR {_is_missing(layout, text)})" if column.nullable else converted
 
 

@@ -16,13 +16,14 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path in the form that it takes."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
@@ -33,7 +34,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -41,7 +42,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def first_data_file(spark: SparkSession, path: str) -> str | None:
     """The name of one data file at or below a path, which may be a glob pattern."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     for match in system.globStatus(location) or []:
         found = system.listFiles(match.getPath(), True)
         while found.hasNext():
@@ -53,7 +54,7 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
 
 def create_transient_folder(spark: SparkSession, path: str) -> None:
     """Make a new folder that lasts until the application ends. An existing path is refused."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
@@ -61,7 +62,7 @@ def create_transient_folder(spark: SparkSession, path: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(text.encode())
@@ -70,7 +71,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         raise FileNotFoundError(f"There is no file at {path}.")
     stream = system.open(location)

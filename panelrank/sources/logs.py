@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from panelrank.operators.ordering import with_row_number
+from panelrank.operators.skew import use_all_cores
 from panelrank.session import run_concurrently
 from panelrank.sources import files, schemas
 from panelrank.sources.delimited import LineFormat, parse_lines
@@ -62,7 +63,7 @@ def ingest_lines(spark: SparkSession, source: Source, layout: LineFormat, output
     A rerun replaces both tables.
     """
     parsed = materialize(
-        parse_lines(load_lines(spark, source), layout).selectExpr(
+        parse_lines(use_all_cores(load_lines(spark, source), "line_no"), layout).selectExpr(
             "* EXCEPT (line_text)", "if(line_status = 'rejected', line_text, NULL) AS line_text"
         )
     )

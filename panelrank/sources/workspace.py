@@ -9,6 +9,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from panelrank.sources import files
 
 _application_folders: dict[tuple[str, str | None], str] = {}
 _folders_lock = threading.Lock()
+_job_tables: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("job_tables")
 _scans: WeakSet[DataFrame] = WeakSet()
 
 
@@ -46,11 +48,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
     rows.write.parquet(path)
+    _job_tables.get([]).append((spark, path))
     scan = spark.read.schema(rows.schema).parquet(path)
     _scans.add(scan)
     return scan
 
 
+@contextmanager
+def dropping_intermediates() -> Iterator[None]:
+    """Remove, at the end of a job, the tables that `materialize` made during it.
+
+    For jobs that store their results, so that a long-lived session does not pile up intermediates.
+    """
+    token = _job_tables.set([])
+    try:
+        yield
+    finally:
+        for spark, path in _job_tables.get():
+            system, location = files.locate(spark, path)
+            system.delete(location, True)
+        _job_tables.reset(token)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a DataFrame on the executors during a loop. Lost blocks are recomputed from its lineage."""

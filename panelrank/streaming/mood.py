@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrank.functions.sql import named
-from panelrank.operators.timeseries import merge_spans
+from panelrank.operators.timeseries import activity_spans, merge_spans
 from panelrank.plans.mood.panel import drop_broken_timers
-from panelrank.plans.mood.sleep import MAX_AWAKE_PAUSE_SECONDS, screen_spans, with_sleep_before
+from panelrank.plans.mood.sleep import MAX_AWAKE_PAUSE_SECONDS, readings_of, with_sleep_before
 from panelrank.sources import files
 from panelrank.sources.keyed_table import KeyedTable
 from panelrank.sources.workspace import scratch_folder
@@ -47,13 +47,14 @@ def maintain_sleeps(readings: DataFrame, output_dir: str, interval: str | None =
     table = KeyedTable(readings.sparkSession, files.child(output_dir, "sleeps"), ["person_id"], _SLEEPS_SCHEMA)
 
     def merge(batch: DataFrame, version: int) -> DataFrame:
-        fresh = screen_spans(batch)
-        known = table.read(version, only=fresh).selectExpr("person_id", "inline(spans)")
+        fresh = activity_spans(batch, "person_id", "logged_at")
+        known = table.read(version, only=batch).selectExpr("person_id", "inline(spans)")
         spans = merge_spans(known.unionByName(fresh), "person_id", MAX_AWAKE_PAUSE_SECONDS)
         lists = {"spans": "collect_list(struct(began_at, ended_at))", "sleeps": "collect_list(sleep)"}
         return with_sleep_before(spans).groupBy("person_id").agg(*named(lists))
 
-    return upsert_stream(readings, table, output_dir, interval, merge).select("person_id", F.inline("sleeps"))
+    screens = readings_of(readings, "screen").select("person_id", "logged_at")
+    return upsert_stream(screens, table, output_dir, interval, merge).select("person_id", F.inline("sleeps"))
 
 
 def stream_mood_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:

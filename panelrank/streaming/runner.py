@@ -1,6 +1,7 @@
 """Streams of arriving files, and writing a stream into a keyed table exactly once."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -19,13 +20,21 @@ def read_arrivals(spark: SparkSession, inbox: str, table_name: str, files_per_ba
     return spark.readStream.schema(schemas.TABLES[table_name]).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
 
-def replay_table(spark: SparkSession, data_dir: str, table_name: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of about `n_batches` batches, to backfill a streaming job from history."""
-    table, inbox = read_table(spark, data_dir, table_name), scratch_folder(spark, "inbox")
-    rows_per_file = max(1, -(-table.count() // n_batches))
-    table.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
-    n_files = sum(name.endswith(".parquet") for name in files.list_names(spark, inbox))
-    return read_arrivals(spark, inbox, table_name, max(1, -(-n_files // n_batches)))
+def replay_table(spark: SparkSession, data_dir: str, table_name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """A stored table as a stream of a few batches, to backfill a streaming job from history.
+
+    A stream advances file by file, so a table with too few files first has the `columns` that the job
+    reads copied into more.
+    """
+
+    def count_files(folder: str) -> int:
+        return sum(name.endswith(".parquet") for name in files.list_names(spark, folder))
+
+    inbox = files.child(data_dir, f"{table_name}.parquet")
+    if count_files(inbox) < REPLAY_BATCHES:
+        table, inbox = read_table(spark, data_dir, table_name).selectExpr(*columns), scratch_folder(spark, "inbox")
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / REPLAY_BATCHES)).parquet(inbox)
+    return read_arrivals(spark, inbox, table_name, math.ceil(count_files(inbox) / REPLAY_BATCHES))
 
 
 def run_stream(writer: DataStreamWriter, output_dir: str, interval: str | None = None) -> None:

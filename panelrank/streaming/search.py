@@ -9,7 +9,7 @@ from panelrank.operators.ordering import top_rows
 from panelrank.operators.ranking import best_first
 from panelrank.plans.ranking.scores import EXPECTED_GAIN, SEARCH_KEYS
 from panelrank.plans.search.cleaning import DISTANCE, LOCATION_SCORE, CleaningState, run_cleaning_fit
-from panelrank.plans.search.columns import CLIPPED_COLUMNS, KEYS
+from panelrank.plans.search.columns import CLIPPED_COLUMNS, COUNTRY_PAIR, KEYS
 from panelrank.sources import files
 from panelrank.sources.keyed_table import KeyedTable
 from panelrank.sources.tables import read_table
@@ -19,6 +19,7 @@ from panelrank.streaming.runner import replay_table, run_stream, upsert_stream
 TOP_RESULTS = 5
 
 CLEANED_COLUMNS = (*KEYS, "prop_review_score", LOCATION_SCORE, DISTANCE, *CLIPPED_COLUMNS)
+PRICE_COLUMNS = (*KEYS, "date_time", "price_usd")
 
 _PRICES_SCHEMA = (
     "prop_id long, count_price long, min_price double, max_price double, mean_price double, squares double, "
@@ -56,7 +57,7 @@ def maintain_property_prices(results: DataFrame, output_dir: str, interval: str
         }
         return table.read(version, only=batch).unionByName(fresh).groupBy("prop_id").agg(*named(merged))
 
-    prices = results.select(*KEYS, "date_time", "price_usd").dropDuplicates(list(KEYS))
+    prices = results.select(*PRICE_COLUMNS).dropDuplicates(list(KEYS))
     latest, previous = "newest[0].price_usd", "element_at(newest, -1).price_usd"
     return upsert_stream(prices, table, output_dir, interval, merge).selectExpr(
         "prop_id",
@@ -105,12 +106,13 @@ def stream_search_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unlabelled results, cleaned as they stream in with statistics fitted on the labelled log."""
     state_dir = scratch_folder(spark, "state")
     run_cleaning_fit(spark, read_table(spark, data_dir, "search_train"), state_dir)
-    return maintain_cleaned_results(replay_table(spark, data_dir, "search_test"), state_dir, scratch_folder(spark, "stream"))
+    results = replay_table(spark, data_dir, "search_test", [*CLEANED_COLUMNS, *COUNTRY_PAIR])
+    return maintain_cleaned_results(results, state_dir, scratch_folder(spark, "stream"))
 
 
 def stream_property_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every property's prices after the whole labelled log has streamed in."""
-    return maintain_property_prices(replay_table(spark, data_dir, "search_train"), scratch_folder(spark, "stream"))
+    return maintain_property_prices(replay_table(spark, data_dir, "search_train", PRICE_COLUMNS), scratch_folder(spark, "stream"))
 
 
 def stream_top_results(spark: SparkSession, data_dir: str) -> DataFrame:

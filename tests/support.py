@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,7 +44,39 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
+
+
+def frame(rows: DataFrame) -> pd.DataFrame:
+    return rows.toArrow().to_pandas()
+
+
+def read_lines(folder: str | Path) -> list[str]:
+    """The lines of all part files, in the order of the files' names."""
+    return [line for part in sorted(Path(folder).glob("part-*")) for line in part.read_text().splitlines()]
+
+
+def modified_times(folder: str | Path) -> dict[Path, int]:
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def mean_ndcg(results: pd.DataFrame, score) -> float:
+    """Mean NDCG@5 of results in the order of `score`, written independently of the library."""
+    results = results.assign(score=score, gain=results.label.replace(2, 5))
+
+    def dcg(by: str) -> pd.Series:
+        ordered = results.sort_values([by, "prop_id"], ascending=[False, True])
+        rank = ordered.groupby("srch_id").cumcount() + 1
+        return (ordered.gain * (rank <= 5) / np.log2(rank + 1)).groupby(ordered.srch_id).sum()
+
+    return (dcg("score") / dcg("gain")).fillna(0).mean()
+
+
+def is_near_quantile(estimate: float, values, q: float, rank_error: float) -> bool:
+    values = np.asarray(values, float)
+    not_too_high = (values < estimate).sum() <= (q + rank_error) * len(values) + 1
+    not_too_low = (values <= estimate).sum() >= (q - rank_error) * len(values) - 1
+    return not_too_high and not_too_low and values.min() <= estimate <= values.max()
 
 
 def records(table: DataFrame | pa.Table) -> list[tuple]:
