@@ -22,6 +22,7 @@ from panelrank.plans.ranking import evaluation, submission, weights
 from panelrank.plans.ratings import neural, split
 from panelrank.plans.search import chain, classifiers, cleaning, features, matrices, networks, results
 from panelrank.session import build_session
+from panelrank.sources import files
 from panelrank.sources.tables import write_table
 from panelrank.streaming import adverts, mood, search
 from panelrank.streaming.runner import FILES_PER_BATCH, read_arrivals
@@ -100,7 +101,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     queries = kinds.add_parser("query", help="run a query on a data folder").add_subparsers(required=True, metavar="NAME")
     for name, function in find_queries().items():
-        _add_command(queries, name, function).add_argument("--output", help="store the whole result as Parquet here")
+        _add_command(queries, name, function).add_argument("--output-dir", help="store the result here, under its name")
     return parser
 
 
@@ -110,7 +111,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> object:
     if arguments.kind == "stream":
         return arguments.function(read_arrivals(spark, arguments.inbox, arguments.table_name, arguments.files_per_batch), **options)
     result = arguments.function(spark, **options)
-    return write_table(result, arguments.output) if arguments.kind == "query" and arguments.output else result
+    if arguments.kind == "query" and arguments.output_dir:
+        return write_table(result, files.child(arguments.output_dir, arguments.function.__name__))
+    return result
 
 
 def main(argv: Sequence[str] | None = None) -> None:
