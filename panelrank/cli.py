@@ -99,7 +99,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
         command.set_defaults(table_name=table_name)
 
-    queries = kinds.add_parser("query", help="run a query on a data folder").add_subparsers(required=True, metavar="NAME")
+    queries = kinds.add_parser("query", help="run a query").add_subparsers(required=True, metavar="NAME")
     for name, function in find_queries().items():
         _add_command(queries, name, function).add_argument("--output-dir", help="store the result here, under its name")
     return parser
@@ -109,7 +109,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> object:
     """Call the chosen command's function with the parsed options."""
     options = {parameter.name: getattr(arguments, parameter.name) for parameter in _options(arguments.function)}
     if arguments.kind == "stream":
-        return arguments.function(read_arrivals(spark, arguments.inbox, arguments.table_name, arguments.files_per_batch), **options)
+        return arguments.function(
+            read_arrivals(spark, arguments.inbox, arguments.table_name, arguments.files_per_batch), **options
+        )
     result = arguments.function(spark, **options)
     if arguments.kind == "query" and arguments.output_dir:
         return write_table(result, files.child(arguments.output_dir, arguments.function.__name__))

@@ -20,7 +20,9 @@ Scores = dict[int, str]
 def fit_centroids(rows: DataFrame, features: Sequence[str]) -> Scores:
     """The Euclidean distance to each class mean."""
     labels, _, means = _per_class(rows, [f"avg({name})" for name in features])
-    return {label: f"sqrt({_sum(f'pow({x}, 2)' for x in _centred(features, mean))})" for label, mean in zip(labels, means)}
+    return {
+        label: f"sqrt({_sum(f'pow({x}, 2)' for x in _centred(features, mean))})" for label, mean in zip(labels, means)
+    }
 
 
 def fit_gaussian_bayes(rows: DataFrame, features: Sequence[str], smoothing: float = 1e-9) -> Scores:
@@ -38,7 +40,9 @@ def fit_gaussian_bayes(rows: DataFrame, features: Sequence[str], smoothing: floa
     return scores
 
 
-def fit_bernoulli_bayes(rows: DataFrame, features: Sequence[str], threshold: float = 0.0, smoothing: float = 1.0) -> Scores:
+def fit_bernoulli_bayes(
+    rows: DataFrame, features: Sequence[str], threshold: float = 0.0, smoothing: float = 1.0
+) -> Scores:
     """Log joint probabilities of independent switches, each on where its feature exceeds `threshold`."""
     if smoothing <= 0:
         raise ValueError("The smoothing must be positive.")

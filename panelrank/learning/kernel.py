@@ -30,7 +30,7 @@ class KernelSettings:
 
 
 @dataclass(frozen=True)
-class KernelProblem:
+class RegressionProblem:
     """One model to fit: its inputs, the range of its training targets and the fold that it leaves out."""
 
     inputs: Projection
@@ -40,7 +40,7 @@ class KernelProblem:
 
 @dataclass
 class KernelModel:
-    problem: KernelProblem
+    problem: RegressionProblem
     landmarks: np.ndarray
     weights: np.ndarray
 
@@ -75,7 +75,10 @@ class KernelModel:
 
 
 def fit_kernel_models(
-    rows: DataFrame, keys: Sequence[str], problems: Sequence[KernelProblem], settings: KernelSettings = KernelSettings()
+    rows: DataFrame,
+    keys: Sequence[str],
+    problems: Sequence[RegressionProblem],
+    settings: KernelSettings = KernelSettings(),
 ) -> list[KernelModel]:
     """Fit one model per problem on rows with ``fold`` and ``target``. Each needs a training row."""
     if not problems:

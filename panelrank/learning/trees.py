@@ -13,7 +13,9 @@ from panelrank.sources.tables import local_table
 
 def fit_regression_tree(rows: DataFrame, depth: int = 4, min_leaf_rows: int = 10) -> DecisionTreeRegressionModel:
     """Fit a tree that predicts ``target`` from the vector ``features``."""
-    learner = DecisionTreeRegressor(labelCol="target", maxDepth=depth, minInstancesPerNode=min_leaf_rows, seed=DEFAULT_SEED)
+    learner = DecisionTreeRegressor(
+        labelCol="target", maxDepth=depth, minInstancesPerNode=min_leaf_rows, seed=DEFAULT_SEED
+    )
     return learner.fit(rows)
 
 

@@ -32,21 +32,26 @@ def with_expanding_statistics(
     value: str,
     suffix: str,
     rank_error: float = 0.0,
-    probe: DataFrame | None = None,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Add ``STATISTIC_SUFFIX`` for each of `STATISTICS`, over the history of a non-null double column.
 
     ``last`` is the previous row's value, or the row's own at the start, and ``std`` the sample
-    deviation, 0 at the start. `order` ascends and must tell the rows of a group apart. Quartiles are
-    exact unless `rank_error` lets long histories miss their rank by that share of their length.
+    deviation, 0 at the start. Quartiles are exact unless `rank_error` lets long histories miss their
+    rank by that share of their length. `order` ascends and must tell the rows of a group apart, except
+    for copies that `drop_copies` removes within the same shuffle. `rows` should be cheap to scan twice.
     """
-    split = split_large_groups(rows, keys, probe)
-    result = _whole_histories(split.regular, keys, order, value)
+
+    def once(part: DataFrame) -> DataFrame:
+        return part.distinct() if drop_copies else part
+
+    split = split_large_groups(rows, keys, probe=rows)
+    result = _whole_histories(once(spread(split.regular, keys)), keys, order, value)
     if split.large is not None:
         n_slices = slice_count(rows, split.large_rows)
-        sliced = slice_in_order(split.large, keys, order, n_slices)
+        sliced = slice_in_order(once(split.large), keys, order, n_slices)
         band_rows = max(1, split.large_rows // (n_slices * _BANDS_PER_SLICE))
-        result = result.unionByName(_sliced_histories(sliced, order, value, band_rows, rank_error))
+        result = result.unionByName(_sliced_histories(sliced, n_slices, order, value, band_rows, rank_error))
     result = assign(result, {"_std": "if(_count = 1, 0D, sqrt(_squares / (_count - 1)))"})
     return result.selectExpr(*rows.columns, *[f"_{name} AS {name}_{suffix}" for name in STATISTICS])
 
@@ -77,12 +82,12 @@ def _whole_histories(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
             found = _quartiles(table[value].to_numpy(), np.ones_like(counts), ends - counts, ends, counts)
             yield from _append(table, found).to_batches()
 
-    moments = _with_window_moments(spread(rows, keys), keys, order, value).sortWithinPartitions(*keys, *order)
+    moments = _with_window_moments(rows, keys, order, value).sortWithinPartitions(*keys, *order)
     return moments.mapInArrow(add_quartiles, _with_quartile_fields(moments.schema))
 
 
 def _sliced_histories(
-    sliced: DataFrame, order: Sequence[str], value: str, band_rows: int, rank_error: float
+    sliced: DataFrame, n_slices: int, order: Sequence[str], value: str, band_rows: int, rank_error: float
 ) -> DataFrame:
     def add_quartiles(own: pa.Table, past: pa.Table) -> pa.Table:
         own = own.sort_by("_count")
@@ -97,7 +102,7 @@ def _sliced_histories(
         lambda: materialize(_carried_moments(sliced, order, value)),
         lambda: materialize(_banded_counts(sliced, value, band_rows, rank_error)),
     )
-    own = _with_window_moments(spread(sliced, [GROUP, SLICE]), [GROUP, SLICE], order, value)
+    own = _with_window_moments(sliced.repartitionById(n_slices, SLICE), [GROUP, SLICE], order, value)
     gap = "(coalesce(_past_mean, _mean) - _mean)"
     past_share = "(_past_rows / (_past_rows + _count))"
     merged = {
@@ -109,7 +114,7 @@ def _sliced_histories(
         "_last": "if(_count = 1, coalesce(_past_last, _last), _last)",
     }
     moments = assign(own.join(slices, [GROUP, SLICE]), merged).select(*own.columns)
-    past = spread(_deciding_past(cells, slices, rank_error), [GROUP, SLICE])
+    past = _deciding_past(cells, slices, rank_error).repartitionById(n_slices, SLICE)
     paired = moments.groupBy(GROUP, SLICE).cogroup(past.groupBy(GROUP, SLICE))
     return paired.applyInArrow(add_quartiles, _with_quartile_fields(moments.schema)).drop(GROUP, SLICE)
 

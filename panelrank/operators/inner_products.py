@@ -74,4 +74,6 @@ def _best_in_tier(users: pa.RecordBatch, ids: np.ndarray, factors: np.ndarray, k
     shortest_rival = to_beat / np.maximum(np.linalg.norm(tastes, axis=1), 1e-100) * (1 - _SLACK)
     n_tiers = len(longest) - np.searchsorted(longest, shortest_rival)
     found = pa.table({"user_id": users["user_id"].take(user[kept]), "item_id": ids[item[kept]], "score": score[kept]})
-    return pa.concat_tables([found, pa.table({"user_id": users["user_id"], "n_tiers": n_tiers})], promote_options="default")
+    return pa.concat_tables(
+        [found, pa.table({"user_id": users["user_id"], "n_tiers": n_tiers})], promote_options="default"
+    )

@@ -1,12 +1,12 @@
 """Joins whose plan follows the measured size of the smaller side."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrank.functions.sql import listed
+from panelrank.functions.sql import listed, literal
 from panelrank.operators.skew import GROUP_ROWS, MAX_SLICES, find_large_groups, input_bytes, reusable
 from panelrank.settings import BROADCAST_BYTES, SLICE_ROWS
 
@@ -45,6 +45,11 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
+def union_named(tables: Mapping[str, DataFrame], column: str) -> DataFrame:
+    """Append tables, with a first column that tells which one each row is from."""
+    return union_all(table.selectExpr(f"{literal(name)} AS {column}", "*") for name, table in tables.items())
+
+
 def both_directions(pairs: DataFrame, first: str, second: str) -> DataFrame:
     """List each unordered pair as (a, b) and as (b, a); a value paired with itself appears once."""
     forward = f"named_struct('{first}', {first}, '{second}', {second})"

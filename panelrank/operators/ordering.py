@@ -6,17 +6,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelrank.functions.sql import assign, named
-from panelrank.operators.skew import GROUP, SLICE, slice_count, slice_in_order, split_large_groups, task_count
+from panelrank.operators.skew import GROUP, SLICE, is_small, slice_count, slice_in_order, split_large_groups, task_count
 
 Order = Sequence[str | Column]
+Amounts = Mapping[str, str]
 
 
 def with_running_totals(
     rows: DataFrame,
     keys: Sequence[str],
     order: Order,
-    running: Mapping[str, str],
-    overall: Mapping[str, str] | None = None,
+    running: Amounts,
+    overall: Amounts | None = None,
     probe: DataFrame | None = None,
 ) -> DataFrame:
     """Add sums of non-null amounts per group: `running` through each row, `overall` over the group.
@@ -26,13 +27,13 @@ def with_running_totals(
     """
     overall = overall or {}
     if not keys:
-        return _sliced_totals(slice_in_order(rows, keys, order, task_count(rows)), order, running, overall)
+        return _sliced_totals(rows, keys, order, running, overall, 2 if is_small(rows) else task_count(rows))
     split = split_large_groups(rows, keys, probe)
     totals = _window_totals(split.regular, keys, order, running, overall)
     if split.large is None:
         return totals
-    sliced = slice_in_order(split.large, keys, order, slice_count(rows, split.large_rows))
-    return totals.unionByName(_sliced_totals(sliced, order, running, overall))
+    n_slices = slice_count(rows, split.large_rows)
+    return totals.unionByName(_sliced_totals(split.large, keys, order, running, overall, n_slices))
 
 
 def with_row_number(
@@ -57,9 +58,7 @@ def dense_index(rows: DataFrame, column: str, name: str) -> DataFrame:
     return assign(numbered, {name: f"{name} - 1"})
 
 
-def _window_totals(
-    rows: DataFrame, keys: Sequence[str], order: Order, running: Mapping[str, str], overall: Mapping[str, str]
-) -> DataFrame:
+def _window_totals(rows: DataFrame, keys: Sequence[str], order: Order, running: Amounts, overall: Amounts) -> DataFrame:
     group = Window.partitionBy(*keys).orderBy(*order)
     so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -73,8 +72,9 @@ def _window_totals(
 
 
 def _sliced_totals(
-    sliced: DataFrame, order: Order, running: Mapping[str, str], overall: Mapping[str, str]
+    rows: DataFrame, keys: Sequence[str], order: Order, running: Amounts, overall: Amounts, n_slices: int
 ) -> DataFrame:
+    sliced = slice_in_order(rows, keys, order, n_slices)
     sums = {name: f"sum({amount})" for name, amount in {**running, **overall}.items()}
     earlier = f"PARTITION BY {GROUP} ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     carried = (
@@ -87,6 +87,6 @@ def _sliced_totals(
             *[f"sum({name}) OVER (PARTITION BY {GROUP}) AS {name}" for name in overall],
         )
     )
-    joined = _window_totals(sliced, [GROUP, SLICE], order, running, {}).join(carried, [GROUP, SLICE])
-    totals = assign(joined, {name: f"{name} + _before_{name}" for name in running})
+    local = _window_totals(sliced.repartitionById(n_slices, SLICE), [GROUP, SLICE], order, running, {})
+    totals = assign(local.join(carried, [GROUP, SLICE]), {name: f"{name} + _before_{name}" for name in running})
     return totals.drop(GROUP, SLICE, *[f"_before_{name}" for name in running])

@@ -13,21 +13,26 @@ from panelrank.operators.quantiles import QUARTILES, describe_counts
 from panelrank.operators.reshape import name_columns, stack_columns
 from panelrank.sources.tables import local_table
 
-# Sketch sizes: distinct counts have a standard error of 0.8%, quantiles miss their rank by 0.04% at most.
+# Sketch sizes, for standard errors of 0.8% in distinct counts and 0.01% in the rank of a quantile.
 HLL_BITS = 14
-QUANTILE_ACCURACY = 2500
+KLL_SIZE = 12_000
 
 _MOMENTS = ("mean_value", "std_value", "min_value", *QUARTILES, "max_value")
 
 
 def approx_distinct(value: str) -> str:
-    """The aggregate that estimates the distinct values of an integer or string expression."""
-    return f"hll_sketch_estimate(hll_sketch_agg({value}, {HLL_BITS}))"
+    """The aggregate that estimates the distinct values of an integer or string expression.
+
+    A merged sketch forgets the order in which values came, so the estimate depends on their set alone.
+    """
+    sketch = f"hll_sketch_agg({value}, {HLL_BITS})"
+    return f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"
 
 
-def approx_quantiles(value: str, quantiles: Sequence[float]) -> str:
-    """The aggregate that estimates quantiles, as an array of actual values."""
-    return f"percentile_approx({value}, {array(map(literal, quantiles))}, {QUANTILE_ACCURACY})"
+def approx_quantiles(value: str, quantiles: Sequence[float], kind: str = "double") -> str:
+    """The aggregate that estimates quantiles of a double or bigint, as an array of actual values."""
+    sketch = f"kll_sketch_agg_{kind}({value}, {KLL_SIZE})"
+    return f"kll_sketch_get_quantile_{kind}({sketch}, {array(map(literal, quantiles))})"
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -36,7 +41,9 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     All figures are exact and come from one table of value counts. Timestamps get only the counts.
     """
     counts = _cells(rows, rows.columns).groupBy("column_no", "value", "remainder").agg(F.expr("count(*) AS frequency"))
-    described = _column_list(rows, rows.columns).join(describe_counts(counts, ["column_no"], QUARTILES), "column_no", "left")
+    described = _column_list(rows, rows.columns).join(
+        describe_counts(counts, ["column_no"], QUARTILES), "column_no", "left"
+    )
     sized = described.fillna(0, ["n_values", "n_distinct"]).withColumn("n_rows", rows.groupBy().count().scalar())
     return sized.selectExpr(
         "column_name",
@@ -84,7 +91,9 @@ def value_shares(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def distinct_shares(rows: DataFrame, unit: str, columns: Sequence[str]) -> DataFrame:
     """Per column and ``value``: its distinct units ``n_units``, their ``share`` of all, and its ``place``."""
     units = rows.select(unit, *columns).distinct()
-    counts = stack_columns(units, columns, [unit]).distinct().groupBy("column_no", "value").agg(F.expr("count(*) AS n_units"))
+    counts = stack_columns(units, columns, [unit]).distinct().groupBy("column_no", "value").agg(
+        F.expr("count(*) AS n_units")
+    )
     ranked = with_row_number(counts, ["column_no"], [F.desc("n_units"), "value"], "place")
     total = rows.select(unit).distinct().groupBy().count().scalar()
     return name_columns(ranked.withColumn("share", F.col("n_units") / total), columns)

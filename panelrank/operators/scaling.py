@@ -68,7 +68,9 @@ def fit_min_max(rows: DataFrame, columns: Sequence[str], low: float = 0.0, high:
 def fit_standard(rows: DataFrame, columns: Sequence[str]) -> Scaler:
     """Scale to mean 0 and population standard deviation 1; a constant column becomes 0."""
     moments = _statistics(rows, columns, ["min", "max", "avg", "stddev_pop"])
-    return Scaler({name: (low, high) if low == high else (mean, mean + std) for name, (low, high, mean, std) in moments.items()})
+    return Scaler(
+        {name: (low, high) if low == high else (mean, mean + std) for name, (low, high, mean, std) in moments.items()}
+    )
 
 
 def fit_max_abs(rows: DataFrame, columns: Sequence[str]) -> Scaler:

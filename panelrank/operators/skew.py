@@ -130,18 +130,15 @@ def split_large_groups(rows: DataFrame, keys: Sequence[str], probe: DataFrame |
 
 
 def slice_count(rows: DataFrame, n_rows: int) -> int:
-    """Enough slices to keep each within the slice size and, for few rows, to use several cores."""
-    needed = math.ceil(n_rows / SLICE_ROWS.get(rows.sparkSession))
-    return min(MAX_SLICES, max(needed, min(2 * needed, SMALL_TABLE_TASKS), 1))
+    """Enough slices to keep each within the slice size and to use several cores."""
+    return min(MAX_SLICES, max(math.ceil(n_rows / SLICE_ROWS.get(rows.sparkSession)), SMALL_TABLE_TASKS))
 
 
-def slice_in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], n_slices: int
-) -> DataFrame:
-    """Store the rows with `GROUP`, their keys as one joinable value, and `SLICE`.
+def slice_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], n_slices: int) -> DataFrame:
+    """Store the rows with `GROUP`, their keys as one joinable value, and `SLICE`, counted from 0.
 
-    Slices are numbered in the given order: within a group, every row of a slice precedes every row
-    of a later slice.
+    Slices follow the given order: within a group, every row of a slice precedes every row of a later
+    slice. Repartitioning by that id gives each slice a task of its own, where hashing would pair some.
     """
     ranged = rows.repartitionByRange(n_slices, *keys, *order)
     group = f"struct({listed(keys)})" if keys else "0"

@@ -69,7 +69,9 @@ def feature_sizes(impressions: DataFrame, cutoff: int = CUTOFF) -> DataFrame:
     return union_all([counts, every_field]).groupBy("feature_no").agg(*named(sizes))
 
 
-def run_encoding(spark: SparkSession, train_lines: Source, test_lines: Source, output_dir: str, cutoff: int = CUTOFF) -> DataFrame:
+def run_encoding(
+    spark: SparkSession, train_lines: Source, test_lines: Source, output_dir: str, cutoff: int = CUTOFF
+) -> DataFrame:
     """Encode raw lines, given as tables or text files, with a vocabulary fitted on the training lines.
 
     The text outputs ``train`` and ``test`` keep the order of the input. Each line has the numbers, the
@@ -77,12 +79,16 @@ def run_encoding(spark: SparkSession, train_lines: Source, test_lines: Source, o
     ``ignored_lines.json`` are written beside them.
     """
     lines = {"train": load_lines(spark, train_lines), "test": load_lines(spark, test_lines)}
-    vocabulary = write_table(fit_vocabulary(parse_impressions(lines["train"]), cutoff), files.child(output_dir, "vocabulary"))
+    vocabulary = write_table(
+        fit_vocabulary(parse_impressions(lines["train"]), cutoff), files.child(output_dir, "vocabulary")
+    )
 
     def encode(source: str) -> tuple[DataFrame, int]:
         encoded = encode_impressions(parse_impressions(lines[source], labelled=source == "train"), vocabulary)
         text = f"concat_ws(',', CAST(concat({array(NUMBERS)}, token_ids, array(label)) AS ARRAY<STRING>))"
-        table = materialize(encoded.selectExpr(f"'{source}' AS source_name", "line_no", "label", f"{text} AS encoded_text"))
+        table = materialize(
+            encoded.selectExpr(f"'{source}' AS source_name", "line_no", "label", f"{text} AS encoded_text")
+        )
         table.orderBy("line_no").select("encoded_text").write.mode("overwrite").text(files.child(output_dir, source))
         return table, lines[source].count() - table.count()
 
@@ -103,7 +109,9 @@ def _impressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ad_log_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid training and test line in its encoded form."""
-    return run_encoding(spark, *read_tables(spark, data_dir, "ad_train_lines", "ad_test_lines"), scratch_folder(spark, "adverts"))
+    return run_encoding(
+        spark, *read_tables(spark, data_dir, "ad_train_lines", "ad_test_lines"), scratch_folder(spark, "adverts")
+    )
 
 
 def ad_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +143,11 @@ def ad_index_value_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_ad_clip_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each number field's cap derived anew, as the sketched 95% point of its non-empty values."""
-    sketch = {"n_values": "count(*)", "max_value": "max(value)", "clip_point": f"{approx_quantiles('value', [CAP_QUANTILE])}[0]"}
+    sketch = {
+        "n_values": "count(*)",
+        "max_value": "max(value)",
+        "clip_point": f"{approx_quantiles('value', [CAP_QUANTILE], 'bigint')}[0]",
+    }
     cells = stack_columns(_impressions(spark, data_dir), NUMBERS)
     points = cells.groupBy(F.expr("column_no + 1 AS field_no")).agg(*named(sketch))
     every_field = spark.range(1, N_NUMBERS + 1, 1, 1).selectExpr("int(id) AS field_no")

@@ -11,7 +11,15 @@ from panelrank.learning.embeddings import EmbeddingModel, Shards, Training, slot
 from panelrank.learning.networks import FactorizationMachine
 from panelrank.operators.metrics import accuracy
 from panelrank.operators.scaling import fit_standard
-from panelrank.plans.adverts.encoding import CUTOFF, N_NUMBERS, N_TOKENS, NUMBERS, encode_impressions, fit_vocabulary, parse_impressions
+from panelrank.plans.adverts.encoding import (
+    CUTOFF,
+    N_NUMBERS,
+    N_TOKENS,
+    NUMBERS,
+    encode_impressions,
+    fit_vocabulary,
+    parse_impressions,
+)
 from panelrank.session import run_concurrently
 from panelrank.sources import files
 from panelrank.sources.logs import load_lines
@@ -60,7 +68,9 @@ def run_click_model(
 
     def train() -> EmbeddingModel:
         shards = Shards(examples.where("split_name = 'train'"), ["line_no"], min_rows=20_000)
-        return EmbeddingModel.untrained(spark, network).train(shards, replace(training, epochs=epochs or training.epochs))
+        return EmbeddingModel.untrained(spark, network).train(
+            shards, replace(training, epochs=epochs or training.epochs)
+        )
 
     model, everything = run_concurrently(spark, train, lambda: Shards(examples, ["line_no"], min_rows=10_000))
     model.save(files.child(folder, "model"))
@@ -79,4 +89,6 @@ def ad_click_factorization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ad_click_deep_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same from a factorization machine and a two-layer network that share their token embeddings."""
-    return run_click_model(spark, read_table(spark, data_dir, "ad_train_lines"), scratch_folder(spark, "adverts"), "deep")
+    return run_click_model(
+        spark, read_table(spark, data_dir, "ad_train_lines"), scratch_folder(spark, "adverts"), "deep"
+    )

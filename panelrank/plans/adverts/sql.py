@@ -11,7 +11,8 @@ _LINES = f"""
             FROM (SELECT line_no, string_split(line_text, chr(9)) AS g FROM ad_train_lines) WHERE g[1] IN ('0', '1')
             UNION ALL SELECT 'test', line_no, NULL, string_split(line_text, chr(9)) FROM ad_test_lines)
         WHERE len(f) = 39 AND {_NUMBERS_FIT}),
-    cells AS (SELECT source_name, line_no, label, unnest(range(1, 40))::INT AS feature_no, unnest(f) AS token FROM lines),
+    cells AS (SELECT source_name, line_no, label, unnest(range(1, 40))::INT AS feature_no, unnest(f) AS token
+              FROM lines),
     vocabulary AS (
         SELECT feature_no, token, count(*) AS n_lines,
                row_number() OVER (PARTITION BY feature_no ORDER BY n_lines DESC, token)::INT AS token_id
@@ -27,7 +28,8 @@ VOCABULARY = f"WITH {_LINES} SELECT feature_no - 13 AS field_no, token, n_lines,
 
 LOG_ENCODE = f"""
     WITH {_LINES}
-    SELECT source_name, line_no, label, concat_ws(',', array_to_string(codes, ','), label) AS encoded_text FROM encoded"""
+    SELECT source_name, line_no, label, concat_ws(',', array_to_string(codes, ','), label) AS encoded_text
+    FROM encoded"""
 
 FEATURE_SIZES = f"""
     WITH {_LINES}
@@ -41,5 +43,6 @@ INDEX_VALUE_ARRAYS = f"""
     WITH {_LINES}
     SELECT line_no, label, (repeat([0], 13) || codes[14:])::INT[] AS feature_indices,
            (codes[:13] || repeat([1], 26))::DOUBLE[] AS feature_values,
-           ([least(codes[i], {list(NUMBER_CAPS)}[i]) FOR i IN range(1, 14)] || repeat([1], 26))::DOUBLE[] AS capped_values
+           ([least(codes[i], {list(NUMBER_CAPS)}[i]) FOR i IN range(1, 14)] || repeat([1], 26))::DOUBLE[]
+               AS capped_values
     FROM encoded WHERE source_name = 'train'"""

@@ -111,12 +111,18 @@ def mood_repeated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
         "last_row_no": "max(row_no)",
     }
     repeats = repeated_rows(log, ["person_id", "logged_at", "variable_name"], summary)
-    return repeats.selectExpr(*log.columns, "group_rows", "group_mean", "conflicting", "row_no = last_row_no AS is_last")
+    return repeats.selectExpr(
+        *log.columns, "group_rows", "group_mean", "conflicting", "row_no = last_row_no AS is_last"
+    )
 
 
 def mood_variable_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every variable name in the log, with its use and its null and negative readings."""
-    counts = {"n_rows": "count(*)", "null_readings": "count_if(reading IS NULL)", "negative_readings": "count_if(reading < 0)"}
+    counts = {
+        "n_rows": "count(*)",
+        "null_readings": "count_if(reading IS NULL)",
+        "negative_readings": "count_if(reading < 0)",
+    }
     per_person = read_table(spark, data_dir, "mood_log").groupBy("variable_name", "person_id").agg(*named(counts))
     totals = {
         "n_rows": "sum(n_rows)",

@@ -18,7 +18,7 @@ from panelrank.functions.numeric import clip
 from panelrank.functions.sql import array, assign, literal
 from panelrank.learning.components import FoldMoments, Projection
 from panelrank.learning.data import arranged, learner_tasks
-from panelrank.learning.kernel import KernelProblem, fit_kernel_models, predict_kernel_models
+from panelrank.learning.kernel import RegressionProblem, fit_kernel_models, predict_kernel_models
 from panelrank.learning.trees import fit_regression_tree
 from panelrank.operators.encoding import with_vector
 from panelrank.operators.joins import union_all
@@ -47,20 +47,27 @@ class Trial:
     """One feature set, fitted without one fold."""
 
     method: str
-    problem: KernelProblem
+    problem: RegressionProblem
 
 
 class Experiment:
-    """A look-back table dealt into folds, with scaling and components fitted without each held-out fold."""
-
-    def __init__(self, table: DataFrame, fold: str, held_out: Sequence[int], listed: Sequence[str], methods: Sequence[str]):
+    """A look-back table dealt into folds, with scaling and components fitted without each held-out fold.
+
+    `fold` is an expression for a row's fold. Features are scaled to a range of the given `width`.
+    """
+
+    def __init__(
+        self,
+        table: DataFrame,
+        fold: str,
+        held_out: Sequence[int],
+        listed: Sequence[str],
+        methods: Sequence[str],
+        width: float = 2,
+    ):
         self.methods = methods
         features = LOOKBACK_FEATURES if "components" in methods else listed
-        usual_moods = {
-            _person_column(number): f"coalesce(avg(if(fold = {number}, NULL, mood_mean)) OVER (PARTITION BY person_id), mood_mean)"
-            for number in held_out
-            if "listed" in methods
-        }
+        usual_moods = {_person_column(number): _usual_mood(number) for number in held_out if "listed" in methods}
         dealt = assign(assign(table, {"fold": fold}), usual_moods)
         self.rows = materialize(dealt.selectExpr(*_KEPT, *features, *usual_moods))
 
@@ -71,10 +78,10 @@ class Experiment:
             if training := moments.without(number):
                 for method in methods:
                     if method == "listed":
-                        inputs = training.scaling([*listed, _person_column(number)], 2, WEEKDAY_FLAGS)
+                        inputs = training.scaling([*listed, _person_column(number)], width, WEEKDAY_FLAGS)
                     else:
-                        inputs = training.components(LOOKBACK_FEATURES, 2, WEEKDAY_FLAGS).leading(KEPT_VARIANCE)
-                    self.trials.append(Trial(method, KernelProblem(inputs, training.extremes("target"), number)))
+                        inputs = training.components(LOOKBACK_FEATURES, width, WEEKDAY_FLAGS).leading(KEPT_VARIANCE)
+                    self.trials.append(Trial(method, RegressionProblem(inputs, training.extremes("target"), number)))
 
     def tree_predictions(self, held_out_only: bool) -> DataFrame:
         """Fit one regression tree per trial, several at a time, and predict with each."""
@@ -85,9 +92,9 @@ class Experiment:
             with cached(training.select("features", "target")) as vectors:
                 tree = fit_regression_tree(vectors)
             scored = self.rows.where(f"fold = {problem.held_out}").coalesce(n_tasks) if held_out_only else self.rows
-            return tree.transform(_vectors(scored, trial.method, problem.inputs)).selectExpr(
-                f"{literal(trial.method)} AS method_name", *_KEPT, f"{clip('prediction', *problem.target_range)} AS prediction"
-            )
+            predicted = tree.transform(_vectors(scored, trial.method, problem.inputs))
+            prediction = clip("prediction", *problem.target_range)
+            return predicted.selectExpr(f"'{trial.method}' AS method_name", *_KEPT, f"{prediction} AS prediction")
 
         n_tasks = learner_tasks(sum(self.fold_rows.values()), _MIN_TREE_ROWS * max(1, len(self.trials)))
         with cached(arranged(self.rows, DAY_KEYS, n_tasks)) as laid_out:
@@ -109,11 +116,14 @@ class Experiment:
 
 
 @dropping_intermediates()
-def run_tree_forecast(spark: SparkSession, panel: Source, output_dir: str, feature_file: str | None = None) -> DataFrame:
+def run_tree_forecast(
+    spark: SparkSession, panel: Source, output_dir: str, feature_file: str | None = None
+) -> DataFrame:
     """Fit a tree per feature set on 85% of the rows, store ``tree_forecast`` and log the test errors."""
     split = split_name(DAY_KEYS, lookback.TEST_SPLIT)
     table, listed = lookback.lookback_features(as_table(spark, panel)), lookback.listed_features(spark, feature_file)
-    predictions = Experiment(table, f"int({split} != 'train')", [1], listed, METHODS).tree_predictions(held_out_only=False)
+    experiment = Experiment(table, f"int({split} != 'train')", [1], listed, METHODS)
+    predictions = experiment.tree_predictions(held_out_only=False)
     forecast = predictions.selectExpr("method_name", *DAY_KEYS, f"{split} AS split_name", "target", "prediction")
     forecast = write_table(forecast, files.child(output_dir, "tree_forecast"))
     errors = regression_errors(forecast.where("split_name = 'test'"), ["method_name"]).collect()
@@ -125,11 +135,15 @@ def run_tree_forecast(spark: SparkSession, panel: Source, output_dir: str, featu
 def run_kernel_forecast(spark: SparkSession, panel: Source, output_dir: str) -> DataFrame:
     """Fit a kernel regression on components, store ``kernel_forecast``, and log its and the naive errors."""
     panel, split = as_table(spark, panel), split_name(DAY_KEYS, lookback.THREE_WAY_SPLIT)
-    experiment = Experiment(lookback.lookback_features(panel), f"int({split} != 'train')", [1], [], ["components"])
+    table = lookback.lookback_features(panel)
+    experiment = Experiment(table, f"int({split} != 'train')", [1], [], ["components"], width=1)
     predictions = experiment.kernel_predictions(held_out_only=False)
     forecast = predictions.selectExpr(*DAY_KEYS, f"{split} AS split_name", "target", "prediction")
     forecast = write_table(forecast, files.child(output_dir, "kernel_forecast"))
-    errors = {"kernel": regression_errors(forecast.where("split_name = 'test'")), "naive": lookback.persistence_errors(panel)}
+    errors = {
+        "kernel": regression_errors(forecast.where("split_name = 'test'")),
+        "naive": lookback.persistence_errors(panel),
+    }
     measured = zip(errors, map_concurrently(spark, lambda table: table.first(), errors.values()))
     append_scores(spark, output_dir, [("components", name, {"mse": row.mse, "mae": row.mae}) for name, row in measured])
     return forecast
@@ -146,9 +160,9 @@ def compare_models(panel: DataFrame, listed: Sequence[str], n_folds: int = lookb
         lambda: _fold_errors(experiment.kernel_predictions(held_out_only=True)),
         lambda: lookback.persistence_errors(panel).first(),
     )
-    sizes = experiment.fold_rows
+    sizes, total = experiment.fold_rows, sum(experiment.fold_rows.values())
     records = [
-        (model, method, fold, sizes.get(fold, 0), sum(sizes.values()), *errors.get((method, fold), (None, None)), naive.mae)
+        (model, method, fold, sizes.get(fold, 0), total, *errors.get((method, fold), (None, None)), naive.mae)
         for model, errors in (("tree", trees), ("kernel", kernels))
         for method in METHODS
         for fold in folds
@@ -182,6 +196,11 @@ def _person_column(held_out: int) -> str:
     return f"usual_mood_without_{held_out}"
 
 
+def _usual_mood(held_out: int) -> str:
+    """The person's mean look-back mood outside a fold; the row's own for a person with no such rows."""
+    return f"coalesce(avg(if(fold = {held_out}, NULL, mood_mean)) OVER (PARTITION BY person_id), mood_mean)"
+
+
 def _vectors(rows: DataFrame, method: str, inputs: Projection) -> DataFrame:
     """A tree's input. Scaling single columns does not move its splits, so listed features stay as they are."""
     if method == "listed":

@@ -19,7 +19,9 @@ from panelrank.sources.workspace import dropping_intermediates, materialize, scr
 logger = logging.getLogger(__name__)
 
 TOTAL_KEYS = ["person_id", "log_date", "variable_name"]
-_LOG_SCHEMA = "row_no long, person_id string, logged_at timestamp_ntz, variable_name string, reading double, uploaded boolean"
+_LOG_SCHEMA = (
+    "row_no long, person_id string, logged_at timestamp_ntz, variable_name string, reading double, uploaded boolean"
+)
 _TOTALS_SCHEMA = (
     "person_id string, log_date date, variable_name string, "
     "n_rows long, uploaded_rows long, n_readings long, reading_sum double, reading_mean double"
@@ -66,7 +68,8 @@ class MoodStore:
         version = self.version()
         if version < 0:
             raise files.MissingStateError(f"{self.store_dir} holds no phone log yet. Initialize it first.")
-        valid = parse_lines(use_all_cores(load_lines(self.spark, lines), "line_no"), MOOD_CSV).drop("line_text", "line_status")
+        lines = use_all_cores(load_lines(self.spark, lines), "line_no")
+        valid = parse_lines(lines, MOOD_CSV).drop("line_text", "line_status")
         upload = keep_last(materialize(valid).dropna(subset="row_no"), ["row_no"], ["line_no"])
         upload = materialize(upload.selectExpr("* EXCEPT (line_no)", "true AS uploaded"))
         replaced = materialize(self._log.read(version, only=upload))

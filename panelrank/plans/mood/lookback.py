@@ -54,7 +54,9 @@ def lookback_features(panel: DataFrame, window_days: int = WINDOW_DAYS) -> DataF
     return usable.selectExpr(*DAY_KEYS, *LOOKBACK_FEATURES, "target")
 
 
-def run_lookback_table(spark: SparkSession, panel: Source, output_dir: str, window_days: int = WINDOW_DAYS) -> DataFrame:
+def run_lookback_table(
+    spark: SparkSession, panel: Source, output_dir: str, window_days: int = WINDOW_DAYS
+) -> DataFrame:
     """Build the look-back table of a stored daily panel and store it as ``lookback_table``."""
     table = pack_arrays(lookback_features(as_table(spark, panel), window_days), columns.LOOKBACK_ARRAYS)
     return write_table(table, files.child(output_dir, "lookback_table"))
@@ -91,7 +93,9 @@ def run_model_matrix(spark: SparkSession, panel: Source, output_dir: str, featur
     return write_table(ordered, files.child(output_dir, "model_matrix"))
 
 
-def fit_components(lookback: DataFrame, features: Sequence[str] = tuple(sorted(LOOKBACK_FEATURES))) -> Projection | None:
+def fit_components(
+    lookback: DataFrame, features: Sequence[str] = tuple(sorted(LOOKBACK_FEATURES))
+) -> Projection | None:
     """Principal components of the features scaled from -1 to 1; None with fewer than two rows."""
     moments = FoldMoments(lookback, features).without(None)
     if moments is None or moments.count < 2:
@@ -107,7 +111,10 @@ def component_report(spark: SparkSession, components: Projection | None) -> Data
         for place, (variance, axis) in enumerate(zip(components.variances, components.axes.T)):
             shares = (variance / total, reached[place] / reached[-1]) if total else (None, None)
             records.append((place + 1, variance, *shares, axis.tolist()))
-    schema = "component int, explained_variance double, variance_share double, cumulative_share double, loadings array<double>"
+    schema = (
+        "component int, explained_variance double, variance_share double, cumulative_share double, "
+        "loadings array<double>"
+    )
     return local_table(spark, records, schema)
 
 

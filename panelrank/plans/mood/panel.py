@@ -106,7 +106,9 @@ def _widen(days: DataFrame, scores: tuple[str, ...], extra: Mapping[str, str], f
         return f"coalesce(bigint({value}), 0)" if name == "count" else value
 
     variables = (*scores, *columns.DURATIONS, *columns.EVENTS)
-    by_variable = days.select(*DAY_KEYS, *named({**{column_name(v): f"statistics[{literal(v)}]" for v in variables}, **extra}))
+    by_variable = days.select(
+        *DAY_KEYS, *named({**{column_name(v): f"statistics[{literal(v)}]" for v in variables}, **extra})
+    )
     unused = array(["0D"] * len(columns.DURATION_STATISTICS))
     wide = {f"{column_name(v)}_{name}": statistic(v, name) for v in scores for name in columns.SCORE_STATISTICS}
     wide |= {name: f"coalesce({name}, {unused})" for name in columns.DAILY_ARRAYS}

@@ -32,7 +32,8 @@ def with_sleep_before(spans: DataFrame) -> DataFrame:
     A sleep is dated the day before waking. ``sleep_hours`` is the whole pause, and ``clock_hours``
     leaves out whole days, as a clock face would.
     """
-    is_sleep = f"pause_seconds > {MAX_AWAKE_PAUSE_SECONDS} AND hour(began_at) BETWEEN {FIRST_WAKING_HOUR} AND {LAST_WAKING_HOUR}"
+    ends_in_the_morning = f"hour(began_at) BETWEEN {FIRST_WAKING_HOUR} AND {LAST_WAKING_HOUR}"
+    is_sleep = f"pause_seconds > {MAX_AWAKE_PAUSE_SECONDS} AND {ends_in_the_morning}"
     fields = [
         "paused_at AS slept_at",
         "began_at AS woke_at",
@@ -40,7 +41,9 @@ def with_sleep_before(spans: DataFrame) -> DataFrame:
         "double(pause_seconds) / 3600 AS sleep_hours",
         "bigint(pause_seconds) % 86400 / 3600 AS clock_hours",
     ]
-    return with_pause_before(spans, "person_id").selectExpr("*", f"if({is_sleep}, struct({listed(fields)}), NULL) AS sleep")
+    return with_pause_before(spans, "person_id").selectExpr(
+        "*", f"if({is_sleep}, struct({listed(fields)}), NULL) AS sleep"
+    )
 
 
 def sleeps_between(spans: DataFrame) -> DataFrame:

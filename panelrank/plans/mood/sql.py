@@ -5,7 +5,15 @@ from panelrank.functions.sql import listed
 from panelrank.plans.mood import columns
 from panelrank.plans.mood.columns import column_name
 
-_FUNCTIONS = {"min": "min", "max": "max", "median": "median", "mean": "avg", "std": "stddev_samp", "count": "count", "sum": "sum"}
+_FUNCTIONS = {
+    "min": "min",
+    "max": "max",
+    "median": "median",
+    "mean": "avg",
+    "std": "stddev_samp",
+    "count": "count",
+    "sum": "sum",
+}
 _STANDARD = f"reading IS NOT NULL AND variable_name IN {columns.VARIABLES}"
 _NO_BROKEN_TIMER = "NOT (variable_name = 'appCat.builtin' AND reading < 0)"
 _MOODS = "(SELECT * FROM mood_log WHERE variable_name = 'mood' AND reading IS NOT NULL)"
@@ -217,7 +225,8 @@ CSV_INGEST = rf"""
         FROM unquoted
         WHERE regexp_full_match(f[1], '\d{{1,18}}') AND f[2] != '' AND f[4] != '' AND year(logged_at) > 0
           AND regexp_full_match(f[3], '\d{{4}}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{{1,6}})?')
-          AND (f[5] IN ('', 'NA') OR regexp_full_match(f[5], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(reading)))
+          AND (f[5] IN ('', 'NA')
+               OR regexp_full_match(f[5], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(reading)))
     SELECT line_no,
            CASE WHEN row_no IS NOT NULL THEN 'ok'
                 WHEN line_text = '"","id","time","variable","value"' THEN 'header' ELSE 'rejected' END AS line_status,

@@ -30,10 +30,9 @@ _METRICS = ("ndcg", "tied_ndcg")
 def leaderboard(scores: DataFrame, log: DataFrame, rules: Mapping[str, Rule] = WEIGHTED_RULES) -> DataFrame:
     """Mean NDCG@5, standard and tie-averaged, per model and named ranking rule."""
     by_rule = F.map_from_arrays(F.expr(array(map(literal, rules))), F.array(*map(as_column, rules.values())))
-    scored, probe = (
-        rows.select("*", F.explode(by_rule).alias("weighting", "score")) for rows in (labelled_scores(scores, log), scores)
-    )
-    searches = ndcg_per_group(scored, [*SEARCH_KEYS, "weighting"], "prop_id", probe=probe)
+    each_rule = F.explode(by_rule).alias("weighting", "score")
+    scored = labelled_scores(scores, log).select("*", each_rule)
+    searches = ndcg_per_group(scored, [*SEARCH_KEYS, "weighting"], "prop_id", probe=scores.select("*", each_rule))
     means = {"n_searches": "count(*)", **{metric: f"avg({metric})" for metric in _METRICS}}
     return searches.groupBy("model_name", "weighting").agg(*named(means))
 
@@ -49,9 +48,13 @@ def run_leaderboard(
 ) -> DataFrame:
     """Score the validation ranking of all or the given models under each rule, and append to the score log."""
     scores = as_table(spark, scores)
-    board = leaderboard(scores.where(F.col("model_name").isin(scored_models(scores, models))), as_table(spark, log), rules)
+    board = leaderboard(
+        scores.where(F.col("model_name").isin(scored_models(scores, models))), as_table(spark, log), rules
+    )
     lines = sorted(board.collect())
-    append_scores(spark, output_dir, [(line.weighting, line.model_name, {m: line[m] for m in _METRICS}) for line in lines])
+    append_scores(
+        spark, output_dir, [(line.weighting, line.model_name, {m: line[m] for m in _METRICS}) for line in lines]
+    )
     return local_table(spark, lines, board.schema)
 
 

@@ -36,6 +36,10 @@ INERTIA, OWN_PULL, SWARM_PULL = 0.5, 1.0, 2.0
 Fitness = Callable[[np.ndarray], np.ndarray]
 Generations = Iterator[tuple[np.ndarray, np.ndarray]]
 
+_HISTORY_SCHEMA = (
+    "model_name string, iteration int, member int, w0 double, w1 double, w5 double, fitness double, best_fitness double"
+)
+
 
 class ValidationFitness:
     """Each model's mean fitness over its validation searches, as a function of candidate weights."""
@@ -84,7 +88,8 @@ def particle_swarm(fitness: Fitness, n_models: int, rng: np.random.Generator, n_
     for _ in range(n_iterations):
         swarm_best = np.take_along_axis(best_places, best_scores.argmax(axis=1)[:, None, None], axis=1)
         own, social = rng.random((2, *places.shape))
-        velocities = INERTIA * velocities + OWN_PULL * own * (best_places - places) + SWARM_PULL * social * (swarm_best - places)
+        pull = OWN_PULL * own * (best_places - places) + SWARM_PULL * social * (swarm_best - places)
+        velocities = INERTIA * velocities + pull
         places = (places + velocities).clip(LOWEST_WEIGHT, HIGHEST_WEIGHT)
         scores = fitness(places)
         best_places = np.where((scores > best_scores)[..., None], places, best_places)
@@ -112,7 +117,12 @@ def evaluate_candidates(scores: DataFrame, log: DataFrame, candidates: Sequence[
 
 
 def run_weight_search(
-    spark: SparkSession, scores: Source, log: Source, output_dir: str, method: str = "grey_wolf", seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    scores: Source,
+    log: Source,
+    output_dir: str,
+    method: str = "grey_wolf",
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Maximise every model's fitness by one of `METHODS`, and report the best weights.
 
@@ -135,8 +145,7 @@ def run_weight_search(
             files.write_json(spark, files.child(folder, f"iteration_{iteration}.json"), summary)
     for model, found in best.items():
         logger.info("Best weights of %s: %s with fitness %.6f", model, found["best_weights"], found["best_fitness"])
-    schema = "model_name string, iteration int, member int, w0 double, w1 double, w5 double, fitness double, best_fitness double"
-    return write_table(local_table(spark, records, schema).coalesce(1), files.child(folder, "history"))
+    return write_table(local_table(spark, records, _HISTORY_SCHEMA).coalesce(1), files.child(folder, "history"))
 
 
 def _pack(scores: DataFrame, log: DataFrame) -> PackedGroups:
@@ -151,11 +160,15 @@ def ranking_weight_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranking_weights_grey_wolf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every wolf of every iteration of the grey wolf search."""
-    history = run_weight_search(spark, *read_tables(spark, data_dir, *VALIDATION_TABLES), scratch_folder(spark, "ranking"), "grey_wolf")
+    history = run_weight_search(
+        spark, *read_tables(spark, data_dir, *VALIDATION_TABLES), scratch_folder(spark, "ranking"), "grey_wolf"
+    )
     return history.withColumnRenamed("member", "wolf").drop("best_fitness")
 
 
 def ranking_weights_particle_swarm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every particle of every iteration of the swarm search."""
-    history = run_weight_search(spark, *read_tables(spark, data_dir, *VALIDATION_TABLES), scratch_folder(spark, "ranking"), "particle_swarm")
+    history = run_weight_search(
+        spark, *read_tables(spark, data_dir, *VALIDATION_TABLES), scratch_folder(spark, "ranking"), "particle_swarm"
+    )
     return history.withColumnRenamed("member", "particle")

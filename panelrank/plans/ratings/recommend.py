@@ -41,7 +41,9 @@ def learn_factors(ratings: DataFrame, n_factors: int = N_FACTORS, n_sweeps: int
 
     def store(side: tuple[DataFrame, DataFrame]) -> DataFrame:
         ids, factors = side
-        return materialize(ids.join(factors, "id", "left").selectExpr(ids.columns[0], f"coalesce(features, {zeros}) AS factors"))
+        return materialize(
+            ids.join(factors, "id", "left").selectExpr(ids.columns[0], f"coalesce(features, {zeros}) AS factors")
+        )
 
     return map_concurrently(spark, store, [(users, model.userFactors), (items, model.itemFactors)])
 

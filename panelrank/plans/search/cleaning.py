@@ -1,5 +1,6 @@
 """Filling and clipping search results with statistics fitted once on the labelled log."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelrank.operators import imputation
 from panelrank.operators.imputation import ClipBounds
-from panelrank.operators.joins import union_all
+from panelrank.operators.joins import union_named
 from panelrank.operators.skew import reusable
 from panelrank.plans.search.columns import CLIPPED_COLUMNS, COUNTRY_PAIR, KEYS
 from panelrank.plans.search.results import distinct_results
@@ -42,7 +43,7 @@ class CleaningState:
         """Fit on distinct results and store the state, replacing an earlier fit."""
         spark = results.sparkSession
 
-        def store(name: str, table: DataFrame, fallback_of) -> tuple[DataFrame, float | None]:
+        def store(name: str, table: DataFrame, fallback_of: Callable) -> tuple[DataFrame, float | None]:
             stored = write_table(table, files.child(state_dir, name))
             return stored, fallback_of(stored).first().fill
 
@@ -61,14 +62,19 @@ class CleaningState:
         constants = files.child(state_dir, "constants.json")
         if not files.exists(spark, constants):
             raise files.MissingStateError(f"{state_dir} holds no fitted statistics. Run {FITTING_JOB} first.")
-        tables = [read_stored(spark, files.child(state_dir, name), FITTING_JOB) for name in ("pair_medians", "country_quartiles")]
+        tables = [
+            read_stored(spark, files.child(state_dir, name), FITTING_JOB)
+            for name in ("pair_medians", "country_quartiles")
+        ]
         return cls(*tables, **files.read_json(spark, constants))
 
     def apply(self, results: DataFrame) -> DataFrame:
         """Fill missing review scores, location scores and distances, and clip price, stay and window."""
         filled = results.fillna({"prop_review_score": 0.0})
         filled = imputation.fill_by_key(filled, DISTANCE, self.pair_medians, COUNTRY_PAIR, self.fallback_distance)
-        filled = imputation.fill_by_key(filled, LOCATION_SCORE, self.country_quartiles, [COUNTRY], self.fallback_location_score)
+        filled = imputation.fill_by_key(
+            filled, LOCATION_SCORE, self.country_quartiles, [COUNTRY], self.fallback_location_score
+        )
         return imputation.clip_columns(filled, self.clip_bounds)
 
 
@@ -125,5 +131,4 @@ def search_clipped_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices, stays and booking windows of both logs that clipping at the training bounds changes."""
     logs = {source: read_table(spark, data_dir, f"search_{source}") for source in ("train", "test")}
     bounds = imputation.fit_clip_bounds(distinct_results(logs["train"], CLIPPED_COLUMNS), CLIPPED_COLUMNS)
-    both = union_all(log.selectExpr(f"'{source}' AS source_name", *KEYS, *CLIPPED_COLUMNS) for source, log in logs.items())
-    return imputation.clipped_cells(both, ["source_name", *KEYS], bounds).distinct()
+    return imputation.clipped_cells(union_named(logs, "source_name"), ["source_name", *KEYS], bounds).distinct()

@@ -10,6 +10,7 @@ from panelrank.operators import profiling
 from panelrank.operators.cleaning import first_values
 from panelrank.operators.correlation import correlation_matrix
 from panelrank.operators.imputation import clip_columns, fit_clip_bounds
+from panelrank.operators.ordering import with_running_totals
 from panelrank.operators.quantiles import box_statistics
 from panelrank.operators.reshape import name_columns, stack_columns
 from panelrank.plans.search.columns import COUNTRY_PAIR, HOME_COUNTRY, ID_COLUMNS, SEGMENT_COLUMNS
@@ -21,7 +22,13 @@ NUMERIC_COLUMNS = [name for name in schemas.SEARCH_TRAIN.names if name != "date_
 CORRELATED_COLUMNS = [name for name in NUMERIC_COLUMNS if name not in (*ID_COLUMNS, *schemas.COMPETITOR_COLUMNS)]
 PARTY_COLUMNS = ("srch_room_count", "srch_adults_count", "srch_children_count", "srch_length_of_stay")
 RATING_COLUMNS = ("prop_review_score", "prop_starrating")
-BOX_COLUMNS = ("list_position", "prop_starrating", "prop_review_score", "prop_location_score1", "visitor_hist_starrating")
+BOX_COLUMNS = (
+    "list_position",
+    "prop_starrating",
+    "prop_review_score",
+    "prop_location_score1",
+    "visitor_hist_starrating",
+)
 COMPARED_COLUMNS = (
     "prop_starrating",
     "prop_review_score",
@@ -50,7 +57,9 @@ def seasonality(log: DataFrame, home_country: int = HOME_COUNTRY) -> DataFrame:
         "hour(date_time) AS hour",
         f"if(visitor_location_country_id = {home_country}, 'hour_home', 'hour_abroad') AS origin",
     ).distinct()
-    views = searches.selectExpr("srch_id", "stack(3, 'checkin_week', week, 'hour_all', hour, origin, hour) AS (view_name, bucket_no)")
+    views = searches.selectExpr(
+        "srch_id", "stack(3, 'checkin_week', week, 'hour_all', hour, origin, hour) AS (view_name, bucket_no)"
+    )
     counts = views.groupingSets([["view_name", "bucket_no"], ["view_name"]], "view_name", "bucket_no").agg(
         F.expr("count(DISTINCT srch_id) AS n_searches")
     )
@@ -90,7 +99,9 @@ def approx_segment_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = stack_columns(log, SEGMENT_COLUMNS, ["srch_id"]).withColumnRenamed("value", "segment_id")
     counts = cells.groupBy("column_no", "segment_id").agg(*named({"n_rows": "count(*)", "n_searches": searches}))
     totals = counts.withColumn("total_searches", log.agg(F.expr(searches)).scalar())
-    return name_columns(assign(totals, {"search_share": "n_searches / total_searches"}), SEGMENT_COLUMNS, "dimension_name")
+    return name_columns(
+        assign(totals, {"search_share": "n_searches / total_searches"}), SEGMENT_COLUMNS, "dimension_name"
+    )
 
 
 def search_party_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,12 +113,13 @@ def search_party_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, label variants and promotion rates per outcome; a booking without a click is a violation."""
     counts = {"n_rows": "count(*)", "promoted": "sum(promotion_flag)"}
-    outcomes = _log(spark, data_dir).groupBy("click_bool", "booking_bool").agg(*named(counts))
-    return outcomes.selectExpr(
+    log = _log(spark, data_dir)
+    outcomes = log.groupBy("click_bool", "booking_bool").agg(*named(counts))
+    return outcomes.withColumn("total", log.groupBy().count().scalar()).selectExpr(
         "click_bool",
         "booking_bool",
         "n_rows",
-        "n_rows / sum(n_rows) OVER () AS row_share",
+        "n_rows / total AS row_share",
         f"{GRADED.of()} AS label",
         f"{ORDINAL.of()} AS ordinal_label",
         f"{STRICT.of()} AS strict_label",
@@ -131,11 +143,12 @@ def search_position_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How clicks and bookings spread over page positions, in ranked and in randomly ordered lists."""
     counts = {"n_rows": "count(*)", "n_clicks": "sum(click_bool)", "n_bookings": "sum(booking_bool)"}
     positions = _log(spark, data_dir).groupBy("random_bool", "list_position").agg(*named(counts))
+    totals = {"all_clicks": "n_clicks", "all_bookings": "n_bookings"}
     shares = {
-        f"{action}_share": f"try_divide(n_{action}s, sum(n_{action}s) OVER (PARTITION BY random_bool))"
-        for action in ("click", "booking")
+        "click_share": "try_divide(n_clicks, all_clicks)",
+        "booking_share": "try_divide(n_bookings, all_bookings)",
     }
-    return assign(positions, shares)
+    return assign(with_running_totals(positions, ["random_bool"], ["list_position"], {}, totals), shares).drop(*totals)
 
 
 def search_box_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from panelrank.operators.imputation import clip_columns
 from panelrank.operators.joins import union_all
 from panelrank.plans.search import columns
 from panelrank.plans.search.cleaning import CleaningState
-from panelrank.plans.search.columns import KEYS
+from panelrank.plans.search.columns import KEYS, PRICE_COLUMNS
 from panelrank.plans.search.holidays import dates_by_name
 from panelrank.plans.search.results import distinct_results
 from panelrank.session import run_concurrently
@@ -48,13 +48,15 @@ def with_stay_features(results: DataFrame, holidays: Mapping[str, Sequence[date]
         "checkin_parts": array(date_parts("checkin").values()),
         "checkout_parts": array(date_parts("checkout").values()),
         "weekday_counts": weekday_counts("checkin", "n_dates"),
-        "holiday_flags": covered_flags("checkin", "n_dates", [holidays.get(name, ()) for name in columns.HOLIDAY_NAMES]),
+        "holiday_flags": covered_flags(
+            "checkin", "n_dates", [holidays.get(name, ()) for name in columns.HOLIDAY_NAMES]
+        ),
     }
     return assign(assign(results, stay), features).drop(*stay)
 
 
 def with_price_history(
-    results: DataFrame, earlier: DataFrame | None = None, rank_error: float = 0.0, probe: DataFrame | None = None
+    results: DataFrame, earlier: DataFrame | None = None, rank_error: float = 0.0, drop_copies: bool = True
 ) -> DataFrame:
     """Compare each price with the property's prices so far, by time and then search.
 
@@ -63,21 +65,24 @@ def with_price_history(
     rows = results.selectExpr("*", "true AS is_new")
     if earlier is not None:
         rows = union_all([rows, earlier.selectExpr("*", "false AS is_new")])
-        probe = None if probe is None else union_all([probe.select("prop_id"), earlier.select("prop_id")])
     order = ["date_time", "is_new", "srch_id"]
-    priced = with_expanding_statistics(rows, ["prop_id"], order, "price_usd", "price", rank_error, probe)
+    priced = with_expanding_statistics(rows, ["prop_id"], order, "price_usd", "price", rank_error, drop_copies)
     changes = {f"diff_{level}": relative_change("price_usd", level) for level in columns.PRICE_LEVELS}
     return assign(priced.where("is_new").drop("is_new"), changes)
 
 
-def feature_table(
-    results: DataFrame, state: CleaningState, calendar: DataFrame, earlier_prices: DataFrame | None = None
+def train_features(results: DataFrame, state: CleaningState, calendar: DataFrame) -> DataFrame:
+    """The features and the label of distinct, labelled results."""
+    priced = with_price_history(state.apply(results), drop_copies=False)
+    return with_stay_features(priced, dates_by_name(calendar)).selectExpr(*KEYS, *columns.FEATURE_COLUMNS, "label")
+
+
+def unlabelled_features(
+    log: DataFrame, state: CleaningState, calendar: DataFrame, earlier_prices: DataFrame
 ) -> DataFrame:
-    """The features of distinct results, followed by their label if they have one."""
-    priced = with_price_history(state.apply(results), earlier_prices, probe=results)
-    featured = with_stay_features(priced, dates_by_name(calendar))
-    label = ["label"] if "label" in results.columns else []
-    return featured.selectExpr(*KEYS, *columns.FEATURE_COLUMNS, *label)
+    """The features of a log's distinct results, whose price histories start with the training prices."""
+    priced = with_price_history(state.apply(log), earlier_prices)
+    return with_stay_features(priced, dates_by_name(calendar)).selectExpr(*KEYS, *columns.FEATURE_COLUMNS)
 
 
 def fit_feature_state(spark: SparkSession, log: Source, state_dir: str) -> tuple[DataFrame, CleaningState]:
@@ -85,16 +90,19 @@ def fit_feature_state(spark: SparkSession, log: Source, state_dir: str) -> tuple
     needed = [*KEYS, *USED_COLUMNS, "click_bool", "booking_bool"]
     results = materialize(distinct_results(load_log(spark, log, SEARCH_TRAIN_CSV, needed), USED_COLUMNS, GRADED))
     state = CleaningState.fit(results, state_dir)
-    prices = clip_columns(results, state.clip_bounds).select(*KEYS, "date_time", "price_usd")
+    prices = clip_columns(results, state.clip_bounds).select(*PRICE_COLUMNS)
     write_table(prices, files.child(state_dir, "price_history"))
     return results, state
 
 
 @dropping_intermediates()
-def run_train_features(spark: SparkSession, log: Source, calendar: Source, state_dir: str, output_dir: str) -> DataFrame:
+def run_train_features(
+    spark: SparkSession, log: Source, calendar: Source, state_dir: str, output_dir: str
+) -> DataFrame:
     """Fit and store the state of a labelled log, given as a table or CSV files, and store ``train_features``."""
     results, state = fit_feature_state(spark, log, state_dir)
-    return write_table(feature_table(results, state, as_table(spark, calendar)), files.child(output_dir, "train_features"))
+    features = train_features(results, state, as_table(spark, calendar))
+    return write_table(features, files.child(output_dir, "train_features"))
 
 
 @dropping_intermediates()
@@ -102,8 +110,8 @@ def run_test_features(spark: SparkSession, log: Source, calendar: Source, state_
     """Store ``test_features`` for an unlabelled log, using, and not changing, the state of a training run."""
     state = CleaningState.load(spark, state_dir)
     prices = read_stored(spark, files.child(state_dir, "price_history"), "the training feature job", _HISTORY_SCHEMA)
-    results = distinct_results(load_log(spark, log, SEARCH_TEST_CSV, [*KEYS, *USED_COLUMNS]), USED_COLUMNS)
-    features = feature_table(results, state, as_table(spark, calendar), prices)
+    results = load_log(spark, log, SEARCH_TEST_CSV, [*KEYS, *USED_COLUMNS])
+    features = unlabelled_features(results, state, as_table(spark, calendar), prices)
     return write_table(features, files.child(output_dir, "test_features"))
 
 
@@ -112,7 +120,7 @@ def feature_tables(spark: SparkSession, data_dir: str, sources: Sequence[str]) -
     folder, calendar = scratch_folder(spark, "search"), read_table(spark, data_dir, "holiday_calendar")
     results, state = fit_feature_state(spark, read_table(spark, data_dir, "search_train"), folder)
     builders = {
-        "train": lambda: materialize(feature_table(results, state, calendar)),
+        "train": lambda: materialize(train_features(results, state, calendar)),
         "test": lambda: run_test_features(spark, read_table(spark, data_dir, "search_test"), calendar, folder, folder),
     }
     return run_concurrently(spark, *[builders[source] for source in sources])
@@ -131,12 +139,13 @@ def search_test_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def property_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw price against the property's last price, running extremes, mean and exact quartiles."""
-    log = read_table(spark, data_dir, "search_train")
-    return with_price_history(distinct_results(log, ["date_time", "price_usd"]), probe=log)
+    return with_price_history(read_table(spark, data_dir, "search_train").select(*PRICE_COLUMNS))
 
 
 def approx_running_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running price quartiles for which long histories exchange a few hundred price bands, not prices."""
-    log = read_table(spark, data_dir, "search_train")
-    priced = with_price_history(distinct_results(log, ["date_time", "price_usd"]), None, QUARTILE_RANK_ERROR, log)
-    return priced.select(*KEYS, "price_usd", "count_price", "p25_price", "median_price", "p75_price", "diff_median_price")
+    prices = read_table(spark, data_dir, "search_train").select(*PRICE_COLUMNS)
+    priced = with_price_history(prices, rank_error=QUARTILE_RANK_ERROR)
+    return priced.select(
+        *KEYS, "price_usd", "count_price", "p25_price", "median_price", "p75_price", "diff_median_price"
+    )

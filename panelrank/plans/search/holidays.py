@@ -34,7 +34,8 @@ def calendar_by_rule(spark: SparkSession, first_year: int, last_year: int) -> Da
     years = spark.range(first_year, last_year + 1).selectExpr("int(id) AS year")
     holidays = years.selectExpr(f"stack({len(days)}, {listed(days)}) AS (holiday_name, holiday_date)")
     observed = holidays.where("weekday(holiday_date) >= 5").selectExpr(
-        "holiday_date + if(weekday(holiday_date) = 5, -1, 1) AS holiday_date", "holiday_name || '_observed' AS holiday_name"
+        "holiday_date + if(weekday(holiday_date) = 5, -1, 1) AS holiday_date",
+        "holiday_name || '_observed' AS holiday_name",
     )
     return observed.unionByName(holidays)
 
@@ -51,7 +52,9 @@ def stay_counts(log: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per holiday, the searches whose stay, from check-in through check-out, includes one of its dates."""
     holidays = dates_by_name(calendar)
     searches = first_values(log, ["srch_id"], "prop_id", ["date_time", "srch_booking_window", "srch_length_of_stay"])
-    stays = searches.selectExpr("date(date_time) + srch_booking_window AS checkin", "srch_length_of_stay + 1L AS n_dates")
+    stays = searches.selectExpr(
+        "date(date_time) + srch_booking_window AS checkin", "srch_length_of_stay + 1L AS n_dates"
+    )
     flags = f"posexplode({covered_flags('checkin', 'n_dates', holidays.values())}) AS (column_no, covered)"
     shares = {"n_searches": "sum(covered * count)", "search_share": "sum(covered * count) / sum(count)"}
     counted = stays.groupBy(*stays.columns).count().selectExpr("count", flags).groupBy("column_no").agg(*named(shares))

@@ -24,16 +24,24 @@ _MACHINE = FactorizationMachine(len(CATEGORIES), len(MEASURES), n_classes=3)
 
 MODELS = {
     "factorization": (_MACHINE, Training(epochs=3, learning_rate=0.01, decay=0.05)),
-    "deep": (replace(_MACHINE, hidden=(200, 200, 200), dropout=0.2), Training(epochs=3, learning_rate=0.003, decay=0.05)),
+    "deep": (
+        replace(_MACHINE, hidden=(200, 200, 200), dropout=0.2),
+        Training(epochs=3, learning_rate=0.003, decay=0.05),
+    ),
 }
 
 
 @dropping_intermediates()
 def run_network(
-    spark: SparkSession, standardized: Source, output_dir: str, model_name: str = "factorization", epochs: int | None = None
+    spark: SparkSession,
+    standardized: Source,
+    output_dir: str,
+    model_name: str = "factorization",
+    epochs: int | None = None,
 ) -> DataFrame:
-    """Train one of `MODELS` on downsampled training searches and score every result of the standardized table.
+    """Train one of `MODELS` on downsampled training searches and score every result.
 
+    `standardized` holds both standardized splits; as a path, that is ``FOLDER/standardized/*``.
     The model and the probabilities are stored under its name, and the validation accuracy is logged.
     """
     network, training = MODELS[model_name]
@@ -53,7 +61,9 @@ def run_network(
     model, everything = run_concurrently(spark, train, lambda: Shards(examples, KEYS, min_rows=10_000))
     model.save(files.child(output_dir, "models", model_name))
     chances = [f"probabilities[{number}] AS {name}" for number, name in enumerate(PROBABILITIES)]
-    scored = model.predict(everything, [*KEYS, "split_name", "target"]).selectExpr(*KEYS, "split_name", "target AS label", *chances)
+    scored = model.predict(everything, [*KEYS, "split_name", "target"]).selectExpr(
+        *KEYS, "split_name", "target AS label", *chances
+    )
     scored = write_table(scored, files.child(output_dir, "probabilities", model_name))
     score = outcome_accuracy(scored.where("split_name = 'validation'"))
     append_scores(spark, output_dir, [("downsampled", model_name, {"validation_accuracy": score})])

@@ -89,7 +89,8 @@ def _features(priced: str, label: str) -> str:
                      {_days_later("checkin", "srch_length_of_stay")} AS checkout,
                      [checkin::DATE + n::INT FOR n IN range(floor(srch_length_of_stay)::BIGINT + 1)] AS dates,
                      (SELECT map(list(holiday_name), list(days))
-                      FROM (SELECT holiday_name, list(holiday_date) AS days FROM holiday_calendar GROUP BY 1)) AS holidays
+                      FROM (SELECT holiday_name, list(holiday_date) AS days
+                            FROM holiday_calendar GROUP BY 1)) AS holidays
               FROM {priced})"""
 
 
@@ -99,7 +100,9 @@ _BOTH = f"(SELECT *, false AS is_test FROM {_TRAIN} UNION ALL BY NAME SELECT *,
 
 TEST_FEATURES = _features(f"({_priced(f'({cleaned(_BOTH)})', 'date_time, is_test, srch_id')}) WHERE is_test", "")
 
-PRICE_HISTORY = _priced("(SELECT DISTINCT srch_id, prop_id, date_time, price_usd FROM search_train)", "date_time, srch_id")
+PRICE_HISTORY = _priced(
+    "(SELECT DISTINCT srch_id, prop_id, date_time, price_usd FROM search_train)", "date_time, srch_id"
+)
 
 CLIPPED_OUTLIERS = _union(
     f"""SELECT CASE WHEN is_test THEN 'test' ELSE 'train' END AS source_name, srch_id, prop_id,
@@ -122,7 +125,8 @@ COLUMN_PROFILE = _union(
                count(DISTINCT v) AS n_distinct, 100 * avg((v IS NULL)::INT) AS null_percent, avg(x) AS mean_value,
                stddev_samp(x) AS std_value, min(x) AS min_value, quantile_cont(x, 0.25) AS p25, median(x) AS p50,
                quantile_cont(x, 0.75) AS p75, max(x) AS max_value
-        FROM (SELECT {field.name} AS v, {"NULL" if field.name == "date_time" else "v"}::DOUBLE AS x FROM search_train)"""
+        FROM (SELECT {field.name} AS v, {"NULL" if field.name == "date_time" else "v"}::DOUBLE AS x
+              FROM search_train)"""
     for field in schemas.SEARCH_TRAIN
 )
 
@@ -210,7 +214,8 @@ _PAIR_CORRELATIONS = listed(
     for a, b in combinations(sorted(exploration.CORRELATED_COLUMNS), 2)
 )
 
-CORRELATION_MATRIX = f"SELECT unnest(pairs, recursive := true) FROM (SELECT [{_PAIR_CORRELATIONS}] AS pairs FROM search_train)"
+CORRELATION_MATRIX = f"""
+    SELECT unnest(pairs, recursive := true) FROM (SELECT [{_PAIR_CORRELATIONS}] AS pairs FROM search_train)"""
 
 ID_CARDINALITIES = _union(
     f"""SELECT '{name}' AS column_name, count(DISTINCT {name}) AS n_distinct, max({name}) AS max_id,
@@ -257,7 +262,8 @@ CSV_INGEST = f"""
         SELECT line_no, {listed(f"try_cast(f[{i}] AS {kind}) AS {field.name}" for i, field, kind, _ in _FIELDS)}
         FROM split WHERE len(f) = 54 AND {_ALL_FIT})
     SELECT line_no,
-           CASE WHEN srch_id IS NOT NULL THEN 'ok' WHEN f[1] = 'srch_id' THEN 'header' ELSE 'rejected' END AS line_status,
+           CASE WHEN srch_id IS NOT NULL THEN 'ok'
+                WHEN f[1] = 'srch_id' THEN 'header' ELSE 'rejected' END AS line_status,
            accepted.* EXCLUDE (line_no)
     FROM split LEFT JOIN accepted USING (line_no)"""
 
@@ -285,7 +291,8 @@ def _probabilities(statistics: str, log_score: str) -> str:
     return f"""
         WITH {_POINTS},
         fitted AS (SELECT label, feature, count(*) AS n, {statistics} FROM train GROUP BY label, feature),
-        scored AS (SELECT srch_id, prop_id, label, {log_score} AS score FROM test JOIN fitted USING (feature) GROUP BY ALL),
+        scored AS (SELECT srch_id, prop_id, label, {log_score} AS score
+                   FROM test JOIN fitted USING (feature) GROUP BY ALL),
         odds AS (SELECT *, exp(score - max(score) OVER (PARTITION BY srch_id, prop_id)) AS odd FROM scored)
         SELECT srch_id, prop_id,
                {_per_outcome("coalesce(sum(odd) FILTER (label = {label}), 0) / sum(odd) AS {outcome}_prob")},

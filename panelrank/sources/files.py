@@ -89,7 +89,9 @@ def read_json(spark: SparkSession, path: str):
     return json.loads(read_text(spark, path))
 
 
-def read_column_list(spark: SparkSession, path: str | None, known: Sequence[str], default: tuple[str, str]) -> list[str]:
+def read_column_list(
+    spark: SparkSession, path: str | None, known: Sequence[str], default: tuple[str, str]
+) -> list[str]:
     """Read one column name per line, trimmed, and reject names that are not among `known`.
 
     Lines starting with # are comments. Without a path, `default` names a (package, file) to read.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelrank.operators.cleaning import keep_last
 from panelrank.sources import files
-from panelrank.sources.tables import local_table
+from panelrank.sources.tables import local_table, write_table
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,7 @@ class KeyedTable:
         """Store rows with distinct keys as the given version. Versions must follow without gaps."""
         if version and version % self.snapshot_every == 0:
             changes = self.with_changes(changes, version - 1)
-        changes.write.parquet(self._folder(version), mode="overwrite")
+        write_table(changes, self._folder(version))
 
     def with_changes(self, changes: DataFrame, version: int) -> DataFrame:
         """What the table would hold if `changes` followed the given version."""

@@ -18,7 +18,9 @@ logger = logging.getLogger(__name__)
 SCHEMA = "logged_at timestamp, run_name string, model_name string, scores map<string, double>"
 
 
-def append_scores(spark: SparkSession, folder: str, lines: Iterable[tuple[str, str, Mapping[str, float | None]]]) -> None:
+def append_scores(
+    spark: SparkSession, folder: str, lines: Iterable[tuple[str, str, Mapping[str, float | None]]]
+) -> None:
     """Report (run, model, scores by metric) lines and add them to ``score_log``, keeping the earlier ones."""
     now, text = datetime.now(timezone.utc), ""
     for run_name, model_name, scores in lines:

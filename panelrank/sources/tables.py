@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructType
 
+from panelrank.session import map_concurrently
 from panelrank.sources import files, schemas
 
 # What a job accepts as input: a DataFrame, or the path of a Parquet table or of delimited text files.
 Source = DataFrame | str
 
+# Jobs tell finished output by its marker file, also on clusters that turn markers off.
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``DATA_DIR/NAME.parquet`` with the schema declared for that table."""
@@ -23,7 +27,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def as_table(spark: SparkSession, source: Source) -> DataFrame:
-    """A DataFrame as it is, or the Parquet table at a path."""
+    """A DataFrame as it is, or the Parquet table at a path or glob pattern."""
     return source if isinstance(source, DataFrame) else spark.read.parquet(str(source))
 
 
@@ -61,27 +65,27 @@ def local_table(spark: SparkSession, records: Iterable[Sequence], schema: str |
     return spark.createDataFrame(pa.Table.from_pylist(content, to_arrow_schema(struct)), struct)
 
 
-def write_table(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str = "snappy"
-) -> DataFrame:
+def write_table(rows: DataFrame, path: str, compression: str = "snappy") -> DataFrame:
     """Write a Parquet table in place of an earlier run's, and return a scan of what was written."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None, compression=compression)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return stored.select(*rows.columns) if partition_by else stored
+    rows.write.options(**_MARK_SUCCESS).parquet(path, mode="overwrite", compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def read_stored(spark: SparkSession, path: str, made_by: str, schema: str | None = None) -> DataFrame:
-    """Read a table that an earlier job stored, or say which job has to run first."""
-    require_stored(spark, path, made_by)
-    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+def write_splits(rows: DataFrame, folder: str, splits: Sequence[str]) -> DataFrame:
+    """Write one table per ``split_name`` below a folder, and return a scan of them all."""
+    spark, paths = rows.sparkSession, {name: files.child(folder, name) for name in splits}
+    map_concurrently(spark, lambda name: write_table(rows.where(rows.split_name == name), paths[name]), splits)
+    return spark.read.schema(rows.schema).parquet(*paths.values())
 
 
-def require_stored(spark: SparkSession, path: str, made_by: str) -> None:
+def read_stored(spark: SparkSession, path: str, made_by: str, schema: str | None = None) -> DataFrame:
+    """Read a table that an earlier job stored, or say which job has to run first."""
     if not files.is_complete(spark, path):
         raise files.MissingStateError(f"Nothing complete is stored at {path}. Run {made_by} first.")
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write CSV files with a header in place of an earlier run's, and return a scan of them."""
-    rows.write.csv(path, mode="overwrite", header=True)
+    rows.write.options(**_MARK_SUCCESS).csv(path, mode="overwrite", header=True)
     return rows.sparkSession.read.csv(path, schema=rows.schema, header=True)

@@ -15,9 +15,12 @@ FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
 
 
-def read_arrivals(spark: SparkSession, inbox: str, table_name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, inbox: str, table_name: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the named table's declared schema."""
-    return spark.readStream.schema(schemas.TABLES[table_name]).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+    reader = spark.readStream.schema(schemas.TABLES[table_name])
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
 
 def replay_table(spark: SparkSession, data_dir: str, table_name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
@@ -34,7 +37,7 @@ def replay_table(spark: SparkSession, data_dir: str, table_name: str, columns: S
     if count_files(inbox) < REPLAY_BATCHES:
         table, inbox = read_table(spark, data_dir, table_name).selectExpr(*columns), scratch_folder(spark, "inbox")
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / REPLAY_BATCHES)).parquet(inbox)
-    return read_arrivals(spark, inbox, table_name, math.ceil(count_files(inbox) / REPLAY_BATCHES))
+    return read_arrivals(spark, inbox, table_name, max(1, round(count_files(inbox) / REPLAY_BATCHES)))
 
 
 def run_stream(writer: DataStreamWriter, output_dir: str, interval: str | None = None) -> None:

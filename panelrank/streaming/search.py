@@ -9,7 +9,7 @@ from panelrank.operators.ordering import top_rows
 from panelrank.operators.ranking import best_first
 from panelrank.plans.ranking.scores import EXPECTED_GAIN, SEARCH_KEYS
 from panelrank.plans.search.cleaning import DISTANCE, LOCATION_SCORE, CleaningState, run_cleaning_fit
-from panelrank.plans.search.columns import CLIPPED_COLUMNS, COUNTRY_PAIR, KEYS
+from panelrank.plans.search.columns import CLIPPED_COLUMNS, COUNTRY_PAIR, KEYS, PRICE_COLUMNS
 from panelrank.sources import files
 from panelrank.sources.keyed_table import KeyedTable
 from panelrank.sources.tables import read_table
@@ -19,7 +19,6 @@ from panelrank.streaming.runner import replay_table, run_stream, upsert_stream
 TOP_RESULTS = 5
 
 CLEANED_COLUMNS = (*KEYS, "prop_review_score", LOCATION_SCORE, DISTANCE, *CLIPPED_COLUMNS)
-PRICE_COLUMNS = (*KEYS, "date_time", "price_usd")
 
 _PRICES_SCHEMA = (
     "prop_id long, count_price long, min_price double, max_price double, mean_price double, squares double, "
@@ -28,7 +27,9 @@ _PRICES_SCHEMA = (
 _TOP_SCHEMA = "model_name string, srch_id long, results array<struct<result_rank int, prop_id long, score double>>"
 
 
-def maintain_cleaned_results(results: DataFrame, state_dir: str, output_dir: str, interval: str | None = None) -> DataFrame:
+def maintain_cleaned_results(
+    results: DataFrame, state_dir: str, output_dir: str, interval: str | None = None
+) -> DataFrame:
     """Append each result once to ``cleaned``, filled and clipped with the statistics in `state_dir`."""
     spark, path = results.sparkSession, files.child(output_dir, "cleaned")
     cleaned = CleaningState.load(spark, state_dir).apply(results).select(*CLEANED_COLUMNS).dropDuplicates(list(KEYS))
@@ -73,7 +74,9 @@ def maintain_property_prices(results: DataFrame, output_dir: str, interval: str
     )
 
 
-def maintain_top_results(scores: DataFrame, output_dir: str, interval: str | None = None, k: int = TOP_RESULTS) -> DataFrame:
+def maintain_top_results(
+    scores: DataFrame, output_dir: str, interval: str | None = None, k: int = TOP_RESULTS
+) -> DataFrame:
     """Keep ``top_results`` current, and return the `k` best properties per model and search.
 
     The stored lists are the only state: a copy of a row that was pushed out cannot get back in.
@@ -82,7 +85,9 @@ def maintain_top_results(scores: DataFrame, output_dir: str, interval: str | Non
 
     def merge(batch: DataFrame, version: int) -> DataFrame:
         known = table.read(version, only=batch).selectExpr(*SEARCH_KEYS, "inline(results)").drop("result_rank")
-        best = top_rows(known.unionByName(batch).distinct(), SEARCH_KEYS, best_first("score", "prop_id"), k, "result_rank")
+        best = top_rows(
+            known.unionByName(batch).distinct(), SEARCH_KEYS, best_first("score", "prop_id"), k, "result_rank"
+        )
         return best.groupBy(*SEARCH_KEYS).agg(F.expr("collect_list(struct(result_rank, prop_id, score)) AS results"))
 
     scored = scores.selectExpr(*SEARCH_KEYS, "prop_id", f"{EXPECTED_GAIN} AS score").where("score IS NOT NULL")
@@ -112,7 +117,9 @@ def stream_search_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_property_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every property's prices after the whole labelled log has streamed in."""
-    return maintain_property_prices(replay_table(spark, data_dir, "search_train", PRICE_COLUMNS), scratch_folder(spark, "stream"))
+    return maintain_property_prices(
+        replay_table(spark, data_dir, "search_train", PRICE_COLUMNS), scratch_folder(spark, "stream")
+    )
 
 
 def stream_top_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,9 +75,13 @@ def mood_log(rng: random.Random) -> list[tuple]:
             rows += [(person, day + timedelta(hours=hour), "activity", rng.random()) for hour in (2, 15)]
             for _ in range(events_a_day):
                 moment = day + timedelta(hours=rng.uniform(4.5, 26.9))
-                rows.append((person, moment, rng.choice(["screen"] * 15 + [*VARIABLES[4:]]), round(rng.uniform(-20, 300))))
+                rows.append(
+                    (person, moment, rng.choice(["screen"] * 15 + [*VARIABLES[4:]]), round(rng.uniform(-20, 300)))
+                )
     noon = datetime(2014, 3, 5, 12)
-    rows += [(person, moment, name, rng.choice([value, None, 3])) for person, moment, name, value in rng.sample(rows, 150)]
+    rows += [
+        (person, moment, name, rng.choice([value, None, 3])) for person, moment, name, value in rng.sample(rows, 150)
+    ]
     rows += [("P0000003", noon, name, 1) for name in ("Mood", "mood ", "affect", "sleep", "appCat.santé", "a,b" * 900)]
     rows += [("P0000003", noon, "screen", 5)] * 300 + [("P0000004", noon, "mood", 7), ("P0000005", noon, "screen", 2)]
     rng.shuffle(rows)
@@ -90,7 +94,10 @@ def mood_line(row: tuple) -> str:
 
 
 def mood_lines(rng: random.Random, log: list[tuple]) -> list[str | None]:
-    moved = [(row[0], row[1], row[2] + timedelta(days=rng.randint(0, 1)), row[3], rng.choice([None, 2.5])) for row in log[:40]]
+    moved = [
+        (row[0], row[1], row[2] + timedelta(days=rng.randint(0, 1)), row[3], rng.choice([None, 2.5]))
+        for row in log[:40]
+    ]
     fresh = [(100_001 + 2 * number, *row[1:]) for number, row in enumerate(log[40:70])]
     lone = next(row for row in log if row[1] == "P0000004")
     good = [mood_line(row) for row in (*moved, *fresh, *log[:5], (lone[0], "P0000003", *lone[2:]))]
@@ -140,7 +147,9 @@ def search_line(row: tuple) -> str:
 
 def search_lines(rows: list[tuple]) -> list[str | None]:
     def changed(name: str, text: str) -> str:
-        return search_line(tuple(text if field == name else value for field, value in zip(schemas.SEARCH_TRAIN.names, rows[0])))
+        return search_line(
+            tuple(text if field == name else value for field, value in zip(schemas.SEARCH_TRAIN.names, rows[0]))
+        )
 
     edits = {
         "price_usd": ["$80", "NULL", "", " 80", "1e999", "NaN", "80d", "+8e1", ".5", "5."],
@@ -149,7 +158,9 @@ def search_lines(rows: list[tuple]) -> list[str | None]:
         "prop_review_score": ["", "Infinity"],
         "date_time": ["2013-02-30 10:00:00", "2013-03-10 24:00:00", "2013-03-10", "2013-03-10 02:30:00.5"],
     }
-    lines = [search_line(row) for row in rows] + [changed(name, text) for name, texts in edits.items() for text in texts]
+    lines = [search_line(row) for row in rows] + [
+        changed(name, text) for name, texts in edits.items() for text in texts
+    ]
     return [SEARCH_HEADER, *lines, None, "", "srch_id", lines[0][:60], lines[0] + ",0", "," * 53]
 
 
@@ -177,7 +188,9 @@ def advert_lines(rng: random.Random, n_lines: int, labelled: bool) -> list[str |
     lines = []
     for number in range(n_lines):
         label = rng.random() < 0.4
-        numbers = [rng.choice(["", "0", "-0", "007", "-3", "999999999999999", str(rng.randint(1, 900))]) for _ in range(13)]
+        numbers = [
+            rng.choice(["", "0", "-0", "007", "-3", "999999999999999", str(rng.randint(1, 900))]) for _ in range(13)
+        ]
         tokens = ["a" if number < 200 else "b" if number < 399 else "", "yes" if label else "no", "éz"[number % 2]]
         tokens += [rng.choice(["x", "x", "x", "X", "x ", "", f"{rng.getrandbits(32):08x}"]) for _ in range(23)]
         lines.append("\t".join([str(int(label))] * labelled + numbers + tokens))

@@ -82,7 +82,11 @@ def is_near_quantile(estimate: float, values, q: float, rank_error: float) -> bo
 def records(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, in an order that small floating-point differences do not change."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
-    exact = [i for i, field in enumerate(table.schema) if not (pa.types.is_floating(field.type) or pa.types.is_nested(field.type))]
+    exact = [
+        i
+        for i, field in enumerate(table.schema)
+        if not (pa.types.is_floating(field.type) or pa.types.is_nested(field.type))
+    ]
     floating = [i for i, field in enumerate(table.schema) if pa.types.is_floating(field.type)]
 
     def order(row: tuple) -> list:

@@ -15,7 +15,13 @@ def test_text_files_are_encoded_in_order(spark, tmp_path):
         return "\t".join([first_number, *[""] * 12, first_token, *[""] * 25])
 
     # Made-up lines: 'a' and 'b' tie at the cutoff, 'c' is frequent only among the test lines.
-    training = [f"1\t{line('007', 'b')}", "junk", f"0\t{line('-0', 'a')}", f"0\t{line('-3', 'a')}", f"1\t{line('', 'b')}"]
+    training = [
+        f"1\t{line('007', 'b')}",
+        "junk",
+        f"0\t{line('-0', 'a')}",
+        f"0\t{line('-3', 'a')}",
+        f"1\t{line('', 'b')}",
+    ]
     (tmp_path / "train.txt").write_text("\n".join(training))
     (tmp_path / "test.txt").write_text("\n".join([line("1", "c"), line("2", "c"), line("3", "b")]))
     encoding.run_encoding(spark, str(tmp_path / "train.txt"), str(tmp_path / "test.txt"), str(tmp_path), cutoff=2)
@@ -34,19 +40,25 @@ def test_clip_points_keep_their_error_bound(spark, empty_dir):
     for field, n_values, largest, point in records(encoding.approx_ad_clip_points(spark, sample_dir("sf0.1"))):
         values = impressions[f"number{field}"].dropna()
         assert (n_values, largest) == (len(values), values.max()) and is_near_quantile(point, values, 0.95, 0.001)
-    assert records(encoding.approx_ad_clip_points(spark, empty_dir)) == [(field, 0, None, None) for field in range(1, 14)]
+    without_lines = records(encoding.approx_ad_clip_points(spark, empty_dir))
+    assert without_lines == [(field, 0, None, None) for field in range(1, 14)]
 
 
 @pytest.mark.parametrize("model_name", models.MODELS)
-def test_click_models_find_a_telling_token_without_seeing_validation_labels(spark, odd_dir, reordered_dir, tmp_path, model_name):
-    scored = models.run_click_model(spark, read_table(spark, odd_dir, "ad_train_lines"), str(tmp_path / "honest"), model_name)
+def test_click_models_find_a_telling_token_without_seeing_validation_labels(
+    spark, odd_dir, reordered_dir, tmp_path, model_name
+):
+    scored = models.run_click_model(
+        spark, read_table(spark, odd_dir, "ad_train_lines"), str(tmp_path / "honest"), model_name
+    )
     held_out = frame(scored.where("split_name = 'validation'"))
     clicked, ignored = (held_out.click_prob[held_out.label == label].to_numpy() for label in (1, 0))
     assert (clicked[:, None] > ignored).mean() > 0.9
     accuracy = ((held_out.click_prob > 0.5) == held_out.label).mean()
     assert_rows(read_scores(spark, str(tmp_path / "honest")).select("scores.validation_accuracy"), [(accuracy,)])
 
-    relabelled = f"if(line_no IN {tuple(held_out.line_no.tolist())}, '1' || substr(line_text, 2), line_text) AS line_text"
+    is_held_out = f"line_no IN {tuple(held_out.line_no.tolist())}"
+    relabelled = f"if({is_held_out}, '1' || substr(line_text, 2), line_text) AS line_text"
     spoiled = read_table(spark, reordered_dir, "ad_train_lines").selectExpr("line_no", relabelled)
     rescored = models.run_click_model(spark, spoiled, str(tmp_path / "spoiled"), model_name)
     assert_rows(rescored.drop("label"), records(scored.drop("label")))

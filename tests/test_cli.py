@@ -21,7 +21,14 @@ def test_every_command_explains_itself(capsys):
 
 
 def test_job_options_take_paths_and_json(spark, odd_dir, tmp_path):
-    options = ["--log", f"{odd_dir}/mood_log.parquet", "--output-dir", tmp_path, "--start-dates", '{"P0000000": "2015-01-01"}']
+    options = [
+        "--log",
+        f"{odd_dir}/mood_log.parquet",
+        "--output-dir",
+        tmp_path,
+        "--start-dates",
+        '{"P0000000": "2015-01-01"}',
+    ]
     panel = run(spark, "job", "mood-panel", *options)
     assert panel.where("person_id = 'P0000000'").isEmpty() and not panel.isEmpty()
 

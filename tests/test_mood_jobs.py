@@ -79,7 +79,9 @@ def test_shorter_windows_keep_more_rows(spark, stored_panel, tmp_path):
 def test_model_matrix_scales_by_training_rows(spark, stored_panel, tmp_path):
     (tmp_path / "features.txt").write_text("mood_mean \n\n sat\n")
     matrix = frame(lookback.run_model_matrix(spark, stored_panel, str(tmp_path), str(tmp_path / "features.txt")))
-    raw = frame(lookback.lookback_features(spark.read.parquet(stored_panel)).select("person_id", "log_date", "mood_mean", "sat"))
+    raw = frame(
+        lookback.lookback_features(spark.read.parquet(stored_panel)).select("person_id", "log_date", "mood_mean", "sat")
+    )
     both = matrix.merge(raw, on=["person_id", "log_date"], suffixes=("", "_raw"), validate="1:1")
     low, high = both[both.split_name == "train"].mood_mean_raw.agg(["min", "max"])
     assert len(both) == len(raw) and (both.sat == both.sat_raw).all()

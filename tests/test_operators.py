@@ -22,7 +22,17 @@ from tests.support import assert_rows, frame, records
 
 
 def test_literals_round_trip(spark):
-    values = [0.1 + 0.2, -1e-300, -5, 2**60, "it's a \\ back", True, date(2014, 3, 9), datetime(2014, 3, 9, 2, 30), None]
+    values = [
+        0.1 + 0.2,
+        -1e-300,
+        -5,
+        2**60,
+        "it's a \\ back",
+        True,
+        date(2014, 3, 9),
+        datetime(2014, 3, 9, 2, 30),
+        None,
+    ]
     assert records(spark.range(1).selectExpr(*map(literal, values))) == [tuple(values)]
 
 
@@ -33,7 +43,12 @@ def test_labels(spark):
 
 
 def test_arithmetic_keeps_nulls_and_survives_zero(spark):
-    expressions = [clip("NULL", 1, 2), clip("7", upper=2), relative_change("3", "0"), arg_max({5: "2", 1: "2", 0: "NULL"})]
+    expressions = [
+        clip("NULL", 1, 2),
+        clip("7", upper=2),
+        relative_change("3", "0"),
+        arg_max({5: "2", 1: "2", 0: "NULL"}),
+    ]
     expressions += [unsigned_bits("0", "255"), unsigned_bits("0", "256"), unsigned_bits("-1", "3")]
     assert records(spark.range(1).selectExpr(*expressions)) == [(None, 2.0, 0.0, 1, 8, 16, 64)]
 
@@ -92,7 +107,9 @@ def test_one_hot_and_array_packing(spark):
 
 def test_forward_fill_stops_at_its_limit_and_at_the_entity(spark):
     rows = [("a", 1, 4.0), ("a", 2, None), ("a", 5, None), ("a", 6, None), ("b", 7, None)]
-    filled = timeseries.forward_fill(local_table(spark, rows, "who string, day int, x double"), "who", "day", ["x"], limit=2)
+    filled = timeseries.forward_fill(
+        local_table(spark, rows, "who string, day int, x double"), "who", "day", ["x"], limit=2
+    )
     assert [row[2] for row in records(filled)] == [4.0, 4.0, 4.0, None, None]
 
 
@@ -106,11 +123,17 @@ def test_pair_medians_pool_both_directions_and_count_them_twice_in_the_fallback(
 
 
 def test_scalers_handle_constant_and_empty_columns(spark, tmp_path):
-    rows = local_table(spark, [(-4.0, 0.1, None), (2.0, 0.1, None), (None, 0.1, None)], "x double, same double, none double")
+    rows = local_table(
+        spark, [(-4.0, 0.1, None), (2.0, 0.1, None), (None, 0.1, None)], "x double, same double, none double"
+    )
     symmetric = scaling.fit_min_max(rows, rows.columns, low=-1.0)
     assert_rows(symmetric.transform(rows), [(-1, -1, None), (1, -1, None), (None, -1, None)])
-    assert_rows(scaling.fit_standard(rows, rows.columns).transform(rows), [(-1, 0, None), (1, 0, None), (None, 0, None)])
-    assert_rows(scaling.fit_max_abs(rows, rows.columns).transform(rows), [(-1, 1, None), (0.5, 1, None), (None, 1, None)])
+    assert_rows(
+        scaling.fit_standard(rows, rows.columns).transform(rows), [(-1, 0, None), (1, 0, None), (None, 0, None)]
+    )
+    assert_rows(
+        scaling.fit_max_abs(rows, rows.columns).transform(rows), [(-1, 1, None), (0.5, 1, None), (None, 1, None)]
+    )
 
     symmetric.save(spark, str(tmp_path / "scaler.json"))
     loaded = scaling.Scaler.load(spark, str(tmp_path / "scaler.json"))
@@ -119,9 +142,13 @@ def test_scalers_handle_constant_and_empty_columns(spark, tmp_path):
 
 def test_correlations_use_the_rows_that_each_pair_shares(spark):
     rng = np.random.default_rng(0)
-    content = pd.DataFrame({"a": 1e9 + rng.normal(size=300), "b": rng.normal(size=300), "flag": rng.integers(0, 2, 300)})
+    content = pd.DataFrame(
+        {"a": 1e9 + rng.normal(size=300), "b": rng.normal(size=300), "flag": rng.integers(0, 2, 300)}
+    )
     content["b"] = (content.b + content.a - 1e9).where(content.flag == 1)
-    found = frame(correlation_matrix(spark.createDataFrame(pa.Table.from_pandas(content)).repartition(5), list(content)))
+    found = frame(
+        correlation_matrix(spark.createDataFrame(pa.Table.from_pandas(content)).repartition(5), list(content))
+    )
     found = found.sort_values(["column_a", "column_b"])
     expected = (content - content.mean()).corr()
     assert found.n_rows.tolist() == [content.flag.sum(), 300, content.flag.sum()]
@@ -129,14 +156,20 @@ def test_correlations_use_the_rows_that_each_pair_shares(spark):
 
 
 def test_screening_breaks_ties_by_name_and_skips_constants(spark):
-    rows = local_table(spark, [(1, 1, -1, 7, 1), (2, 2, -2, 7, 3), (3, 3, -3, 7, 2)], "y int, same int, flipped int, flat int, weak int")
+    rows = local_table(
+        spark,
+        [(1, 1, -1, 7, 1), (2, 2, -2, 7, 3), (3, 3, -3, 7, 2)],
+        "y int, same int, flipped int, flat int, weak int",
+    )
     screened = screen_features(rows, ["weak", "same", "flipped", "flat"], "y", k=20)
     assert_rows(screened, [("flipped", 1, -1, None, 3), ("same", 2, 1, None, 3), ("weak", 3, 0.5, 1 / 3, 3)])
 
 
 def test_ndcg_of_a_hand_worked_search(spark):
     rows = [(1, 10, 0.9, 0), (1, 11, 0.5, 5), (1, 12, None, 1), (1, 13, 0.5, 0), (2, 10, 0.1, 0)]
-    scored = ndcg_per_group(local_table(spark, rows, "search int, item int, score double, label int"), ["search"], "item")
+    scored = ndcg_per_group(
+        local_table(spark, rows, "search int, item int, score double, label int"), ["search"], "item"
+    )
     d = 1 / np.log2(np.arange(2, 6))
     dcg, ideal = 5 * d[1] + d[3], 5 + d[1]
     # Predicted order 0, 5, 0, 1 against gains 5, 1, 0, 0: the two zeros share gains 5 and 0 and ranks 3 and 4.

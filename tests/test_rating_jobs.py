@@ -31,7 +31,9 @@ def interactions(spark, odd_dir) -> Interactions:
 def test_split_of_text_files_reports_users_without_training_rows(spark, odd_dir, ratings, tmp_path, caplog):
     lines = ["::".join(map(str, row)) for row in records(read_table(spark, odd_dir, "rating_log"))]
     (tmp_path / "ratings.dat").write_text("\n".join(lines))
-    assert_matches_sql(split.run_rating_split(spark, str(tmp_path / "ratings.dat"), str(tmp_path)), sql.LEAVE_LATEST_OUT, odd_dir)
+    assert_matches_sql(
+        split.run_rating_split(spark, str(tmp_path / "ratings.dat"), str(tmp_path)), sql.LEAVE_LATEST_OUT, odd_dir
+    )
     untrained = frame(spark.read.parquet(str(tmp_path / "test_only_users")))
     assert sorted(untrained.user_id) == sorted(ratings.user_id[ratings.test_only])
     assert f"{len(untrained)} users are in the test split" in caplog.text
@@ -61,7 +63,9 @@ def test_training_instances_are_uniform_and_new_in_each_epoch(interactions, rati
         assert own.target.tolist() == [targets[user, item]] + [0] * min(4, len(unseen[user])) and own.item_id.is_unique
         assert own.item_id.iloc[0] == item and set(own.item_id.iloc[1:]) <= unseen[user]
     drawn = first[(first.slot > 0) & (first.user_id > 2)]
-    places = [(sorted(unseen[row.user_id]).index(row.item_id) + 0.5) / len(unseen[row.user_id]) for row in drawn.itertuples()]
+    places = [
+        (sorted(unseen[row.user_id]).index(row.item_id) + 0.5) / len(unseen[row.user_id]) for row in drawn.itertuples()
+    ]
     assert np.histogram(places, bins=4, range=(0, 1))[0] / len(places) == pytest.approx([0.25] * 4, abs=0.05)
     assert len(drawn.merge(second)) < 0.05 * len(drawn)
 
@@ -76,7 +80,8 @@ def test_recommendations_are_unseen_ordered_and_repeatable(spark, odd_dir, reord
     results = []
     for folder, plans in ((odd_dir, nullcontext()), (reordered_dir, large_scale_plans(spark, slice_rows=60))):
         with plans:
-            results.append(frame(recommend.recommender_top_unseen(spark, folder)).sort_values(["user_id", "item_rank"], ignore_index=True))
+            recommended = frame(recommend.recommender_top_unseen(spark, folder))
+        results.append(recommended.sort_values(["user_id", "item_rank"], ignore_index=True))
     assert results[0].equals(results[1])
     for user, items in unseen.items():
         own = results[0][results[0].user_id == user]
@@ -110,4 +115,6 @@ def test_fusion_starts_from_the_mean_of_both_checkpoints(spark, tmp_path):
         scored = model.predict(candidates, ["user_id", "is_test"]).where("is_test")
         return np.array([np.log(liked / unliked) for _, _, (unliked, liked) in records(scored)])
 
-    np.testing.assert_allclose(log_odds(neural.fuse(*halves)), np.mean([log_odds(half) for half in halves], axis=0), atol=1e-5)
+    np.testing.assert_allclose(
+        log_odds(neural.fuse(*halves)), np.mean([log_odds(half) for half in halves], axis=0), atol=1e-5
+    )

@@ -29,11 +29,15 @@ KEYS = list(columns.KEYS)
 
 @pytest.fixture(scope="module")
 def cleaned(odd_dir) -> pd.DataFrame:
-    return run_sql(sql.cleaned("(SELECT DISTINCT * FROM search_train)"), odd_dir).to_pandas().sort_values(KEYS, ignore_index=True)
+    rows = run_sql(sql.cleaned("(SELECT DISTINCT * FROM search_train)"), odd_dir)
+    return rows.to_pandas().sort_values(KEYS, ignore_index=True)
 
 
 def test_features_from_csv_and_from_a_narrow_table_share_the_stored_state(spark, odd_dir, tmp_path):
-    lines = [made_up_tables.SEARCH_HEADER, *map(made_up_tables.search_line, made_up_tables.odd_tables()["search_train"])]
+    lines = [
+        made_up_tables.SEARCH_HEADER,
+        *map(made_up_tables.search_line, made_up_tables.odd_tables()["search_train"]),
+    ]
     (tmp_path / "log.csv").write_text("\n".join(lines))
     test_log, calendar = read_tables(spark, odd_dir, "search_test", "holiday_calendar")
     state, output = str(tmp_path / "state"), str(tmp_path / "output")
@@ -57,24 +61,29 @@ def test_unlabelled_csv_files_read_back_unchanged(spark, odd_dir, tmp_path):
 
 
 def test_holiday_rules_give_the_stored_calendar(spark):
-    assert records(holidays.calendar_by_rule(spark, 2012, 2016)) == records(read_table(spark, sample_dir("sf0.001"), "holiday_calendar"))
+    assert records(holidays.calendar_by_rule(spark, 2012, 2016)) == records(
+        read_table(spark, sample_dir("sf0.001"), "holiday_calendar")
+    )
 
 
 def test_matrices_are_scaled_by_the_training_split(spark, odd_dir, tmp_path):
     tables = features.feature_tables(spark, odd_dir, ["train", "test"])
     stored = frame(matrices.run_scaled_matrices(spark, *tables, str(tmp_path)))
     stored = stored.assign(is_test=stored.split_name == "test").sort_values(["is_test", *KEYS], ignore_index=True)
-    raw = pd.concat([frame(unpack_arrays(table, columns.FEATURE_ARRAYS)).sort_values(KEYS) for table in tables], ignore_index=True)
+    raw = pd.concat(
+        [frame(unpack_arrays(table, columns.FEATURE_ARRAYS)).sort_values(KEYS) for table in tables], ignore_index=True
+    )
     values = raw[(tmp_path / "feature_order.txt").read_text().split()]
     low, high = values[stored.split_name == "train"].min(), values[stored.split_name == "train"].max()
     np.testing.assert_allclose(np.stack(stored.features), (values - low) / (high - low).replace(0, 1), atol=1e-12)
     np.testing.assert_array_equal(stored.label, raw.label)
     assert stored.groupby(["is_test", "srch_id"]).split_name.nunique().max() == 1
-    assert spark.read.parquet(str(tmp_path / "matrices" / "split_name=validation")).count() > 0
+    assert spark.read.parquet(str(tmp_path / "matrices" / "validation")).count() > 0
 
 
 def test_sparse_matrix_equals_the_dense_one(spark, odd_dir, cleaned, tmp_path):
-    sparse = frame(matrices.run_sparse_matrix(spark, read_table(spark, odd_dir, "search_train"), str(tmp_path))).sort_values(KEYS)
+    stored = matrices.run_sparse_matrix(spark, read_table(spark, odd_dir, "search_train"), str(tmp_path))
+    sparse = frame(stored).sort_values(KEYS)
     numbers = cleaned[list(columns.MEASURES)]
     blocks = {name: pd.get_dummies(cleaned[name], dtype=float) for name in columns.ID_COLUMNS}
     dense = pd.concat([(numbers / numbers.abs().max()).fillna(0), *blocks.values()], axis=1).to_numpy()
@@ -87,11 +96,15 @@ def test_sparse_matrix_equals_the_dense_one(spark, odd_dir, cleaned, tmp_path):
 
 def test_standardized_split(spark, odd_dir, cleaned, tmp_path):
     (tmp_path / "ids.txt").write_text("srch_destination_id\n")
-    stored = matrices.run_standardized_split(spark, read_table(spark, odd_dir, "search_train"), str(tmp_path), str(tmp_path / "ids.txt"))
+    stored = matrices.run_standardized_split(
+        spark, read_table(spark, odd_dir, "search_train"), str(tmp_path), str(tmp_path / "ids.txt")
+    )
     found = frame(stored).sort_values(KEYS)
     numbers = cleaned[stored.columns[:12]]
     assert stored.columns[15:] == ["random_bool", *KEYS, "srch_destination_id", "label", "split_name"]
-    np.testing.assert_allclose(found[numbers.columns], ((numbers - numbers.mean()) / numbers.std(ddof=0)).fillna(0), atol=1e-9)
+    np.testing.assert_allclose(
+        found[numbers.columns], ((numbers - numbers.mean()) / numbers.std(ddof=0)).fillna(0), atol=1e-9
+    )
     np.testing.assert_array_equal(found.label, np.maximum(2 * cleaned.booking_bool, cleaned.click_bool))
     assert json.loads((tmp_path / "embedding_sizes.json").read_text())["srch_destination_id"] == 70_001
 
@@ -107,7 +120,9 @@ def test_downsampling_takes_exact_and_even_samples(spark, ratio, replace):
 
 
 def test_upsampling_draws_exact_numbers(spark, odd_dir):
-    everything, sample = frame(results.search_sample_weights(spark, odd_dir)), frame(results.search_upsample(spark, odd_dir))
+    everything, sample = frame(
+        results.search_sample_weights(spark, odd_dir)
+    ), frame(results.search_upsample(spark, odd_dir))
     assert (sample.label.value_counts() / everything.label.value_counts()).to_dict() == {0: 1, 1: 4, 5: 20}
     assert len(sample.merge(everything)) == len(sample)
     assert sample[sample.label == 5].value_counts().nunique() > 3
@@ -128,7 +143,9 @@ def test_sketched_profile_keeps_its_error_bounds(spark):
         values = log[row.column_name].dropna()
         assert (row.n_values, row.min_value, row.max_value) == (len(values), values.min(), values.max())
         assert row.n_distinct == pytest.approx(values.nunique(), rel=0.05, abs=2)
-        assert all(is_near_quantile(getattr(row, name), values, q, 0.001) for name, q in exploration.PROFILE_POINTS.items())
+        assert all(
+            is_near_quantile(getattr(row, name), values, q, 0.001) for name, q in exploration.PROFILE_POINTS.items()
+        )
 
 
 def test_sketched_profile_of_an_empty_column(spark, odd_dir):

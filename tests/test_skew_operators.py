@@ -42,7 +42,9 @@ def skewed() -> pd.DataFrame:
         "tied": rng.choice([0.0, 5.0, 5.0, 5.0, -7.5], 900),
         **{f"small {number}": rng.normal(size=number).round(1) for number in range(1, 30)},
     }
-    rows = pd.concat(pd.DataFrame({"key": key, "step": np.arange(len(values)), "x": values}) for key, values in groups.items())
+    rows = pd.concat(
+        pd.DataFrame({"key": key, "step": np.arange(len(values)), "x": values}) for key, values in groups.items()
+    )
     return rows.sample(frac=1, random_state=1)
 
 
@@ -62,14 +64,18 @@ def test_hot_groups_are_found_and_cut_evenly(spark, skewed):
 
 def test_running_totals_treat_null_as_a_key(spark, skewed, plans):
     rows = skewed.assign(key=skewed.key.replace("tied", None))
-    found = in_order(frame(with_running_totals(table(spark, rows), ["key"], [F.desc("step")], {"place": "1"}, {"n": "1"})))
+    found = in_order(
+        frame(with_running_totals(table(spark, rows), ["key"], [F.desc("step")], {"place": "1"}, {"n": "1"}))
+    )
     sizes = found.groupby("key", dropna=False).step.transform("size")
     assert len(found) == len(rows)
     assert (found.n == sizes).all() and (found.place == sizes - found.step).all()
 
 
 def test_dense_index(spark, skewed):
-    assert records(dense_index(table(spark, skewed), "key", "index")) == [(k, i) for i, k in enumerate(sorted(set(skewed.key)))]
+    assert records(dense_index(table(spark, skewed), "key", "index")) == [
+        (k, i) for i, k in enumerate(sorted(set(skewed.key)))
+    ]
 
 
 def test_exact_quantiles(spark, skewed, plans):
@@ -93,10 +99,14 @@ def test_expanding_statistics(spark, skewed, plans):
 
 def test_approximate_expanding_quartiles_keep_their_rank_error(spark, skewed):
     with large_scale_plans(spark, slice_rows=150):
-        found = in_order(frame(with_expanding_statistics(table(spark, skewed), ["key"], ["step"], "x", "x", rank_error=0.05)))
+        found = in_order(
+            frame(with_expanding_statistics(table(spark, skewed), ["key"], ["step"], "x", "x", rank_error=0.05))
+        )
     for _, history in found.groupby("key"):
         for name, q in {"p25_x": 0.25, "median_x": 0.5, "p75_x": 0.75}.items():
-            assert all(is_near_quantile(estimate, history.x[: n + 1], q, 0.05) for n, estimate in enumerate(history[name]))
+            assert all(
+                is_near_quantile(estimate, history.x[: n + 1], q, 0.05) for n, estimate in enumerate(history[name])
+            )
     assert ((found.p25_x <= found.median_x) & (found.median_x <= found.p75_x)).all()
     assert not np.allclose(found.median_x, found.groupby("key").x.expanding().median(), rtol=0, atol=1e-6)
 

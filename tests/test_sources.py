@@ -41,7 +41,9 @@ MOOD_LINES = {
 def test_mood_lines_are_parsed_strictly(spark):
     parsed = parse_lines(local_table(spark, enumerate(MOOD_LINES), schemas.RAW_LINES), MOOD_CSV)
     for _, text, status, *values in records(parsed):
-        assert (status, tuple(values)) == (("ok", MOOD_LINES[text]) if MOOD_LINES[text] else ("rejected", (None,) * 5)), text
+        assert (status, tuple(values)) == (
+            ("ok", MOOD_LINES[text]) if MOOD_LINES[text] else ("rejected", (None,) * 5)
+        ), text
 
 
 def test_rating_files_take_epoch_seconds_and_report_bad_lines(spark, tmp_path, caplog):
@@ -84,7 +86,9 @@ def test_keyed_table_upserts_across_snapshots_and_ignores_an_unfinished_version(
 def test_score_log_keeps_earlier_lines(spark, tmp_path):
     for score in (0.5, None):
         append_scores(spark, str(tmp_path), [("run", "a model", {"accuracy": score})])
-    logged = read_scores(spark, str(tmp_path)).where("logged_at IS NOT NULL").selectExpr("model_name", "scores.accuracy")
+    logged = read_scores(spark, str(tmp_path)).where("logged_at IS NOT NULL").selectExpr(
+        "model_name", "scores.accuracy"
+    )
     assert records(logged) == [("a model", 0.5), ("a model", None)]
 
 

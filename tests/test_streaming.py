@@ -53,11 +53,15 @@ def test_replayed_tables(spark, request, tables, query):
         pytest.param(frequent_tokens, "ad_train_lines", sql.AD_TOKEN_COUNTS, id="tokens"),
     ],
 )
-def test_a_stop_between_writing_and_committing_counts_nothing_twice(spark, odd_dir, tmp_path, job, table_name, statement):
+def test_a_stop_between_writing_and_committing_counts_nothing_twice(
+    spark, odd_dir, tmp_path, job, table_name, statement
+):
     rows, upsert = made_up_tables.odd_tables()[table_name], KeyedTable.upsert
 
     def run():
-        return job(read_arrivals(spark, str(tmp_path / "inbox"), table_name, files_per_batch=1), str(tmp_path / "output"))
+        return job(
+            read_arrivals(spark, str(tmp_path / "inbox"), table_name, files_per_batch=1), str(tmp_path / "output")
+        )
 
     def stop_after_the_second_write(table, changes, version):
         upsert(table, changes, version)
@@ -89,8 +93,12 @@ def test_cleaning_needs_statistics_and_continues_after_a_restart(spark, odd_dir,
 
 def test_late_events_shorten_and_then_withdraw_a_sleep(spark, tmp_path):
     def sleeps_after(*hours: int) -> list[tuple]:
-        deliver(tmp_path / "inbox", "mood_log", [(hour, "P1", datetime(2014, 3, 9, hour), "screen", 1.0) for hour in hours])
-        sleeps = mood.maintain_sleeps(read_arrivals(spark, str(tmp_path / "inbox"), "mood_log"), str(tmp_path / "output"))
+        deliver(
+            tmp_path / "inbox", "mood_log", [(hour, "P1", datetime(2014, 3, 9, hour), "screen", 1.0) for hour in hours]
+        )
+        sleeps = mood.maintain_sleeps(
+            read_arrivals(spark, str(tmp_path / "inbox"), "mood_log"), str(tmp_path / "output")
+        )
         return records(sleeps.select("sleep_date", "sleep_hours"))
 
     assert sleeps_after(0, 9) == [(date(2014, 3, 8), 9.0)]
