@@ -45,7 +45,7 @@ def with_expanding_statistics(
     def once(part: DataFrame) -> DataFrame:
         return part.distinct() if drop_copies else part
 
-    split = split_large_groups(rows, keys, probe=rows)
+    split = split_large_groups(rows, keys, is_cheap=True)
     result = _whole_histories(once(spread(split.regular, keys)), keys, order, value)
     if split.large is not None:
         n_slices = slice_count(rows, split.large_rows)

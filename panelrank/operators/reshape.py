@@ -24,7 +24,7 @@ def name_columns(rows: DataFrame, columns: Sequence[str], name: str = "column_na
 
 
 def pivot_mean(
-    rows: DataFrame, keys: Sequence[str], variable: str, value: str, columns: Mapping[str, str]
+    rows: DataFrame, keys: Sequence[str], variable: str, value: str, columns: Mapping[object, str]
 ) -> DataFrame:
     """Long to wide: `columns` maps each variable to the column that gets the mean of its values."""
     means = {column: f"avg(if({variable} = {literal(name)}, {value}, NULL))" for name, column in columns.items()}
@@ -54,7 +54,5 @@ def pack_arrays(rows: DataFrame, arrays: Mapping[str, Sequence[str]]) -> DataFra
 
 def unpack_arrays(rows: DataFrame, arrays: Mapping[str, Sequence[str]]) -> DataFrame:
     """The inverse of `pack_arrays`."""
-    columns = []
-    for name in rows.columns:
-        columns += [f"{name}[{i}] AS {entry}" for i, entry in enumerate(arrays[name])] if name in arrays else [name]
-    return rows.selectExpr(*columns)
+    entries = {name: [f"get({name}, {i}) AS {entry}" for i, entry in enumerate(own)] for name, own in arrays.items()}
+    return rows.selectExpr(*[column for name in rows.columns for column in entries.get(name, [name])])

@@ -113,18 +113,20 @@ def find_large_groups(rows: DataFrame, keys: Sequence[str]) -> LargeGroups | Non
     return LargeGroups(keys, spark.createDataFrame(sizes), int(sizes[GROUP_ROWS].to_numpy().sum()))
 
 
-def split_large_groups(rows: DataFrame, keys: Sequence[str], probe: DataFrame | None = None) -> GroupSplit:
+def split_large_groups(
+    rows: DataFrame, keys: Sequence[str], probe: DataFrame | None = None, is_cheap: bool = False
+) -> GroupSplit:
     """Separate the rows of large groups from the rest.
 
-    `probe` is a table that is cheap to scan and has about as many rows per key, such as the raw log
-    behind `rows`, or `rows` itself. Without one, `rows` is stored first so that it is computed once.
+    Unless `rows` `is_cheap` to compute again, it is stored before it is read twice. That is usually
+    avoided by a `probe`: a table with about as many rows per key, such as the raw log behind `rows`.
     """
     if probe is None:
-        rows = probe = reusable(rows)
+        rows = probe = rows if is_cheap else reusable(rows)
     found = None if is_small(rows) else find_large_groups(probe, keys)
     if found is None:
         return GroupSplit(rows)
-    marked = found.mark(rows if rows is probe else materialize(rows))
+    marked = found.mark(rows if is_cheap or rows is probe else materialize(rows))
     regular, large = (marked.where(f"{GROUP_ROWS} {test}").drop(GROUP_ROWS) for test in ("IS NULL", "> 0"))
     return GroupSplit(regular, large, found.n_rows)
 

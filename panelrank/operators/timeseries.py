@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelrank.functions.dates import seconds_between
 from panelrank.functions.numeric import sorted_median
-from panelrank.functions.sql import assign, named
+from panelrank.functions.sql import array, assign, named
 
 _ROLLING_FUNCTIONS = {"min": "min", "max": "max", "mean": "avg", "std": "stddev_samp", "sum": "sum"}
 
@@ -25,11 +25,23 @@ def fill_calendar(rows: DataFrame, day: str, zeros: Sequence[str] = (), step_day
 def forward_fill(
     panel: DataFrame, entity: str, day: str, columns: Sequence[str], limit: int | None = None
 ) -> DataFrame:
-    """Replace nulls by the entity's latest known value from at most `limit` rows back."""
-    frame = f"PARTITION BY {entity} ORDER BY {day} ROWS {'UNBOUNDED' if limit is None else limit} PRECEDING"
+    """Replace nulls in numeric columns by the entity's latest known value from at most `limit` rows back."""
+    if limit is not None:
+        frame = _recent_rows(entity, day, limit + 1)
+        return _fold_recent_rows(panel, frame, columns, "coalesce(later, earlier)", "folded")
+    frame = f"PARTITION BY {entity} ORDER BY {day} ROWS UNBOUNDED PRECEDING"
     return assign(panel, {name: f"last({name}, true) OVER ({frame})" for name in columns})
 
 
+def rolling_means(panel: DataFrame, entity: str, day: str, columns: Sequence[str], length: int) -> DataFrame:
+    """Replace numbers, and arrays entry by entry, by their means over the last `length` rows.
+
+    A mean is null unless all of those rows have a value.
+    """
+    mean = f"if(size(_recent) = {length}, folded / {length}, NULL)"
+    return _fold_recent_rows(panel, _recent_rows(entity, day, length), columns, "earlier + later", mean)
+
+
 def fill_with_entity_mean(panel: DataFrame, entity: str, column: str) -> DataFrame:
     """Replace nulls by the mean of the entity's known values."""
     return assign(panel, {column: f"coalesce({column}, avg({column}) OVER (PARTITION BY {entity}))"})
@@ -48,7 +60,7 @@ def with_rolling(
 
     A statistic is min, max, median, mean, std or sum, and skips nulls.
     """
-    frame = f"OVER (PARTITION BY {entity} ORDER BY {day} ROWS {length - 1} PRECEDING)"
+    frame = _recent_rows(entity, day, length)
     medians = [name for name, (_, statistic) in statistics.items() if statistic == "median"]
     rolled = {
         name: f"sort_array(collect_list({column}) {frame})"
@@ -82,3 +94,25 @@ def merge_spans(spans: DataFrame, entity: str, max_pause_seconds: int) -> DataFr
     numbered = with_pause_before(spans, entity).selectExpr("*", f"{breaks} AS span_no")
     ends = named({"began_at": "min(began_at)", "ended_at": "max(ended_at)"})
     return numbered.groupBy(entity, "span_no").agg(*ends).drop("span_no")
+
+
+def _recent_rows(entity: str, day: str, length: int) -> str:
+    return f"OVER (PARTITION BY {entity} ORDER BY {day} ROWS {length - 1} PRECEDING)"
+
+
+def _fold_recent_rows(panel: DataFrame, frame: str, columns: Sequence[str], step: str, finish: str) -> DataFrame:
+    """Fold each value over a window frame: `step` joins ``earlier`` and ``later``, `finish` takes ``folded``.
+
+    A row's values pass through the window as one nested array, far cheaper than an aggregate for each.
+    """
+    arrays = [name for name, kind in panel.dtypes if name in columns and kind.startswith("array")]
+    numbers = [name for name in columns if name not in arrays]
+    values = array([array(f"double({name})" for name in numbers), *arrays])
+    fold = f"(past, next) -> zip_with(past, next, (a, b) -> zip_with(a, b, (earlier, later) -> {step}))"
+    folded = f"aggregate(slice(_recent, 2, size(_recent)), _recent[0], {fold})"
+    rows = panel.selectExpr("*", f"collect_list({values}) {frame} AS _recent")
+    rows = rows.selectExpr("*", f"transform({folded}, own -> transform(own, folded -> {finish})) AS _folded")
+
+    unpacked = {name: f"get(get(_folded, 0), {place})" for place, name in enumerate(numbers)}
+    unpacked |= {name: f"get(_folded, {place})" for place, name in enumerate(arrays, 1)}
+    return assign(rows, unpacked).drop("_recent", "_folded")

@@ -68,7 +68,7 @@ def run_click_model(
 
     def train() -> EmbeddingModel:
         shards = Shards(examples.where("split_name = 'train'"), ["line_no"], min_rows=20_000)
-        return EmbeddingModel.untrained(spark, network).train(
+        return EmbeddingModel.untrained(network).train(
             shards, replace(training, epochs=epochs or training.epochs)
         )
 

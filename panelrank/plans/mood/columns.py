@@ -54,7 +54,13 @@ def statistic_columns(variables: tuple[str, ...], statistics: tuple[str, ...]) -
 DAILY_ARRAYS = {column_name(name): statistic_columns((name,), DURATION_STATISTICS) for name in DURATIONS}
 LOOKBACK_ARRAYS = {**DAILY_ARRAYS, "sleep": statistic_columns(("sleep",), SLEEP_STATISTICS)}
 
-_USAGE = [*statistic_columns(DURATIONS, DURATION_STATISTICS), *statistic_columns(EVENTS, ("count",))]
+_PANEL_SCORE_COLUMNS = statistic_columns(PANEL_SCORES, SCORE_STATISTICS)
+_EVENT_COLUMNS = statistic_columns(EVENTS, ("count",))
+_USAGE = [*statistic_columns(DURATIONS, DURATION_STATISTICS), *_EVENT_COLUMNS]
+
+# The panel's statistics as they are stored, and with each array entry by its own name.
+PANEL_COLUMNS = [*_PANEL_SCORE_COLUMNS, *DAILY_ARRAYS, *_EVENT_COLUMNS]
+PANEL_STATISTICS = [*_PANEL_SCORE_COLUMNS, *_USAGE]
+
 DAILY_FEATURES = [*statistic_columns(SCORES, SCORE_STATISTICS), *_USAGE, *WEEKDAY_FLAGS]
-PANEL_STATISTICS = [*statistic_columns(PANEL_SCORES, SCORE_STATISTICS), *_USAGE]
 LOOKBACK_FEATURES = [*WEEKDAY_FLAGS, *PANEL_STATISTICS, *LOOKBACK_ARRAYS["sleep"]]

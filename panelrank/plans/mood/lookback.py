@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelrank.functions.dates import WEEKDAY_FLAGS
 from panelrank.functions.draws import fold_number, split_name
-from panelrank.functions.sql import assign
+from panelrank.functions.sql import array, assign
 from panelrank.learning.components import FoldMoments, Projection
 from panelrank.learning.trees import forest_importance
 from panelrank.operators.correlation import screen_features
 from panelrank.operators.metrics import regression_errors
 from panelrank.operators.ordering import dense_index
-from panelrank.operators.reshape import pack_arrays, unpack_arrays
+from panelrank.operators.reshape import unpack_arrays
 from panelrank.operators.scaling import fit_min_max
 from panelrank.operators.skew import spread
-from panelrank.operators.timeseries import with_rolling, with_shifted
+from panelrank.operators.timeseries import rolling_means, with_rolling, with_shifted
 from panelrank.plans.mood import columns
 from panelrank.plans.mood.columns import DAY_KEYS, LOOKBACK_FEATURES
 from panelrank.plans.mood.panel import daily_panel, mood_daily_panel
@@ -34,31 +34,34 @@ TEST_SPLIT = {"test": 0.15}
 THREE_WAY_SPLIT = {**TEST_SPLIT, "validation": 0.85 * 0.18}
 
 
-def lookback_features(panel: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
+def lookback_table(panel: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Summarise each person's last `window_days` panel rows, with their next mean mood as ``target``.
 
-    Every feature is a column of its own. Rows with an incomplete window or no target are left out.
+    Rows are left out if they have no target, or if their window is short or holds a null.
     """
     if window_days < 2:
         raise ValueError("A look-back window needs at least two days to have a deviation.")
     nullable = [*columns.statistic_columns(columns.PANEL_SCORES, columns.LEVEL_STATISTICS), "sleep_mean"]
     complete = " AND ".join(f"{name} IS NOT NULL" for name in nullable)
-    flat = unpack_arrays(spread(panel, ["person_id"]), columns.DAILY_ARRAYS)
-    flat = flat.selectExpr("*", f"int({complete}) AS complete", "mood_mean AS own_mood")
+    days = with_shifted(spread(panel, ["person_id"]), *DAY_KEYS, {"target": ("mood_mean", 1)})
+    sleep = {f"sleep_{statistic}": ("sleep_mean", statistic) for statistic in columns.SLEEP_STATISTICS}
+    days = with_rolling(days, *DAY_KEYS, window_days, sleep | {"n_complete": (f"int({complete})", "sum")})
+
+    usable = rolling_means(days, *DAY_KEYS, columns.PANEL_COLUMNS, window_days).where(f"n_complete = {window_days}")
+    table = usable.selectExpr(*DAY_KEYS, *WEEKDAY_FLAGS, *columns.PANEL_COLUMNS, f"{array(sleep)} AS sleep", "target")
+    return table.where("target IS NOT NULL")
 
-    rolling = {name: (name, "mean") for name in columns.PANEL_STATISTICS}
-    rolling |= {f"sleep_{statistic}": ("sleep_mean", statistic) for statistic in columns.SLEEP_STATISTICS}
-    rolled = with_rolling(flat, *DAY_KEYS, window_days, rolling | {"complete": ("complete", "sum")})
-    labelled = with_shifted(rolled, *DAY_KEYS, {"target": ("own_mood", 1)})
-    usable = labelled.where(f"complete = {window_days} AND target IS NOT NULL")
-    return usable.selectExpr(*DAY_KEYS, *LOOKBACK_FEATURES, "target")
+
+def lookback_features(panel: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
+    """The look-back table with every feature as a column of its own."""
+    return unpack_arrays(lookback_table(panel, window_days), columns.LOOKBACK_ARRAYS)
 
 
 def run_lookback_table(
     spark: SparkSession, panel: Source, output_dir: str, window_days: int = WINDOW_DAYS
 ) -> DataFrame:
     """Build the look-back table of a stored daily panel and store it as ``lookback_table``."""
-    table = pack_arrays(lookback_features(as_table(spark, panel), window_days), columns.LOOKBACK_ARRAYS)
+    table = lookback_table(as_table(spark, panel), window_days)
     return write_table(table, files.child(output_dir, "lookback_table"))
 
 

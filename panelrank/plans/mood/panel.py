@@ -25,11 +25,15 @@ from panelrank.sources.workspace import dropping_intermediates, scratch_folder
 # A missing score is carried over from at most this many of the person's earlier days.
 FILL_LIMIT = 7
 
+# Variables travel as small numbers, which sort and compare faster than their names.
+_CODES = {variable: code for code, variable in enumerate((*columns.VARIABLES, "affect", "sleep"), 1)}
+
 
 def standard_readings(log: DataFrame) -> DataFrame:
-    """The non-null readings of the 19 standard variables."""
-    known = listed(map(literal, columns.VARIABLES))
-    return log.where(f"reading IS NOT NULL AND variable_name IN ({known})").drop("row_no")
+    """The non-null readings of the 19 standard variables, with each ``variable`` as its number."""
+    code = f"int(array_position({array(map(literal, columns.VARIABLES))}, variable_name))"
+    coded = log.selectExpr("person_id", "logged_at", f"{code} AS variable", "reading")
+    return coded.where("reading IS NOT NULL AND variable > 0")
 
 
 def drop_broken_timers(log: DataFrame) -> DataFrame:
@@ -44,20 +48,20 @@ def daily_panel(log: DataFrame, start_dates: Mapping[str, date] = columns.START_
     averaged first. Unused apps get zeros, missing scores are carried forward for up to a week of rows,
     and a night without detected sleep gets the person's average.
     """
-    readings = cut_before(drop_broken_timers(standard_readings(log)), "person_id", "logged_at", start_dates)
-    readings = within_spans(readings, mood_spans(readings), "person_id", "logged_at")
-    sleeps = sleeps_between(screen_spans(readings)).selectExpr(
-        "person_id", "woke_at - INTERVAL 1 DAY AS logged_at", "'sleep' AS variable_name", "sleep_hours AS reading"
+    log = cut_before(log, "person_id", "logged_at", start_dates)
+    studied = within_spans(log, mood_spans(log), "person_id", "logged_at")
+    sleeps = sleeps_between(screen_spans(studied)).selectExpr(
+        "person_id", "woke_at - INTERVAL 1 DAY AS logged_at", f"{_CODES['sleep']} AS variable", "sleep_hours AS reading"
     )
-    days = _summarise_days(readings.unionByName(reusable(sleeps)), _average_instants)
-    sleep_mean = {"sleep_mean": f"statistics['sleep'][{columns.DURATION_STATISTICS.index('mean')}]"}
-    panel = _widen(days, columns.PANEL_SCORES, sleep_mean, FILL_LIMIT)
+    readings = standard_readings(drop_broken_timers(studied)).unionByName(reusable(sleeps))
+    days = _summarise_days(readings, log, _average_instants)
+    panel = _widen(days, columns.PANEL_SCORES, {"sleep_mean": _statistic(_statistics_of("sleep"), "mean")}, FILL_LIMIT)
     return fill_with_entity_mean(panel, "person_id", "sleep_mean")
 
 
 def daily_statistics(log: DataFrame) -> DataFrame:
     """Summarise each person's days from the uncleaned log, carrying scores forward without limit."""
-    days = _summarise_days(standard_readings(log), lambda readings: readings)
+    days = _summarise_days(standard_readings(log), log, lambda readings: readings)
     return _widen(days, columns.SCORES, {}, fill_limit=None)
 
 
@@ -72,48 +76,56 @@ def run_daily_panel(
 
 def _average_instants(readings: DataFrame) -> DataFrame:
     """Average repeated readings and derive affect. Valence travels with arousal, which saves a join."""
-    is_valence = f"variable_name = {literal(VALENCE)}"
-    channel = F.expr(f"if({is_valence}, {literal(AROUSAL)}, variable_name) AS channel")
-    means = {"own": f"avg(if({is_valence}, NULL, reading))", "valence": f"avg(if({is_valence}, reading, NULL))"}
-    values = f"stack(3, channel, own, {literal(VALENCE)}, valence, 'affect', {AROUSAL_WEIGHT} * own + valence)"
+    arousal, valence, affect = _CODES[AROUSAL], _CODES[VALENCE], _CODES["affect"]
+    channel = F.expr(f"if(variable = {valence}, {arousal}, variable) AS channel")
+    means = {
+        "own": f"avg(reading) FILTER (WHERE variable != {valence})",
+        "valence": f"avg(reading) FILTER (WHERE variable = {valence})",
+    }
+    values = f"stack(3, channel, own, {valence}, valence, {affect}, {AROUSAL_WEIGHT} * own + valence)"
     instants = readings.groupBy(*DAY_KEYS, "logged_at", channel).agg(*named(means))
-    return instants.selectExpr(*DAY_KEYS, f"{values} AS (variable_name, reading)").where("reading IS NOT NULL")
+    return instants.selectExpr(*DAY_KEYS, f"{values} AS (variable, reading)").where("reading IS NOT NULL")
 
 
-def _summarise_days(readings: DataFrame, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _summarise_days(readings: DataFrame, log: DataFrame, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Per person and day, a map from each variable to its array of statistics.
 
-    Ordinary person-days need one shuffle for all steps. Crowded ones take the distributed median.
+    Ordinary person-days need one shuffle for all steps. Those crowded in `log` take the distributed median.
     """
-    keys = [*DAY_KEYS, "variable_name"]
-    std = f"coalesce(std_value, if(variable_name IN ({listed(map(literal, columns.DURATIONS))}), 0D, NULL))"
-    entry = f"(variable_name, array(min_value, max_value, p50, mean_value, {std}, n_values, sum_value))"
+    keys = ["log_date", "variable", "person_id"]
+    durations = listed(str(_CODES[name]) for name in columns.DURATIONS)
+    std = f"coalesce(std_value, if(variable IN ({durations}), 0D, NULL))"
+    entry = f"(variable, array(min_value, max_value, p50, mean_value, {std}, n_values, sum_value))"
 
     def by_day(described: DataFrame) -> DataFrame:
         return described.groupBy(*DAY_KEYS).agg(F.expr(f"map_from_entries(collect_list({entry})) AS statistics"))
 
-    dated = readings.selectExpr("*", "date(logged_at) AS log_date")
-    split = split_large_groups(dated, DAY_KEYS, probe=dated)
+    dated, probe = (rows.selectExpr("*", "date(logged_at) AS log_date") for rows in (readings, log))
+    split = split_large_groups(dated, DAY_KEYS, probe, is_cheap=True)
     days = by_day(describe_small_groups(prepare(spread(split.regular, DAY_KEYS)), keys, "reading"))
     if split.large is None:
         return days
     return days.unionByName(by_day(describe_groups(prepare(split.large), keys, "reading", {"p50": 0.5})))
 
 
+def _statistics_of(variable: str) -> str:
+    return f"statistics[{_CODES[variable]}]"
+
+
+def _statistic(statistics: str, name: str) -> str:
+    value = f"get({statistics}, {columns.DURATION_STATISTICS.index(name)})"
+    return f"coalesce(bigint({value}), 0)" if name == "count" else value
+
+
 def _widen(days: DataFrame, scores: tuple[str, ...], extra: Mapping[str, str], fill_limit: int | None) -> DataFrame:
-    def statistic(variable: str, name: str) -> str:
-        value = f"{column_name(variable)}[{columns.DURATION_STATISTICS.index(name)}]"
-        return f"coalesce(bigint({value}), 0)" if name == "count" else value
+    arrays = {column_name(name): _statistics_of(name) for name in (*scores, *columns.DURATIONS, *columns.EVENTS)}
+    by_person = spread(days.select(*DAY_KEYS, *named({**arrays, **extra})), ["person_id"])
 
-    variables = (*scores, *columns.DURATIONS, *columns.EVENTS)
-    by_variable = days.select(
-        *DAY_KEYS, *named({**{column_name(v): f"statistics[{literal(v)}]" for v in variables}, **extra})
-    )
     unused = array(["0D"] * len(columns.DURATION_STATISTICS))
-    wide = {f"{column_name(v)}_{name}": statistic(v, name) for v in scores for name in columns.SCORE_STATISTICS}
+    wide = {f"{s}_{name}": _statistic(s, name) for s in map(column_name, scores) for name in columns.SCORE_STATISTICS}
     wide |= {name: f"coalesce({name}, {unused})" for name in columns.DAILY_ARRAYS}
-    wide |= {f"{v}_count": statistic(v, "count") for v in columns.EVENTS}
-    table = spread(by_variable, ["person_id"]).select(*DAY_KEYS, *named(wide), *extra)
+    wide |= {f"{name}_count": _statistic(name, "count") for name in columns.EVENTS}
+    table = by_person.select(*DAY_KEYS, *named(wide), *extra)
     filled = forward_fill(table, *DAY_KEYS, columns.statistic_columns(scores, columns.LEVEL_STATISTICS), fill_limit)
     return assign(filled, weekday_flags("log_date"))
 
@@ -130,7 +142,7 @@ def mood_daily_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mood_wide_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per person and instant, with each variable's mean reading and the affect score."""
-    readings = drop_broken_timers(standard_readings(read_table(spark, data_dir, "mood_log")))
-    keys, names = ["person_id", "logged_at"], {variable: column_name(variable) for variable in columns.VARIABLES}
-    wide = pivot_mean(readings, keys, "variable_name", "reading", names)
-    return wide.selectExpr("*", f"{AROUSAL_WEIGHT} * {names[AROUSAL]} + {names[VALENCE]} AS affect")
+    readings = standard_readings(drop_broken_timers(read_table(spark, data_dir, "mood_log")))
+    names = {_CODES[variable]: column_name(variable) for variable in columns.VARIABLES}
+    wide = pivot_mean(readings, ["person_id", "logged_at"], "variable", "reading", names)
+    return assign(wide, {"affect": f"{AROUSAL_WEIGHT} * {column_name(AROUSAL)} + {column_name(VALENCE)}"})

@@ -16,7 +16,7 @@ from panelrank.functions.draws import DEFAULT_SEED
 from panelrank.functions.labels import GRADES, PROBABILITIES
 from panelrank.functions.sql import assign
 from panelrank.operators.ranking import PackedGroups
-from panelrank.plans.ranking.scores import SEARCH_KEYS, VALIDATION_TABLES, labelled_scores
+from panelrank.plans.ranking.scores import SEARCH_KEYS, VALIDATION_TABLES, labelled_scores, rows_per_model
 from panelrank.sources import files
 from panelrank.sources.tables import Source, as_table, local_table, read_tables, write_table
 from panelrank.sources.workspace import cached, scratch_folder
@@ -46,7 +46,7 @@ class ValidationFitness:
 
     def __init__(self, packed: PackedGroups):
         self.packed = packed
-        self.n_searches = dict(sorted(packed.groups().groupBy("model_name").count().collect()))
+        self.n_searches = rows_per_model(packed.groups())
         self.models = list(self.n_searches)
 
     def __call__(self, weights: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ from panelrank.session import run_concurrently
 from panelrank.sources import files
 from panelrank.sources.score_log import append_scores
 from panelrank.sources.tables import Source, as_table, write_table
-from panelrank.sources.workspace import dropping_intermediates, scratch_folder
+from panelrank.sources.workspace import dropping_intermediates, materialize, scratch_folder
 
 CATEGORIES = (*SEGMENT_COLUMNS, "prop_id")
 
@@ -55,8 +55,8 @@ def run_network(
     )
 
     def train() -> EmbeddingModel:
-        sample = downsample(examples.where("split_name = 'train'"), KEYS, label="target")
-        return EmbeddingModel.untrained(spark, network).train(Shards(sample, KEYS, min_rows=20_000), training)
+        sample = materialize(downsample(examples.where("split_name = 'train'"), KEYS, label="target"))
+        return EmbeddingModel.untrained(network).train(Shards(sample, KEYS, min_rows=20_000), training)
 
     model, everything = run_concurrently(spark, train, lambda: Shards(examples, KEYS, min_rows=10_000))
     model.save(files.child(output_dir, "models", model_name))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelrank.operators.cleaning import keep_last
 from panelrank.sources import files
 from panelrank.sources.tables import local_table, write_table
+from panelrank.sources.workspace import dropping_intermediates, materialize
 
 
 @dataclass(frozen=True)
@@ -47,9 +48,11 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Store rows with distinct keys as the given version. Versions must follow without gaps."""
-        if version and version % self.snapshot_every == 0:
-            changes = self.with_changes(changes, version - 1)
-        write_table(changes, self._folder(version))
+        if version == 0 or version % self.snapshot_every:
+            write_table(changes, self._folder(version))
+            return
+        with dropping_intermediates():
+            write_table(self.with_changes(materialize(changes), version - 1), self._folder(version))
 
     def with_changes(self, changes: DataFrame, version: int) -> DataFrame:
         """What the table would hold if `changes` followed the given version."""

@@ -1,8 +1,9 @@
 """Streams of arriving files, and writing a stream into a keyed table exactly once."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -40,6 +41,20 @@ def replay_table(spark: SparkSession, data_dir: str, table_name: str, columns: S
     return read_arrivals(spark, inbox, table_name, max(1, round(count_files(inbox) / REPLAY_BATCHES)))
 
 
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Let each row through once, however far apart its copies arrive.
+
+    Spark shuffles a stream before it drops duplicates. Thinning out each Arrow batch first keeps a flood
+    of copies from landing on one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
+
+
 def run_stream(writer: DataStreamWriter, output_dir: str, interval: str | None = None) -> None:
     """Process all that has arrived and return, or with an `interval` such as '1 minute' keep running."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -14,7 +14,7 @@ from panelrank.sources import files
 from panelrank.sources.keyed_table import KeyedTable
 from panelrank.sources.tables import read_table
 from panelrank.sources.workspace import scratch_folder
-from panelrank.streaming.runner import replay_table, run_stream, upsert_stream
+from panelrank.streaming.runner import first_arrivals, replay_table, run_stream, upsert_stream
 
 TOP_RESULTS = 5
 
@@ -32,7 +32,7 @@ def maintain_cleaned_results(
 ) -> DataFrame:
     """Append each result once to ``cleaned``, filled and clipped with the statistics in `state_dir`."""
     spark, path = results.sparkSession, files.child(output_dir, "cleaned")
-    cleaned = CleaningState.load(spark, state_dir).apply(results).select(*CLEANED_COLUMNS).dropDuplicates(list(KEYS))
+    cleaned = first_arrivals(CleaningState.load(spark, state_dir).apply(results).select(*CLEANED_COLUMNS), KEYS)
     run_stream(cleaned.writeStream.format("parquet").option("path", path), output_dir, interval)
     return spark.read.schema(cleaned.schema).parquet(path)
 
@@ -58,7 +58,7 @@ def maintain_property_prices(results: DataFrame, output_dir: str, interval: str
         }
         return table.read(version, only=batch).unionByName(fresh).groupBy("prop_id").agg(*named(merged))
 
-    prices = results.select(*PRICE_COLUMNS).dropDuplicates(list(KEYS))
+    prices = first_arrivals(results.select(*PRICE_COLUMNS), KEYS)
     latest, previous = "newest[0].price_usd", "element_at(newest, -1).price_usd"
     return upsert_stream(prices, table, output_dir, interval, merge).selectExpr(
         "prop_id",

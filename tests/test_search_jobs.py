@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from panelrank.functions.labels import GRADED
+from panelrank.operators.profiling import approx_distinct
 from panelrank.operators.reshape import unpack_arrays
 from panelrank.operators.sampling import downsample
 from panelrank.plans.search import columns, exploration, features, holidays, matrices, results, sql
@@ -153,6 +154,15 @@ def test_sketched_profile_of_an_empty_column(spark, odd_dir):
     assert records(empty) == [("srch_query_affinity_score", 0, 0, *[None] * 7)]
 
 
+def test_distinct_sketches_ignore_copies_and_row_order(spark):
+    ids = spark.range(60_000, numPartitions=1)
+    copied = ids.union(ids.where("id < 9000")).repartition(5).sortWithinPartitions("id", ascending=False)
+    once, again = (
+        records(rows.selectExpr(approx_distinct("id"), approx_distinct("id div 40"))) for rows in (ids, copied)
+    )
+    assert once == again and once[0] == pytest.approx((60_000, 1500), rel=0.03)
+
+
 def test_sketched_segments_are_close_to_the_exact_ones(spark):
     exact = run_sql(sql.SEGMENT_SHARES, sample_dir("sf0.1")).to_pandas()
     sketched = frame(exploration.approx_segment_searches(spark, sample_dir("sf0.1")))

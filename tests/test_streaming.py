@@ -1,6 +1,7 @@
 """Streams end in the same tables as SQL over all rows, however the rows arrive and wherever a run stops."""
 
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 from unittest import mock
 
@@ -91,6 +92,11 @@ def test_cleaning_needs_statistics_and_continues_after_a_restart(spark, odd_dir,
     assert_matches_sql(run(), sql.SEARCH_CLEANING, odd_dir)
 
 
+def test_a_stream_runs_through_snapshots(spark, odd_dir):
+    with mock.patch.object(mood, "KeyedTable", partial(KeyedTable, snapshot_every=2)):
+        assert_matches_sql(mood.stream_mood_daily_totals(spark, odd_dir), sql.MOOD_DAILY_TOTALS, odd_dir)
+
+
 def test_late_events_shorten_and_then_withdraw_a_sleep(spark, tmp_path):
     def sleeps_after(*hours: int) -> list[tuple]:
         deliver(
