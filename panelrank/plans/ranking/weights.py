@@ -19,7 +19,7 @@ from panelrank.operators.ranking import PackedGroups
 from panelrank.plans.ranking.scores import SEARCH_KEYS, VALIDATION_TABLES, labelled_scores, rows_per_model
 from panelrank.sources import files
 from panelrank.sources.tables import Source, as_table, local_table, read_tables, write_table
-from panelrank.sources.workspace import cached, scratch_folder
+from panelrank.sources.workspace import dropping_intermediates, scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -44,9 +44,9 @@ _HISTORY_SCHEMA = (
 class ValidationFitness:
     """Each model's mean fitness over its validation searches, as a function of candidate weights."""
 
-    def __init__(self, packed: PackedGroups):
-        self.packed = packed
-        self.n_searches = rows_per_model(packed.groups())
+    def __init__(self, scores: DataFrame, log: DataFrame):
+        self.packed = PackedGroups(labelled_scores(scores, log), SEARCH_KEYS, "prop_id", PROBABILITIES, probe=scores)
+        self.n_searches = rows_per_model(self.packed.groups())
         self.models = list(self.n_searches)
 
     def __call__(self, weights: np.ndarray) -> np.ndarray:
@@ -100,13 +100,12 @@ def particle_swarm(fitness: Fitness, n_models: int, rng: np.random.Generator, n_
 METHODS = {"grey_wolf": grey_wolf, "particle_swarm": particle_swarm}
 
 
+@dropping_intermediates()
 def evaluate_candidates(scores: DataFrame, log: DataFrame, candidates: Sequence[Sequence[float]]) -> DataFrame:
     """The fitness of any list of weight triples under every model."""
-    packed = _pack(scores, log)
-    with cached(packed.table):
-        fitness = ValidationFitness(packed)
-        weights = np.array(candidates, float).reshape(-1, len(WEIGHT_NAMES))
-        values = fitness(np.broadcast_to(weights, (len(fitness.models), *weights.shape)))
+    fitness = ValidationFitness(scores, log)
+    weights = np.array(candidates, float).reshape(-1, len(WEIGHT_NAMES))
+    values = fitness(np.broadcast_to(weights, (len(fitness.models), *weights.shape)))
     records = [
         (model, *triple, fitness.n_searches[model], value)
         for model, own in zip(fitness.models, values)
@@ -116,6 +115,7 @@ def evaluate_candidates(scores: DataFrame, log: DataFrame, candidates: Sequence[
     return local_table(scores.sparkSession, records, schema)
 
 
+@dropping_intermediates()
 def run_weight_search(
     spark: SparkSession,
     scores: Source,
@@ -129,29 +129,23 @@ def run_weight_search(
     Below a folder named for the method, ``iteration_N.json`` gets each model's population, best weights
     and best fitness as soon as they are known, and ``history`` the whole search as a table.
     """
-    packed, folder = _pack(as_table(spark, scores), as_table(spark, log)), files.child(output_dir, method)
+    fitness, folder = ValidationFitness(as_table(spark, scores), as_table(spark, log)), files.child(output_dir, method)
+    generations = METHODS[method](fitness, len(fitness.models), np.random.default_rng(seed))
     records, best = [], {}
-    with cached(packed.table):
-        fitness = ValidationFitness(packed)
-        generations = METHODS[method](fitness, len(fitness.models), np.random.default_rng(seed))
-        for iteration, (populations, values) in enumerate(generations):
-            summary = {}
-            for model, members, own in zip(fitness.models, populations.tolist(), values.tolist()):
-                if model not in best or max(own) > best[model]["best_fitness"]:
-                    best[model] = {"best_weights": members[own.index(max(own))], "best_fitness": max(own)}
-                summary[model] = {**best[model], "population": members, "fitness": own}
-                top = best[model]["best_fitness"]
-                records += [(model, iteration, n, *members[n], own[n], top) for n in range(len(members))]
-            files.write_json(spark, files.child(folder, f"iteration_{iteration}.json"), summary)
+    for iteration, (populations, values) in enumerate(generations):
+        summary = {}
+        for model, members, own in zip(fitness.models, populations.tolist(), values.tolist()):
+            if model not in best or max(own) > best[model]["best_fitness"]:
+                best[model] = {"best_weights": members[own.index(max(own))], "best_fitness": max(own)}
+            summary[model] = {**best[model], "population": members, "fitness": own}
+            top = best[model]["best_fitness"]
+            records += [(model, iteration, n, *members[n], own[n], top) for n in range(len(members))]
+        files.write_json(spark, files.child(folder, f"iteration_{iteration}.json"), summary)
     for model, found in best.items():
         logger.info("Best weights of %s: %s with fitness %.6f", model, found["best_weights"], found["best_fitness"])
     return write_table(local_table(spark, records, _HISTORY_SCHEMA).coalesce(1), files.child(folder, "history"))
 
 
-def _pack(scores: DataFrame, log: DataFrame) -> PackedGroups:
-    return PackedGroups(labelled_scores(scores, log), SEARCH_KEYS, "prop_id", PROBABILITIES, probe=scores)
-
-
 def ranking_weight_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitness of all triples of -1, 0 and 1, and of the default weights."""
     evaluated = evaluate_candidates(*read_tables(spark, data_dir, *VALIDATION_TABLES), GRID_CANDIDATES)

@@ -7,7 +7,7 @@ from panelrank.plans.adverts.encoding import CUTOFF, parse_impressions
 from panelrank.sources import files
 from panelrank.sources.keyed_table import KeyedTable
 from panelrank.sources.workspace import scratch_folder
-from panelrank.streaming.runner import replay_table, upsert_stream
+from panelrank.streaming.runner import replayed, upsert_stream
 
 _SCHEMA = "field_no int, token string, n_lines long"
 
@@ -20,5 +20,6 @@ def maintain_token_counts(lines: DataFrame, output_dir: str, interval: str | Non
 
 def stream_ad_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens that are frequent after all training lines have streamed in."""
-    counts = maintain_token_counts(replay_table(spark, data_dir, "ad_train_lines"), scratch_folder(spark, "stream"))
+    with replayed(spark, data_dir, "ad_train_lines") as lines:
+        counts = maintain_token_counts(lines, scratch_folder(spark, "stream"))
     return counts.where(f"n_lines >= {CUTOFF}")

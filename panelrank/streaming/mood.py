@@ -10,7 +10,7 @@ from panelrank.plans.mood.sleep import MAX_AWAKE_PAUSE_SECONDS, readings_of, wit
 from panelrank.sources import files
 from panelrank.sources.keyed_table import KeyedTable
 from panelrank.sources.workspace import scratch_folder
-from panelrank.streaming.runner import replay_table, upsert_stream
+from panelrank.streaming.runner import replayed, upsert_stream
 
 _TOTAL_KEYS = ["person_id", "log_date", "variable_name"]
 _TOTALS_SCHEMA = (
@@ -59,9 +59,11 @@ def maintain_sleeps(readings: DataFrame, output_dir: str, interval: str | None =
 
 def stream_mood_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily totals after the whole phone log has streamed in."""
-    return maintain_daily_totals(replay_table(spark, data_dir, "mood_log"), scratch_folder(spark, "stream"))
+    with replayed(spark, data_dir, "mood_log") as readings:
+        return maintain_daily_totals(readings, scratch_folder(spark, "stream"))
 
 
 def stream_sleep_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sleeps that remain after the whole phone log has streamed in."""
-    return maintain_sleeps(replay_table(spark, data_dir, "mood_log"), scratch_folder(spark, "stream"))
+    with replayed(spark, data_dir, "mood_log") as readings:
+        return maintain_sleeps(readings, scratch_folder(spark, "stream"))

@@ -2,11 +2,13 @@
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from panelrank.operators.skew import task_count
 from panelrank.sources import files, schemas
 from panelrank.sources.keyed_table import KeyedTable
 from panelrank.sources.tables import read_table
@@ -15,6 +17,8 @@ from panelrank.sources.workspace import cached, scratch_folder
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def read_arrivals(
     spark: SparkSession, inbox: str, table_name: str, files_per_batch: int = FILES_PER_BATCH
@@ -24,21 +28,31 @@ def read_arrivals(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
 
-def replay_table(spark: SparkSession, data_dir: str, table_name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+@contextmanager
+def replayed(
+    spark: SparkSession, data_dir: str, table_name: str, columns: Sequence[str] = ("*",)
+) -> Iterator[DataFrame]:
     """A stored table as a stream of a few batches, to backfill a streaming job from history.
 
     A stream advances file by file, so a table with too few files first has the `columns` that the job
-    reads copied into more.
+    reads copied into more. Spark never merges the partitions of streaming state, so inside the block
+    their number is held to what the table's size calls for.
     """
 
     def count_files(folder: str) -> int:
         return sum(name.endswith(".parquet") for name in files.list_names(spark, folder))
 
-    inbox = files.child(data_dir, f"{table_name}.parquet")
+    table, inbox = read_table(spark, data_dir, table_name), files.child(data_dir, f"{table_name}.parquet")
     if count_files(inbox) < REPLAY_BATCHES:
-        table, inbox = read_table(spark, data_dir, table_name).selectExpr(*columns), scratch_folder(spark, "inbox")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / REPLAY_BATCHES)).parquet(inbox)
-    return read_arrivals(spark, inbox, table_name, max(1, round(count_files(inbox) / REPLAY_BATCHES)))
+        inbox, rows_per_file = scratch_folder(spark, "inbox"), math.ceil(table.count() / REPLAY_BATCHES)
+        table.selectExpr(*columns).write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
+
+    configured = spark.conf.get(_PARTITIONS)
+    spark.conf.set(_PARTITIONS, min(int(configured), task_count(table)))
+    try:
+        yield read_arrivals(spark, inbox, table_name, max(1, round(count_files(inbox) / REPLAY_BATCHES)))
+    finally:
+        spark.conf.set(_PARTITIONS, configured)
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

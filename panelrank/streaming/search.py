@@ -14,7 +14,7 @@ from panelrank.sources import files
 from panelrank.sources.keyed_table import KeyedTable
 from panelrank.sources.tables import read_table
 from panelrank.sources.workspace import scratch_folder
-from panelrank.streaming.runner import first_arrivals, replay_table, run_stream, upsert_stream
+from panelrank.streaming.runner import first_arrivals, replayed, run_stream, upsert_stream
 
 TOP_RESULTS = 5
 
@@ -111,17 +111,17 @@ def stream_search_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unlabelled results, cleaned as they stream in with statistics fitted on the labelled log."""
     state_dir = scratch_folder(spark, "state")
     run_cleaning_fit(spark, read_table(spark, data_dir, "search_train"), state_dir)
-    results = replay_table(spark, data_dir, "search_test", [*CLEANED_COLUMNS, *COUNTRY_PAIR])
-    return maintain_cleaned_results(results, state_dir, scratch_folder(spark, "stream"))
+    with replayed(spark, data_dir, "search_test", [*CLEANED_COLUMNS, *COUNTRY_PAIR]) as results:
+        return maintain_cleaned_results(results, state_dir, scratch_folder(spark, "stream"))
 
 
 def stream_property_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every property's prices after the whole labelled log has streamed in."""
-    return maintain_property_prices(
-        replay_table(spark, data_dir, "search_train", PRICE_COLUMNS), scratch_folder(spark, "stream")
-    )
+    with replayed(spark, data_dir, "search_train", PRICE_COLUMNS) as arrivals:
+        return maintain_property_prices(arrivals, scratch_folder(spark, "stream"))
 
 
 def stream_top_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best properties per model and search after all test scores have streamed in."""
-    return maintain_top_results(replay_table(spark, data_dir, "test_scores"), scratch_folder(spark, "stream"))
+    with replayed(spark, data_dir, "test_scores") as arrivals:
+        return maintain_top_results(arrivals, scratch_folder(spark, "stream"))
