@@ -28,9 +28,12 @@ SMALL_TABLE_TASKS = 8
 # A group at the size limit shows up about this often among the rows that are probed.
 _PROBES_PER_SLICE = 100
 
+# Less input than this is not worth a task, and a file splits into pieces no smaller than a row group.
 _MIN_TASK_BYTES = 1 << 20
 _ROW_GROUP_BYTES = 16 << 20
 
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 @dataclass(frozen=True)
 class LargeGroups:
@@ -73,12 +76,12 @@ def reusable(rows: DataFrame) -> DataFrame:
 
 def task_count(rows: DataFrame) -> int:
     """How many tasks should share work that is heavy for the size of its input."""
-    spark = rows.sparkSession
+    spark, size = rows.sparkSession, input_bytes(rows)
     cores = spark.sparkContext.defaultParallelism
-    if is_small(rows):
+    if size <= SMALL_TABLE_BYTES.get(spark):
         return min(cores, SMALL_TABLE_TASKS)
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(cores, min(configured, input_bytes(rows) // SMALL_TABLE_BYTES.default))
+    configured = int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(cores, min(configured, size // SMALL_TABLE_BYTES.default))
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

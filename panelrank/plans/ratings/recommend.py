@@ -1,15 +1,13 @@
 """Recommendations from factors that alternating least squares learns from implicit feedback."""
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrank.functions.draws import DEFAULT_SEED
-from panelrank.learning.data import arranged, learner_tasks
+from panelrank.functions.sql import assign
+from panelrank.learning.least_squares import fit_implicit_factors
 from panelrank.operators.inner_products import top_inner_products
 from panelrank.operators.joins import join_lookup
 from panelrank.operators.metrics import with_hit_metrics
-from panelrank.operators.ordering import dense_index
 from panelrank.plans.ratings.negatives import Interactions, rank_held_out
 from panelrank.plans.ratings.popularity import TOP_K
 from panelrank.plans.ratings.split import PAIR, latest_ratings
@@ -19,40 +17,26 @@ from panelrank.sources.workspace import materialize
 
 N_FACTORS = 8
 
-_RATINGS_PER_BLOCK = 50_000
 
+def learn_factors(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The factors of the users and of the items that have a like: a rating above 0."""
+    return fit_implicit_factors(ratings.where("rating > 0").select(*PAIR), N_FACTORS)
 
-def learn_factors(ratings: DataFrame, n_factors: int = N_FACTORS, n_sweeps: int = 8) -> list[DataFrame]:
-    """(user_id, factors) and (item_id, factors). A rating above 0 is a like; ids without one get zeros."""
-    spark = ratings.sparkSession
-    # Spark's ALS takes 32-bit ids, so both sides are renumbered.
-    users, items = map_concurrently(spark, lambda side: materialize(dense_index(ratings, side, "id")), PAIR)
-    liked = ratings.where("rating > 0")
-    zeros = f"array_repeat(float(0), {n_factors})"
-    if not (n_likes := liked.count()):
-        return [ids.selectExpr(ids.columns[0], f"{zeros} AS factors") for ids in (users, items)]
 
-    numbered = join_lookup(liked, users.toDF("user_id", "user"), ["user_id"])
-    numbered = join_lookup(numbered, items.toDF("item_id", "item"), ["item_id"], probe=liked)
-    n_blocks = learner_tasks(n_likes, _RATINGS_PER_BLOCK)
-    als = ALS(rank=n_factors, maxIter=n_sweeps, implicitPrefs=True, alpha=10.0, regParam=0.05, seed=DEFAULT_SEED)
-    likes = arranged(numbered.select("user", "item", F.lit(1.0).alias("rating")), ["user", "item"], n_blocks)
-    model = als.setNumBlocks(n_blocks).fit(likes)
-
-    def store(side: tuple[DataFrame, DataFrame]) -> DataFrame:
-        ids, factors = side
-        return materialize(
-            ids.join(factors, "id", "left").selectExpr(ids.columns[0], f"coalesce(features, {zeros}) AS factors")
-        )
+def recommend_unseen(log: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Each user's `k` best items among all that they have not rated, with the number of those.
 
-    return map_concurrently(spark, store, [(users, model.userFactors), (items, model.itemFactors)])
+    Users and items without any like have zeros for factors.
+    """
+    ratings = materialize(latest_ratings(log))
 
+    def for_every_id(factors: DataFrame) -> DataFrame:
+        key = factors.columns[0]
+        everyone = ratings.groupBy(key).agg(F.expr("count(*) AS n_ratings")).join(factors, key, "left")
+        return materialize(assign(everyone, {"factors": f"coalesce(factors, array_repeat(float(0), {N_FACTORS}))"}))
 
-def recommend_unseen(log: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Each user's `k` best items among all that they have not rated, with the number of those."""
-    ratings = materialize(latest_ratings(log))
-    users, items = learn_factors(ratings)
-    unseen = ratings.groupBy("user_id").agg(F.expr(f"{items.count()} - count(*) AS n_unseen"))
+    users, items = map_concurrently(log.sparkSession, for_every_id, learn_factors(ratings))
+    unseen = users.selectExpr("user_id", f"{items.count()} - n_ratings AS n_unseen")
     return top_inner_products(users, items, ratings.select(*PAIR), N_FACTORS, k).join(unseen, "user_id")
 
 
