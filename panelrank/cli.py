@@ -86,6 +86,7 @@ def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="panelrank", description=__doc__)
     parser.add_argument("--master", help="Spark master, such as local[8]; leave out under spark-submit")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark option")
     kinds = parser.add_subparsers(dest="kind", required=True)
 
     jobs = kinds.add_parser("job", help="run a batch job").add_subparsers(required=True, metavar="NAME")
@@ -123,7 +124,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("panelrank").setLevel(logging.INFO)
-    with build_session(arguments.master) as spark:
+    with build_session(arguments.master, dict(option.split("=", 1) for option in arguments.conf)) as spark:
         try:
             result = run(spark, arguments)
         except (FileNotFoundError, ValueError) as error:

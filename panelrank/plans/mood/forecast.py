@@ -6,6 +6,7 @@ a person is encoded by their usual mood in the training rows.
 """
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -89,7 +90,8 @@ class Experiment:
         def fit_and_predict(trial: Trial) -> DataFrame:
             problem = trial.problem
             training = _vectors(laid_out.where(f"fold != {problem.held_out}"), trial.method, problem.inputs)
-            with cached(training.select("features", "target")) as vectors:
+            keep_projected = cached if trial.method == "components" else nullcontext
+            with keep_projected(training.select("features", "target")) as vectors:
                 tree = fit_regression_tree(vectors)
             scored = self.rows.where(f"fold = {problem.held_out}") if held_out_only else self.rows
             predicted = tree.transform(_vectors(scored, trial.method, problem.inputs))

@@ -48,9 +48,9 @@ def run_leaderboard(
 ) -> DataFrame:
     """Score the validation ranking of all or the given models under each rule, and append to the score log."""
     scores = as_table(spark, scores)
-    board = leaderboard(
-        scores.where(F.col("model_name").isin(scored_models(scores, models))), as_table(spark, log), rules
-    )
+    if models is not None:
+        scores = scores.where(F.col("model_name").isin(scored_models(scores, models)))
+    board = leaderboard(scores, as_table(spark, log), rules)
     lines = sorted(board.collect())
     append_scores(
         spark, output_dir, [(line.weighting, line.model_name, {m: line[m] for m in _METRICS}) for line in lines]

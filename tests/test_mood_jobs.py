@@ -14,7 +14,7 @@ from panelrank.sources.keyed_table import KeyedTable
 from panelrank.sources.score_log import read_scores
 from panelrank.sources.tables import read_table, read_tables
 from tests import made_up_tables
-from tests.support import assert_matches_sql, frame, modified_times, records, sample_dir
+from tests.support import assert_matches_sql, frame, modified_times, records, run_sql, sample_dir
 
 
 @pytest.fixture(scope="module")
@@ -104,6 +104,12 @@ def test_components_are_orthonormal_and_explain_everything(spark, odd_dir):
     assert components.explained_variance.is_monotonic_decreasing and components.cumulative_share.iloc[-1] == 1
 
 
+def test_the_forest_selects_the_most_correlated_feature(spark):
+    ranked = frame(lookback.mood_forest_importance(spark, sample_dir("sf0.01"))).set_index("feature_name")
+    screened = run_sql(sql.FEATURE_SCREENING, sample_dir("sf0.01")).to_pandas().set_index("feature_rank")
+    assert ranked.selected[screened.feature_name[1]] and ranked.importance.sum() == pytest.approx(1)
+
+
 def test_trees_beat_the_training_mean(spark, stored_panel, tmp_path):
     forecasts = frame(forecast.run_tree_forecast(spark, stored_panel, str(tmp_path)))
     logged = dict(records(read_scores(spark, str(tmp_path)).selectExpr("run_name", "scores.test_mae")))

@@ -136,6 +136,17 @@ def test_samples_depend_on_neither_row_order_nor_plan(spark, odd_dir, reordered_
     assert records(query(spark, odd_dir)) == reordered
 
 
+def test_approximate_price_quartiles_keep_their_error_bound(spark, odd_dir):
+    with large_scale_plans(spark, slice_rows=40):
+        found = frame(features.approx_running_price_quartiles(spark, odd_dir))
+    exact = run_sql(sql.PRICE_HISTORY, odd_dir).to_pandas()
+    assert len(found.merge(exact, on=[*KEYS, "price_usd", "count_price"])) == len(found) == len(exact)
+    for row in found.itertuples():
+        history = exact.price_usd[(exact.prop_id == row.prop_id) & (exact.count_price <= row.count_price)]
+        quartiles = {0.25: row.p25_price, 0.5: row.median_price, 0.75: row.p75_price}
+        assert all(is_near_quantile(estimate, history, q, 0.01) for q, estimate in quartiles.items())
+
+
 def test_sketched_profile_keeps_its_error_bounds(spark):
     log = frame(read_table(spark, sample_dir("sf0.1"), "search_train"))
     profile = frame(exploration.approx_search_profile(spark, sample_dir("sf0.1")))
