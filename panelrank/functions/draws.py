@@ -6,7 +6,7 @@ orders therefore agree, and draws for different purposes are independent.
 
 from collections.abc import Mapping, Sequence
 
-from panelrank.functions.sql import listed, literal
+from panelrank.functions.sql import let, listed, literal
 
 DEFAULT_SEED = 42
 
@@ -55,7 +55,7 @@ def distinct_below(bound: str, count: int, keys: Sequence[str], purpose: str, se
     draw = random_below(f"greatest({bound}, 1)", [*keys, "attempt"], purpose, seed)
     different = f"array_distinct(transform(sequence(1, {count + count // 4}), attempt -> {draw}))"
     surely = _draw_by_insertion(bound, count, keys, f"{purpose} by insertion", seed)
-    return f"transform(array({different}), tried -> if(size(tried) >= {count}, slice(tried, 1, {count}), {surely}))[0]"
+    return let("tried", different, f"if(size(tried) >= {count}, slice(tried, 1, {count}), {surely})")
 
 
 def _draw_by_insertion(bound: str, count: int, keys: Sequence[str], purpose: str, seed: int) -> str:

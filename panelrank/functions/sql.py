@@ -35,6 +35,11 @@ def array(expressions: Iterable[str]) -> str:
     return f"array({listed(expressions)})"
 
 
+def let(name: str, value: str, body: str) -> str:
+    """Compute `value` once for a `body` that uses it in a lambda, where Spark would inline a column."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def named(expressions: Mapping[str, str]) -> list[Column]:
     """Turn ``{name: expression}`` into aliased columns for ``select`` or ``agg``."""
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]

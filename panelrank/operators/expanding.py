@@ -11,9 +11,11 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from panelrank.functions.sql import assign, listed, literal, named
+from panelrank.operators.batches import list_column
 from panelrank.operators.ordering import with_running_totals
 from panelrank.operators.skew import GROUP, SLICE, slice_count, slice_in_order, split_large_groups, spread
 from panelrank.session import run_concurrently
@@ -52,7 +54,8 @@ def with_expanding_statistics(
         sliced = slice_in_order(once(split.large), keys, order, n_slices)
         band_rows = max(1, split.large_rows // (n_slices * _BANDS_PER_SLICE))
         result = result.unionByName(_sliced_histories(sliced, n_slices, order, value, band_rows, rank_error))
-    result = assign(result, {"_std": "if(_count = 1, 0D, sqrt(_squares / (_count - 1)))"})
+    quartiles = {name: f"get(_quartiles, {place})" for place, name in enumerate(_QUARTILES)}
+    result = assign(result, {**quartiles, "_std": "if(_count = 1, 0D, sqrt(_squares / (_count - 1)))"})
     return result.selectExpr(*rows.columns, *[f"_{name} AS {name}_{suffix}" for name in STATISTICS])
 
 
@@ -70,20 +73,20 @@ def _with_window_moments(rows: DataFrame, keys: Sequence[str], order: Sequence[s
     )
 
 
-def _with_quartile_fields(schema: StructType) -> StructType:
-    return StructType([*schema, *[StructField(name, DoubleType()) for name in _QUARTILES]]).toNullable()
-
-
 def _whole_histories(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
-    def add_quartiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _cut_between_histories(batches):
-            counts = table["_count"].to_numpy()
-            ends = np.arange(1, table.num_rows + 1)
-            found = _quartiles(table[value].to_numpy(), np.ones_like(counts), ends - counts, ends, counts)
-            yield from _append(table, found).to_batches()
+    """Only values and counts travel to Python, in the window's order; all other columns wait in the JVM."""
+
+    @F.arrow_udf(ArrayType(DoubleType()))
+    def quartiles(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for values, counts in _cut_between_histories(batches):
+            if counts[0] != 1 or ((counts[1:] != 1) & (np.diff(counts) != 1)).any():
+                raise RuntimeError("The rows of a history did not arrive whole and in order.")
+            ends = np.arange(1, len(counts) + 1)
+            yield list_column(_quartiles(values, np.ones_like(counts), ends - counts, ends, counts))
 
     moments = _with_window_moments(rows, keys, order, value).sortWithinPartitions(*keys, *order)
-    return moments.mapInArrow(add_quartiles, _with_quartile_fields(moments.schema))
+    # A row's result depends on the rows before it. Marked so, the call keeps later filters behind it.
+    return moments.withColumn("_quartiles", quartiles.asNondeterministic()(value, "_count"))
 
 
 def _sliced_histories(
@@ -95,7 +98,8 @@ def _sliced_histories(
         values = np.concatenate([past["value"].to_numpy(), own[value].to_numpy()])
         weights = np.concatenate([past["weight"].to_numpy(), np.ones_like(counts)])
         ends = past.num_rows + np.arange(1, own.num_rows + 1)
-        return _append(own, _quartiles(values, weights, np.zeros_like(ends), ends, counts))
+        found = _quartiles(values, weights, np.zeros_like(ends), ends, counts)
+        return own.append_column("_quartiles", list_column(found))
 
     slices, cells = run_concurrently(
         sliced.sparkSession,
@@ -116,7 +120,8 @@ def _sliced_histories(
     moments = assign(own.join(slices, [GROUP, SLICE]), merged).select(*own.columns)
     past = _deciding_past(cells, slices, rank_error).repartitionById(n_slices, SLICE)
     paired = moments.groupBy(GROUP, SLICE).cogroup(past.groupBy(GROUP, SLICE))
-    return paired.applyInArrow(add_quartiles, _with_quartile_fields(moments.schema)).drop(GROUP, SLICE)
+    schema = moments.schema.toNullable().add("_quartiles", ArrayType(DoubleType()))
+    return paired.applyInArrow(add_quartiles, schema).drop(GROUP, SLICE)
 
 
 def _carried_moments(sliced: DataFrame, order: Sequence[str], value: str) -> DataFrame:
@@ -203,21 +208,16 @@ def _deciding_past(cells: DataFrame, slices: DataFrame, rank_error: float) -> Da
     return exact.unionByName(bands.where("NOT exact").select(GROUP, SLICE, "value", "weight"))
 
 
-def _cut_between_histories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup sorted batches into tables that each hold whole histories."""
-    pending = []
-    for batch in batches:
-        starts = np.flatnonzero(batch["_count"].to_numpy() == 1)
-        if len(starts) and (pending or starts[-1] > 0):
-            yield pa.Table.from_batches([*pending, batch.slice(0, starts[-1])])
-            pending, batch = [], batch.slice(starts[-1])
-        pending.append(batch)
-    if pending:
-        yield pa.Table.from_batches(pending)
-
-
-def _append(table: pa.Table, quartiles: np.ndarray) -> pa.Table:
-    return pa.table([*table.columns, *quartiles], names=[*table.column_names, *_QUARTILES])
+def _cut_between_histories(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Regroup sorted batches of (value, count) so that each holds whole histories."""
+    values, counts = np.empty(0), np.empty(0, np.int64)
+    for more_values, more_counts in batches:
+        values, counts = np.append(values, more_values), np.append(counts, more_counts)
+        if cut := len(counts) - counts[-1]:
+            yield values[:cut], counts[:cut]
+            values, counts = values[cut:], counts[cut:]
+    if len(counts):
+        yield values, counts
 
 
 def _quartiles(
@@ -227,7 +227,7 @@ def _quartiles(
     places = np.outer(list(_QUARTILES.values()), counts - 1)
     ranks = np.stack([np.floor(places), np.ceil(places)]).astype(np.int64)
     lower, upper = select_in_ranges(values, weights, starts, ends, ranks)
-    return lower + (places - ranks[0]) * (upper - lower)
+    return (lower + (places - ranks[0]) * (upper - lower)).T
 
 
 def select_in_ranges(

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrank.functions.sql import array, literal, named
+from panelrank.functions.sql import array, let, literal, named
 
 
 def stack_columns(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -38,11 +38,8 @@ def day_matrix(rows: DataFrame, entity: str, day: str, value: str, name: str) ->
     """
     span = rows.agg(F.expr(f"struct(min({day}) AS first_date, max({day}) AS last_date)")).scalar()
     by_day = rows.groupBy(entity).agg(*named({"by_day": f"map_from_entries(collect_list(({day}, {value})))"}))
-    return by_day.withColumn("span", span).selectExpr(
-        entity,
-        "span.*",
-        f"transform(sequence(span.first_date, span.last_date), d -> try_element_at(by_day, d)) AS {name}",
-    )
+    places = let("known", "by_day", "transform(sequence(span.first_date, span.last_date), day -> known[day])")
+    return by_day.withColumn("span", span).selectExpr(entity, "span.*", f"{places} AS {name}")
 
 
 def pack_arrays(rows: DataFrame, arrays: Mapping[str, Sequence[str]]) -> DataFrame:

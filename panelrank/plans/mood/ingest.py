@@ -73,17 +73,16 @@ class MoodStore:
         upload = keep_last(materialize(valid).dropna(subset="row_no"), ["row_no"], ["line_no"])
         upload = materialize(upload.selectExpr("* EXCEPT (line_no)", "true AS uploaded"))
         replaced = materialize(self._log.read(version, only=upload))
-        changes = materialize(upload.subtract(replaced))
-        if changes.isEmpty():
+        if upload.subtract(replaced).isEmpty():
             logger.info("The upload changes nothing.")
             return
 
         touched = _dated(upload.unionByName(replaced)).select(*TOTAL_KEYS).distinct()
-        rows = join_lookup(_dated(self._log.with_changes(changes, version)), touched, TOTAL_KEYS, "left_semi")
+        rows = join_lookup(_dated(self._log.with_changes(upload, version)), touched, TOTAL_KEYS, "left_semi")
         # The bare keys count for nothing, but they keep a day that lost all its rows, with totals of 0.
         totals = rows.unionByName(touched, allowMissingColumns=True).groupBy(*TOTAL_KEYS).agg(*named(_TOTALS))
         self._totals.upsert(totals, version + 1)
-        self._log.upsert(changes, version + 1)
+        self._log.upsert(upload, version + 1)
 
 
 def run_csv_ingest(spark: SparkSession, lines: Source, output_dir: str) -> Ingested:

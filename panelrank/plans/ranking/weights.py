@@ -50,9 +50,9 @@ class ValidationFitness:
         self.models = list(self.n_searches)
 
     def __call__(self, weights: np.ndarray) -> np.ndarray:
-        records = [(model, n, w) for model, own in zip(self.models, weights) for n, w in enumerate(own.tolist())]
-        spark = self.packed.table.sparkSession
-        candidates = local_table(spark, records, "model_name string, candidate int, weights array<double>")
+        records = zip(self.models, weights.tolist()) if weights.size else []
+        schema = "model_name string, weights array<array<double>>"
+        candidates = local_table(self.packed.table.sparkSession, records, schema)
         # Whole numbers add up alike in any order, so equal rankings get exactly equal fitness.
         total = F.expr("sum(CAST(bigint(fitness * 1e15D) AS DECIMAL(18)))")
         totals = self.packed.fitness(candidates, ["model_name"]).groupBy("model_name", "candidate").agg(total)

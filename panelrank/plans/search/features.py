@@ -62,10 +62,9 @@ def with_price_history(
 
     `earlier` is a stored history that counts too; at equal times its rows come first.
     """
-    rows = results.selectExpr("*", "true AS is_new")
+    rows, order = results.selectExpr("*", "true AS is_new"), ["date_time", "srch_id"]
     if earlier is not None:
-        rows = union_all([rows, earlier.selectExpr("*", "false AS is_new")])
-    order = ["date_time", "is_new", "srch_id"]
+        rows, order = union_all([rows, earlier.selectExpr("*", "false AS is_new")]), ["date_time", "is_new", "srch_id"]
     priced = with_expanding_statistics(rows, ["prop_id"], order, "price_usd", "price", rank_error, drop_copies)
     changes = {f"diff_{level}": relative_change("price_usd", level) for level in columns.PRICE_LEVELS}
     return assign(priced.where("is_new").drop("is_new"), changes)
