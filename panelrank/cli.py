@@ -84,6 +84,7 @@ def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand for every job, stream and query."""
     parser = argparse.ArgumentParser(prog="panelrank", description=__doc__)
     parser.add_argument("--master", help="Spark master, such as local[8]; leave out under spark-submit")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark option")
@@ -120,6 +121,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> object:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command in a session of its own and show the first rows of its result."""
     parser = build_parser()
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -16,6 +16,7 @@ class LabelRule:
     needs_click: bool = False
 
     def of(self, click: str = "click_bool", booking: str = "booking_bool") -> str:
+        """The expression for the label."""
         is_booked = f"{booking} = 1" + (f" AND {click} = 1" if self.needs_click else "")
         return f"CASE WHEN {is_booked} THEN {self.booked} WHEN {click} = 1 THEN 1 ELSE 0 END"
 

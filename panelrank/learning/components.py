@@ -32,6 +32,7 @@ class Projection:
     variances: np.ndarray
 
     def apply(self, batch: pa.RecordBatch | pa.Table) -> np.ndarray:
+        """Project one batch inside a task."""
         return (column_matrix(batch, self.columns) - self.origin) * self.scale @ self.axes
 
     def leading(self, variance_share: float) -> "Projection":

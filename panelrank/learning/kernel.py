@@ -40,6 +40,8 @@ class RegressionProblem:
 
 @dataclass
 class KernelModel:
+    """One weight per landmark, and a last one for the constant."""
+
     problem: RegressionProblem
     landmarks: np.ndarray
     weights: np.ndarray
@@ -51,6 +53,7 @@ class KernelModel:
         return np.column_stack([np.exp(-gamma * np.maximum(squares, 0)), np.ones(len(inputs))])
 
     def predict(self, batch: pa.RecordBatch) -> np.ndarray:
+        """Predictions in the units of the target."""
         low, high = self.problem.target_range
         return low + ((high - low) or 1.0) * (self.basis(self.problem.inputs.apply(batch)) @ self.weights)
 
@@ -65,6 +68,7 @@ class KernelModel:
         return support.T @ support
 
     def take_newton_step(self, products: np.ndarray, cost: float) -> None:
+        """Move to the best weights for the present support rows, given their summed products."""
         size = len(self.weights)
         products = products.reshape(size + 1, size + 1)
         if products[size - 1, size - 1] == 0:
@@ -103,6 +107,7 @@ def predict_kernel_models(
     """(`keep`, model_no, prediction) from every model, for all rows or for its held-out fold."""
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Predictions in the units of the target."""
         for batch in batches:
             for number, model in enumerate(models):
                 part = batch.filter(batch["fold"].to_numpy() == model.problem.held_out) if held_out_only else batch

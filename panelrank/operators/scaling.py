@@ -40,6 +40,7 @@ class Scaler:
         return f"({value} - {literal(self.low)}) / {literal(self.high - self.low)} * {width} + {start}"
 
     def transform(self, rows: DataFrame) -> DataFrame:
+        """Replace the fitted columns by their scaled values. Values beyond the fitted range are not clipped."""
         return assign(rows, {column: self.scaled(column) for column in self.ranges})
 
     def save(self, spark: SparkSession, path: str) -> None:

@@ -124,9 +124,11 @@ def split_large_groups(
     Unless `rows` `is_cheap` to compute again, it is stored before it is read twice. That is usually
     avoided by a `probe`: a table with about as many rows per key, such as the raw log behind `rows`.
     """
+    if is_small(rows):
+        return GroupSplit(rows)
     if probe is None:
-        rows = probe = rows if is_cheap else reusable(rows)
-    found = None if is_small(rows) else find_large_groups(probe, keys)
+        rows = probe = rows if is_cheap else materialize(rows)
+    found = find_large_groups(probe, keys)
     if found is None:
         return GroupSplit(rows)
     marked = found.mark(rows if is_cheap or rows is probe else materialize(rows))

@@ -43,10 +43,12 @@ SLEEP_STATISTICS = (*LEVEL_STATISTICS, "sum")
 
 
 def column_name(variable: str) -> str:
+    """A variable's name as a plain identifier."""
     return variable.lower().replace(".", "_")
 
 
 def statistic_columns(variables: tuple[str, ...], statistics: tuple[str, ...]) -> list[str]:
+    """``VARIABLE_STATISTIC`` for each variable and each statistic."""
     return [f"{column_name(variable)}_{statistic}" for variable in variables for statistic in statistics]
 
 

@@ -51,9 +51,11 @@ class MoodStore:
         return min(self._log.latest_version(), self._totals.latest_version())
 
     def log(self) -> DataFrame:
+        """The merged log; ``uploaded`` marks the rows that came from uploads."""
         return self._log.read(self.version())
 
     def daily_totals(self) -> DataFrame:
+        """Row counts, sum and mean of the readings per person, day and variable."""
         return self._totals.read(self.version()).where("n_rows > 0")
 
     def initialize(self, log: Source) -> None:

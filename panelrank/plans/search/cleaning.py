@@ -59,6 +59,7 @@ class CleaningState:
 
     @classmethod
     def load(cls, spark: SparkSession, state_dir: str) -> "CleaningState":
+        """Read a stored state, or say which job has to run first."""
         constants = files.child(state_dir, "constants.json")
         if not files.exists(spark, constants):
             raise files.MissingStateError(f"{state_dir} holds no fitted statistics. Run {FITTING_JOB} first.")

@@ -28,6 +28,7 @@ def distinct_results(log: DataFrame, columns: Sequence[str] = (), label: LabelRu
 
 
 def with_split(rows: DataFrame) -> DataFrame:
+    """Add ``split_name``, 'train' or 'validation'."""
     return rows.selectExpr("*", f"{SPLIT_NAME} AS split_name")
 
 

@@ -31,4 +31,5 @@ def append_scores(
 
 
 def read_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """All lines that were logged to a folder."""
     return spark.read.json(files.child(folder, "score_log"), schema=SCHEMA)

@@ -42,6 +42,7 @@ def is_text(spark: SparkSession, source: Source) -> bool:
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
+    """Fail with a message that names the missing columns."""
     missing = [name for name in names if name not in rows.columns]
     if missing:
         raise ValueError(f"The input lacks the columns {', '.join(missing)}; it has {', '.join(rows.columns)}.")
