@@ -70,7 +70,9 @@ def _entries(texts: Sequence[bytes], keys: pa.RecordBatch, window: int) -> dict[
 
 def _pack_entries(batches: Iterator[pa.RecordBatch], window: int, n_buckets: int) -> Iterator[Columns]:
     """The entries of each batch as one row per bucket of anchors. `absent` counts the windows left behind."""
-    for batch in batches:
+    for unsorted in batches:
+        # In this order, the first entry of an anchor is that of its lowest id.
+        batch = unsorted.sort_by("doc_id")
         keys = batch.select(["doc_id", "version"])
         pieces = [_entries(texts, keys[rows], window) for rows, texts in text_pieces(batch["text"])]
         entries = {name: np.concatenate([piece.pop(name) for piece in pieces]) for name in list(pieces[0])}

@@ -179,7 +179,7 @@ def _stream_documents(batches: Iterator[pa.RecordBatch], shards: Broadcast, wind
             words, doc_ids = [text.split() for text in texts], batch["doc_id"][rows].to_pylist()
             windows = _Windows.of(batch["leads"][rows])
             shard = np.append(numbers, -1)[find(routes, windows.route)]
-            shard[np.append(sources, 0)[shard] == np.array(doc_ids)[windows.document]] = -1
+            shard[np.append(sources, 0)[shard] >= np.array(doc_ids)[windows.document]] = -1
             is_matched = _match_windows(windows, words, shard, automata, window)
             matches = windows.stretches(is_matched)
             found = [(doc, first, first + length + window - 1, None, None) for _, doc, first, length in matches]
@@ -204,7 +204,7 @@ def _stream_documents(batches: Iterator[pa.RecordBatch], shards: Broadcast, wind
 def _match_windows(
     windows: _Windows, words: Sequence[list[bytes]], shard: np.ndarray, automata: Sequence[bytes], window: int
 ) -> np.ndarray:
-    """Whether each window occurs in its broadcast `shard`, which is -1 if it has none or is its own source."""
+    """Whether each window occurs in its broadcast `shard`, which is -1 if it has none from a lower id."""
     is_matched = np.zeros(len(shard), bool)
     stretches = sorted((shard[stretch[0]], *stretch) for stretch in windows.stretches(shard >= 0, shard))
     for number, same_shard in groupby(stretches, itemgetter(0)):
