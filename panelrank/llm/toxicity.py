@@ -239,7 +239,7 @@ def _fit_tagger(tokens: Tokens, tags: np.ndarray, max_steps: int) -> ToxicityMod
 
 
 def _evidence(tokens: Tokens, marginals: np.ndarray) -> np.ndarray:
-    """For each text: 1, the peak and the log mass of its tokens' evidence, and that peak times its log length.
+    """For each text: 1, the peak of its tokens' evidence, and the logarithms of its mass and its density.
 
     A token's evidence is the surprise if it were harmless after all. Marginals are squared for this, so that faint
     doubts about many harmless words do not add up in a long text.
@@ -248,7 +248,8 @@ def _evidence(tokens: Tokens, marginals: np.ndarray) -> np.ndarray:
     peak = np.zeros(len(tokens.words.counts))
     np.maximum.at(peak, tokens.words.text_numbers, surprises)
     mass = np.bincount(tokens.words.text_numbers, surprises, len(peak))
-    return np.stack([np.ones(len(peak)), peak, np.log1p(mass), peak * np.log((tokens.words.counts + 1) / 256)], axis=1)
+    density = 100 * mass / (tokens.words.counts + 1)
+    return np.stack([np.ones(len(peak)), peak, np.log1p(mass), np.log1p(density)], axis=1)
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
