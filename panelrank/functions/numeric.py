@@ -20,6 +20,11 @@ def clip(value: str, lower: float | None = None, upper: float | None = None) ->
     return f"if({value} IS NULL, NULL, {clipped})"
 
 
+def steady_mean(value: str) -> str:
+    """The aggregate mean, which for equal values is exactly that value and not one with rounding noise."""
+    return f"if(min({value}) = max({value}), double(min({value})), avg({value}))"
+
+
 def signed_log(value: str) -> str:
     """A logarithm that tames heavy tails on both sides of zero."""
     return f"signum({value}) * log1p(abs({value}))"

@@ -16,7 +16,8 @@ def literal(value: object) -> str:
     if isinstance(value, bool):
         return str(value).lower()
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # Spark would expand ${name} as a variable, even inside quotes.
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "\\u0024{") + "'"
     if isinstance(value, datetime):
         return f"TIMESTAMP_NTZ'{value.isoformat(sep=' ')}'"
     if isinstance(value, date):

@@ -1,7 +1,8 @@
 """Starting a session, and running independent Spark jobs side by side in it."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -32,6 +33,19 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     return builder.config(map={**RECOMMENDED_OPTIONS, **(options or {})}).getOrCreate()
 
 
+@contextmanager
+def session_options(spark: SparkSession, options: Mapping[str, object]) -> Iterator[None]:
+    """Change session options for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in options}
+    for key, value in options.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def map_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

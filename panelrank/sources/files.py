@@ -32,6 +32,11 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, child(path, "_SUCCESS"))
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Declare a folder of several outputs whole."""
+    write_text(spark, child(path, "_SUCCESS"), "")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
     system, location = locate(spark, folder)
@@ -40,6 +45,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def list_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The ascending numbers of a folder's entries that are named by a prefix and a number."""
+    suffixes = (name.removeprefix(prefix) for name in list_names(spark, folder) if name.startswith(prefix))
+    return sorted(int(suffix) for suffix in suffixes if suffix.isdigit())
+
+
 def first_data_file(spark: SparkSession, path: str) -> str | None:
     """The name of one data file at or below a path, which may be a glob pattern."""
     system, location = locate(spark, path)

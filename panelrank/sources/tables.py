@@ -66,9 +66,9 @@ def local_table(spark: SparkSession, records: Iterable[Sequence], schema: str |
     return spark.createDataFrame(pa.Table.from_pylist(content, to_arrow_schema(struct)), struct)
 
 
-def write_table(rows: DataFrame, path: str, compression: str = "snappy") -> DataFrame:
+def write_table(rows: DataFrame, path: str, compression: str = "snappy", partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in place of an earlier run's, and return a scan of what was written."""
-    rows.write.options(**_MARK_SUCCESS).parquet(path, mode="overwrite", compression=compression)
+    rows.write.options(**_MARK_SUCCESS).parquet(path, "overwrite", list(partition_by) or None, compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

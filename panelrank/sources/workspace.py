@@ -7,10 +7,10 @@ the optimizer its true size. Each application works in a folder of its own, whic
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
-from weakref import WeakSet
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +19,7 @@ from panelrank.sources import files
 _application_folders: dict[tuple[str, str | None], str] = {}
 _folders_lock = threading.Lock()
 _job_tables: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("job_tables")
-_scans: WeakSet[DataFrame] = WeakSet()
+_scans: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _application_folder(spark: SparkSession) -> str:
@@ -41,19 +41,29 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return files.child(_application_folder(spark), f"{purpose}-{uuid.uuid4().hex[:16]}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute a DataFrame once into a scratch table and return a scan of that table."""
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute a DataFrame once into a scratch table and return a scan of that table.
+
+    Columns to `partition_by` come last, and a filter on them reads only the matching files.
+    """
     if rows in _scans:
         return rows
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     _job_tables.get([]).append((spark, path))
     scan = spark.read.schema(rows.schema).parquet(path)
-    _scans.add(scan)
+    _scans[scan] = path
     return scan
 
 
+def discard(rows: DataFrame) -> None:
+    """Remove the table behind a scan that `materialize` returned, once a loop has superseded it."""
+    if path := _scans.pop(rows, None):
+        system, location = files.locate(rows.sparkSession, path)
+        system.delete(location, True)
+
+
 @contextmanager
 def dropping_intermediates() -> Iterator[None]:
     """Remove, at the end of a job, the tables that `materialize` made during it.

@@ -2,8 +2,6 @@
 
 import math
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -12,6 +10,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from panelrank.session import session_options as options
 from panelrank.settings import BROADCAST_BYTES, SLICE_ROWS, SMALL_TABLE_BYTES
 from panelrank.sources import schemas
 
@@ -20,19 +19,6 @@ def sample_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-@contextmanager
-def options(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
-    """Change session options for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def large_scale_plans(spark: SparkSession, slice_rows: int):
     """Lower the size limits until small inputs take the plans meant for huge, skewed ones."""
     return options(spark, {SLICE_ROWS.key: slice_rows, SMALL_TABLE_BYTES.key: -1, BROADCAST_BYTES.key: -1})
