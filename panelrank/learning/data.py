@@ -10,6 +10,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 
 from panelrank.operators.batches import list_column
+from panelrank.operators.skew import MERGE_GROUP, is_small
 
 _MAX_ROWS_PER_TASK = 1_000_000
 _SHARED_TASKS = 8
@@ -38,6 +39,9 @@ def sum_arrays(
         for key, values in sums.items():
             yield pa.record_batch({"key": [int(key)], "sums": list_column(values[None])})
 
-    total = vector_to_array(Summarizer.sum(array_to_vector("sums")))
-    summed = rows.mapInArrow(add_up, "key long, sums array<double>").groupBy("key").agg(total).toArrow()
+    total = vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")
+    parts = rows.mapInArrow(add_up, "key long, sums array<double>")
+    if not is_small(rows):
+        parts = parts.selectExpr("*", f"{MERGE_GROUP} AS tasks").groupBy("key", "tasks").agg(total)
+    summed = parts.groupBy("key").agg(total).toArrow()
     return {key.as_py(): sums.values.to_numpy() for key, sums in zip(*summed.columns)}

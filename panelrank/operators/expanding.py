@@ -16,7 +16,8 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from panelrank.functions.sql import assign, listed, literal, named
 from panelrank.operators.batches import list_column
-from panelrank.operators.ordering import with_running_totals
+from panelrank.operators.joins import join_lookup, union_all
+from panelrank.operators.ordering import with_row_number, with_running_totals
 from panelrank.operators.skew import GROUP, SLICE, slice_count, slice_in_order, split_large_groups, spread
 from panelrank.session import run_concurrently
 from panelrank.sources.workspace import materialize
@@ -26,6 +27,13 @@ STATISTICS = ("last", "min", "max", "median", "mean", "p25", "p75", "std", "coun
 _QUARTILES = {"_p25": 0.25, "_median": 0.5, "_p75": 0.75}
 _BANDS_PER_SLICE = 4
 
+# Bands form a tree in which each node has 2 ** this many children.
+_BAND_TREE_BITS = 8
+
+# An approximate history is cut into blocks of at most 1/128 of what precedes them, and each block keeps 256 values.
+# The open block can move a quartile by 0.75/128 of the rows and the thinning by 0.5/256, together under 0.8%.
+_SUMMARY_BITS = 8
+
 
 def with_expanding_statistics(
     rows: DataFrame,
@@ -33,15 +41,13 @@ def with_expanding_statistics(
     order: Sequence[str],
     value: str,
     suffix: str,
-    rank_error: float = 0.0,
     drop_copies: bool = False,
 ) -> DataFrame:
     """Add ``STATISTIC_SUFFIX`` for each of `STATISTICS`, over the history of a non-null double column.
 
     ``last`` is the previous row's value, or the row's own at the start, and ``std`` the sample
-    deviation, 0 at the start. Quartiles are exact unless `rank_error` lets long histories miss their
-    rank by that share of their length. `order` ascends and must tell the rows of a group apart, except
-    for copies that `drop_copies` removes within the same shuffle. `rows` should be cheap to scan twice.
+    deviation, 0 at the start. Quartiles are exact. `order` ascends and must tell the rows of a group apart,
+    except for copies that `drop_copies` removes within the same shuffle. `rows` should be cheap to scan twice.
     """
 
     def once(part: DataFrame) -> DataFrame:
@@ -53,12 +59,48 @@ def with_expanding_statistics(
         n_slices = slice_count(rows, split.large_rows)
         sliced = slice_in_order(once(split.large), keys, order, n_slices)
         band_rows = max(1, split.large_rows // (n_slices * _BANDS_PER_SLICE))
-        result = result.unionByName(_sliced_histories(sliced, n_slices, order, value, band_rows, rank_error))
+        result = result.unionByName(_sliced_histories(sliced, n_slices, order, value, band_rows))
     quartiles = {name: f"get(_quartiles, {place})" for place, name in enumerate(_QUARTILES)}
     result = assign(result, {**quartiles, "_std": "if(_count = 1, 0D, sqrt(_squares / (_count - 1)))"})
     return result.selectExpr(*rows.columns, *[f"_{name} AS {name}_{suffix}" for name in STATISTICS])
 
 
+def with_approximate_quartiles(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, suffix: str, probe: DataFrame | None = None
+) -> DataFrame:
+    """Add each history's ``count_SUFFIX``, and ``p25``, ``median`` and ``p75`` within 0.8% of their rank.
+
+    A row gets the quartiles of its history's closed blocks, from evenly spaced values of each. That summary grows
+    with the logarithm of the history and depends on nothing else. Keys and values must not be null.
+    """
+
+    def block_rows(count: str) -> str:
+        return f"shiftleft(1L, greatest(length(bin({count})) - {_SUMMARY_BITS}, 0))"
+
+    numbered = materialize(with_row_number(rows, keys, order, "_count", probe))
+    size = block_rows("_count - 1")
+    weight = f"greatest(shiftright({size}, {_SUMMARY_BITS}), 1) AS _weight"
+    blocks = numbered.selectExpr(*keys, value, "_count", f"_count + pmod(-_count, {size}) AS _end", weight)
+    ranked = with_row_number(blocks, [*keys, "_end"], [value, "_count"], "_rank", probe=blocks)
+    summary = F.sort_array(F.collect_list(F.struct("_end", value, "_weight"))).alias("summary")
+    summaries = ranked.where("(_rank - 1) % _weight = _weight div 2").groupBy(*keys).agg(summary)
+    at_block_ends = F.arrow_udf(_quartiles_at_block_ends, "array<struct<_end: bigint, _quartiles: array<double>>>")
+    closed = numbered.selectExpr("*", f"_count - _count % {block_rows('_count')} AS _end")
+    found = join_lookup(closed, summaries.select(*keys, F.inline(at_block_ends("summary"))), [*keys, "_end"])
+    quartiles = [f"_quartiles[{place}] AS {name[1:]}_{suffix}" for place, name in enumerate(_QUARTILES)]
+    return found.selectExpr(*rows.columns, f"_count AS count_{suffix}", *quartiles)
+
+
+def _quartiles_at_block_ends(summaries: pa.Array) -> pa.Array:
+    block_ends, values, weights = (field.to_numpy() for field in summaries.flatten().flatten())
+    bounds = np.concatenate([[0], np.cumsum(summaries.value_lengths().to_numpy())])
+    starts, totals = np.repeat(bounds[:-1], np.diff(bounds)), np.concatenate([[0], np.cumsum(weights)])
+    closing = np.flatnonzero(totals[1:] - totals[starts] == block_ends)
+    found = list_column(_quartiles(values, weights, starts[closing], closing + 1, block_ends[closing]))
+    entries = pa.StructArray.from_arrays([block_ends[closing], found], ["_end", "_quartiles"])
+    return pa.ListArray.from_arrays(np.searchsorted(closing, bounds), entries)
+
+
 def _with_window_moments(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
     ordered = f"PARTITION BY {listed(keys)} ORDER BY {listed(order)}"
     so_far = f"OVER ({ordered} ROWS UNBOUNDED PRECEDING)"
@@ -89,9 +131,7 @@ def _whole_histories(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     return moments.withColumn("_quartiles", quartiles.asNondeterministic()(value, "_count"))
 
 
-def _sliced_histories(
-    sliced: DataFrame, n_slices: int, order: Sequence[str], value: str, band_rows: int, rank_error: float
-) -> DataFrame:
+def _sliced_histories(sliced: DataFrame, n_slices: int, order: Sequence[str], value: str, band_rows: int) -> DataFrame:
     def add_quartiles(own: pa.Table, past: pa.Table) -> pa.Table:
         own = own.sort_by("_count")
         counts = own["_count"].to_numpy()
@@ -104,7 +144,7 @@ def _sliced_histories(
     slices, cells = run_concurrently(
         sliced.sparkSession,
         lambda: materialize(_carried_moments(sliced, order, value)),
-        lambda: materialize(_banded_counts(sliced, value, band_rows, rank_error)),
+        lambda: materialize(_banded_counts(sliced, value, band_rows)),
     )
     own = _with_window_moments(sliced.repartitionById(n_slices, SLICE), [GROUP, SLICE], order, value)
     gap = "(coalesce(_past_mean, _mean) - _mean)"
@@ -118,7 +158,7 @@ def _sliced_histories(
         "_last": "if(_count = 1, coalesce(_past_last, _last), _last)",
     }
     moments = assign(own.join(slices, [GROUP, SLICE]), merged).select(*own.columns)
-    past = _deciding_past(cells, slices, rank_error).repartitionById(n_slices, SLICE)
+    past = _deciding_past(cells, slices).repartitionById(n_slices, SLICE)
     paired = moments.groupBy(GROUP, SLICE).cogroup(past.groupBy(GROUP, SLICE))
     schema = moments.schema.toNullable().add("_quartiles", ArrayType(DoubleType()))
     return paired.applyInArrow(add_quartiles, schema).drop(GROUP, SLICE)
@@ -143,8 +183,6 @@ def _carried_moments(sliced: DataFrame, order: Sequence[str], value: str) -> Dat
         GROUP,
         SLICE,
         "n AS _own_rows",
-        f"min({SLICE}) OVER (PARTITION BY {GROUP}) AS _first_slice",
-        f"max({SLICE}) OVER (PARTITION BY {GROUP}) AS _final_slice",
         f"coalesce({rows}, 0) AS _past_rows",
         f"min(low) {past} AS _past_min",
         f"max(high) {past} AS _past_max",
@@ -154,58 +192,42 @@ def _carried_moments(sliced: DataFrame, order: Sequence[str], value: str) -> Dat
     )
 
 
-def _banded_counts(sliced: DataFrame, value: str, band_rows: int, rank_error: float) -> DataFrame:
+def _banded_counts(sliced: DataFrame, value: str, band_rows: int) -> DataFrame:
     """Counts per slice and value, with the value's band: a range that holds about `band_rows` rows."""
     values = sliced.selectExpr(GROUP, SLICE, f"{value} AS value")
     weight = named({"weight": "count(*)"})
     totals = values.groupBy(GROUP, "value").agg(*weight).withColumnRenamed(GROUP, "history")
-    ranked = with_running_totals(totals, ["history"], ["value"], {"through": "weight"}, {"total": "weight"})
-    depth = f"least({band_rows}, ceil(total * {literal(rank_error / 2)}))" if rank_error else band_rows
-    bands = ranked.selectExpr(f"history AS {GROUP}", "value", f"(through - weight) div {depth} AS band")
+    ranked = with_running_totals(totals, ["history"], ["value"], {"through": "weight"})
+    bands = ranked.selectExpr(f"history AS {GROUP}", "value", f"(through - weight) div {band_rows} AS band")
     return values.groupBy(GROUP, SLICE, "value").agg(*weight).join(bands, [GROUP, "value"])
 
 
-def _deciding_past(cells: DataFrame, slices: DataFrame, rank_error: float) -> DataFrame:
+def _deciding_past(cells: DataFrame, slices: DataFrame) -> DataFrame:
     """For each slice, its whole past as weighted values.
 
-    A slice of b rows can move a quartile by at most b ranks, so only the bands within that reach are
-    sent value by value. Any other band is sent as one of its values, carrying the band's weight.
+    A slice of b rows can move a quartile by at most b ranks. It walks down the tree of bands and opens only the
+    nodes within that reach, at last value by value. Any other node is sent as one of its values, carrying the
+    node's weight. So a slice looks at a few nodes per level, however many slices there are.
     """
-    by_time = f"OVER (PARTITION BY {GROUP}, band ORDER BY {SLICE})"
-    grown = (
-        cells.groupBy(GROUP, SLICE, "band")
-        .agg(*named({"weight": "sum(weight)", "value": "min(value)"}))
-        .join(slices.select(GROUP, SLICE, "_final_slice"), [GROUP, SLICE])
-        .selectExpr(
-            GROUP,
-            "band",
-            f"sum(weight) {by_time} AS weight",
-            f"min(value) {by_time} AS value",
-            f"{SLICE} + 1 AS since",
-            f"coalesce(lead({SLICE}) {by_time}, _final_slice) AS through",
-        )
-    )
-    bands = (
-        grown.where("since <= through")
-        .selectExpr(GROUP, "band", "weight", "value", f"explode(sequence(since, through)) AS {SLICE}")
-        .join(slices, [GROUP, SLICE])
-        .selectExpr("*", f"sum(weight) OVER (PARTITION BY {GROUP}, {SLICE} ORDER BY band) AS top")
-    )
+    depth = (cells.agg(F.max("band")).first()[0] or 1).bit_length()
     final_ranks = [f"{literal(q)} * (_past_rows + _own_rows - 1)" for q in _QUARTILES.values()]
-    in_reach = " OR ".join(f"(top - weight <= {rank} + 1 AND top >= {rank} - _own_rows)" for rank in final_ranks)
-    bands = materialize(bands.selectExpr("*", f"({in_reach}) AND weight > {literal(rank_error)} * _past_rows AS exact"))
-
-    wanted = bands.where("exact").selectExpr(
-        GROUP, "band", f"{SLICE} AS target", f"explode(sequence(_first_slice, {SLICE} - 1)) AS source"
-    )
-    exact = (
-        cells.withColumnRenamed(SLICE, "source")
-        .join(wanted, [GROUP, "source", "band"])
-        .groupBy(GROUP, "target", "value")
-        .agg(*named({"weight": "sum(weight)"}))
-        .withColumnRenamed("target", SLICE)
-    )
-    return exact.unionByName(bands.where("NOT exact").select(GROUP, SLICE, "value", "weight"))
+    in_reach = " OR ".join(f"(below <= {rank} + 1 AND below + weight >= {rank} - _own_rows)" for rank in final_ranks)
+    earlier = f"OVER (PARTITION BY {GROUP}, band ORDER BY {SLICE} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    siblings = f"OVER (PARTITION BY {GROUP}, {SLICE}, shiftright(band, {_BAND_TREE_BITS}) ORDER BY band)"
+
+    opened, sent = slices.selectExpr(GROUP, SLICE, "_past_rows", "_own_rows", "0L AS below", "0L AS band"), []
+    for shift in reversed(range(0, depth, _BAND_TREE_BITS)):
+        counts = cells.groupBy(GROUP, SLICE, F.shiftright("band", shift).alias("band"))
+        counts = counts.agg(*named({"weight": "sum(weight)", "value": "min(value)"}))
+        children = f"sequence(shiftleft(band, {_BAND_TREE_BITS}), shiftleft(band + 1, {_BAND_TREE_BITS}) - 1)"
+        asked = union_all([assign(opened, {"band": f"explode({children})"}), counts])
+        answered = assign(asked, {"weight": f"sum(weight) {earlier}", "value": f"min(value) {earlier}"}).dropna()
+        nodes = materialize(assign(answered, {"below": f"below + sum(weight) {siblings} - weight"}))
+        sent.append(nodes.where(f"NOT ({in_reach})").select(GROUP, SLICE, "value", "weight"))
+        opened = nodes.where(in_reach).drop("weight", "value")
+
+    exact = cells.withColumnRenamed(SLICE, "source").join(opened, [GROUP, "band"]).where(f"source < {SLICE}")
+    return union_all([exact.groupBy(GROUP, SLICE, "value").agg(*named({"weight": "sum(weight)"})), *sent])
 
 
 def _cut_between_histories(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:

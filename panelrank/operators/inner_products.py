@@ -1,11 +1,11 @@
 """The exact best items per user by dot product, without scoring every pair.
 
-Items are cut into tiers by descending length of their factors. Every user scores the first tier. A dot
-product is at most the product of the two lengths, so that result tells each user which further tiers,
-usually none or few, can still hold a better item.
+Items lie in a tree of boxes: cells at the top, and a finer tree within each task. A user first scores the longest
+items of all and the boxes that lie furthest out in their own direction, which sets a score to beat. No item can beat
+the best corner of its box, so most other boxes stay closed, and ever more of them as the items grow.
 """
 
-import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,67 +13,154 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelrank.operators.batches import list_matrix
-from panelrank.operators.cells import MAX_CELLS, meet_in_cells
-from panelrank.operators.joins import join_lookup
+from panelrank.functions.sql import array, named
+from panelrank.operators.batches import column_matrix, list_matrix
+from panelrank.operators.cells import cell_size, fit_cells, meet_in_cells, with_cells, with_home_cell
+from panelrank.operators.joins import join_lookup, union_all
+from panelrank.operators.kdtree import KDTree, norms
 from panelrank.operators.ordering import top_rows, with_row_number
-from panelrank.settings import SLICE_ROWS
 from panelrank.sources.workspace import materialize
 
-# Scores are rounded so that items with equal factors tie, wherever they stand in a matrix product.
+# Scores are rounded so that items with equal factors tie, however their products were summed.
 _DECIMALS = 12
 _SLACK = 2 * 10.0**-_DECIMALS
-_TIER_ITEMS = 4096
-_BLOCK_SCORES = 1_000_000
+_LONGEST_ITEMS = 256
+_LEAF_ITEMS = 8
+_LIKELIEST_LEAVES = 16
+_USERS_AT_ONCE = 128
+
+_HAS_FACTORS = "exists(factors, x -> x != 0)"
 
 
 def top_inner_products(users: DataFrame, items: DataFrame, excluded: DataFrame, n_factors: int, k: int) -> DataFrame:
     """(user_id, item_rank, item_id, score) for each user's `k` best items, ties by item_id.
 
-    `users` and `items` hold an id and ``factors``; `excluded` lists (user_id, item_id) pairs to skip.
+    `users` and `items` are stored and hold an id and ``factors``; `excluded` lists (user_id, item_id) pairs to
+    skip. Where either side is all zeros the score is 0, so the lowest ids are taken without scoring.
     """
-    spark = users.sparkSession
-    tier_items = max(min(_TIER_ITEMS, SLICE_ROWS.get(spark)), math.ceil(items.count() / MAX_CELLS))
-    measured = items.selectExpr("*", "sqrt(aggregate(factors, 0D, (total, x) -> total + pow(x, 2))) AS length")
-    placed = with_row_number(measured, [], [F.desc("length"), "item_id"], "place")
-    tiers = materialize(placed.selectExpr("item_id", "factors", "length", f"(place - 1) div {tier_items} AS _cell"))
-    longest = np.sort(tiers.groupBy("_cell").max("length").toArrow().column(1).to_numpy())
-    skipped = join_lookup(excluded, tiers.select("item_id", "_cell"), ["item_id"], "inner")
-    skipped = skipped.groupBy("user_id", "_cell").agg(F.expr("collect_list(item_id) AS skipped"))
-
-    def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        residents = residents.sort_by("item_id")
-        ids, factors = residents["item_id"].to_numpy(), list_matrix(residents["factors"], n_factors).astype(float)
-        blocks = visitors.to_batches(max(1, _BLOCK_SCORES // len(ids)))
-        return pa.concat_tables(_best_in_tier(block, ids, factors, k, longest) for block in blocks)
-
-    def visit(visits: DataFrame) -> DataFrame:
-        schema = StructType.fromDDL("user_id long, item_id long, score double, n_tiers long")
-        return meet_in_cells(visits.join(skipped, ["user_id", "_cell"], "left"), tiers, search, schema)
-
-    first = materialize(visit(users.selectExpr("user_id", "factors", "0L AS _cell")))
-    unsettled = first.where("n_tiers > 1").join(users, "user_id")
-    later = visit(unsettled.selectExpr("user_id", "factors", "explode(sequence(1L, n_tiers - 1)) AS _cell"))
-    scored = first.unionByName(later).where("item_id IS NOT NULL")
+    found = search_boxes(users.where(_HAS_FACTORS), items.where(_HAS_FACTORS), excluded, n_factors, k)
+    satisfied = found.where("to_beat > 0").select("user_id")
+    modest = users.where(_HAS_FACTORS).join(satisfied, "user_id", "left_anti")
+    scored = union_all(
+        [
+            found.where("item_id IS NOT NULL"),
+            _lowest_ids(modest, items.where(f"NOT {_HAS_FACTORS}"), excluded, k),
+            _lowest_ids(users.where(f"NOT {_HAS_FACTORS}"), items, excluded, k),
+        ]
+    )
     best = top_rows(scored, ["user_id"], [F.desc("score"), "item_id"], k, "item_rank")
     return best.select("user_id", "item_rank", "item_id", "score")
 
 
-def _best_in_tier(users: pa.RecordBatch, ids: np.ndarray, factors: np.ndarray, k: int, longest: np.ndarray) -> pa.Table:
-    """Each user's best items of one tier, and one more row with the number of tiers that could beat them."""
-    tastes = list_matrix(users["factors"], factors.shape[1]).astype(float)
-    scores = tastes @ factors.T
-    skipped = users["skipped"]
-    scores[skipped.value_parent_indices().to_numpy(), np.searchsorted(ids, skipped.flatten().to_numpy())] = -np.inf
-    to_beat = np.partition(scores, -k)[:, -k] - _SLACK if len(ids) >= k else np.full(len(scores), -np.inf)
+def search_boxes(users: DataFrame, items: DataFrame, excluded: DataFrame, n_factors: int, k: int) -> DataFrame:
+    """Scored items among which each user's `k` best are, and a row per visit with its ``n_scored`` pairs."""
+    features = [f"f{place}" for place in range(n_factors)]
+    length = "sqrt(aggregate(factors, 0D, (total, x) -> total + pow(x, 2))) AS length"
+    points = items.selectExpr("item_id", length, *[f"double(factors[{i}]) AS {f}" for i, f in enumerate(features)])
+    longest = materialize(points.orderBy(F.desc("length"), "item_id").limit(max(_LONGEST_ITEMS, 4 * k)))
+    others = points.join(F.broadcast(longest), "item_id", "left_anti")
+    cells, n_parts = fit_cells(others, features, cell_size(items))
+    residents = materialize(with_home_cell(others, cells, features))
+    boxes = _Boxes.around_cells(cells, residents, features)
 
-    user, item = np.nonzero(scores > to_beat[:, None] - _SLACK * np.abs(to_beat[:, None]))
-    score = scores[user, item].round(_DECIMALS) + 0.0
-    kept = np.lexsort((-score, user))[np.arange(len(user)) - np.searchsorted(user, user) < k]
+    def visit(visitors: DataFrame, hosts: DataFrame, host_parts: np.ndarray) -> DataFrame:
+        skipped = join_lookup(excluded, hosts.select("item_id", "_cell"), ["item_id"], "inner")
+        lists = skipped.groupBy("user_id", "_cell").agg(F.collect_list("item_id").alias("skipped"))
+        informed = visitors.join(lists, ["user_id", "_cell"], "left")
+        schema = StructType.fromDDL("user_id long, item_id long, score double, to_beat double, n_scored long")
+        return materialize(meet_in_cells(informed, hosts, partial(_search, features, k), schema, host_parts))
 
-    shortest_rival = to_beat / np.maximum(np.linalg.norm(tastes, axis=1), 1e-100) * (1 - _SLACK)
-    n_tiers = len(longest) - np.searchsorted(longest, shortest_rival)
-    found = pa.table({"user_id": users["user_id"].take(user[kept]), "item_id": ids[item[kept]], "score": score[kept]})
-    return pa.concat_tables(
-        [found, pa.table({"user_id": users["user_id"], "n_tiers": n_tiers})], promote_options="default"
-    )
+    def locate(batch: pa.RecordBatch, likeliest: bool) -> tuple[np.ndarray, np.ndarray]:
+        tastes = list_matrix(batch["factors"], n_factors).astype(float)
+        user, cell = boxes.promising(tastes, batch["to_beat"].to_numpy())
+        is_due = (cell == boxes.likeliest(tastes, 1)[1][user]) == likeliest
+        return user[is_due], cell[is_due]
+
+    unbounded = users.selectExpr("user_id", "factors", "double('-inf') AS to_beat", "0L AS _cell")
+    found = visit(unbounded, longest.withColumn("_cell", F.lit(0).cast("long")), np.ones(1))
+    for likeliest in [True, False] if len(n_parts) > 1 else [True]:
+        bounds = found.groupBy("user_id").agg(F.max("to_beat").alias("to_beat"))
+        bounded = users.select("user_id", "factors").join(bounds, "user_id")
+        found = found.unionByName(visit(with_cells(bounded, partial(locate, likeliest=likeliest)), residents, n_parts))
+    return found
+
+
+def _lowest_ids(users: DataFrame, items: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
+    """With a score of 0, at least the `k` lowest item ids that each user may get."""
+    own = materialize(excluded.join(users.select("user_id"), "user_id", "left_semi"))
+    counted = users.join(own.groupBy("user_id").count(), "user_id", "left")
+    places = counted.selectExpr("user_id", f"explode(sequence(1L, coalesce(count, 0) + {k})) AS place")
+    numbered = with_row_number(items.select("item_id"), [], ["item_id"], "place")
+    allowed = join_lookup(places, numbered, ["place"], "inner").join(own, ["user_id", "item_id"], "left_anti")
+    return allowed.selectExpr("user_id", "item_id", "0D AS score")
+
+
+class _Boxes:
+    """For each node of a tree, how far its items reach along every axis, against it, and from the origin."""
+
+    def __init__(self, tree: KDTree, leaves: np.ndarray, extents: np.ndarray):
+        self.left = tree.left
+        self.extents = np.full((len(tree.left), extents.shape[1]), np.finfo(np.float32).min, float)
+        np.maximum.at(self.extents, leaves, extents)
+        for node in np.flatnonzero(tree.left)[::-1]:
+            self.extents[node] = self.extents[tree.left[node] : tree.left[node] + 2].max(axis=0)
+
+    @classmethod
+    def around_cells(cls, cells: KDTree, residents: DataFrame, features: list[str]) -> "_Boxes":
+        reaches = [*features, *(f"-{name}" for name in features), "length"]
+        found = residents.groupBy("_cell").agg(*named({"extents": array(f"max({x})" for x in reaches)})).toArrow()
+        return cls(cells, found["_cell"].to_numpy(), list_matrix(found["extents"], len(reaches)))
+
+    def likeliest(self, tastes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """(user, leaf) for up to `width` leaves per user, by a beam search for the best middles of boxes."""
+        middles = np.subtract(*np.split(self.extents[:, :-1], 2, axis=1))
+        beam = np.zeros((len(tastes), 1), np.int64)
+        while (left := self.left[beam]).any():
+            nodes = np.hstack([np.where(left > 0, left, beam), np.where(left > 0, left + 1, -1)])
+            scores = np.where(nodes >= 0, np.einsum("ijk,ik->ij", middles[nodes], tastes), -np.inf)
+            beam = np.take_along_axis(nodes, np.argsort(-scores, axis=1, kind="stable")[:, :width], axis=1)
+        return np.nonzero(beam >= 0)[0], beam[beam >= 0]
+
+    def promising(self, tastes: np.ndarray, to_beat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(user, leaf) for the leaves that may hold an item with the user's score to beat."""
+        pulls, lengths = np.maximum(np.hstack([tastes, -tastes]), 0), norms(tastes, 2)
+        users, nodes, found = np.arange(len(tastes)), np.zeros(len(tastes), np.int64), []
+        while True:
+            extents = self.extents[nodes]
+            best = np.minimum(np.einsum("ij,ij->i", pulls[users], extents[:, :-1]), lengths[users] * extents[:, -1])
+            users, nodes = users[best >= to_beat[users]], nodes[best >= to_beat[users]]
+            is_leaf = self.left[nodes] == 0
+            found.append((users[is_leaf], nodes[is_leaf]))
+            if is_leaf.all():
+                return tuple(map(np.concatenate, zip(*found)))
+            users, nodes = users[~is_leaf].repeat(2), (self.left[nodes[~is_leaf], None] + [0, 1]).ravel()
+
+
+def _search(features: list[str], k: int, visitors: pa.Table, residents: pa.Table) -> pa.Table:
+    """Each visitor's best residents, and one more row with their new score to beat and the pairs scored."""
+    residents = residents.sort_by("item_id")
+    ids, factors = residents["item_id"].to_numpy(), column_matrix(residents, features)
+    tree, found = KDTree(factors, _LEAF_ITEMS), []
+    boxes = _Boxes(tree, tree.home(factors), np.column_stack([factors, -factors, norms(factors, 2)]))
+    for users in visitors.to_batches(_USERS_AT_ONCE):
+        tastes, to_beat = list_matrix(users["factors"], len(features)).astype(float), users["to_beat"].to_numpy().copy()
+        skipper, skipped = users["skipped"].value_parent_indices().to_numpy(), users["skipped"].flatten().to_numpy()
+        places = np.minimum(np.searchsorted(ids, skipped), len(ids) - 1)
+        barred, n_scored = (skipper * len(ids) + places)[ids[places] == skipped], 0
+        # The first round only raises the score to beat. The second sees every item that can reach it.
+        for is_first in (True, False):
+            leaves = boxes.likeliest(tastes, _LIKELIEST_LEAVES) if is_first else boxes.promising(tastes, to_beat)
+            user, item = tree.members(*leaves)
+            score = np.einsum("ij,ij->i", tastes[user], factors[item]).round(_DECIMALS) + 0.0
+            n_scored += np.bincount(user, minlength=len(users))
+            kept = np.flatnonzero(score >= to_beat[user])
+            kept = kept[~np.isin(user[kept] * len(ids) + item[kept], barred)]
+            kept = kept[np.lexsort((item[kept], -score[kept], user[kept]))]
+            rank = np.arange(1, len(kept) + 1) - np.searchsorted(user[kept], user[kept])
+            kept, last = kept[rank <= k], kept[rank == k]
+            to_beat[user[last]] = score[last] - _SLACK * (1 + np.abs(score[last]))
+        found += [
+            pa.table({"user_id": users["user_id"].take(user[kept]), "item_id": ids[item[kept]], "score": score[kept]}),
+            pa.table({"user_id": users["user_id"], "to_beat": to_beat, "n_scored": n_scored}),
+        ]
+    return pa.concat_tables(found, promote_options="default")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelrank.functions.sql import listed, literal
-from panelrank.operators.skew import GROUP_ROWS, MAX_SLICES, find_large_groups, input_bytes, reusable
+from panelrank.operators.skew import GROUP_ROWS, find_large_groups, input_bytes, reusable
 from panelrank.settings import BROADCAST_BYTES, SLICE_ROWS
 
 
@@ -33,7 +33,7 @@ def join_lookup(
     if hot is None:
         return rows.join(lookup, keys, how)
 
-    n_salts = f"least(coalesce({GROUP_ROWS}, 0) div {SLICE_ROWS.get(rows.sparkSession)} + 1, {MAX_SLICES})"
+    n_salts = f"(coalesce({GROUP_ROWS}, 0) div {SLICE_ROWS.get(rows.sparkSession)} + 1)"
     salt = f"pmod(xxhash64({listed(rows.columns)}), {n_salts})"
     salted = hot.mark(rows).selectExpr(*rows.columns, f"{salt} AS _salt")
     copies = hot.mark(lookup).selectExpr(*lookup.columns, f"explode(sequence(0L, {n_salts} - 1)) AS _salt")

@@ -11,6 +11,7 @@ from panelrank.functions.sql import array, assign, literal, named
 from panelrank.operators.ordering import with_row_number, with_running_totals
 from panelrank.operators.quantiles import QUARTILES, describe_counts
 from panelrank.operators.reshape import name_columns, stack_columns
+from panelrank.operators.skew import MERGE_GROUP
 from panelrank.sources.tables import local_table
 
 # Sketch sizes, for standard errors of 0.8% in distinct counts and 0.01% in the rank of a quantile.
@@ -59,12 +60,21 @@ def sketch_columns(rows: DataFrame, columns: Sequence[str], quantiles: Mapping[s
     """Exact counts and extremes with sketched distinct counts and quantiles; only sketches are shuffled."""
     sketches = {
         "n_values": "count(*)",
-        "n_distinct": approx_distinct("xxhash64(value, remainder)"),
+        "distinct_values": f"hll_sketch_agg(xxhash64(value, remainder), {HLL_BITS})",
         "min_value": "min(value)",
-        "points": approx_quantiles("value", list(quantiles.values())),
+        "ranks": f"kll_sketch_agg_double(value, {KLL_SIZE})",
         "max_value": "max(value)",
     }
-    sketched = _cells(rows, columns).groupBy("column_no").agg(*named(sketches))
+    ranks = f"kll_merge_agg_double(ranks, {KLL_SIZE})"
+    merged = {
+        "n_values": "sum(n_values)",
+        "n_distinct": "hll_sketch_estimate(hll_union_agg(hll_union(distinct_values, distinct_values)))",
+        "min_value": "min(min_value)",
+        "points": f"kll_sketch_get_quantile_double({ranks}, {array(map(literal, quantiles.values()))})",
+        "max_value": "max(max_value)",
+    }
+    parts = assign(_cells(rows, columns), {"tasks": MERGE_GROUP}).groupBy("column_no", "tasks").agg(*named(sketches))
+    sketched = parts.groupBy("column_no").agg(*named(merged))
     return (
         _column_list(rows, columns)
         .join(sketched, "column_no", "left")

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from panelrank.functions.numeric import sorted_median
+from panelrank.functions.numeric import sorted_median, steady_mean
 from panelrank.functions.sql import assign, literal, named
 from panelrank.operators.joins import join_lookup
 from panelrank.operators.ordering import with_running_totals
@@ -69,7 +69,7 @@ def describe_small_groups(rows: DataFrame, keys: Sequence[str], value: str) -> D
         "min_value": f"min({value})",
         "max_value": f"max({value})",
         "sum_value": f"sum({value})",
-        "mean_value": f"avg({value})",
+        "mean_value": steady_mean(value),
         "std_value": f"stddev_samp({value})",
         "_sorted": f"sort_array(collect_list({value}))",
     }

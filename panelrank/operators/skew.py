@@ -19,10 +19,12 @@ GROUP = "_group"
 SLICE = "_slice"
 GROUP_ROWS = "_group_rows"
 
-# The list of large groups is broadcast, so it is bounded. A group that misses a full list holds less
-# than a millionth of the rows and is processed whole, like any ordinary group.
-MAX_LARGE_GROUPS = 1_000_000
-MAX_SLICES = 100_000
+# Large partial results are first merged by this key, so that no reducer receives those of every task.
+MERGE_GROUP = "spark_partition_id() div 1024"
+
+# Only this many of the largest groups are broadcast. Any others are marked through a shuffle, which they cannot
+# skew, because each of them holds less than a millionth of the rows.
+MAX_BROADCAST_GROUPS = 1_000_000
 SMALL_TABLE_TASKS = 8
 
 # A group at the size limit shows up about this often among the rows that are probed.
@@ -40,13 +42,18 @@ class LargeGroups:
     """Key hashes of the large groups with their estimated sizes, and the sum of those sizes."""
 
     keys: Sequence[str]
-    sizes: DataFrame
+    largest: DataFrame
+    others: DataFrame | None
     n_rows: int
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add the estimated size of each row's group, or null for an ordinary group."""
         hashed = rows.selectExpr("*", f"xxhash64({listed(self.keys)}) AS _key_hash")
-        return hashed.join(F.broadcast(self.sizes), "_key_hash", "left").drop("_key_hash")
+        marked = hashed.join(F.broadcast(self.largest), "_key_hash", "left")
+        if self.others is not None:
+            rest = marked.where(f"{GROUP_ROWS} IS NULL").drop(GROUP_ROWS).join(self.others, "_key_hash", "left")
+            marked = marked.where(f"{GROUP_ROWS} IS NOT NULL").unionByName(rest)
+        return marked.drop("_key_hash")
 
 
 @dataclass(frozen=True)
@@ -107,13 +114,15 @@ def find_large_groups(rows: DataFrame, keys: Sequence[str]) -> LargeGroups | Non
         .groupBy("_key_hash")
         .agg(F.expr(f"bigint(count(*) / {rate!r}D) AS {GROUP_ROWS}"))
         .where(f"{GROUP_ROWS} > {limit}")
-        .orderBy(F.desc(GROUP_ROWS))
-        .limit(MAX_LARGE_GROUPS)
-        .toArrow()
     )
-    if not sizes.num_rows:
+    fetched = sizes.orderBy(F.desc(GROUP_ROWS)).limit(MAX_BROADCAST_GROUPS).toArrow()
+    if not fetched.num_rows:
         return None
-    return LargeGroups(keys, spark.createDataFrame(sizes), int(sizes[GROUP_ROWS].to_numpy().sum()))
+    largest, others, n_rows = spark.createDataFrame(fetched), None, int(fetched[GROUP_ROWS].to_numpy().sum())
+    if fetched.num_rows == MAX_BROADCAST_GROUPS:
+        others = materialize(sizes.join(F.broadcast(largest), "_key_hash", "left_anti"))
+        n_rows += others.agg(F.sum(GROUP_ROWS)).first()[0] or 0
+    return LargeGroups(keys, largest, others, n_rows)
 
 
 def split_large_groups(
@@ -138,7 +147,7 @@ def split_large_groups(
 
 def slice_count(rows: DataFrame, n_rows: int) -> int:
     """Enough slices to keep each within the slice size and to use several cores."""
-    return min(MAX_SLICES, max(math.ceil(n_rows / SLICE_ROWS.get(rows.sparkSession)), SMALL_TABLE_TASKS))
+    return max(math.ceil(n_rows / SLICE_ROWS.get(rows.sparkSession)), SMALL_TABLE_TASKS)
 
 
 def slice_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], n_slices: int) -> DataFrame:

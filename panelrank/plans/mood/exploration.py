@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrank.functions.dates import seconds_between, week_end
+from panelrank.functions.numeric import steady_mean
 from panelrank.functions.sql import named
 from panelrank.operators.cleaning import repeated_rows
 from panelrank.operators.correlation import correlation_matrix
@@ -27,7 +28,8 @@ def cohort_means(statistics: DataFrame) -> DataFrame:
     """Each daily feature's mean over persons, as (log_date, column_no, value, mood_mean)."""
     flat = unpack_arrays(statistics, DAILY_ARRAYS)
     cells = stack_columns(flat, [f"double({name})" for name in DAILY_FEATURES], ["log_date", "mood_mean"])
-    return cells.groupBy("log_date", "column_no").agg(*named({"value": "avg(value)", "mood_mean": "avg(mood_mean)"}))
+    means = {name: steady_mean(name) for name in ("value", "mood_mean")}
+    return cells.groupBy("log_date", "column_no").agg(*named(means))
 
 
 def cohort_lag_table(statistics: DataFrame, n_lags: int = 3) -> DataFrame:

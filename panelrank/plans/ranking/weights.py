@@ -6,6 +6,7 @@ all of them, for all models, in one pass over the packed searches.
 
 import logging
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -15,17 +16,22 @@ from pyspark.sql import functions as F
 from panelrank.functions.draws import DEFAULT_SEED
 from panelrank.functions.labels import GRADES, PROBABILITIES
 from panelrank.functions.sql import assign
-from panelrank.operators.ranking import PackedGroups
+from panelrank.operators.joins import join_lookup
+from panelrank.operators.ranking import NDCG_AT_5, OFFSET_GAIN, PackedGroups, ndcg_per_group
 from panelrank.plans.ranking.scores import SEARCH_KEYS, VALIDATION_TABLES, labelled_scores, rows_per_model
 from panelrank.sources import files
 from panelrank.sources.tables import Source, as_table, local_table, read_tables, write_table
-from panelrank.sources.workspace import dropping_intermediates, scratch_folder
+from panelrank.sources.workspace import dropping_intermediates, materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
 
 WEIGHT_NAMES = ("w0", "w1", "w5")
 GRID_CANDIDATES = (*product((-1, 0, 1), repeat=3), GRADES)
 
+# The fitness of a search: the offset gain of its first four results, NDCG@5, or tie-averaged NDCG@5. The last one
+# depends on more than the leading results, so it costs a shuffle in every iteration.
+METRICS = {"offset": OFFSET_GAIN, "ndcg": NDCG_AT_5, "tied_ndcg": None}
+
 POPULATION = 10
 LOWEST_WEIGHT, HIGHEST_WEIGHT = -1.0, 1.0
 
@@ -44,24 +50,41 @@ _HISTORY_SCHEMA = (
 class ValidationFitness:
     """Each model's mean fitness over its validation searches, as a function of candidate weights."""
 
-    def __init__(self, scores: DataFrame, log: DataFrame):
-        self.packed = PackedGroups(labelled_scores(scores, log), SEARCH_KEYS, "prop_id", PROBABILITIES, probe=scores)
-        self.n_searches = rows_per_model(self.packed.groups())
+    def __init__(self, scores: DataFrame, labelled: DataFrame, metric: str = "offset"):
+        """`labelled` holds the distinct rows of `scores` with their ``label``, and `metric` is one of `METRICS`."""
+        if metric not in METRICS:
+            raise ValueError(f"Unknown metric {metric!r}; choose among {', '.join(METRICS)}.")
+        self.spark = scores.sparkSession
+        if gain := METRICS[metric]:
+            packed = PackedGroups(labelled, SEARCH_KEYS, "prop_id", PROBABILITIES, gain, probe=scores)
+            searches, self._per_search = packed.groups(), partial(packed.fitness, on=["model_name"])
+        else:
+            results = materialize(labelled)
+            searches, self._per_search = results.select(*SEARCH_KEYS).distinct(), partial(_tied_ndcg, results)
+        self.n_searches = rows_per_model(searches)
         self.models = list(self.n_searches)
 
     def __call__(self, weights: np.ndarray) -> np.ndarray:
         records = zip(self.models, weights.tolist()) if weights.size else []
         schema = "model_name string, weights array<array<double>>"
-        candidates = local_table(self.packed.table.sparkSession, records, schema)
+        candidates = local_table(self.spark, records, schema)
         # Whole numbers add up alike in any order, so equal rankings get exactly equal fitness.
         total = F.expr("sum(CAST(bigint(fitness * 1e15D) AS DECIMAL(18)))")
-        totals = self.packed.fitness(candidates, ["model_name"]).groupBy("model_name", "candidate").agg(total)
+        totals = self._per_search(candidates).groupBy("model_name", "candidate").agg(total)
         fitness = np.zeros(weights.shape[:2])
         for model, candidate, summed in totals.collect():
             fitness[self.models.index(model), candidate] = int(summed) / (10**15 * self.n_searches[model])
         return fitness
 
 
+def _tied_ndcg(results: DataFrame, candidates: DataFrame) -> DataFrame:
+    paired = join_lookup(results, candidates, ["model_name"], "inner")
+    each = paired.selectExpr(*results.columns, "posexplode(weights) AS (candidate, weight)")
+    scored = assign(each, {"score": " + ".join(f"weight[{i}] * {name}" for i, name in enumerate(PROBABILITIES))})
+    searches = ndcg_per_group(scored, [*SEARCH_KEYS, "candidate"], "prop_id", probe=scored)
+    return searches.withColumnRenamed("tied_ndcg", "fitness")
+
+
 def grey_wolf(fitness: Fitness, n_models: int, rng: np.random.Generator, n_iterations: int = 7) -> Generations:
     """Grey wolf optimisation (Mirjalili et al., 2014) in which a wolf moves only to a fitter place."""
     wolves = rng.uniform(LOWEST_WEIGHT, HIGHEST_WEIGHT, (n_models, POPULATION, len(WEIGHT_NAMES)))
@@ -101,9 +124,11 @@ METHODS = {"grey_wolf": grey_wolf, "particle_swarm": particle_swarm}
 
 
 @dropping_intermediates()
-def evaluate_candidates(scores: DataFrame, log: DataFrame, candidates: Sequence[Sequence[float]]) -> DataFrame:
+def evaluate_candidates(
+    scores: DataFrame, log: DataFrame, candidates: Sequence[Sequence[float]], metric: str = "offset"
+) -> DataFrame:
     """The fitness of any list of weight triples under every model."""
-    fitness = ValidationFitness(scores, log)
+    fitness = ValidationFitness(scores, labelled_scores(scores, log), metric)
     weights = np.array(candidates, float).reshape(-1, len(WEIGHT_NAMES))
     values = fitness(np.broadcast_to(weights, (len(fitness.models), *weights.shape)))
     records = [
@@ -123,13 +148,23 @@ def run_weight_search(
     output_dir: str,
     method: str = "grey_wolf",
     seed: int = DEFAULT_SEED,
+    metric: str = "offset",
 ) -> DataFrame:
-    """Maximise every model's fitness by one of `METHODS`, and report the best weights.
+    """Maximise one of `METRICS` for every model by one of `METHODS`, and report the best weights.
 
     Below a folder named for the method, ``iteration_N.json`` gets each model's population, best weights
     and best fitness as soon as they are known, and ``history`` the whole search as a table.
     """
-    fitness, folder = ValidationFitness(as_table(spark, scores), as_table(spark, log)), files.child(output_dir, method)
+    scores = as_table(spark, scores)
+    fitness = ValidationFitness(scores, labelled_scores(scores, as_table(spark, log)), metric)
+    return search_weights(fitness, output_dir, method, seed)[0]
+
+
+def search_weights(
+    fitness: ValidationFitness, output_dir: str, method: str = "grey_wolf", seed: int = DEFAULT_SEED
+) -> tuple[DataFrame, dict[str, dict]]:
+    """The stored history of a search, and each model's ``best_weights`` and ``best_fitness``."""
+    spark, folder = fitness.spark, files.child(output_dir, method)
     generations = METHODS[method](fitness, len(fitness.models), np.random.default_rng(seed))
     records, best = [], {}
     for iteration, (populations, values) in enumerate(generations):
@@ -143,7 +178,7 @@ def run_weight_search(
         files.write_json(spark, files.child(folder, f"iteration_{iteration}.json"), summary)
     for model, found in best.items():
         logger.info("Best weights of %s: %s with fitness %.6f", model, found["best_weights"], found["best_fitness"])
-    return write_table(local_table(spark, records, _HISTORY_SCHEMA).coalesce(1), files.child(folder, "history"))
+    return write_table(local_table(spark, records, _HISTORY_SCHEMA).coalesce(1), files.child(folder, "history")), best
 
 
 def ranking_weight_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

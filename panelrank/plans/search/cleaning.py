@@ -10,7 +10,7 @@ from panelrank.operators import imputation
 from panelrank.operators.imputation import ClipBounds
 from panelrank.operators.joins import union_named
 from panelrank.operators.skew import reusable
-from panelrank.plans.search.columns import CLIPPED_COLUMNS, COUNTRY_PAIR, KEYS
+from panelrank.plans.search.columns import CLIPPED_COLUMNS, COUNTRY_PAIR, KEYS, PRICE_COLUMNS
 from panelrank.plans.search.results import distinct_results
 from panelrank.session import run_concurrently
 from panelrank.sources import files
@@ -27,11 +27,19 @@ FITTED_COLUMNS = (*COUNTRY_PAIR, DISTANCE, LOCATION_SCORE, *CLIPPED_COLUMNS)
 
 FITTING_JOB = "the training feature job or the cleaning fit"
 
+_FIT_PREFIX = "fit-"
+_HISTORY_SCHEMA = "srch_id long, prop_id long, date_time timestamp_ntz, price_usd double"
+
 
 @dataclass(frozen=True)
 class CleaningState:
-    """What cleaning needs to know of the labelled log. The fallbacks serve keys that the tables lack."""
+    """What cleaning needs to know of the labelled log. The fallbacks serve keys that the tables lack.
+
+    Each fit is stored in a new `folder` and counts once its marker is written, so a stopped fit leaves the
+    earlier one in force and no reader sees parts of two.
+    """
 
+    folder: str
     pair_medians: DataFrame
     country_quartiles: DataFrame
     fallback_distance: float | None
@@ -39,35 +47,49 @@ class CleaningState:
     clip_bounds: ClipBounds
 
     @classmethod
-    def fit(cls, results: DataFrame, state_dir: str) -> "CleaningState":
-        """Fit on distinct results and store the state, replacing an earlier fit."""
+    def fit(cls, results: DataFrame, state_dir: str, with_prices: bool = False) -> "CleaningState":
+        """Fit on distinct results and store the state, `with_prices` together with the clipped price history."""
         spark = results.sparkSession
+        number = max(files.list_numbers(spark, state_dir, _FIT_PREFIX), default=-1) + 1
+        folder = files.child(state_dir, f"{_FIT_PREFIX}{number}")
 
         def store(name: str, table: DataFrame, fallback_of: Callable) -> tuple[DataFrame, float | None]:
-            stored = write_table(table, files.child(state_dir, name))
+            stored = write_table(table, files.child(folder, name))
             return stored, fallback_of(stored).first().fill
 
+        def fit_bounds() -> ClipBounds:
+            bounds = imputation.fit_clip_bounds(results, CLIPPED_COLUMNS)
+            if with_prices:
+                prices = imputation.clip_columns(results, bounds).select(*PRICE_COLUMNS)
+                write_table(prices, files.child(folder, "price_history"))
+            return bounds
+
         (pairs, distance), (quartiles, score), bounds = run_concurrently(
             spark,
             lambda: store("pair_medians", _pair_medians(results), imputation.median_fill),
             lambda: store("country_quartiles", _country_quartiles(results), imputation.mean_fill),
-            lambda: imputation.fit_clip_bounds(results, CLIPPED_COLUMNS),
+            fit_bounds,
         )
         constants = {"fallback_distance": distance, "fallback_location_score": score, "clip_bounds": bounds}
-        files.write_json(spark, files.child(state_dir, "constants.json"), constants)
-        return cls(pairs, quartiles, **constants)
+        files.write_json(spark, files.child(folder, "constants.json"), constants)
+        files.mark_complete(spark, folder)
+        return cls(folder, pairs, quartiles, **constants)
 
     @classmethod
     def load(cls, spark: SparkSession, state_dir: str) -> "CleaningState":
-        """Read a stored state, or say which job has to run first."""
-        constants = files.child(state_dir, "constants.json")
-        if not files.exists(spark, constants):
+        """Read the newest whole fit, or say which job has to run first."""
+        numbers = reversed(files.list_numbers(spark, state_dir, _FIT_PREFIX))
+        folders = (files.child(state_dir, f"{_FIT_PREFIX}{number}") for number in numbers)
+        folder = next((folder for folder in folders if files.is_complete(spark, folder)), None)
+        if folder is None:
             raise files.MissingStateError(f"{state_dir} holds no fitted statistics. Run {FITTING_JOB} first.")
-        tables = [
-            read_stored(spark, files.child(state_dir, name), FITTING_JOB)
-            for name in ("pair_medians", "country_quartiles")
-        ]
-        return cls(*tables, **files.read_json(spark, constants))
+        tables = [spark.read.parquet(files.child(folder, name)) for name in ("pair_medians", "country_quartiles")]
+        return cls(folder, *tables, **files.read_json(spark, files.child(folder, "constants.json")))
+
+    def price_history(self) -> DataFrame:
+        """The clipped prices of the log that this state was fitted on."""
+        path = files.child(self.folder, "price_history")
+        return read_stored(self.pair_medians.sparkSession, path, "the training feature job", _HISTORY_SCHEMA)
 
     def apply(self, results: DataFrame) -> DataFrame:
         """Fill missing review scores, location scores and distances, and clip price, stay and window."""

@@ -9,8 +9,7 @@ from panelrank.functions.dates import add_days, covered_flags, date_parts, weekd
 from panelrank.functions.labels import GRADED
 from panelrank.functions.numeric import relative_change
 from panelrank.functions.sql import array, assign
-from panelrank.operators.expanding import with_expanding_statistics
-from panelrank.operators.imputation import clip_columns
+from panelrank.operators.expanding import with_approximate_quartiles, with_expanding_statistics
 from panelrank.operators.joins import union_all
 from panelrank.plans.search import columns
 from panelrank.plans.search.cleaning import CleaningState
@@ -21,17 +20,12 @@ from panelrank.session import run_concurrently
 from panelrank.sources import files
 from panelrank.sources.delimited import SEARCH_TEST_CSV, SEARCH_TRAIN_CSV
 from panelrank.sources.logs import load_log
-from panelrank.sources.tables import Source, as_table, read_stored, read_table, read_tables, write_table
+from panelrank.sources.tables import Source, as_table, read_table, read_tables, write_table
 from panelrank.sources.workspace import dropping_intermediates, materialize, scratch_folder
 
 # Only these columns of a log are read. The others are mostly null or give the outcome away.
 USED_COLUMNS = ("date_time", *columns.SEGMENT_COLUMNS, *columns.MEASURES)
 
-# Approximate quartiles may miss their rank by this share of the history.
-QUARTILE_RANK_ERROR = 0.01
-
-_HISTORY_SCHEMA = "srch_id long, prop_id long, date_time timestamp_ntz, price_usd double"
-
 
 def with_stay_features(results: DataFrame, holidays: Mapping[str, Sequence[date]]) -> DataFrame:
     """Add the date parts of search, check-in and check-out, and the weekdays and holidays of the stay."""
@@ -55,9 +49,7 @@ def with_stay_features(results: DataFrame, holidays: Mapping[str, Sequence[date]
     return assign(assign(results, stay), features).drop(*stay)
 
 
-def with_price_history(
-    results: DataFrame, earlier: DataFrame | None = None, rank_error: float = 0.0, drop_copies: bool = True
-) -> DataFrame:
+def with_price_history(results: DataFrame, earlier: DataFrame | None = None, drop_copies: bool = True) -> DataFrame:
     """Compare each price with the property's prices so far, by time and then search.
 
     `earlier` is a stored history that counts too; at equal times its rows come first.
@@ -65,7 +57,7 @@ def with_price_history(
     rows, order = results.selectExpr("*", "true AS is_new"), ["date_time", "srch_id"]
     if earlier is not None:
         rows, order = union_all([rows, earlier.selectExpr("*", "false AS is_new")]), ["date_time", "is_new", "srch_id"]
-    priced = with_expanding_statistics(rows, ["prop_id"], order, "price_usd", "price", rank_error, drop_copies)
+    priced = with_expanding_statistics(rows, ["prop_id"], order, "price_usd", "price", drop_copies)
     changes = {f"diff_{level}": relative_change("price_usd", level) for level in columns.PRICE_LEVELS}
     return assign(priced.where("is_new").drop("is_new"), changes)
 
@@ -88,10 +80,7 @@ def fit_feature_state(spark: SparkSession, log: Source, state_dir: str) -> tuple
     """Store the cleaning statistics and clipped price history of a labelled log; return its results too."""
     needed = [*KEYS, *USED_COLUMNS, "click_bool", "booking_bool"]
     results = materialize(distinct_results(load_log(spark, log, SEARCH_TRAIN_CSV, needed), USED_COLUMNS, GRADED))
-    state = CleaningState.fit(results, state_dir)
-    prices = clip_columns(results, state.clip_bounds).select(*PRICE_COLUMNS)
-    write_table(prices, files.child(state_dir, "price_history"))
-    return results, state
+    return results, CleaningState.fit(results, state_dir, with_prices=True)
 
 
 @dropping_intermediates()
@@ -108,9 +97,8 @@ def run_train_features(
 def run_test_features(spark: SparkSession, log: Source, calendar: Source, state_dir: str, output_dir: str) -> DataFrame:
     """Store ``test_features`` for an unlabelled log, using, and not changing, the state of a training run."""
     state = CleaningState.load(spark, state_dir)
-    prices = read_stored(spark, files.child(state_dir, "price_history"), "the training feature job", _HISTORY_SCHEMA)
     results = load_log(spark, log, SEARCH_TEST_CSV, [*KEYS, *USED_COLUMNS])
-    features = unlabelled_features(results, state, as_table(spark, calendar), prices)
+    features = unlabelled_features(results, state, as_table(spark, calendar), state.price_history())
     return write_table(features, files.child(output_dir, "test_features"))
 
 
@@ -142,9 +130,8 @@ def property_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_running_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running price quartiles for which long histories exchange a few hundred price bands, not prices."""
+    """Running price quartiles within 1% of their rank, from a summary of each property's history."""
     prices = read_table(spark, data_dir, "search_train").select(*PRICE_COLUMNS)
-    priced = with_price_history(prices, rank_error=QUARTILE_RANK_ERROR)
-    return priced.select(
-        *KEYS, "price_usd", "count_price", "p25_price", "median_price", "p75_price", "diff_median_price"
-    )
+    order = ["date_time", "srch_id"]
+    priced = with_approximate_quartiles(prices.distinct(), ["prop_id"], order, "price_usd", "price", probe=prices)
+    return assign(priced.drop("date_time"), {"diff_median_price": relative_change("price_usd", "median_price")})

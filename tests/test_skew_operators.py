@@ -8,8 +8,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from panelrank.operators.expanding import select_in_ranges, with_expanding_statistics
-from panelrank.operators.inner_products import top_inner_products
+from panelrank.operators import cells, expanding, skew
+from panelrank.operators.expanding import select_in_ranges, with_approximate_quartiles, with_expanding_statistics
+from panelrank.operators.inner_products import search_boxes, top_inner_products
 from panelrank.operators.joins import join_lookup
 from panelrank.operators.neighbors import nearest_neighbors, sum_within_radius
 from panelrank.operators.ordering import dense_index, with_running_totals
@@ -97,20 +98,45 @@ def test_expanding_statistics(spark, skewed, plans):
     np.testing.assert_allclose(found.std_x, past.std().fillna(0), rtol=1e-7, atol=1e-7)
 
 
-def test_approximate_expanding_quartiles_keep_their_rank_error(spark, skewed):
+def test_a_deep_tree_of_bands_gives_exact_quartiles_too(spark, skewed, monkeypatch):
+    monkeypatch.setattr(expanding, "_BAND_TREE_BITS", 2)
     with large_scale_plans(spark, slice_rows=150):
-        found = in_order(
-            frame(with_expanding_statistics(table(spark, skewed), ["key"], ["step"], "x", "x", rank_error=0.05))
-        )
+        found = in_order(frame(with_expanding_statistics(table(spark, skewed), ["key"], ["step"], "x", "x")))
+    for name, q in {"p25_x": 0.25, "median_x": 0.5, "p75_x": 0.75}.items():
+        np.testing.assert_allclose(found[name], found.groupby("key").x.expanding().quantile(q), rtol=1e-13, atol=1e-12)
+
+
+def test_approximate_quartiles_keep_their_rank_error_and_ignore_the_size_options(spark, skewed):
+    def estimates() -> pd.DataFrame:
+        return in_order(frame(with_approximate_quartiles(table(spark, skewed), ["key"], ["step"], "x", "x")))
+
+    with large_scale_plans(spark, slice_rows=150):
+        found = estimates()
+    pd.testing.assert_frame_equal(found, estimates(), check_exact=True)
     for _, history in found.groupby("key"):
         for name, q in {"p25_x": 0.25, "median_x": 0.5, "p75_x": 0.75}.items():
             assert all(
-                is_near_quantile(estimate, history.x[: n + 1], q, 0.05) for n, estimate in enumerate(history[name])
+                is_near_quantile(estimate, history.x[: n + 1], q, 0.008) for n, estimate in enumerate(history[name])
             )
     assert ((found.p25_x <= found.median_x) & (found.median_x <= found.p75_x)).all()
     assert not np.allclose(found.median_x, found.groupby("key").x.expanding().median(), rtol=0, atol=1e-6)
 
 
+def test_approximate_quartiles_of_a_history_long_enough_to_be_thinned(spark):
+    rising = materialize(spark.range(600_000).selectExpr("0 AS key", "id", "double(id) AS x"))
+    found = frame(with_approximate_quartiles(rising, ["key"], ["id"], "x", "x"))
+    assert len(found) == 600_000 and (found.count_x == found.id + 1).all()
+    for name, q in {"p25_x": 0.25, "median_x": 0.5, "p75_x": 0.75}.items():
+        assert ((found[name] - q * found.id).abs() <= 0.008 * found.count_x).all()
+
+
+def test_large_groups_beyond_the_broadcast_are_split_too(spark, skewed, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_GROUPS", 1)
+    with large_scale_plans(spark, slice_rows=150):
+        split = split_large_groups(table(spark, skewed), ["key"])
+    assert set(frame(split.large).key) == {"rising", "falling", "tied"} and split.regular.count() == len(skewed) - 2400
+
+
 def test_weighted_selection():
     rng = np.random.default_rng(1)
     values, weights = rng.integers(-9, 9, 200).astype(float), rng.integers(1, 5, 200)
@@ -160,6 +186,22 @@ def test_nearest_neighbors(spark, clouds, plans, k, power):
     assert found.sort_values(["query", "neighbor_rank"]).point.tolist() == expected.ravel().tolist()
 
 
+def test_cells_too_large_for_a_task_are_searched_in_parts(spark, clouds, monkeypatch):
+    monkeypatch.setattr(cells, "MAX_SAMPLE_POINTS", 80)
+    queries, points = (table(spark, cloud) for cloud in clouds)
+    with large_scale_plans(spark, slice_rows=150):
+        assert cells.fit_cells(points, FEATURES, cells.cell_size(points))[1].min() > 1
+        found = frame(nearest_neighbors(queries, points, FEATURES, 5)).sort_values(["query", "neighbor_rank"])
+    assert found.point.tolist() == np.argsort(all_distances(clouds, 2), axis=1, kind="stable")[:, :5].ravel().tolist()
+
+
+def test_approximate_neighbors_ignore_the_size_options(spark, clouds):
+    queries, points = (table(spark, cloud) for cloud in clouds)
+    usual = records(nearest_neighbors(queries, points, FEATURES, 5, reach=0.3))
+    with large_scale_plans(spark, slice_rows=150):
+        assert records(nearest_neighbors(queries, points, FEATURES, 5, reach=0.3)) == usual
+
+
 @pytest.mark.parametrize("n_points", [0, 3])
 def test_fewer_points_than_neighbors(spark, clouds, n_points):
     queries, points = (table(spark, cloud) for cloud in clouds)
@@ -191,3 +233,18 @@ def test_top_inner_products(spark, plans):
         for user in range(80)
         for rank, item in enumerate(sorted(np.flatnonzero(~seen[user]), key=lambda i: -scores[user, i])[:10], 1)
     ]
+
+
+def test_the_share_of_scored_pairs_falls_as_the_items_grow(spark):
+    def share(n_items: int) -> float:
+        # Equally long items, which no bound on length could tell apart.
+        items = np.random.default_rng(n_items).normal(size=(n_items, 8))
+        items /= np.linalg.norm(items, axis=1, keepdims=True)
+        stored = table(spark, pd.DataFrame({"item_id": np.arange(n_items), "factors": list(items)}))
+        return frame(search_boxes(users, stored, nothing, n_factors=8, k=10)).n_scored.sum() / (50 * n_items)
+
+    tastes = np.random.default_rng(4).normal(size=(50, 8))
+    users = table(spark, pd.DataFrame({"user_id": np.arange(50), "factors": list(tastes)}))
+    nothing = users.selectExpr("user_id", "user_id AS item_id").where("false")
+    few, many = share(4_000), share(128_000)
+    assert many < few / 2 and many < 0.1
