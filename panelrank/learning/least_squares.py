@@ -4,6 +4,7 @@ Spark ML's ALS gathers all likes of a user or an item in one task, and takes onl
 terms of each id's normal equations are summed on the map side, so a hot id costs one row per task.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,13 +19,25 @@ from panelrank.operators.joins import join_lookup
 from panelrank.sources.workspace import materialize
 
 
-def fit_implicit_factors(
-    likes: DataFrame, n_factors: int, n_sweeps: int = 4, confidence: float = 10.0, ridge: float = 0.05
-) -> tuple[DataFrame, DataFrame]:
-    """(user_id, factors) and (item_id, factors) from stored, distinct (user_id, item_id) pairs.
+def fit_implicit_factors(likes: DataFrame, n_factors: int, **settings) -> tuple[DataFrame, DataFrame]:
+    """The factors after the last of the `factor_sweeps`."""
+    *_, last = factor_sweeps(likes, n_factors, **settings)
+    return last
+
+
+def factor_sweeps(
+    likes: DataFrame,
+    n_factors: int,
+    n_sweeps: int = 50,
+    tolerance: float = 0.01,
+    confidence: float = 10.0,
+    ridge: float = 0.05,
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """After each sweep, (user_id, factors) and (item_id, factors) from stored, distinct (user_id, item_id) pairs.
 
     Dot products are fitted to 1 for liked pairs, with weight 1 + `confidence`, and to 0 for all other
-    pairs, with weight 1. Each id's penalty is `ridge` times its number of likes.
+    pairs, with weight 1. Each id's penalty is `ridge` times its number of likes. Sweeps end when one lowers
+    the loss by less than the share `tolerance`.
     """
     upper = np.triu_indices(n_factors)
     products = array(f"sum(f{i} * f{j})" for i, j in zip(*upper))
@@ -37,19 +50,28 @@ def fit_implicit_factors(
 
         def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                systems = np.zeros((batch.num_rows, n_factors, n_factors))
+                n_likes, systems = batch["n_likes"].to_numpy(), np.zeros((batch.num_rows, n_factors, n_factors))
                 triangles = all_products + confidence * list_matrix(batch["products"], len(all_products))
                 systems[:, upper[0], upper[1]] = systems[:, upper[1], upper[0]] = triangles
-                systems += ridge * batch["n_likes"].to_numpy()[:, None, None] * np.eye(n_factors)
+                systems += ridge * n_likes[:, None, None] * np.eye(n_factors)
                 targets = (1 + confidence) * list_matrix(batch["sums"], n_factors)
                 factors = np.linalg.solve(systems, targets[..., None])[..., 0]
-                yield batch.select([key]).append_column("factors", list_column(factors.astype(np.float32)))
+                penalty = ridge * n_likes * (factors**2).sum(axis=1)
+                loss = (1 + confidence) * n_likes - (targets * factors).sum(axis=1)
+                columns = [batch[key], list_column(factors.astype(np.float32)), penalty, loss]
+                yield pa.record_batch(columns, [key, "factors", "penalty", "loss"])
 
         summed = join_lookup(likes, flat, [other_key], "inner").groupBy(key).agg(*named(terms))
-        return materialize(summed.mapInArrow(solve, f"{key} long, factors array<float>"))
+        return materialize(summed.mapInArrow(solve, f"{key} long, factors array<float>, penalty double, loss double"))
 
     noise = array(f"float({uniform(['item_id'], f'factor {i}')} - 0.25)" for i in range(n_factors))
     items = materialize(likes.select("item_id").distinct().selectExpr("item_id", f"{noise} AS factors"))
-    for _ in range(n_sweeps - 1):
-        items = best_factors("item_id", best_factors("user_id", items))
-    return best_factors("user_id", items), items
+    users, before = best_factors("user_id", items), math.inf
+    for _ in range(n_sweeps):
+        items = best_factors("item_id", users)
+        users = best_factors("user_id", items)
+        yield users.select("user_id", "factors"), items.select("item_id", "factors")
+        loss = users.select("loss").union(items.select("penalty")).agg(F.sum("loss")).first()[0]
+        if loss is None or loss >= (1 - tolerance) * before:
+            return
+        before = loss

@@ -7,18 +7,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelrank.functions.numeric import filled_array
-from panelrank.functions.sql import array, assign, literal, named
+from panelrank.functions.sql import array, assign, let, listed, literal, named
 from panelrank.operators.joins import join_lookup
 from panelrank.operators.ordering import with_row_number
 from panelrank.operators.reshape import stack_columns
+from panelrank.operators.skew import input_bytes
+from panelrank.session import map_concurrently
+from panelrank.settings import BROADCAST_BYTES
 from panelrank.sources.workspace import materialize
 
+# Every row carries a flag for each listed value, and the list travels with the query plan.
+MAX_DENSE_VALUES = 100_000
+
 
 def one_hot(rows: DataFrame, column: str, values: Mapping[str, object]) -> DataFrame:
     """Add a dense 0/1 column per listed value, given as ``{new column: value}``."""
     return assign(rows, {name: f"int({column} <=> {literal(value)})" for name, value in values.items()})
 
 
+def fit_value_lists(rows: DataFrame, columns: Sequence[str]) -> dict[str, list]:
+    """The distinct non-null values of each column, ascending. Too many for dense flags are refused."""
+
+    def values_of(name: str) -> list:
+        values = [row[0] for row in rows.select(name).dropna().distinct().orderBy(name).head(MAX_DENSE_VALUES + 1)]
+        if len(values) > MAX_DENSE_VALUES:
+            raise ValueError(f"{name} has more than {MAX_DENSE_VALUES} values. Encode it as a sparse vector.")
+        return values
+
+    return dict(zip(columns, map_concurrently(rows.sparkSession, values_of, columns)))
+
+
+def dense_flags(column: str, values: Sequence) -> str:
+    """An array with a flag for each listed value: 1 where the column has that value, else 0."""
+    if not values:
+        return "CAST(array() AS ARRAY<INT>)"
+    flags = f"array_repeat(0, place - 1) || array_repeat(1, int(place > 0)) || array_repeat(0, {len(values)} - place)"
+    return let("place", f"int(coalesce(array_position({array(map(literal, values))}, {column}), 0))", flags)
+
+
 def with_vector(rows: DataFrame, columns: Sequence[str], name: str = "features") -> DataFrame:
     """Add a Spark ML vector of numeric expressions, reading a null as 0."""
     return rows.withColumn(name, array_to_vector(F.expr(filled_array(columns))))
@@ -71,10 +97,21 @@ def number_vocabulary(counts: DataFrame, cutoff: int) -> DataFrame:
 def encode_tokens(rows: DataFrame, key: str, tokens: str, n_fields: int, vocabulary: DataFrame) -> DataFrame:
     """Replace an array of tokens by ``token_ids``, with 0 for any token outside the vocabulary.
 
-    All fields share one join. The other columns ride on each row's first token, and the tokens of a
-    row are folded together again on the map side.
+    The vocabulary is stored and measured. If it fits a broadcast, each field looks its token up there and no
+    row moves. Otherwise all fields share one salted join: the other columns ride on each row's first token,
+    and the tokens of a row are folded together again on the map side.
     """
     others = [name for name in rows.columns if name not in (key, tokens)]
+    vocabulary = materialize(vocabulary)
+    if input_bytes(vocabulary) <= BROADCAST_BYTES.get(rows.sparkSession):
+        by_token = vocabulary.groupBy("token").agg(F.expr("map_from_entries(collect_list(struct(field_no, token_id)))"))
+        fields = range(1, n_fields + 1)
+        ids = array(f"coalesce(v{field}._ids[{field}], 0)" for field in fields)
+        joins = " ".join(f"LEFT JOIN {{known}} v{field} ON v{field}._token = {tokens}[{field - 1}]" for field in fields)
+        hint = f"/*+ BROADCAST({listed(f'v{field}' for field in fields)}) */"
+        statement = f"SELECT {hint} {listed([key, *others])}, {ids} AS token_ids FROM {{rows}} {joins}"
+        return rows.sparkSession.sql(statement, rows=rows, known=materialize(by_token.toDF("_token", "_ids")))
+
     cells = rows.selectExpr(key, *others, f"posexplode({tokens}) AS (place, token)").selectExpr(
         key, "place + 1 AS field_no", "token", *[f"if(place = 0, {name}, NULL) AS {name}" for name in others]
     )

@@ -79,12 +79,12 @@ def run_encoding(
     ``ignored_lines.json`` are written beside them.
     """
     lines = {"train": load_lines(spark, train_lines), "test": load_lines(spark, test_lines)}
-    vocabulary = write_table(
-        fit_vocabulary(parse_impressions(lines["train"]), cutoff), files.child(output_dir, "vocabulary")
-    )
+    parsed = {"train": materialize(parse_impressions(lines["train"])), "test": parse_impressions(lines["test"], False)}
+    vocabulary = materialize(fit_vocabulary(parsed["train"], cutoff))
+    write_table(vocabulary, files.child(output_dir, "vocabulary"))
 
     def encode(source: str) -> tuple[DataFrame, int]:
-        encoded = encode_impressions(parse_impressions(lines[source], labelled=source == "train"), vocabulary)
+        encoded = encode_impressions(parsed[source], vocabulary)
         text = f"concat_ws(',', CAST(concat({array(NUMBERS)}, token_ids, array(label)) AS ARRAY<STRING>))"
         table = materialize(
             encoded.selectExpr(f"'{source}' AS source_name", "line_no", "label", f"{text} AS encoded_text")
@@ -126,7 +126,7 @@ def ad_feature_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ad_index_value_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aligned index and value arrays that factorization models take, with and without capped numbers."""
-    impressions = _impressions(spark, data_dir)
+    impressions = materialize(_impressions(spark, data_dir))
     capped = [f"least({name}, {cap})" for name, cap in zip(NUMBERS, NUMBER_CAPS)]
 
     def values(numbers: list[str]) -> str:

@@ -30,11 +30,9 @@ from panelrank.sources.workspace import dropping_intermediates, materialize, scr
 VALIDATION_SPLIT = {"validation": 0.1}
 
 _MACHINE = FactorizationMachine(N_TOKENS, N_NUMBERS)
+_TRAINING = Training(learning_rate=0.03, ridge=20.0)
 
-MODELS = {
-    "factorization": (_MACHINE, Training(epochs=3, learning_rate=0.01, decay=0.01)),
-    "deep": (replace(_MACHINE, hidden=(32, 32), dropout=0.5), Training(epochs=3, learning_rate=0.01, decay=0.01)),
-}
+MODELS = {"factorization": (_MACHINE, _TRAINING), "deep": (replace(_MACHINE, hidden=(32, 32), dropout=0.5), _TRAINING)}
 
 
 @dropping_intermediates()
@@ -52,7 +50,7 @@ def run_click_model(
     model and predictions are stored below the model's name, and the validation accuracy is logged.
     """
     (network, training), folder = MODELS[model_name], files.child(output_dir, model_name)
-    impressions = parse_impressions(load_lines(spark, lines))
+    impressions = materialize(parse_impressions(load_lines(spark, lines)))
     vocabulary = write_table(fit_vocabulary(impressions, cutoff), files.child(folder, "vocabulary"))
     prepared = {name: signed_log(name) for name in NUMBERS} | {"split_name": split_name(["line_no"], VALIDATION_SPLIT)}
     encoded = assign(materialize(encode_impressions(impressions, vocabulary)), prepared)

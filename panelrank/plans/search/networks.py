@@ -23,10 +23,10 @@ CATEGORIES = (*SEGMENT_COLUMNS, "prop_id")
 _MACHINE = FactorizationMachine(len(CATEGORIES), len(MEASURES), n_classes=3)
 
 MODELS = {
-    "factorization": (_MACHINE, Training(epochs=3, learning_rate=0.01, decay=0.05)),
+    "factorization": (_MACHINE, Training(learning_rate=0.03, dense_rate=0.3, ridge=20.0)),
     "deep": (
         replace(_MACHINE, hidden=(200, 200, 200), dropout=0.2),
-        Training(epochs=3, learning_rate=0.003, decay=0.05),
+        Training(tolerance=0.02, learning_rate=0.03, dense_rate=0.01, ridge=20.0),
     ),
 }
 

@@ -62,3 +62,9 @@ def test_click_models_find_a_telling_token_without_seeing_validation_labels(
     spoiled = read_table(spark, reordered_dir, "ad_train_lines").selectExpr("line_no", relabelled)
     rescored = models.run_click_model(spark, spoiled, str(tmp_path / "spoiled"), model_name)
     assert_rows(rescored.drop("label"), records(scored.drop("label")))
+
+
+def test_the_factorization_machine_separates_held_out_sample_clicks(spark):
+    held_out = frame(models.ad_click_factorization(spark, sample_dir("sf0.1")).where("split_name = 'validation'"))
+    clicked, ignored = (held_out.click_prob[held_out.label == label].to_numpy() for label in (1, 0))
+    assert len(held_out) >= 2000 and (clicked[:, None] > ignored).mean() >= 0.62

@@ -7,10 +7,19 @@ import pytest
 
 from panelrank.learning.embeddings import EmbeddingModel
 from panelrank.plans.ratings import neural, recommend, split, sql
-from panelrank.plans.ratings.negatives import Interactions
+from panelrank.plans.ratings.negatives import Interactions, rank_held_out
 from panelrank.sources.score_log import read_scores
 from panelrank.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_rows, frame, large_scale_plans, records, run_sql, sample_dir
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    large_scale_plans,
+    options,
+    records,
+    run_sql,
+    sample_dir,
+)
 
 
 @pytest.fixture(scope="module")
@@ -93,15 +102,31 @@ def test_least_squares_factors_beat_chance(spark):
     assert recommend.recommender_least_squares_metrics(spark, sample_dir("sf0.01")).first().hit_ratio > 0.25
 
 
-def test_factors_beat_chance_and_their_checkpoint_scores_alike(spark, tmp_path):
-    log = read_table(spark, sample_dir("sf0.01"), "rating_log")
+def test_factors_beat_popularity_and_their_checkpoint_scores_alike(spark, tmp_path):
+    log = read_table(spark, sample_dir("sf0.1"), "rating_log")
     trained = neural.run_factorization(spark, log, str(tmp_path))
     users = frame(trained)
     assert users.hit_ratio[0] == pytest.approx((users.test_rank <= 10).mean()) and users.hit_ratio[0] > 0.25
-    assert read_scores(spark, str(tmp_path)).count() == neural.TRAINING.epochs
-    last = max((tmp_path / "checkpoints").iterdir())
-    assert last.name == f"factors_epoch2_hr{users.hit_ratio[0]:.4f}_ndcg{users.mean_ndcg[0]:.4f}"
-    assert_rows(neural.run_checkpoint_scoring(spark, log, str(last)), records(trained))
+    n_sweeps = read_scores(spark, str(tmp_path)).count()
+    assert 1 < n_sweeps == len(list((tmp_path / "checkpoints").iterdir())) < neural.TRAINING.epochs
+    last = f"factors_epoch{n_sweeps - 1}_hr{users.hit_ratio[0]:.4f}_ndcg{users.mean_ndcg[0]:.4f}"
+    assert_rows(neural.run_checkpoint_scoring(spark, log, str(tmp_path / "checkpoints" / last)), records(trained))
+
+    sample = Interactions(log)
+    likes = sample.training.where("rating > 0").groupBy("item_id").count().withColumnRenamed("count", "score")
+    popular = frame(rank_held_out(sample.evaluation_candidates().join(likes, "item_id", "left").fillna(0, "score")))
+    assert users.hit_ratio[0] > (popular.test_rank <= 10).mean() + 0.1
+
+
+def test_factor_metrics_do_not_depend_on_the_partitions(spark, odd_dir, tmp_path):
+    results = []
+    for n_partitions in (1, 4, 44):
+        layout = {"spark.sql.shuffle.partitions": n_partitions, "spark.sql.adaptive.coalescePartitions.enabled": False}
+        with options(spark, layout):
+            log = read_table(spark, odd_dir, "rating_log")
+            results.append(neural.run_factorization(spark, log, str(tmp_path / str(n_partitions)), epochs=1))
+    for other in results[1:]:
+        assert_rows(other, records(results[0]))
 
 
 def test_fusion_starts_from_the_mean_of_both_checkpoints(spark, tmp_path):
