@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelrank.functions.sql import named
 from panelrank.operators.cleaning import keep_last
-from panelrank.operators.joins import join_lookup
+from panelrank.operators.joins import union_all
 from panelrank.operators.skew import use_all_cores
-from panelrank.session import run_concurrently
+from panelrank.session import map_concurrently
 from panelrank.sources import files
 from panelrank.sources.delimited import MOOD_CSV, parse_lines
 from panelrank.sources.keyed_table import KeyedTable
@@ -22,12 +22,13 @@ TOTAL_KEYS = ["person_id", "log_date", "variable_name"]
 _LOG_SCHEMA = (
     "row_no long, person_id string, logged_at timestamp_ntz, variable_name string, reading double, uploaded boolean"
 )
+_DAYS_SCHEMA = "person_id string, log_date date, variable_name string, row_no long, reading double, uploaded boolean"
 _TOTALS_SCHEMA = (
     "person_id string, log_date date, variable_name string, "
     "n_rows long, uploaded_rows long, n_readings long, reading_sum double, reading_mean double"
 )
 _TOTALS = {
-    "n_rows": "count(row_no)",
+    "n_rows": "count(uploaded)",
     "uploaded_rows": "count_if(uploaded)",
     "n_readings": "count(reading)",
     "reading_sum": "coalesce(sum(reading), 0D)",
@@ -38,17 +39,22 @@ _TOTALS = {
 class MoodStore:
     """The stored phone log and its daily totals, which advance together, one version per upload.
 
-    A version counts once both tables have it, so a stopped run leaves the previous state in force.
+    The log is stored twice, to be looked up by row number and by day. In the second form, a row that an upload
+    moved elsewhere stays behind with a null ``uploaded``. A version counts once all three tables have it, so a
+    stopped run leaves the previous state in force.
     """
 
     def __init__(self, spark: SparkSession, store_dir: str):
         self.spark, self.store_dir = spark, store_dir
         self._log = KeyedTable(spark, files.child(store_dir, "log"), ["row_no"], _LOG_SCHEMA)
+        self._days = KeyedTable(
+            spark, files.child(store_dir, "log_by_day"), [*TOTAL_KEYS, "row_no"], _DAYS_SCHEMA, lookup_keys=TOTAL_KEYS
+        )
         self._totals = KeyedTable(spark, files.child(store_dir, "daily_totals"), TOTAL_KEYS, _TOTALS_SCHEMA)
 
     def version(self) -> int:
         """The number of uploads that changed something, or -1 before the log is stored."""
-        return min(self._log.latest_version(), self._totals.latest_version())
+        return min(table.latest_version() for table in (self._log, self._days, self._totals))
 
     def log(self) -> DataFrame:
         """The merged log; ``uploaded`` marks the rows that came from uploads."""
@@ -63,7 +69,7 @@ class MoodStore:
         if self.version() < 0:
             rows = load_log(self.spark, log, MOOD_CSV).selectExpr("*", "false AS uploaded")
             totals = _dated(rows).groupBy(*TOTAL_KEYS).agg(*named(_TOTALS))
-            run_concurrently(self.spark, lambda: self._log.upsert(rows, 0), lambda: self._totals.upsert(totals, 0))
+            self._store(0, rows, _dated(rows), totals)
 
     def merge(self, lines: Source) -> None:
         """Upsert each row number's last valid line, and recount the days that gain or lose a row."""
@@ -79,12 +85,16 @@ class MoodStore:
             logger.info("The upload changes nothing.")
             return
 
-        touched = _dated(upload.unionByName(replaced)).select(*TOTAL_KEYS).distinct()
-        rows = join_lookup(_dated(self._log.with_changes(upload, version)), touched, TOTAL_KEYS, "left_semi")
-        # The bare keys count for nothing, but they keep a day that lost all its rows, with totals of 0.
-        totals = rows.unionByName(touched, allowMissingColumns=True).groupBy(*TOTAL_KEYS).agg(*named(_TOTALS))
-        self._totals.upsert(totals, version + 1)
-        self._log.upsert(upload, version + 1)
+        arrived = _dated(upload)
+        vacated = _dated(replaced).select(*self._days.keys).join(arrived, self._days.keys, "left_anti")
+        moves = materialize(union_all([arrived, vacated]))
+        # Vacated places count for nothing, but they keep a day that lost all its rows, with totals of 0.
+        days = self._days.overlay(self._days.read(version, only=moves), moves)
+        self._store(version + 1, upload, moves, days.groupBy(*TOTAL_KEYS).agg(*named(_TOTALS)))
+
+    def _store(self, version: int, rows: DataFrame, days: DataFrame, totals: DataFrame) -> None:
+        changes = [(self._log, rows), (self._days, days), (self._totals, totals)]
+        map_concurrently(self.spark, lambda change: change[0].upsert(change[1], version), changes)
 
 
 def run_csv_ingest(spark: SparkSession, lines: Source, output_dir: str) -> Ingested:
@@ -102,7 +112,7 @@ def run_upload_merge(spark: SparkSession, log: Source, lines: Source, store_dir:
 
 
 def _dated(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", "date(logged_at) AS log_date")
+    return rows.selectExpr("person_id", "date(logged_at) AS log_date", "variable_name", "row_no", "reading", "uploaded")
 
 
 def mood_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

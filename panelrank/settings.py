@@ -27,3 +27,6 @@ SMALL_TABLE_BYTES = Limit("spark.panelrank.smallTableBytes", 4 << 20)
 
 # A lookup table is broadcast up to this measured, stored size and shuffled with salt beyond it.
 BROADCAST_BYTES = Limit("spark.panelrank.broadcastBytes", 16 << 20)
+
+# A new keyed table is cut into this many parts, and a look-up reads only those of its keys.
+KEYED_TABLE_PARTS = Limit("spark.panelrank.keyedTableParts", 16)

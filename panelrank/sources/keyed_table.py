@@ -1,23 +1,33 @@
 """Upserts into plain Parquet, for jobs that must be safe to stop and repeat."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelrank.operators.cleaning import keep_last
+from panelrank.operators.joins import join_lookup
+from panelrank.settings import KEYED_TABLE_PARTS
 from panelrank.sources import files
 from panelrank.sources.tables import local_table, write_table
 from panelrank.sources.workspace import dropping_intermediates, materialize
 
+_VERSION_PREFIX = "version="
+_PART = "key_part"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, stored as folders ``version=0``, ``version=1`` and so on.
 
-    A version holds only the rows that it changes, so an upsert costs what it changes, and writing a
-    version again does no harm. Every `snapshot_every`-th version holds all rows, which bounds what a
-    reader has to merge; versions before the newest snapshot are never read again.
+    A version holds only the rows that it changes, so an upsert costs what it changes, and writing a version again
+    does no harm. Versions are cut into parts by a hash of `lookup_keys`, which default to all keys, so a look-up
+    reads only the parts of its keys. Every `snapshot_every`-th version holds all rows, which bounds what a reader
+    has to merge.
+
+    A snapshot expires the versions before the previous snapshot, as far as this object wrote them. Those of
+    earlier runs are left in place, and `superseded` lists them.
     """
 
     spark: SparkSession
@@ -25,46 +35,75 @@ class KeyedTable:
     keys: Sequence[str]
     schema: str
     snapshot_every: int = 32
+    lookup_keys: Sequence[str] = ()
+    _own_versions: set[int] = field(default_factory=set, init=False, repr=False)
 
     def latest_version(self) -> int:
         """The newest version that was written to its end, or -1."""
-        names = [name for name in files.list_names(self.spark, self.path) if name.startswith("version=")]
-        numbers = sorted((int(name.removeprefix("version=")) for name in names), reverse=True)
+        numbers = reversed(files.list_numbers(self.spark, self.path, _VERSION_PREFIX))
         return next((number for number in numbers if files.is_complete(self.spark, self._folder(number))), -1)
 
+    def superseded(self) -> list[int]:
+        """The stored versions that neither a reader nor a repeated upsert needs any more."""
+        needed = self._snapshot_of(self.latest_version()) - self.snapshot_every
+        return [number for number in files.list_numbers(self.spark, self.path, _VERSION_PREFIX) if number < needed]
+
     def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The rows as of a version, by default the latest; with `only`, those whose keys it has."""
+        """The rows as of a version, by default the latest; with `only`, those whose look-up keys it has."""
         version = self.latest_version() if version is None else version
         if version < 0:
             return local_table(self.spark, [], self.schema)
-        snapshot = version - version % self.snapshot_every
+        snapshot = self._snapshot_of(version)
         if only is not None:
-            rows = self._scan(snapshot, version).join(only.select(*self.keys).distinct(), list(self.keys), "left_semi")
+            wanted = only.select(*(self.lookup_keys or self.keys))
+            parts = [row[0] for row in wanted.select(self._part()).distinct().collect()]
+            stored = self._scan(snapshot, version, parts)
+            rows = join_lookup(stored, wanted.distinct(), wanted.columns, "left_semi").select(*stored.columns)
             return (rows if version == snapshot else keep_last(rows, self.keys, ["version"])).drop("version")
         base = self._scan(snapshot, snapshot).drop("version")
         if version == snapshot:
             return base
-        return self._overlay(base, keep_last(self._scan(snapshot + 1, version), self.keys, ["version"]).drop("version"))
+        return self.overlay(base, keep_last(self._scan(snapshot + 1, version), self.keys, ["version"]).drop("version"))
 
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Store rows with distinct keys as the given version. Versions must follow without gaps."""
+        if not files.exists(self.spark, self._folder(version)):
+            self._own_versions.add(version)
+        if version == 0:
+            files.write_json(self.spark, self._layout(), {"n_parts": KEYED_TABLE_PARTS.get(self.spark)})
         if version == 0 or version % self.snapshot_every:
-            write_table(changes, self._folder(version))
+            self._write(changes, version)
             return
         with dropping_intermediates():
-            write_table(self.with_changes(materialize(changes), version - 1), self._folder(version))
-
-    def with_changes(self, changes: DataFrame, version: int) -> DataFrame:
-        """What the table would hold if `changes` followed the given version."""
-        return self._overlay(self.read(version), changes)
+            self._write(self.overlay(self.read(version - 1), materialize(changes)), version)
+        for number in self._own_versions.intersection(self.superseded()):
+            system, location = files.locate(self.spark, self._folder(number))
+            system.delete(location, True)
+            self._own_versions.remove(number)
 
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+    def overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """Rows of this table, with `changes` added or put in the place of those that have their keys."""
         untouched = base.join(changes.select(*self.keys), list(self.keys), "left_anti")
         return untouched.select(*base.columns).unionByName(changes)
 
-    def _scan(self, first: int, last: int) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, version long").option("basePath", self.path)
-        return reader.parquet(*map(self._folder, range(first, last + 1)))
+    def _part(self) -> Column:
+        n_parts = files.read_json(self.spark, self._layout())["n_parts"]
+        return F.pmod(F.xxhash64(*(self.lookup_keys or self.keys)), n_parts).cast("int")
+
+    def _write(self, rows: DataFrame, version: int) -> None:
+        gathered = rows.withColumn(_PART, self._part()).hint("rebalance", _PART)
+        write_table(gathered, self._folder(version), partition_by=[_PART])
+
+    def _scan(self, first: int, last: int, parts: Sequence[int] | None = None) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, version long, {_PART} int").option("basePath", self.path)
+        rows = reader.parquet(*map(self._folder, range(first, last + 1)))
+        return (rows if parts is None else rows.where(F.col(_PART).isin(list(parts)))).drop(_PART)
+
+    def _snapshot_of(self, version: int) -> int:
+        return version - version % self.snapshot_every
 
     def _folder(self, version: int) -> str:
-        return files.child(self.path, f"version={version}")
+        return files.child(self.path, f"{_VERSION_PREFIX}{version}")
+
+    def _layout(self) -> str:
+        return files.child(self.path, "_layout.json")

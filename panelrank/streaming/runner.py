@@ -9,16 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelrank.operators.skew import task_count
+from panelrank.session import session_options
 from panelrank.sources import files, schemas
 from panelrank.sources.keyed_table import KeyedTable
 from panelrank.sources.tables import read_table
-from panelrank.sources.workspace import cached, scratch_folder
+from panelrank.sources.workspace import cached, dropping_intermediates, scratch_folder
 
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
+# State grows with the keys, so it is kept on disk unless the session says otherwise.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_arrivals(
     spark: SparkSession, inbox: str, table_name: str, files_per_batch: int = FILES_PER_BATCH
@@ -47,12 +56,8 @@ def replayed(
         inbox, rows_per_file = scratch_folder(spark, "inbox"), math.ceil(table.count() / REPLAY_BATCHES)
         table.selectExpr(*columns).write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
 
-    configured = spark.conf.get(_PARTITIONS)
-    spark.conf.set(_PARTITIONS, min(int(configured), task_count(table)))
-    try:
+    with session_options(spark, {_PARTITIONS: min(int(spark.conf.get(_PARTITIONS)), task_count(table))}):
         yield read_arrivals(spark, inbox, table_name, max(1, round(count_files(inbox) / REPLAY_BATCHES)))
-    finally:
-        spark.conf.set(_PARTITIONS, configured)
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -69,10 +74,11 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
 
 
-def run_stream(writer: DataStreamWriter, output_dir: str, interval: str | None = None) -> None:
+def run_stream(spark: SparkSession, writer: DataStreamWriter, output_dir: str, interval: str | None = None) -> None:
     """Process all that has arrived and return, or with an `interval` such as '1 minute' keep running."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = writer.option("checkpointLocation", files.child(output_dir, "checkpoint")).trigger(**trigger).start()
+    with session_options(spark, {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}):
+        query = writer.option("checkpointLocation", files.child(output_dir, "checkpoint")).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
@@ -96,9 +102,9 @@ def upsert_stream(
         if merge is None:
             table.upsert(batch, number)
         else:
-            with cached(batch):
+            with cached(batch), dropping_intermediates():
                 batch.count()
                 table.upsert(merge(batch, number - 1), number)
 
-    run_stream(stream.writeStream.outputMode("update").foreachBatch(write), output_dir, interval)
+    run_stream(table.spark, stream.writeStream.outputMode("update").foreachBatch(write), output_dir, interval)
     return table.read()

@@ -33,7 +33,7 @@ def maintain_cleaned_results(
     """Append each result once to ``cleaned``, filled and clipped with the statistics in `state_dir`."""
     spark, path = results.sparkSession, files.child(output_dir, "cleaned")
     cleaned = first_arrivals(CleaningState.load(spark, state_dir).apply(results).select(*CLEANED_COLUMNS), KEYS)
-    run_stream(cleaned.writeStream.format("parquet").option("path", path), output_dir, interval)
+    run_stream(spark, cleaned.writeStream.format("parquet").option("path", path), output_dir, interval)
     return spark.read.schema(cleaned.schema).parquet(path)
 
 

@@ -83,6 +83,26 @@ def test_keyed_table_upserts_across_snapshots_and_ignores_an_unfinished_version(
     assert records(table.read(only=local_table(spark, [(0,), (1,)], "key int"))) == [(0, -4), (1, 1)]
 
 
+def test_a_look_up_reads_only_the_part_of_its_key(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], "key long, x long")
+    table.upsert(spark.range(1000).selectExpr("id AS key", "id AS x"), 0)
+    table.upsert(local_table(spark, [(7, -7)], table.schema), 1)
+    (own,) = (tmp_path / "version=1").glob("key_part=*")
+    others = [path for path in tmp_path.glob("version=0/*/*.parquet") if path.parent.name != own.name]
+    for path in others:
+        path.write_bytes(b"damaged on purpose, so that reading it would fail")
+    assert len(others) == 15 and records(table.read(only=local_table(spark, [(7,)], "key long"))) == [(7, -7)]
+
+
+def test_a_run_expires_its_own_old_versions_and_lists_those_of_earlier_runs(spark, tmp_path):
+    earlier, table = (KeyedTable(spark, str(tmp_path), ["key"], "key int, x int", snapshot_every=2) for _ in range(2))
+    for version in range(7):
+        (table if version else earlier).upsert(local_table(spark, [(version, 1)], table.schema), version)
+    table.upsert(local_table(spark, [(6, 1)], table.schema), 6)
+    assert files.list_numbers(spark, str(tmp_path), "version=") == [0, 4, 5, 6] and table.superseded() == [0]
+    assert records(table.read()) == [(key, 1) for key in range(7)]
+
+
 def test_score_log_keeps_earlier_lines(spark, tmp_path):
     for score in (0.5, None):
         append_scores(spark, str(tmp_path), [("run", "a model", {"accuracy": score})])

@@ -90,6 +90,7 @@ def test_cleaning_needs_statistics_and_continues_after_a_restart(spark, odd_dir,
     run()
     deliver(tmp_path / "inbox", "search_test", rows[1::2])
     assert_matches_sql(run(), sql.SEARCH_CLEANING, odd_dir)
+    assert "RocksDB" in (tmp_path / "output" / "checkpoint" / "offsets" / "0").read_text()
 
 
 def test_a_stream_runs_through_snapshots(spark, odd_dir):
