@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelrank import plans, streaming
 from panelrank.plans.adverts import encoding, models
-from panelrank.plans.mood import forecast, ingest, lookback, panel
+from panelrank.plans.mood import forecast, ingest, lookback, panel, temporal
 from panelrank.plans.ranking import evaluation, submission, weights
 from panelrank.plans.ratings import neural, split
-from panelrank.plans.search import chain, classifiers, cleaning, features, matrices, networks, results
+from panelrank.plans.search import chain, classifiers, cleaning, features, ids, matrices, networks, results, submissions
 from panelrank.session import build_session
 from panelrank.sources import files
 from panelrank.sources.tables import write_table
@@ -35,6 +35,7 @@ JOBS = {
     "mood-matrix": lookback.run_model_matrix,
     "mood-trees": forecast.run_tree_forecast,
     "mood-kernel": forecast.run_kernel_forecast,
+    "mood-arima": temporal.run_temporal_forecast,
     "search-ingest": results.run_csv_ingest,
     "search-fit-cleaning": cleaning.run_cleaning_fit,
     "search-pair-distances": cleaning.run_pair_distances,
@@ -44,12 +45,16 @@ JOBS = {
     "search-matrices": matrices.run_scaled_matrices,
     "search-sparse": matrices.run_sparse_matrix,
     "search-standardize": matrices.run_standardized_split,
+    "search-fit-one-hot": ids.run_one_hot_fit,
+    "search-one-hot": ids.run_one_hot,
+    "search-narrow-ids": ids.run_narrow_ids,
     "search-classifiers": classifiers.run_classifiers,
     "search-tune": classifiers.run_grid_search,
     "search-train": classifiers.run_training,
     "search-score": classifiers.run_scoring,
     "search-network": networks.run_network,
     "search-to-ranking": chain.run_log_to_ranking,
+    "search-submissions": submissions.run_submissions,
     "ranking-leaderboard": evaluation.run_leaderboard,
     "ranking-weights": weights.run_weight_search,
     "ranking-submission": submission.run_submission,

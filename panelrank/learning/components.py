@@ -35,11 +35,6 @@ class Projection:
         """Project one batch inside a task."""
         return (column_matrix(batch, self.columns) - self.origin) * self.scale @ self.axes
 
-    def leading(self, variance_share: float) -> "Projection":
-        """Keep the fewest first axes that explain this share of the variance."""
-        count = 1 + int(np.searchsorted(np.cumsum(self.variances), variance_share * self.variances.sum()))
-        return Projection(self.columns, self.origin, self.scale, self.axes[:, :count], self.variances[:count])
-
     def transform(self, rows: DataFrame, keep: Sequence[str], name: str = "components") -> DataFrame:
         """Project any rows, fitted or not, to an array column beside the `keep` columns."""
 

@@ -21,12 +21,16 @@ from panelrank.learning.data import sum_arrays
 
 @dataclass(frozen=True)
 class KernelSettings:
-    """`epsilon` is in units of the target scaled from 0 to 1; `cost` weighs errors against smoothness."""
+    """`epsilon` is in units of the target scaled from 0 to 1; `cost` weighs errors against smoothness.
+
+    A fit ends when a pass moves its predictions by less than `tolerance`, in those units.
+    """
 
     cost: float = 1.0
     epsilon: float = 0.1
     n_landmarks: int = 128
-    n_passes: int = 4
+    tolerance: float = 1e-4
+    max_passes: int = 50
 
 
 @dataclass(frozen=True)
@@ -67,15 +71,17 @@ class KernelModel:
         support = np.column_stack([basis, target - epsilon * np.sign(errors)])[np.abs(errors) >= epsilon]
         return support.T @ support
 
-    def take_newton_step(self, products: np.ndarray, cost: float) -> None:
-        """Move to the best weights for the present support rows, given their summed products."""
+    def take_newton_step(self, products: np.ndarray, cost: float) -> float:
+        """Move to the best weights for the present support rows, and return how far their predictions moved."""
         size = len(self.weights)
         products = products.reshape(size + 1, size + 1)
         if products[size - 1, size - 1] == 0:
-            return
+            return 0.0
         system = 2 * cost * products[:size, :size] + 1e-8 * np.eye(size)
         system[:-1, :-1] += self.basis(self.landmarks)[:, :-1]
-        self.weights = np.linalg.solve(system, 2 * cost * products[:size, size])
+        step = np.linalg.solve(system, 2 * cost * products[:size, size]) - self.weights
+        self.weights = self.weights + step
+        return np.sqrt(abs(step @ products[:size, :size] @ step) / products[size - 1, size - 1])
 
 
 def fit_kernel_models(
@@ -93,11 +99,17 @@ def fit_kernel_models(
         chosen = candidates.filter(candidates["fold"].to_numpy() != problem.held_out).slice(0, settings.n_landmarks)
         models.append(KernelModel(problem, problem.inputs.apply(chosen), np.zeros(chosen.num_rows + 1)))
 
+    def improve(some: list[KernelModel], tube: float) -> list[float]:
+        sums = sum_arrays(rows, lambda batch: enumerate(model.support_products(batch, tube) for model in some))
+        return [model.take_newton_step(sums[number], settings.cost) for number, model in enumerate(some)]
+
     # A first pass without a tube is kernel ridge regression, which starts the Newton steps close by.
-    for epsilon in [0.0] + [settings.epsilon] * (settings.n_passes - 1):
-        sums = sum_arrays(rows, lambda batch, tube=epsilon: enumerate(m.support_products(batch, tube) for m in models))
-        for number, model in enumerate(models):
-            model.take_newton_step(sums[number], settings.cost)
+    improve(models, 0.0)
+    moving = models
+    for _ in range(settings.max_passes):
+        moves = improve(moving, settings.epsilon)
+        if not (moving := [model for model, move in zip(moving, moves) if move >= settings.tolerance]):
+            break
     return models
 
 
@@ -107,7 +119,6 @@ def predict_kernel_models(
     """(`keep`, model_no, prediction) from every model, for all rows or for its held-out fold."""
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Predictions in the units of the target."""
         for batch in batches:
             for number, model in enumerate(models):
                 part = batch.filter(batch["fold"].to_numpy() == model.problem.held_out) if held_out_only else batch

@@ -1,12 +1,11 @@
 """Next-day mood forecasts by regression trees and kernel regression, and their cross-validation.
 
 A model sees one of two feature sets: 'listed', the hand-picked features and the person, or
-'components', the principal components of all features. One-hot persons would widen with the cohort, so
+'components', all principal components of all features. One-hot persons would widen with the cohort, so
 a person is encoded by their usual mood in the training rows.
 """
 
 from collections.abc import Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -36,9 +35,6 @@ from panelrank.sources.workspace import cached, dropping_intermediates, material
 METHODS = ("listed", "components")
 SWEPT_WINDOWS = (2, 3, 4, 7)
 
-# The 'components' method keeps the first components that together explain this share of the variance.
-KEPT_VARIANCE = 0.95
-
 _MIN_TREE_ROWS = 5000
 _KEPT = [*DAY_KEYS, "fold", "target"]
 
@@ -70,7 +66,8 @@ class Experiment:
         features = LOOKBACK_FEATURES if "components" in methods else listed
         usual_moods = {_person_column(number): _usual_mood(number) for number in held_out if "listed" in methods}
         dealt = assign(assign(table, {"fold": fold}), usual_moods)
-        self.rows = materialize(dealt.selectExpr(*_KEPT, *features, *usual_moods))
+        # Stored by fold, the rows are read just once when each fold is scored by a model of its own.
+        self.rows = materialize(dealt.selectExpr(*_KEPT, *features, *usual_moods), partition_by=["fold"])
 
         moments = FoldMoments(self.rows, [*features, *usual_moods, "target"], "fold")
         self.fold_rows = moments.counts()
@@ -81,7 +78,7 @@ class Experiment:
                     if method == "listed":
                         inputs = training.scaling([*listed, _person_column(number)], width, WEEKDAY_FLAGS)
                     else:
-                        inputs = training.components(LOOKBACK_FEATURES, width, WEEKDAY_FLAGS).leading(KEPT_VARIANCE)
+                        inputs = training.components(LOOKBACK_FEATURES, width, WEEKDAY_FLAGS)
                     self.trials.append(Trial(method, RegressionProblem(inputs, training.extremes("target"), number)))
 
     def tree_predictions(self, held_out_only: bool) -> DataFrame:
@@ -90,9 +87,7 @@ class Experiment:
         def fit_and_predict(trial: Trial) -> DataFrame:
             problem = trial.problem
             training = _vectors(laid_out.where(f"fold != {problem.held_out}"), trial.method, problem.inputs)
-            keep_projected = cached if trial.method == "components" else nullcontext
-            with keep_projected(training.select("features", "target")) as vectors:
-                tree = fit_regression_tree(vectors)
+            tree = fit_regression_tree(training.select("features", "target"))
             scored = self.rows.where(f"fold = {problem.held_out}") if held_out_only else self.rows
             predicted = tree.transform(_vectors(scored, trial.method, problem.inputs))
             prediction = clip("prediction", *problem.target_range)
@@ -133,6 +128,13 @@ def run_tree_forecast(
     return forecast
 
 
+def listed_tree_error(panel: DataFrame, listed: Sequence[str]) -> float | None:
+    """The mean absolute test error of the 'listed' tree of `run_tree_forecast`."""
+    held_out = f"int({split_name(DAY_KEYS, lookback.TEST_SPLIT)} != 'train')"
+    experiment = Experiment(lookback.lookback_features(panel), held_out, [1], listed, ["listed"])
+    return regression_errors(experiment.tree_predictions(held_out_only=True)).first().mae
+
+
 @dropping_intermediates()
 def run_kernel_forecast(spark: SparkSession, panel: Source, output_dir: str) -> DataFrame:
     """Fit a kernel regression on components, store ``kernel_forecast``, and log its and the naive errors."""

@@ -12,15 +12,15 @@ from panelrank.operators.cleaning import cut_before, drop_negative, within_spans
 from panelrank.operators.quantiles import describe_groups, describe_small_groups
 from panelrank.operators.reshape import pivot_mean
 from panelrank.operators.skew import reusable, split_large_groups, spread
-from panelrank.operators.timeseries import fill_with_entity_mean, forward_fill
+from panelrank.operators.timeseries import activity_spans, fill_with_entity_mean, forward_fill
 from panelrank.plans.mood import columns
 from panelrank.plans.mood.columns import AROUSAL, AROUSAL_WEIGHT, DAY_KEYS, VALENCE, column_name
-from panelrank.plans.mood.sleep import mood_spans, screen_spans, sleeps_between
+from panelrank.plans.mood.sleep import mood_spans, sleeps_between
 from panelrank.sources import files
 from panelrank.sources.delimited import MOOD_CSV
 from panelrank.sources.logs import load_log
 from panelrank.sources.tables import Source, read_table, write_table
-from panelrank.sources.workspace import dropping_intermediates, scratch_folder
+from panelrank.sources.workspace import dropping_intermediates, materialize, scratch_folder
 
 # A missing score is carried over from at most this many of the person's earlier days.
 FILL_LIMIT = 7
@@ -50,11 +50,12 @@ def daily_panel(log: DataFrame, start_dates: Mapping[str, date] = columns.START_
     """
     log = cut_before(log, "person_id", "logged_at", start_dates)
     studied = within_spans(log, mood_spans(log), "person_id", "logged_at")
-    sleeps = sleeps_between(screen_spans(studied)).selectExpr(
+    coded = materialize(standard_readings(drop_broken_timers(studied)))
+    screen_spans = activity_spans(coded.where(f"variable = {_CODES['screen']}"), "person_id", "logged_at")
+    sleeps = sleeps_between(screen_spans).selectExpr(
         "person_id", "woke_at - INTERVAL 1 DAY AS logged_at", f"{_CODES['sleep']} AS variable", "sleep_hours AS reading"
     )
-    readings = standard_readings(drop_broken_timers(studied)).unionByName(reusable(sleeps))
-    days = _summarise_days(readings, log, _average_instants)
+    days = _summarise_days(coded.unionByName(reusable(sleeps)), coded, _average_instants)
     panel = _widen(days, columns.PANEL_SCORES, {"sleep_mean": _statistic(_statistics_of("sleep"), "mean")}, FILL_LIMIT)
     return fill_with_entity_mean(panel, "person_id", "sleep_mean")
 

@@ -325,3 +325,26 @@ NEAREST_CENTROID = f"""
     SELECT srch_id, prop_id, {_per_outcome("max(d) FILTER (label = {label}) AS {outcome}_distance")},
            first(label ORDER BY d, label) AS predicted_label
     FROM distances GROUP BY ALL"""
+
+_FLAGS = """list_transform(
+    (SELECT coalesce(list(DISTINCT {0} ORDER BY {0}), []) FROM search_train), lambda v: (v = r.{0})::INT)"""
+
+DENSE_ONE_HOT = f"""
+WITH results AS (
+    SELECT 'train' AS source_name, srch_id, prop_id, site_id, visitor_location_country_id, prop_country_id
+    FROM search_train
+    UNION
+    SELECT 'test', srch_id, prop_id, site_id, visitor_location_country_id, prop_country_id FROM search_test
+)
+SELECT source_name, srch_id, prop_id, {_FLAGS.format("site_id")} AS site_flags,
+    {_FLAGS.format("visitor_location_country_id")} AS visitor_country_flags,
+    {_FLAGS.format("prop_country_id")} AS prop_country_flags
+FROM results r
+"""
+
+_IDS = ("srch_id", "site_id", "visitor_location_country_id", "prop_country_id", "prop_id", "srch_destination_id")
+_NARROWEST = """CASE WHEN bool_and({0} BETWEEN -128 AND 127) OVER () THEN 'tinyint'
+    WHEN bool_and({0} BETWEEN -32768 AND 32767) OVER () THEN 'smallint'
+    WHEN bool_and({0} BETWEEN -2147483648 AND 2147483647) OVER () THEN 'int' ELSE 'bigint' END AS {0}_type"""
+
+NARROW_IDS = f"SELECT DISTINCT {', '.join(_IDS)}, {', '.join(map(_NARROWEST.format, _IDS))} FROM search_train"

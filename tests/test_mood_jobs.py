@@ -1,13 +1,13 @@
 """The phone-study jobs from input files to stored tables."""
 
-from datetime import date
+from datetime import date, datetime
 from unittest import mock
 
 import numpy as np
 import pytest
 
 from panelrank.operators.scaling import Scaler
-from panelrank.plans.mood import forecast, ingest, lookback, panel, sql
+from panelrank.plans.mood import exploration, forecast, ingest, lookback, panel, sql, temporal
 from panelrank.plans.mood.columns import LOOKBACK_FEATURES
 from panelrank.sources.files import MissingStateError
 from panelrank.sources.keyed_table import KeyedTable
@@ -69,6 +69,18 @@ def test_merge_survives_a_stop_and_a_repeat(spark, odd_dir, tmp_path):
     assert store.log().count() == store.log().select("row_no").distinct().count() == log.count() + 30
 
 
+def test_a_constant_feature_has_no_correlation_whatever_the_size_of_the_cohort(spark, tmp_path):
+    readings = [
+        (f"P{person}", datetime(2014, 4, day, 12, minute), *reading)
+        for day, n_persons in enumerate([1, 3, 2, 3, 1], 1)
+        for person in range(n_persons)
+        for minute, reading in enumerate([("mood", float(day + person)), *[("activity", 0.1)] * day])
+    ]
+    folder = made_up_tables.write_tables(tmp_path, {"mood_log": [(n, *row) for n, row in enumerate(readings)]})
+    found = {row[:2]: row[-1] for row in records(exploration.mood_cohort_correlations(spark, folder))}
+    assert found["activity_mean", "mood_mean"] is None and found["mood_max", "mood_mean"] > 0.9
+
+
 def test_shorter_windows_keep_more_rows(spark, stored_panel, tmp_path):
     short, usual = (lookback.run_lookback_table(spark, stored_panel, str(tmp_path), days).count() for days in (2, 7))
     assert short > usual > 0
@@ -121,6 +133,33 @@ def test_trees_beat_the_training_mean(spark, stored_panel, tmp_path):
         assert logged[method] < mean_error(test, train.target.mean())
 
 
+def test_models_of_components_get_all_of_them(spark, stored_panel):
+    table = lookback.lookback_features(spark.read.parquet(stored_panel))
+    (trial,) = forecast.Experiment(table, "day(log_date) % 2", [1], [], ["components"]).trials
+    assert trial.problem.inputs.axes.shape == (len(LOOKBACK_FEATURES),) * 2
+
+
+def test_arima_forecasts_each_person_s_last_days_from_their_earlier_ones(spark, stored_panel, tmp_path):
+    keys, stored = ["person_id", "log_date"], spark.read.parquet(stored_panel)
+    rows = frame(temporal.run_temporal_forecast(spark, stored_panel, str(tmp_path)).orderBy(*keys))
+    persons, is_test = rows.groupby("person_id").target, rows.split_name == "test"
+    assert len(rows) == stored.where("mood_mean IS NOT NULL").count()
+    assert (is_test == (persons.cumcount(ascending=False) < persons.transform("size") * 15 // 100)).all()
+    np.testing.assert_array_equal(rows.naive_prediction, persons.shift())
+    assert (np.isfinite(rows.prediction) == is_test).all()
+    assert (rows.prediction != rows.naive_prediction)[is_test].mean() > 0.9
+
+    logged = dict(records(read_scores(spark, str(tmp_path)).selectExpr("model_name", "scores.test_mae")))
+    assert set(logged) == {"arima", "naive", "tree"}
+    assert logged["arima"] == pytest.approx(mean_error(rows, rows.prediction))
+    assert logged["arima"] < min(logged["naive"], mean_error(rows[is_test], rows.target[~is_test].mean()))
+
+    person, day = rows[is_test].iloc[2][keys]
+    spoiled = f"if(person_id = '{person}' AND log_date < '{day}', mood_mean, -mood_mean) AS mood_mean"
+    again = frame(temporal.temporal_forecast(stored.selectExpr(*keys, spoiled))).set_index(keys)
+    assert again.prediction[person, day] == rows.set_index(keys).prediction[person, day]
+
+
 def test_kernel_regression_beats_the_training_mean(spark, stored_panel, tmp_path):
     rows = frame(forecast.run_kernel_forecast(spark, stored_panel, str(tmp_path)))
     train, test = rows[rows.split_name == "train"], rows[rows.split_name == "test"]
@@ -147,6 +186,7 @@ def test_comparison_and_sweep_share_their_folds(spark, stored_panel):
         (lookback.mood_forest_importance, 136),
         (forecast.mood_tree_forecast, 0),
         (forecast.mood_kernel_forecast, 0),
+        (temporal.mood_temporal_forecast, 0),
         (forecast.mood_model_comparison, 40),
         (forecast.mood_window_sweep, 4),
     ],

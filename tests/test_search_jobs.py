@@ -1,6 +1,7 @@
 """The search jobs that prepare data: ingest, features, matrices, resampling and sketches."""
 
 import json
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -10,9 +11,10 @@ from panelrank.functions.labels import GRADED
 from panelrank.operators.profiling import approx_distinct
 from panelrank.operators.reshape import unpack_arrays
 from panelrank.operators.sampling import downsample
-from panelrank.plans.search import columns, exploration, features, holidays, matrices, results, sql
+from panelrank.plans.search import columns, exploration, features, holidays, ids, matrices, results, sql
+from panelrank.sources import files
 from panelrank.sources.files import MissingStateError
-from panelrank.sources.tables import read_table, read_tables
+from panelrank.sources.tables import local_table, read_table, read_tables
 from tests import made_up_tables
 from tests.support import (
     assert_matches_sql,
@@ -180,3 +182,39 @@ def test_sketched_segments_are_close_to_the_exact_ones(spark):
     both = exact.merge(sketched, "outer", ["dimension_name", "segment_id"], suffixes=("", "_sketched"))
     np.testing.assert_allclose(both.n_searches_sketched, both.n_searches, rtol=0.05)
     np.testing.assert_allclose(both.search_share_sketched, both.search_share, rtol=0.05)
+
+
+def test_a_stopped_refit_leaves_the_earlier_state_whole(spark, odd_dir, tmp_path):
+    train, test, calendar = read_tables(spark, odd_dir, "search_train", "search_test", "holiday_calendar")
+    features.fit_feature_state(spark, train, str(tmp_path))
+    other = train.withColumns({name: train[name] * 2 for name in ("price_usd", "orig_destination_distance")})
+    with mock.patch.object(files, "write_json", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        features.fit_feature_state(spark, other, str(tmp_path))
+    built = features.run_test_features(spark, test, calendar, str(tmp_path), str(tmp_path))
+    assert_matches_sql(built, sql.TEST_FEATURES, odd_dir)
+
+
+def test_one_hot_lists_are_stored_and_serve_other_rows(spark, tmp_path):
+    fitted, other = (
+        local_table(spark, rows, "person_id string, site long")
+        for rows in ([("b", 1), ("${a}", 2), (None, 3), ("b", 3)], [("${a}", 3), ("b", 9), ("c", 1), (None, None)])
+    )
+    with pytest.raises(MissingStateError):
+        ids.run_one_hot(spark, other, str(tmp_path), str(tmp_path))
+    ids.run_one_hot_fit(spark, fitted, str(tmp_path), ["person_id", "site"], {"site": [9, 5, 3]})
+    assert json.loads((tmp_path / "value_lists.json").read_text())["person_id"] == {"size": 2, "values": ["${a}", "b"]}
+    assert [row[2:] for row in records(ids.run_one_hot(spark, other, str(tmp_path), str(tmp_path)))] == [
+        ([1, 0], [0, 0, 1]),
+        ([0, 1], [1, 0, 0]),
+        ([0, 0], [0, 0, 0]),
+        ([0, 0], [0, 0, 0]),
+    ]
+
+
+def test_narrow_ids_read_back_with_their_types_and_values(spark, tmp_path):
+    rows = [(-128, -129, 0, -(2**63), None), (127, 5, 32768, 2**31, 7)]
+    table = local_table(spark, rows * 2, "a long, b long, c long, d long, kept long")
+    ids.run_narrow_ids(spark, table, str(tmp_path), ["a", "b", "c", "d"])
+    stored = spark.read.parquet(str(tmp_path / "narrow_ids"))
+    assert [kind for _, kind in stored.dtypes] == ["tinyint", "smallint", "int", "bigint", "bigint"]
+    assert records(stored) == rows
