@@ -34,7 +34,10 @@ _FIELDS = "score double, toxic_spans array<struct<start: int, end: int, probabil
 
 # A word or affix marks toxic tokens if documents with it have at least these times the usual odds of being toxic.
 _MIN_ODDS_RATIO = 8.0
+_MIN_TOXIC_TEXTS = 3
+_MAX_VOTES_PER_TEXT = 6
 _FALSE_CUE_CHANCE = 0.1
+
 _MOST_CERTAIN = 0.9999
 _RIDGE = 0.1
 
@@ -162,8 +165,9 @@ def label_tokens(tokens: Tokens, is_toxic: np.ndarray) -> np.ndarray:
     """Infer token labels from labels of whole texts.
 
     A token of a toxic text is toxic if its word or an affix is found in toxic texts far more than in others, and
-    more than chance would bring about among equally common features. Near copies count as one text, or every rare
-    word of a much copied text would look toxic.
+    more than chance would bring about among equally common features. A text votes once for each different word
+    with the affix, up to a few. Near copies count as one text, or every rare word of a much copied text would
+    look toxic.
     """
     is_witness = _first_of_near_copies(tokens)
     share = (np.sum(is_toxic & is_witness) + 0.5) / (is_witness.sum() + 1)
@@ -172,12 +176,15 @@ def label_tokens(tokens: Tokens, is_toxic: np.ndarray) -> np.ndarray:
     is_cue = np.zeros(len(tokens.hashes), bool)
     for hashes in tokens.features[:-2]:
         distinct, features = np.unique(hashes, return_inverse=True)
-        text, feature = np.divmod(_distinct(texts * n_words + features[codes]), n_words)
-        n_all, n_toxic = (np.bincount(some, minlength=len(distinct)) for some in (feature, feature[is_toxic[text]]))
+        pairs, votes = np.unique(texts * n_words + features[codes], return_counts=True)
+        (text, feature), votes = np.divmod(pairs, n_words), np.minimum(votes, _MAX_VOTES_PER_TEXT)
+        n_all, n_toxic, n_toxic_texts = (
+            np.bincount(feature, amounts, len(distinct)) for amounts in (votes, votes * is_toxic[text], is_toxic[text])
+        )
         rate = (n_toxic + 1e-9) / (n_all + 2e-9)
         surprise = n_all * (rate * np.log(rate / share) + (1 - rate) * np.log((1 - rate) / (1 - share)))
         n_rivals = len(n_all) - np.searchsorted(np.sort(n_all), n_all)
-        is_strong = rate * (1 - share) >= _MIN_ODDS_RATIO * share * (1 - rate)
+        is_strong = (rate * (1 - share) >= _MIN_ODDS_RATIO * share * (1 - rate)) & (n_toxic_texts >= _MIN_TOXIC_TEXTS)
         is_cue |= (is_strong & (surprise >= np.log(n_rivals / _FALSE_CUE_CHANCE)))[features]
     return is_cue[tokens.codes] & is_toxic[tokens.words.text_numbers]
 
