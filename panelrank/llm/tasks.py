@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from panelrank.llm.arrays import bounded_slices
+from panelrank.session import session_options
 from panelrank.sources.tables import write_table
 from panelrank.sources.workspace import dropping_intermediates, scratch_folder
 
@@ -93,13 +94,8 @@ def per_worker(spark: SparkSession, content: object, build: Callable[..., Built]
 @contextmanager
 def tidying(spark: SparkSession) -> Iterator[None]:
     """Free each step's shuffle files once it is stored, and all stored steps at the end but those from `keep`."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        with dropping_intermediates():
-            yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    with session_options(spark, {_SHUFFLE_CLEANUP: "true"}), dropping_intermediates():
+        yield
 
 
 def keep(rows: DataFrame) -> DataFrame:
