@@ -11,6 +11,9 @@ MIN_TRAINING_VALUES = 8
 _MOVING_AVERAGE_WEIGHTS = np.linspace(-0.95, 0.95, 77)
 _LARGEST_AUTOREGRESSIVE_WEIGHT = 0.99
 
+# A few weeks of values favour extreme moving-average weights. This pulls them to 0 as that many more values would.
+_SHRINKAGE = 10
+
 
 def one_step_forecasts(series: np.ndarray, n_training: np.ndarray, differences: int = 0) -> np.ndarray:
     """Forecast each value of each row from the values before it, by a model of that row's first `n_training`.
@@ -38,7 +41,7 @@ def one_step_forecasts(series: np.ndarray, n_training: np.ndarray, differences:
 
 
 def _fit_weights(centred: np.ndarray, is_training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's autoregressive and moving-average weight with the least squared one-step error."""
+    """Each row's autoregressive and moving-average weight with the least penalised squared one-step error."""
     before, squares, products, earlier_squares = np.zeros((4, len(centred), len(_MOVING_AVERAGE_WEIGHTS)))
     for values, counts in zip(centred.T[..., None], is_training.T[..., None]):
         filtered = values - _MOVING_AVERAGE_WEIGHTS * before
@@ -48,5 +51,6 @@ def _fit_weights(centred: np.ndarray, is_training: np.ndarray) -> tuple[np.ndarr
         before = filtered
     weights = np.divide(products, earlier_squares, out=np.zeros_like(products), where=earlier_squares > 0)
     weights = weights.clip(-_LARGEST_AUTOREGRESSIVE_WEIGHT, _LARGEST_AUTOREGRESSIVE_WEIGHT)
-    best = (squares - 2 * weights * products + weights**2 * earlier_squares).argmin(axis=1)
+    errors = squares - 2 * weights * products + weights**2 * earlier_squares
+    best = (errors * (is_training.sum(axis=1)[:, None] + _SHRINKAGE * _MOVING_AVERAGE_WEIGHTS**2)).argmin(axis=1)
     return weights[np.arange(len(centred)), best], _MOVING_AVERAGE_WEIGHTS[best]

@@ -139,11 +139,11 @@ def test_models_of_components_get_all_of_them(spark, stored_panel):
     assert trial.problem.inputs.axes.shape == (len(LOOKBACK_FEATURES),) * 2
 
 
-def test_arima_forecasts_each_person_s_last_days_from_their_earlier_ones(spark, stored_panel, tmp_path):
-    keys, stored = ["person_id", "log_date"], spark.read.parquet(stored_panel)
-    rows = frame(temporal.run_temporal_forecast(spark, stored_panel, str(tmp_path)).orderBy(*keys))
+def test_arima_forecasts_each_person_s_last_days_from_their_earlier_ones(spark, tmp_path):
+    keys, stored = ["person_id", "log_date"], panel.mood_daily_panel(spark, sample_dir("sf0.1"))
+    rows = frame(temporal.run_temporal_forecast(spark, stored, str(tmp_path)).orderBy(*keys))
     persons, is_test = rows.groupby("person_id").target, rows.split_name == "test"
-    assert len(rows) == stored.where("mood_mean IS NOT NULL").count()
+    assert len(rows) == stored.where("mood_mean IS NOT NULL").count() and is_test.sum() >= 1000
     assert (is_test == (persons.cumcount(ascending=False) < persons.transform("size") * 15 // 100)).all()
     np.testing.assert_array_equal(rows.naive_prediction, persons.shift())
     assert (np.isfinite(rows.prediction) == is_test).all()
