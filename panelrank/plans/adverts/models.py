@@ -30,7 +30,7 @@ from panelrank.sources.workspace import dropping_intermediates, materialize, scr
 VALIDATION_SPLIT = {"validation": 0.1}
 
 _MACHINE = FactorizationMachine(N_TOKENS, N_NUMBERS)
-_TRAINING = Training(learning_rate=0.03, ridge=20.0)
+_TRAINING = Training(learning_rate=0.05, ridge=20.0)
 
 MODELS = {"factorization": (_MACHINE, _TRAINING), "deep": (replace(_MACHINE, hidden=(32, 32), dropout=0.5), _TRAINING)}
 

@@ -26,7 +26,7 @@ MODELS = {
     "factorization": (_MACHINE, Training(learning_rate=0.03, dense_rate=0.3, ridge=20.0)),
     "deep": (
         replace(_MACHINE, hidden=(200, 200, 200), dropout=0.2),
-        Training(tolerance=0.02, learning_rate=0.03, dense_rate=0.01, ridge=20.0),
+        Training(tolerance=0.012, learning_rate=0.03, dense_rate=0.01, ridge=20.0),
     ),
 }
 

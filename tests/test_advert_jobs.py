@@ -49,7 +49,7 @@ def test_click_models_find_a_telling_token_without_seeing_validation_labels(
     spark, odd_dir, reordered_dir, tmp_path, model_name
 ):
     scored = models.run_click_model(
-        spark, read_table(spark, odd_dir, "ad_train_lines"), str(tmp_path / "honest"), model_name
+        spark, read_table(spark, odd_dir, "ad_train_lines"), str(tmp_path / "honest"), model_name, epochs=3
     )
     held_out = frame(scored.where("split_name = 'validation'"))
     clicked, ignored = (held_out.click_prob[held_out.label == label].to_numpy() for label in (1, 0))
@@ -60,7 +60,7 @@ def test_click_models_find_a_telling_token_without_seeing_validation_labels(
     is_held_out = f"line_no IN {tuple(held_out.line_no.tolist())}"
     relabelled = f"if({is_held_out}, '1' || substr(line_text, 2), line_text) AS line_text"
     spoiled = read_table(spark, reordered_dir, "ad_train_lines").selectExpr("line_no", relabelled)
-    rescored = models.run_click_model(spark, spoiled, str(tmp_path / "spoiled"), model_name)
+    rescored = models.run_click_model(spark, spoiled, str(tmp_path / "spoiled"), model_name, epochs=3)
     assert_rows(rescored.drop("label"), records(scored.drop("label")))
 
 
