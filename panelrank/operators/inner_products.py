@@ -147,7 +147,7 @@ def _search(features: list[str], k: int, visitors: pa.Table, residents: pa.Table
         skipper, skipped = users["skipped"].value_parent_indices().to_numpy(), users["skipped"].flatten().to_numpy()
         places = np.minimum(np.searchsorted(ids, skipped), len(ids) - 1)
         barred, n_scored = (skipper * len(ids) + places)[ids[places] == skipped], 0
-        # The first round only raises the score to beat. The second sees every item that can reach it.
+        # The first pass only raises the score to beat. The second sees every item that can reach it.
         for is_first in (True, False):
             leaves = boxes.likeliest(tastes, _LIKELIEST_LEAVES) if is_first else boxes.promising(tastes, to_beat)
             user, item = tree.members(*leaves)

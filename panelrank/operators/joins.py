@@ -10,6 +10,9 @@ from panelrank.functions.sql import listed, literal
 from panelrank.operators.skew import GROUP_ROWS, find_large_groups, input_bytes, reusable
 from panelrank.settings import BROADCAST_BYTES, SLICE_ROWS
 
+# The hot keys of a stream cannot be known beforehand, so all its keys are dealt over this many tasks.
+_STREAM_SALTS = 16
+
 
 def join_lookup(
     rows: DataFrame,
@@ -21,22 +24,33 @@ def join_lookup(
     """Join many rows to a table with one row per key, however hot some keys are.
 
     A lookup made from large tables is stored and measured. If it is small enough it is broadcast and
-    the rows stay where they are. Otherwise both sides are shuffled, with the rows of each hot key dealt
-    over several tasks that each get a copy of its lookup row. `probe` is a cheap stand-in for `rows`
-    in which to look for hot keys. `how` is any join type that returns no unmatched lookup rows.
+    the rows stay where they are. Otherwise it goes to `join_salted`.
     """
-    keys = list(keys)
     lookup = reusable(lookup)
     if input_bytes(lookup) <= BROADCAST_BYTES.get(rows.sparkSession):
-        return rows.join(F.broadcast(lookup), keys, how)
-    hot = None if rows.isStreaming else find_large_groups(rows if probe is None else probe, keys)
-    if hot is None:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_salted(rows, lookup, keys, how, probe)
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", probe: DataFrame | None = None
+) -> DataFrame:
+    """Join through a shuffle that deals the rows of each hot key over several tasks, each with its lookup row.
+
+    `probe` is a cheap stand-in for `rows` in which to look for hot keys. `how` is any join type that returns no
+    unmatched lookup rows.
+    """
+    keys = list(keys)
+    if rows.isStreaming:
+        n_salts, marked_rows, marked_lookup = _STREAM_SALTS, rows, lookup
+    elif hot := find_large_groups(rows if probe is None else probe, keys):
+        n_salts = f"(coalesce({GROUP_ROWS}, 0) div {SLICE_ROWS.get(rows.sparkSession)} + 1)"
+        marked_rows, marked_lookup = hot.mark(rows), hot.mark(lookup)
+    else:
         return rows.join(lookup, keys, how)
 
-    n_salts = f"(coalesce({GROUP_ROWS}, 0) div {SLICE_ROWS.get(rows.sparkSession)} + 1)"
-    salt = f"pmod(xxhash64({listed(rows.columns)}), {n_salts})"
-    salted = hot.mark(rows).selectExpr(*rows.columns, f"{salt} AS _salt")
-    copies = hot.mark(lookup).selectExpr(*lookup.columns, f"explode(sequence(0L, {n_salts} - 1)) AS _salt")
+    salted = marked_rows.selectExpr(*rows.columns, f"pmod(xxhash64({listed(rows.columns)}), {n_salts}) AS _salt")
+    copies = marked_lookup.selectExpr(*lookup.columns, f"explode(sequence(0L, {n_salts} - 1)) AS _salt")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

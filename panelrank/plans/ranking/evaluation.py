@@ -17,6 +17,7 @@ from panelrank.plans.ranking.scores import (
     WEIGHTED_RULES,
     Rule,
     as_column,
+    fetch_per_model,
     labelled_scores,
     scored_models,
 )
@@ -51,7 +52,7 @@ def run_leaderboard(
     if models is not None:
         scores = scores.where(F.col("model_name").isin(scored_models(scores, models)))
     board = leaderboard(scores, as_table(spark, log), rules)
-    lines = sorted(board.collect())
+    lines = sorted(fetch_per_model(board, len(rules)))
     append_scores(
         spark, output_dir, [(line.weighting, line.model_name, {m: line[m] for m in _METRICS}) for line in lines]
     )

@@ -10,13 +10,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from panelrank.plans.search.cleaning import run_cleaning_fit
+from panelrank.settings import BROADCAST_BYTES
 from panelrank.sources.files import MissingStateError
 from panelrank.sources.keyed_table import KeyedTable
 from panelrank.sources.tables import read_table
 from panelrank.streaming import adverts, mood, search, sql
 from panelrank.streaming.runner import read_arrivals
 from tests import made_up_tables
-from tests.support import assert_matches_sql, records
+from tests.support import assert_matches_sql, options, records
 
 QUERIES = {
     mood.stream_mood_daily_totals: sql.MOOD_DAILY_TOTALS,
@@ -93,6 +94,11 @@ def test_cleaning_needs_statistics_and_continues_after_a_restart(spark, odd_dir,
     assert "RocksDB" in (tmp_path / "output" / "checkpoint" / "offsets" / "0").read_text()
 
 
+def test_a_stream_is_cleaned_alike_through_salted_joins(spark, odd_dir):
+    with options(spark, {BROADCAST_BYTES.key: -1}):
+        assert_matches_sql(search.stream_search_cleaning(spark, odd_dir), sql.SEARCH_CLEANING, odd_dir)
+
+
 def test_a_stream_runs_through_snapshots(spark, odd_dir):
     with mock.patch.object(mood, "KeyedTable", partial(KeyedTable, snapshot_every=2)):
         assert_matches_sql(mood.stream_mood_daily_totals(spark, odd_dir), sql.MOOD_DAILY_TOTALS, odd_dir)
