@@ -15,12 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelrank.functions.draws import uniform
+from panelrank.functions.sql import array, literal
 from panelrank.llm import chain_crf
 from panelrank.llm.arrays import find, mix, offsets, runs
 from panelrank.llm.components import lowest_reachable
 from panelrank.llm.corpus import in_fold, read_corpus_table, read_documents
 from panelrank.llm.tasks import Columns, text_function, with_fields
 from panelrank.llm.words import Words, hash_words
+from panelrank.operators.joins import union_all
 from panelrank.operators.ordering import top_rows
 from panelrank.sources.workspace import materialize
 
@@ -72,7 +75,10 @@ def fit_toxicity(
     single = labels.where("int(toxic) IN (0, 1)").groupBy("doc_id").agg(F.expr(f"max({label}) AS label"))
     labelled = materialize(single.join(docs.select("doc_id"), "doc_id", "left_semi").select("doc_id", "label.*"))
     totals = dict(labelled.groupBy("toxic").count().collect())
-    sample = _sample(docs, labelled, max_documents, max_bytes)
+    # Thinning first leaves about twice the wanted rows of each label to be ranked, however many there are.
+    rates = array(literal(2 * max_documents / totals.get(label, 1)) for label in (0, 1))
+    thinned = labelled.where(f"{uniform(['doc_id'], 'sample')} < {rates}[toxic]")
+    sample = _sample(docs, thinned, max_documents, max_bytes)
 
     tokens, is_toxic = Tokens([bytes(row.text) for row in sample]), np.array([row.toxic for row in sample], bool)
     tags = tokens.within([row.spans or [] for row in sample]) if has_spans else label_tokens(tokens, is_toxic)
@@ -190,7 +196,8 @@ def label_tokens(tokens: Tokens, is_toxic: np.ndarray) -> np.ndarray:
 
 
 def _sample(docs: DataFrame, labelled: DataFrame, max_documents: int, max_bytes: int) -> list[Row]:
-    chosen = top_rows(labelled, ["toxic"], [F.xxhash64("doc_id"), "doc_id"], max_documents, "draw")
+    drawn = labelled.withColumn("draw", F.struct(F.xxhash64("doc_id"), "doc_id"))
+    chosen = union_all(drawn.where(F.col("toxic") == label).orderBy("draw").limit(max_documents) for label in (0, 1))
     texts = docs.select("doc_id", F.col("text").cast("binary")).where(F.length("text") <= max_bytes // 4)
     single = top_rows(texts.join(F.broadcast(chosen), "doc_id"), ["doc_id"], ["text"], 1, "copy")
     measured = single.withColumn("size", F.sum(F.length("text")).over(Window.partitionBy("toxic").orderBy("draw")))
