@@ -10,16 +10,28 @@ import numpy as np
 
 _MAX_LOG_ODDS = 30.0
 
+# Whole sequences are taken about this many tokens at a time, which keeps the working arrays in the cache.
+_TOKENS_AT_ONCE = 1 << 15
+
 
 def marginals(emissions: np.ndarray, is_first: np.ndarray, coupling: float) -> tuple[np.ndarray, np.ndarray]:
     """By forward-backward, the probability that each token is marked, and that it and the next one both are."""
+    starts = np.flatnonzero(is_first)
+    cuts = starts[np.diff(starts // _TOKENS_AT_ONCE, prepend=0) > 0]
+    pieces = zip(np.split(emissions, cuts), np.split(is_first, cuts), strict=True)
+    single, with_previous = zip(*(_forward_backward(*piece, coupling) for piece in pieces), strict=True)
+    return np.concatenate(single), np.concatenate(with_previous)[1:]
+
+
+def _forward_backward(emissions: np.ndarray, is_first: np.ndarray, coupling: float) -> tuple[np.ndarray, np.ndarray]:
     own = np.exp(np.clip(emissions, -_MAX_LOG_ODDS, _MAX_LOG_ODDS))
     ties = np.where(is_first, 1.0, np.exp(coupling))
     forward = _message_odds(own, ties)
     backward = _message_odds(own[::-1], np.roll(ties, -1)[::-1])[::-1]
     odds = forward * backward / own
-    both = ties[1:] * forward[:-1] * backward[1:]
-    return odds / (1 + odds), both / (1 + forward[:-1] + backward[1:] + both) * ~is_first[1:]
+    previous = np.roll(forward, 1) * ~is_first
+    both = ties * previous * backward
+    return odds / (1 + odds), both / (1 + previous + backward + both)
 
 
 def _message_odds(own: np.ndarray, ties: np.ndarray) -> np.ndarray:
