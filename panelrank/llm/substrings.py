@@ -28,7 +28,7 @@ from panelrank.llm.automaton import SuffixAutomaton
 from panelrank.llm.corpus import read_documents
 from panelrank.llm.tasks import Columns, keep, map_batches, text_function, text_pieces, tidying
 from panelrank.llm.words import Words
-from panelrank.operators.skew import spread
+from panelrank.operators.skew import spread, task_count
 from panelrank.settings import BROADCAST_BYTES
 from panelrank.sources.workspace import materialize
 
@@ -87,10 +87,11 @@ def _repeated_spans(docs: DataFrame, window: int, crowd: int) -> DataFrame:
     leads = find_leads(docs, window, crowd)
     shards = docs.sparkSession.sparkContext.broadcast(_most_wanted_shards(docs, leads, window))
     lead = F.struct("first", "n_windows", "route", "crowded")
-    by_document = spread(leads, _KEYS).groupBy(*_KEYS).agg(F.collect_list(lead).alias("leads"))
+    n_tasks = task_count(docs)
+    by_document = leads.repartition(n_tasks, *_KEYS).groupBy(*_KEYS).agg(F.collect_list(lead).alias("leads"))
     streamed = materialize(
         map_batches(
-            spread(docs, _KEYS).join(by_document.hint("shuffle_hash"), _KEYS),
+            docs.repartition(n_tasks, *_KEYS).join(by_document.hint("shuffle_hash"), _KEYS),
             partial(_stream_documents, shards=shards, window=window),
             f"{_SPAN_FIELDS}, route bigint, passage binary",
         )
