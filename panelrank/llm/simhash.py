@@ -78,13 +78,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     The lowest id stays, and a null id only if there is no other. Hashes of the rows settle ties.
     """
-    precedence = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    chosen = groups.groupBy("group_key").agg(F.min(precedence).alias("key")).select("key")
+    identity = {"unnamed": F.col("doc_id").isNull(), "doc_id": F.coalesce("doc_id", F.lit(0))}
+    keys = [*identity, "text_hash"]
+    groups = near_duplicate_groups(docs, shingle_words, max_distance).withColumns(identity)
+    chosen = groups.groupBy("group_key").agg(F.min(F.struct(*keys)).alias("first")).select("first.*")
     rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    copies = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").dropFields("text").cast("string")))
-    single = rows.select("row", precedence.alias("key")).withColumn("copy", F.row_number().over(copies))
-    return single.where("copy = 1").join(chosen, "key", "left_semi").select("row.*")
+    copies = Window.partitionBy(*keys).orderBy(F.xxhash64(F.col("row").dropFields("text").cast("string")))
+    single = rows.withColumns(identity).withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+    return single.join(chosen, keys, "left_semi").select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
