@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelrank.llm.tasks import Columns, map_batches
-from panelrank.operators.joins import join_lookup
+from panelrank.operators.joins import join_salted
 from panelrank.sources.workspace import materialize
 
 EDGE_FIELDS = "node bigint, parent bigint"
@@ -45,8 +45,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         edges = materialize(map_batches(edges.hint("rebalance", "parent"), _contract, EDGE_FIELDS))
         roots = materialize(edges.groupBy("node").agg(F.min("parent").alias("root")))
-        hops = join_lookup(edges, roots, ["node"], "inner")
-        hops = join_lookup(hops, roots.toDF("parent", "above"), ["parent"], probe=edges)
+        # Contraction leaves a node one parent per task, but a parent may have any number of nodes.
+        hops = join_salted(edges.join(roots, "node"), roots.toDF("parent", "above"), ["parent"], probe=edges)
         if not hops.where("parent != root OR above IS NOT NULL").count():
             return roots
         edges = hops.selectExpr("if(parent = root, node, root) AS node", "coalesce(above, parent) AS parent")

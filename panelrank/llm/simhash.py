@@ -24,7 +24,7 @@ from panelrank.llm.components import EDGE_FIELDS, connected_components, stars
 from panelrank.llm.corpus import read_documents
 from panelrank.llm.tasks import Columns, keep, map_batches, text_function, tidying, whole_groups
 from panelrank.llm.words import HASH_SEED, Words
-from panelrank.operators.joins import join_lookup
+from panelrank.operators.joins import join_lookup, join_salted
 from panelrank.sources.workspace import materialize
 
 N_BYTES = 8
@@ -66,11 +66,11 @@ def near_duplicate_groups(
             partial(_verified_links, max_distance=max_distance),
             EDGE_FIELDS,
         )
-        rooted = join_lookup(distinct, connected_components(links).toDF("fingerprint", "root"), ["fingerprint"])
+        rooted = distinct.join(connected_components(links).toDF("fingerprint", "root"), "fingerprint", "left")
         members = materialize(rooted.selectExpr("fingerprint", "doc_id", "coalesce(root, fingerprint) AS group_key"))
         firsts = members.groupBy("group_key").agg(F.min("doc_id").alias("component_id"))
-        groups = keep(join_lookup(members.drop("doc_id"), firsts, ["group_key"]))
-    return join_lookup(rows, groups, ["fingerprint"]).select(*rows.columns, "group_key", "component_id")
+        groups = keep(join_salted(members.drop("doc_id"), firsts, ["group_key"]))
+    return join_salted(rows, groups, ["fingerprint"]).select(*rows.columns, "group_key", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
