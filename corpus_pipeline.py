@@ -5,6 +5,8 @@ documents the two filters learn from. Stages before the last return the columns
 empty tables, further columns and texts of any length.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from panelrank.llm import languages, packing, simhash, substrings, toxicity
 from panelrank.llm.corpus import read_documents
 from panelrank.llm.tasks import keep, tidying
 from panelrank.llm.vocabularies import tokenizer_file
+from panelrank.session import build_session
 from panelrank.sources.workspace import materialize
 
 
@@ -57,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = materialize(stage(spark, docs, sf_dir))
         return keep(pack(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and store it as training sequences.")
+    parser.add_argument("corpus_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="new folder for the sequences")
+    arguments = parser.parse_args()
+    with build_session() as spark:
+        packing.assemble_sequences(run(spark, arguments.corpus_dir)).write.parquet(arguments.output_dir)
+
+
+if __name__ == "__main__":
+    main()
