@@ -39,7 +39,6 @@ _FIELDS = "score double, toxic_spans array<struct<start: int, end: int, probabil
 _MIN_ODDS_RATIO = 8.0
 _MIN_TOXIC_TEXTS = 3
 _MAX_VOTES_PER_TEXT = 6
-_FALSE_CUE_CHANCE = 0.1
 
 _MOST_CERTAIN = 0.9999
 _RIDGE = 0.1
@@ -191,7 +190,8 @@ def label_tokens(tokens: Tokens, is_toxic: np.ndarray) -> np.ndarray:
         surprise = n_all * (rate * np.log(rate / share) + (1 - rate) * np.log((1 - rate) / (1 - share)))
         n_rivals = len(n_all) - np.searchsorted(np.sort(n_all), n_all)
         is_strong = (rate * (1 - share) >= _MIN_ODDS_RATIO * share * (1 - rate)) & (n_toxic_texts >= _MIN_TOXIC_TEXTS)
-        is_cue |= (is_strong & (surprise >= np.log(n_rivals / _FALSE_CUE_CHANCE)))[features]
+        # The more toxic texts there are, the more evidence a true cue has, and the less risk of a false one is taken.
+        is_cue |= (is_strong & (surprise >= np.log(n_rivals * (is_toxic.sum() + 1))))[features]
     return is_cue[tokens.codes] & is_toxic[tokens.words.text_numbers]
 
 
