@@ -2,12 +2,12 @@
 
 from itertools import combinations
 
-from panelrank.functions.labels import GRADED, GRADES, ORDINAL, OUTCOMES, STRICT
+from panelrank.functions.labels import GRADES, OUTCOMES
 from panelrank.functions.sql import listed
 from panelrank.plans.search import baselines, columns, exploration
 from panelrank.sources import schemas
 
-_LABEL = f"{GRADED.of()} AS label"
+_LABEL = "if(booking_bool = 1, 5, (click_bool = 1)::INT) AS label"
 _TRAIN = f"(SELECT DISTINCT *, {_LABEL} FROM search_train)"
 _TEST = "(SELECT DISTINCT * FROM search_test)"
 
@@ -158,7 +158,8 @@ PARTY_SHARES = f"""
 
 CLASS_BALANCE = f"""
     SELECT DISTINCT click_bool, booking_bool, count(*) OVER outcome AS n_rows, n_rows / count(*) OVER () AS row_share,
-           {_LABEL}, {ORDINAL.of()} AS ordinal_label, {STRICT.of()} AS strict_label,
+           {_LABEL}, if(booking_bool = 1, 2, (click_bool = 1)::INT) AS ordinal_label,
+           if(click_bool = 1, if(booking_bool = 1, 5, 1), 0) AS strict_label,
            booking_bool > click_bool AS is_violation, avg(promotion_flag) OVER outcome AS promotion_rate,
            avg(promotion_flag) OVER (PARTITION BY click_bool) AS promotion_rate_by_click,
            avg(promotion_flag) OVER (PARTITION BY booking_bool) AS promotion_rate_by_booking

@@ -1,4 +1,4 @@
-"""Size limits that choose between equivalent plans. None of them changes a result.
+"""Size limits that shape plans. None of them changes a result beyond the rounding of sums.
 
 Set them like any Spark option, for instance ``--conf spark.panelrank.sliceRows=2000000``.
 """
