@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelrank.functions.sql import array, named
-from panelrank.operators.joins import join_lookup
 from panelrank.operators.skew import spread
 from panelrank.sources.workspace import materialize
 
@@ -70,14 +69,12 @@ def near_fingerprints(rows: DataFrame, radius: int = 3, leading_blocks: int = 3,
     tables = _tables(radius, leading_blocks)
     prefixes = array(f"fingerprint & {_long(leading)}" for leading, _ in tables)
     entries = materialize(distinct).selectExpr("fingerprint", f"posexplode({prefixes}) AS (table, prefix)")
-    bucket = ["table", "prefix"]
+    bucket, cell = ["table", "prefix"], ["table", "prefix", "cell"]
     shared = entries.groupBy(*bucket).count().where("count > 1")
     sizes = materialize(shared.selectExpr(*bucket, f"ceil(count / {cell_size}) AS n_cells"))
-    cells = materialize(
-        join_lookup(entries, sizes, bucket, "inner")
-        .groupBy(*bucket, "n_cells", F.expr("pmod(xxhash64(fingerprint), n_cells) AS cell"))
-        .agg(F.collect_list("fingerprint").alias("members"))
-    )
+    # The shuffle by cell also leaves Spark free to split a hot bucket in the join before it.
+    dealt = spread(entries.join(sizes, bucket).selectExpr("*", "pmod(xxhash64(fingerprint), n_cells) AS cell"), cell)
+    cells = materialize(dealt.groupBy(*cell, "n_cells").agg(F.collect_list("fingerprint").alias("members")))
     others = "explode(sequence(0L, n_cells - 1))"
     tile = [*bucket, "left_cell", "right_cell"]
     left = cells.selectExpr(*bucket, "members AS probes", "cell AS left_cell", f"{others} AS right_cell")
