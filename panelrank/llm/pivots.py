@@ -18,18 +18,20 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelrank.functions.draws import uniform
 from panelrank.llm.arrays import bounded_slices, mix, runs
 from panelrank.llm.components import connected_components, lowest_reachable
 from panelrank.llm.corpus import read_corpus_table
 from panelrank.llm.tasks import Columns, keep, map_batches, tidying, whole_groups
 from panelrank.operators.batches import list_column, list_matrix
-from panelrank.operators.joins import join_lookup
+from panelrank.operators.joins import join_salted
 from panelrank.operators.skew import spread
 from panelrank.sources.workspace import materialize
 
 # The sample that pivots are chosen from, and so their broadcast, has at most this many numbers.
 MAX_SAMPLE_VALUES = 1 << 22
 
+_MIN_PIVOTS = 1024
 _VALUES_AT_ONCE = 1 << 22
 
 
@@ -37,7 +39,7 @@ _VALUES_AT_ONCE = 1 << 22
 class PivotIndex:
     """The shape of the index. All but `tile_rows` trade recall against work."""
 
-    sample_rows: int = 1024
+    sample_rows: int = 32_768
     signature_pivots: int = 16
     posted_pivots: int = 5
     min_shared: int = 7
@@ -85,8 +87,8 @@ def embedding_groups(vectors: DataFrame, min_cosine: float = 0.98, index: PivotI
             )
         )
         firsts = members.groupBy("root").agg(F.min("vec_id").alias("component_id"))
-        groups = keep(join_lookup(members, firsts, ["root"]).select("content", "n_links", "component_id"))
-    return join_lookup(rows.select("vec_id", "content"), groups, ["content"]).selectExpr(
+        groups = keep(join_salted(members, firsts, ["root"]).select("content", "n_links", "component_id"))
+    return join_salted(keep(rows.select("vec_id", "content")), groups, ["content"]).selectExpr(
         "vec_id",
         "coalesce(n_links, 0) AS n_links",
         "coalesce(component_id, vec_id) AS component_id",
@@ -113,10 +115,14 @@ def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _choose_pivots(distinct: DataFrame, min_cosine: float, sample_rows: int) -> Mapping[int, np.ndarray]:
-    """Pivots for each vector length. They keep apart, or a crowd of near copies would order them by its noise."""
-    longest = distinct.agg(F.max(F.size("vector"))).first()[0] or 1
-    n_rows = min(sample_rows, max(MAX_SAMPLE_VALUES // longest, 1))
-    sample = distinct.orderBy("content").limit(n_rows).toArrow()["vector"].combine_chunks()
+    """Pivots for each vector length. They keep apart, or a crowd of near copies would order them by its noise.
+
+    More pivots make signatures dearer and lists shorter. The two costs balance at the cube root of the rows.
+    """
+    n_vectors, longest = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
+    n_rows = min(sample_rows, max(_MIN_PIVOTS, int(8 * math.cbrt(n_vectors))), MAX_SAMPLE_VALUES // (longest or 1))
+    thinned = distinct.where(F.expr(uniform(["content"], "pivot")) * n_vectors < 2 * n_rows)
+    sample = thinned.orderBy("content").limit(n_rows).toArrow()["vector"].combine_chunks()
     max_cosine = math.cos(min(2.5 * math.acos(min_cosine), math.pi / 3))
     pivots = {}
     for _, candidates in _by_length(sample):
@@ -151,10 +157,13 @@ def _tiles(distinct: DataFrame, pivots: Broadcast, index: PivotIndex) -> DataFra
     signed = materialize(distinct.select("node", "scope", "copies", "vector", signature("vector").alias("signature")))
     pairs = [(F.col("signature")[a], F.col("signature")[b]) for a, b in combinations(range(index.posted_pivots), 2)]
     lists = F.array(*[F.struct(F.least(*pair).alias("low"), F.greatest(*pair).alias("high")) for pair in pairs])
-    postings = signed.select("*", F.inline(lists)).withColumn("list", F.xxhash64("scope", "low", "high"))
+    postings = signed.select("node", "scope", F.inline(lists)).withColumn("list", F.xxhash64("scope", "low", "high"))
     sizes = postings.groupBy("list").count().where("count > 1")
     sizes = materialize(sizes.selectExpr("list", f"ceil(count / {index.tile_rows}) AS n_parts"))
-    parts = join_lookup(postings, sizes, ["list"], "inner").selectExpr(
+    shared = join_salted(postings, sizes, ["list"], "inner")
+    by_node = shared.groupBy("node").agg(F.collect_list(F.struct("list", "high", "n_parts")).alias("lists"))
+    members = signed.join(by_node, "node").select(*signed.columns, F.inline("lists"))
+    parts = members.selectExpr(
         "*", "pmod(xxhash64(node), n_parts) AS part", "explode(sequence(0L, n_parts - 1)) AS other_part"
     )
     tiled = parts.selectExpr(
