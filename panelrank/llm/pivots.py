@@ -4,6 +4,10 @@ A vector's signature is the ordered list of its nearest pivots. Near vectors see
 so each vector is posted to the inverted list of every two among its first few pivots. Members of a list whose
 signatures share enough pivots are candidates, and their cosine in double precision decides. A pair is judged in the
 first list that holds it and in no other. Pairs never leave a task: only counts and a spanning forest do.
+
+The vectors within half the linking angle of a pivot are its core. By the triangle inequality they all link with each
+other, so they are counted and not compared. Pivots sit in the middle of the crowds that the sample shows, which makes
+the work for a tight crowd of near copies grow with its size and not with its square.
 """
 
 import math
@@ -22,7 +26,7 @@ from panelrank.functions.draws import uniform
 from panelrank.llm.arrays import bounded_slices, mix, runs
 from panelrank.llm.components import connected_components, lowest_reachable
 from panelrank.llm.corpus import read_corpus_table
-from panelrank.llm.tasks import Columns, keep, map_batches, tidying, whole_groups
+from panelrank.llm.tasks import Columns, keep, map_batches, tidying, whole_groups, with_fields
 from panelrank.operators.batches import list_column, list_matrix
 from panelrank.operators.joins import join_salted
 from panelrank.operators.skew import spread
@@ -33,6 +37,10 @@ MAX_SAMPLE_VALUES = 1 << 22
 
 _MIN_PIVOTS = 1024
 _VALUES_AT_ONCE = 1 << 22
+_NO_CORE = -1
+
+# A core is this much tighter in cosine than it need be, so that rounding cannot admit a pair below the threshold.
+_CORE_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -72,13 +80,10 @@ def embedding_groups(vectors: DataFrame, min_cosine: float = 0.98, index: PivotI
             .withColumn("node", F.monotonically_increasing_id())
         )
         pivots = spark.sparkContext.broadcast(_choose_pivots(distinct, min_cosine, index.sample_rows))
-        found = materialize(
-            map_batches(
-                _tiles(distinct, pivots, index),
-                partial(_verify_tiles, min_cosine=min_cosine, index=index),
-                "node bigint, parent bigint, n_links bigint",
-            )
-        )
+        signed = materialize(_with_signatures(distinct.drop("content", "vec_id"), pivots, min_cosine, index))
+        verify = partial(_verify_tiles, min_cosine=min_cosine, index=index)
+        verified = map_batches(_tiles(signed, index), verify, "node bigint, parent bigint, n_links bigint")
+        found = materialize(verified.unionByName(_core_links(signed)))
         roots = connected_components(found.where("node != parent").select("node", "parent"))
         linked = distinct.drop("vector").join(found.groupBy("node").agg(F.sum("n_links").alias("n")), "node", "left")
         members = materialize(
@@ -125,7 +130,8 @@ def _choose_pivots(distinct: DataFrame, min_cosine: float, sample_rows: int) ->
     sample = thinned.orderBy("content").limit(n_rows).toArrow()["vector"].combine_chunks()
     max_cosine = math.cos(min(2.5 * math.acos(min_cosine), math.pi / 3))
     pivots = {}
-    for _, candidates in _by_length(sample):
+    for _, unit in _by_length(sample):
+        candidates = _crowd_centres(unit, min_cosine)
         is_chosen = np.zeros(len(candidates), bool)
         for number, candidate in enumerate(candidates):
             is_chosen[number] = not np.any(is_chosen[:number] & (candidates[:number] @ candidate > max_cosine))
@@ -133,6 +139,16 @@ def _choose_pivots(distinct: DataFrame, min_cosine: float, sample_rows: int) ->
     return pivots
 
 
+def _crowd_centres(unit: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Each vector moved to the middle of those that it links with. Those with the most links come first."""
+    centres, n_links = unit.copy(), np.empty(len(unit), np.int64)
+    for some in bounded_slices(np.full(len(unit), len(unit)), _VALUES_AT_ONCE):
+        is_link = unit[some] @ unit.T >= min_cosine
+        centres[some] += is_link @ unit
+        n_links[some] = is_link.sum(axis=1)
+    return _unit(centres[np.argsort(-n_links, kind="stable")])
+
+
 def _signatures(unit: np.ndarray, pivots: np.ndarray, size: int) -> np.ndarray:
     """The numbers of each vector's nearest pivots, nearest first. Where they are too few, the same fillers follow."""
     distances = -(unit @ pivots.T)
@@ -142,29 +158,68 @@ def _signatures(unit: np.ndarray, pivots: np.ndarray, size: int) -> np.ndarray:
     return np.take_along_axis(nearest, np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1), axis=1)
 
 
-def _tiles(distinct: DataFrame, pivots: Broadcast, index: PivotIndex) -> DataFrame:
-    """The members of every list, sorted by `tile`. A long list is cut into parts, and a tile holds two of them."""
+def _with_signatures(distinct: DataFrame, pivots: Broadcast, min_cosine: float, index: PivotIndex) -> DataFrame:
+    """Add each vector's `signature`, and as `core` its nearest pivot if it lies in that pivot's core."""
+    core_cosine = math.cos(math.acos(min_cosine) / 2) + _CORE_MARGIN
 
-    @F.arrow_udf("array<int>")
-    def signature(vectors: pa.Array) -> pa.Array:
+    @F.arrow_udf("signature array<int>, core int")
+    def describe(vectors: pa.Array) -> pa.Array:
         signatures = np.empty((len(vectors), index.signature_pivots), np.int32)
+        is_in_core = np.zeros(len(vectors), bool)
         for rows, unit in _by_length(vectors):
             own = pivots.value.get(unit.shape[1], unit[:0])
             for some in bounded_slices(np.full(len(rows), len(own)), _VALUES_AT_ONCE):
                 signatures[rows[some]] = _signatures(unit[some], own, index.signature_pivots)
-        return list_column(signatures)
+            if len(own):
+                is_in_core[rows] = np.einsum("ij,ij->i", unit, own[signatures[rows, 0]]) >= core_cosine
+        cores = np.where(is_in_core, signatures[:, 0], _NO_CORE)
+        return pa.StructArray.from_arrays([list_column(signatures), cores], ["signature", "core"])
+
+    return with_fields(distinct, describe("vector"))
+
+
+def _core_links(signed: DataFrame) -> DataFrame:
+    """Each member of a core, with the core's lowest node as `parent` and the number of its other rows."""
+    keys = ["scope", "core"]
+    members = signed.where(F.col("core") != _NO_CORE).select(*keys, "node", "copies")
+    cores = members.groupBy(*keys).agg(F.min("node").alias("parent"), F.sum("copies").alias("n_rows"))
+    return join_salted(members, cores, keys, "inner").selectExpr("node", "parent", "n_rows - copies AS n_links")
+
+
+def _list_parts(postings: DataFrame, tile_rows: int) -> DataFrame:
+    """Each list that has a pair to compare, with the number of its parts.
+
+    The largest core of a long list is its `inner_core`, and fills `n_inner` parts. The rest fills `n_outer`.
+    """
+    cores = postings.where(F.col("core") != _NO_CORE).groupBy("list", "core").count()
+    largest = cores.groupBy("list").agg(F.max(F.struct("count", "core")).alias("largest"))
+    sizes = postings.groupBy("list").agg(F.count("*").alias("n")).join(largest.hint("shuffle_hash"), "list", "left")
+    return (
+        sizes.where("n > coalesce(largest.count, 1)")
+        .withColumn("apart", F.when(F.col("n") > tile_rows, F.col("largest")))
+        .selectExpr(
+            "list",
+            "apart.core AS inner_core",
+            f"ceil(coalesce(apart.count, 0) / {tile_rows}) AS n_inner",
+            f"ceil((n - coalesce(apart.count, 0)) / {tile_rows}) AS n_outer",
+        )
+    )
+
 
-    signed = materialize(distinct.select("node", "scope", "copies", "vector", signature("vector").alias("signature")))
+def _tiles(signed: DataFrame, index: PivotIndex) -> DataFrame:
+    """The members of every list, sorted by `tile`. A tile holds two parts of a list, but never two inner ones."""
     pairs = [(F.col("signature")[a], F.col("signature")[b]) for a, b in combinations(range(index.posted_pivots), 2)]
     lists = F.array(*[F.struct(F.least(*pair).alias("low"), F.greatest(*pair).alias("high")) for pair in pairs])
-    postings = signed.select("node", "scope", F.inline(lists)).withColumn("list", F.xxhash64("scope", "low", "high"))
-    sizes = postings.groupBy("list").count().where("count > 1")
-    sizes = materialize(sizes.selectExpr("list", f"ceil(count / {index.tile_rows}) AS n_parts"))
-    shared = join_salted(postings, sizes, ["list"], "inner")
-    by_node = shared.groupBy("node").agg(F.collect_list(F.struct("list", "high", "n_parts")).alias("lists"))
+    postings = signed.select("node", "scope", "core", F.inline(lists))
+    postings = postings.select("node", "core", "high", F.xxhash64("scope", "low", "high").alias("list"))
+    sizes = materialize(_list_parts(postings, index.tile_rows))
+    shared = join_salted(postings.drop("core"), sizes, ["list"], "inner")
+    by_node = shared.groupBy("node").agg(F.collect_list(F.struct("high", *sizes.columns)).alias("lists"))
     members = signed.join(by_node, "node").select(*signed.columns, F.inline("lists"))
     parts = members.selectExpr(
-        "*", "pmod(xxhash64(node), n_parts) AS part", "explode(sequence(0L, n_parts - 1)) AS other_part"
+        "*",
+        "if(core = inner_core, n_outer + pmod(xxhash64(node), n_inner), pmod(xxhash64(node), n_outer)) AS part",
+        "explode(sequence(0L, n_outer + if(core = inner_core, 0, n_inner) - 1)) AS other_part",
     )
     tiled = parts.selectExpr(
         "xxhash64(list, least(part, other_part), greatest(part, other_part)) AS tile",
@@ -179,8 +234,8 @@ def _verify_tiles(batches: Iterator[pa.RecordBatch], min_cosine: float, index: P
     for batch in whole_groups(batches, "tile"):
         for rows, unit in _by_length(batch["vector"]):
             members = batch.drop_columns("vector").take(rows)
-            tiles, sides, highs, nodes, copies = (
-                members[name].to_numpy() for name in ("tile", "side", "high", "node", "copies")
+            tiles, sides, highs, nodes, copies, cores = (
+                members[name].to_numpy() for name in ("tile", "side", "high", "node", "copies", "core")
             )
             signatures = list_matrix(members["signature"], index.signature_pivots)
             tiles = mix(tiles, members["scope"].to_numpy())
@@ -188,6 +243,7 @@ def _verify_tiles(batches: Iterator[pa.RecordBatch], min_cosine: float, index: P
             for start, length in zip(*runs(tiles), strict=True):
                 at = slice(start, start + length)
                 is_candidate = _candidates(signatures[at], sides[at], highs[start], index)
+                is_candidate &= (cores[at, None] != cores[at]) | (cores[at] == _NO_CORE)
                 if is_candidate.any():
                     is_link = is_candidate & (unit[at] @ unit[at].T >= min_cosine)
                     n_links[at] = (is_link | is_link.T) @ copies[at]

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from panelrank.llm import pivots
 from panelrank.llm.pivots import PivotIndex, embedding_groups
 from tests.llm.support import documents, groups_of, in_order, rows_of
 
@@ -30,9 +31,11 @@ def test_recall_just_above_the_threshold_and_no_link_below_it(spark, width):
     assert (n_links[:1000] == n_links[1000:]).all()
 
 
-def test_a_crowd_in_small_tiles_equals_all_pairs(spark):
+@pytest.mark.parametrize("cosines", [[0.991] * 3, [0.999, 0.995, 0.986]], ids=["loose", "core and fringe"])
+def test_a_crowd_in_small_tiles_equals_all_pairs(spark, cosines):
     rng = np.random.default_rng(0)
-    crowd = turned(rng, np.tile(rng.normal(size=32), (150, 1)), 0.991)
+    centres = np.tile(rng.normal(size=32), (50, 1))
+    crowd = np.vstack([turned(rng, centres, cosine) for cosine in cosines])
     vectors = rng.permutation(np.vstack([crowd, crowd[:20], np.tile(crowd[0], (60, 1)), rng.normal(size=(20, 32))]))
     labels = rng.choice(["a", "b"], len(vectors), p=[0.8, 0.2])
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -45,6 +48,22 @@ def test_a_crowd_in_small_tiles_equals_all_pairs(spark):
     )
 
 
+def test_a_tight_crowd_is_linked_without_meeting_in_tiles(spark, monkeypatch):
+    rng, index, n_tiled = np.random.default_rng(1), PivotIndex(tile_rows=50), []
+    vectors = np.vstack([turned(rng, np.tile(rng.normal(size=32), (3000, 1)), 0.997), rng.normal(size=(500, 32))])
+
+    def counted_tiles(*arguments, tiles=pivots._tiles):
+        n_tiled.append(tiles(*arguments).count())
+        return tiles(*arguments)
+
+    monkeypatch.setattr(pivots, "_tiles", counted_tiles)
+    table = documents(spark, [(number, vector, "a") for number, vector in enumerate(vectors.tolist())], SCHEMA)
+    assert rows_of(embedding_groups(table, index=index), "vec_id", "n_links", "component_id") == in_order(
+        (number, 2999, 0) if number < 3000 else (number, 0, number) for number in range(len(vectors))
+    )
+    assert n_tiled[0] <= len(vectors) * math.comb(index.posted_pivots, 2)
+
+
 def test_odd_rows(spark):
     lonely = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2 + [[1.0, 2.0, 0.0], [-1.0, -2.0]]
     rows = [(number, vector, "a") for number, vector in enumerate(lonely)]
