@@ -134,7 +134,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     with build_session(arguments.master, dict(option.split("=", 1) for option in arguments.conf)) as spark:
         try:
             result = run(spark, arguments)
-        except (FileNotFoundError, ValueError) as error:
+        except (FileExistsError, FileNotFoundError, ValueError) as error:
             parser.exit(1, f"panelrank: {error}\n")
         if isinstance(result, DataFrame):
             result.show(10)

@@ -14,7 +14,7 @@ from panelrank.operators.skew import use_all_cores
 from panelrank.session import map_concurrently
 from panelrank.sources import files
 from panelrank.sources.logs import load_lines
-from panelrank.sources.tables import Source, read_table, read_tables, write_table
+from panelrank.sources.tables import Source, folder_writer, read_table, read_tables, write_table
 from panelrank.sources.workspace import materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
@@ -89,7 +89,8 @@ def run_encoding(
         table = materialize(
             encoded.selectExpr(f"'{source}' AS source_name", "line_no", "label", f"{text} AS encoded_text")
         )
-        table.orderBy("line_no").select("encoded_text").write.mode("overwrite").text(files.child(output_dir, source))
+        path = files.child(output_dir, source)
+        folder_writer(table.orderBy("line_no").select("encoded_text"), path).text(path)
         return table, lines[source].count() - table.count()
 
     tables, n_ignored = zip(*map_concurrently(spark, encode, lines))

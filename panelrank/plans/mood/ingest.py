@@ -41,7 +41,7 @@ class MoodStore:
 
     The log is stored twice, to be looked up by row number and by day. In the second form, a row that an upload
     moved elsewhere stays behind with a null ``uploaded``. A version counts once all three tables have it, so a
-    stopped run leaves the previous state in force.
+    stopped run leaves the previous state in force until the next merge finishes its work.
     """
 
     def __init__(self, spark: SparkSession, store_dir: str):
@@ -73,9 +73,9 @@ class MoodStore:
 
     def merge(self, lines: Source) -> None:
         """Upsert each row number's last valid line, and recount the days that gain or lose a row."""
-        version = self.version()
-        if version < 0:
+        if self.version() < 0:
             raise files.MissingStateError(f"{self.store_dir} holds no phone log yet. Initialize it first.")
+        version = self._finish_stopped_merge()
         lines = use_all_cores(load_lines(self.spark, lines), "line_no")
         valid = parse_lines(lines, MOOD_CSV).drop("line_text", "line_status")
         upload = keep_last(materialize(valid).dropna(subset="row_no"), ["row_no"], ["line_no"])
@@ -84,7 +84,20 @@ class MoodStore:
         if upload.subtract(replaced).isEmpty():
             logger.info("The upload changes nothing.")
             return
+        # The log comes first, because the other two tables can be made from it after a stop.
+        self._log.upsert(upload, version + 1)
+        self._recount(version, upload, replaced)
+
+    def _finish_stopped_merge(self) -> int:
+        """Bring the days and totals up to the log, and return the version that all three then have."""
+        version = self.version()
+        if self._log.latest_version() == version:
+            return version
+        upload = materialize(self._log.read(version + 1).where("uploaded").subtract(self._log.read(version)))
+        self._recount(version, upload, self._log.read(version, only=upload))
+        return version + 1
 
+    def _recount(self, version: int, upload: DataFrame, replaced: DataFrame) -> None:
         arrived = _dated(upload)
         vacated = _dated(replaced).select(*self._days.keys).join(arrived, self._days.keys, "left_anti")
         moves = materialize(union_all([arrived, vacated]))
@@ -94,7 +107,8 @@ class MoodStore:
 
     def _store(self, version: int, rows: DataFrame, days: DataFrame, totals: DataFrame) -> None:
         changes = [(self._log, rows), (self._days, days), (self._totals, totals)]
-        map_concurrently(self.spark, lambda change: change[0].upsert(change[1], version), changes)
+        missing = [change for change in changes if change[0].latest_version() < version]
+        map_concurrently(self.spark, lambda change: change[0].upsert(change[1], version), missing)
 
 
 def run_csv_ingest(spark: SparkSession, lines: Source, output_dir: str) -> Ingested:

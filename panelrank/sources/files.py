@@ -6,6 +6,11 @@ from importlib import resources
 
 from pyspark.sql import SparkSession
 
+# All that a Spark write leaves in its folder if it is stopped before its commit.
+_UNCOMMITTED = "_temporary"
+
+_own_folders: set[tuple[str, str]] = set()
+
 
 class MissingStateError(FileNotFoundError):
     """A job needs something that an earlier job should have stored."""
@@ -63,6 +68,23 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def is_own(spark: SparkSession, path: str) -> bool:
+    """Whether a folder was new when this application claimed it."""
+    return (spark.sparkContext.applicationId, str(path)) in _own_folders
+
+
+def claim_folder(spark: SparkSession, path: str) -> bool:
+    """Claim a folder for output, and tell whether the write may replace it: only if this application made it.
+
+    A folder that was there before can be filled if it holds no output yet. Any other is refused.
+    """
+    if not exists(spark, path):
+        _own_folders.add((spark.sparkContext.applicationId, str(path)))
+    elif not is_own(spark, path) and set(list_names(spark, path)) - {_UNCOMMITTED}:
+        raise FileExistsError(f"{path} holds files that this run did not write. Delete it or choose another folder.")
+    return is_own(spark, path)
+
+
 def create_transient_folder(spark: SparkSession, path: str) -> None:
     """Make a new folder that lasts until the application ends. An existing path is refused."""
     system, location = locate(spark, path)

@@ -21,8 +21,8 @@ _PART = "key_part"
 class KeyedTable:
     """A table with one row per key, stored as folders ``version=0``, ``version=1`` and so on.
 
-    A version holds only the rows that it changes, so an upsert costs what it changes, and writing a version again
-    does no harm. Versions are cut into parts by a hash of `lookup_keys`, which default to all keys, so a look-up
+    A version holds only the rows that it changes, so an upsert costs what it changes, and an earlier run's version
+    is never replaced. Versions are cut into parts by a hash of `lookup_keys`, which default to all keys, so a look-up
     reads only the parts of its keys. Every `snapshot_every`-th version holds all rows, which bounds what a reader
     has to merge.
 

@@ -1,9 +1,10 @@
 """Typed tables in and out."""
 
+import secrets
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructType
 
@@ -15,6 +16,7 @@ Source = DataFrame | str
 
 # Jobs tell finished output by its marker file, also on clusters that turn markers off.
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_ATTEMPT = "mapreduce.job.application.attempt.id"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,9 +68,18 @@ def local_table(spark: SparkSession, records: Iterable[Sequence], schema: str |
     return spark.createDataFrame(pa.Table.from_pylist(content, to_arrow_schema(struct)), struct)
 
 
+def folder_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer for one output folder. It replaces what this application wrote there, and refuses any other output."""
+    writer = rows.write.options(**_MARK_SUCCESS)
+    if files.claim_folder(rows.sparkSession, path):
+        return writer.mode("overwrite")
+    # Under an attempt number of its own, the write does not commit the finished tasks of a stopped one.
+    return writer.mode("append").option(_ATTEMPT, 1 + secrets.randbits(30))
+
+
 def write_table(rows: DataFrame, path: str, compression: str = "snappy", partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a Parquet table in place of an earlier run's, and return a scan of what was written."""
-    rows.write.options(**_MARK_SUCCESS).parquet(path, "overwrite", list(partition_by) or None, compression)
+    """Write a Parquet table through `folder_writer`, and return a scan of what was written."""
+    folder_writer(rows, path).parquet(path, partitionBy=list(partition_by) or None, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -87,6 +98,6 @@ def read_stored(spark: SparkSession, path: str, made_by: str, schema: str | None
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Write CSV files with a header in place of an earlier run's, and return a scan of them."""
-    rows.write.options(**_MARK_SUCCESS).csv(path, mode="overwrite", header=True)
+    """Write CSV files with a header through `folder_writer`, and return a scan of them."""
+    folder_writer(rows, path).csv(path, header=True)
     return rows.sparkSession.read.csv(path, schema=rows.schema, header=True)

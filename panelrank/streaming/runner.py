@@ -95,11 +95,14 @@ def upsert_stream(
     """Upsert each batch as the table version of its own number, and return the table.
 
     `merge` makes the changed rows from a batch and the number of the version before it. A batch that
-    is repeated after a stop sees that same version and overwrites its own, so nothing counts twice.
+    is repeated after a stop keeps its version if that is complete, so nothing counts twice.
     """
 
     def write(batch: DataFrame, number: int) -> None:
-        if merge is None:
+        if number == table.latest_version():
+            # The stream commits its state only when the batch is read to its end.
+            batch.write.format("noop").mode("append").save()
+        elif merge is None:
             table.upsert(batch, number)
         else:
             with cached(batch), dropping_intermediates():

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import SparkSession
 
+from panelrank.sources import files
 from tests import made_up_tables
 
 
@@ -24,6 +25,12 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def restarted(monkeypatch):
+    """Every output counts as an earlier application's once it is written, as it does after a real stop."""
+    monkeypatch.setattr(files, "is_own", lambda spark, path: False)
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     """Small tables with hot keys, copies, nulls, ties and broken lines."""

@@ -45,7 +45,9 @@ def test_ingest_stores_accepted_rows_and_quarantine(spark, odd_dir, tmp_path):
     assert records(result.quarantine) == records(read_table(spark, odd_dir, "mood_csv_lines").join(rejected, "line_no"))
 
 
-def test_merge_survives_a_stop_and_a_repeat(spark, odd_dir, tmp_path):
+@pytest.mark.usefixtures("restarted")
+@pytest.mark.parametrize("unwritten", ["log", "daily_totals"])
+def test_merge_survives_a_stop_and_a_repeat(spark, odd_dir, tmp_path, unwritten):
     log, lines = read_tables(spark, odd_dir, "mood_log", "mood_csv_lines")
     store = ingest.MoodStore(spark, str(tmp_path))
     with pytest.raises(MissingStateError):
@@ -54,7 +56,7 @@ def test_merge_survives_a_stop_and_a_repeat(spark, odd_dir, tmp_path):
     before, upsert = records(store.daily_totals()), KeyedTable.upsert
 
     def stop_between_the_tables(table, changes, version):
-        if table.keys == ["row_no"]:
+        if table.path.endswith(unwritten):
             raise InterruptedError
         upsert(table, changes, version)
 

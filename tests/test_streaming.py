@@ -55,6 +55,7 @@ def test_replayed_tables(spark, request, tables, query):
         pytest.param(frequent_tokens, "ad_train_lines", sql.AD_TOKEN_COUNTS, id="tokens"),
     ],
 )
+@pytest.mark.usefixtures("restarted")
 def test_a_stop_between_writing_and_committing_counts_nothing_twice(
     spark, odd_dir, tmp_path, job, table_name, statement
 ):
@@ -78,6 +79,7 @@ def test_a_stop_between_writing_and_committing_counts_nothing_twice(
     assert_matches_sql(run(), statement, odd_dir)
 
 
+@pytest.mark.usefixtures("restarted")
 def test_cleaning_needs_statistics_and_continues_after_a_restart(spark, odd_dir, tmp_path):
     def run():
         arrivals = read_arrivals(spark, str(tmp_path / "inbox"), "search_test")
