@@ -10,7 +10,7 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,16 +88,16 @@ def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return dict(sorted(queries.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """One subcommand for every job, stream and query."""
     parser = argparse.ArgumentParser(prog="panelrank", description=__doc__)
     parser.add_argument("--master", help="Spark master, such as local[8]; leave out under spark-submit")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark option")
     kinds = parser.add_subparsers(dest="kind", required=True)
 
-    jobs = kinds.add_parser("job", help="run a batch job").add_subparsers(required=True, metavar="NAME")
-    for name, function in JOBS.items():
-        _add_command(jobs, name, function)
+    batch = kinds.add_parser("job", help="run a batch job").add_subparsers(required=True, metavar="NAME")
+    for name, function in jobs.items():
+        _add_command(batch, name, function)
 
     streams = kinds.add_parser("stream", help="keep a table current").add_subparsers(required=True, metavar="NAME")
     for name, (function, table_name) in STREAMS.items():
@@ -125,9 +125,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> object:
     return result
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one command in a session of its own and show the first rows of its result."""
-    parser = build_parser()
+    parser = build_parser(jobs)
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("panelrank").setLevel(logging.INFO)
