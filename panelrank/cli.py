@@ -23,7 +23,7 @@ from panelrank.plans.ratings import neural, split
 from panelrank.plans.search import chain, classifiers, cleaning, features, ids, matrices, networks, results, submissions
 from panelrank.session import build_session
 from panelrank.sources import files
-from panelrank.sources.tables import write_table
+from panelrank.sources.tables import list_versions, write_table
 from panelrank.streaming import adverts, mood, search
 from panelrank.streaming.runner import FILES_PER_BATCH, read_arrivals
 
@@ -64,6 +64,7 @@ JOBS = {
     "rating-factors": neural.run_factorization,
     "rating-fusion": neural.run_fusion,
     "rating-score-checkpoint": neural.run_checkpoint_scoring,
+    "output-versions": list_versions,
 }
 
 # Each streaming job with the table whose schema its arriving files have.
@@ -137,7 +138,7 @@ def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS)
         except (FileExistsError, FileNotFoundError, ValueError) as error:
             parser.exit(1, f"panelrank: {error}\n")
         if isinstance(result, DataFrame):
-            result.show(10)
+            result.show(truncate=100)
 
 
 def _options(function: Callable) -> list[inspect.Parameter]:

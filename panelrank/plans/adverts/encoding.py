@@ -12,9 +12,9 @@ from panelrank.operators.profiling import approx_quantiles
 from panelrank.operators.reshape import stack_columns
 from panelrank.operators.skew import use_all_cores
 from panelrank.session import map_concurrently
-from panelrank.sources import files
+from panelrank.sources import files, outputs
 from panelrank.sources.logs import load_lines
-from panelrank.sources.tables import Source, folder_writer, read_table, read_tables, write_table
+from panelrank.sources.tables import Source, read_table, read_tables, write_table
 from panelrank.sources.workspace import materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
@@ -89,8 +89,8 @@ def run_encoding(
         table = materialize(
             encoded.selectExpr(f"'{source}' AS source_name", "line_no", "label", f"{text} AS encoded_text")
         )
-        path = files.child(output_dir, source)
-        folder_writer(table.orderBy("line_no").select("encoded_text"), path).text(path)
+        with outputs.publishing(spark, files.child(output_dir, source)) as folder:
+            table.orderBy("line_no").select("encoded_text").write.text(folder)
         return table, lines[source].count() - table.count()
 
     tables, n_ignored = zip(*map_concurrently(spark, encode, lines))

@@ -14,7 +14,7 @@ from panelrank.plans.search.columns import CLIPPED_COLUMNS, COUNTRY_PAIR, KEYS,
 from panelrank.plans.search.results import distinct_results
 from panelrank.session import run_concurrently
 from panelrank.sources import files
-from panelrank.sources.tables import Source, as_table, read_stored, read_table, write_csv, write_table
+from panelrank.sources.tables import Source, as_table, read_table, write_csv, write_parquet
 from panelrank.sources.workspace import dropping_intermediates, materialize, scratch_folder
 
 DISTANCE, LOCATION_SCORE, COUNTRY = "orig_destination_distance", "prop_location_score2", "prop_country_id"
@@ -54,14 +54,14 @@ class CleaningState:
         folder = files.child(state_dir, f"{_FIT_PREFIX}{number}")
 
         def store(name: str, table: DataFrame, fallback_of: Callable) -> tuple[DataFrame, float | None]:
-            stored = write_table(table, files.child(folder, name))
+            stored = write_parquet(table, files.child(folder, name))
             return stored, fallback_of(stored).first().fill
 
         def fit_bounds() -> ClipBounds:
             bounds = imputation.fit_clip_bounds(results, CLIPPED_COLUMNS)
             if with_prices:
                 prices = imputation.clip_columns(results, bounds).select(*PRICE_COLUMNS)
-                write_table(prices, files.child(folder, "price_history"))
+                write_parquet(prices, files.child(folder, "price_history"))
             return bounds
 
         (pairs, distance), (quartiles, score), bounds = run_concurrently(
@@ -88,8 +88,10 @@ class CleaningState:
 
     def price_history(self) -> DataFrame:
         """The clipped prices of the log that this state was fitted on."""
-        path = files.child(self.folder, "price_history")
-        return read_stored(self.pair_medians.sparkSession, path, "the training feature job", _HISTORY_SCHEMA)
+        spark, path = self.pair_medians.sparkSession, files.child(self.folder, "price_history")
+        if not files.exists(spark, path):
+            raise files.MissingStateError(f"{self.folder} holds no price history. Run the training feature job first.")
+        return spark.read.schema(_HISTORY_SCHEMA).parquet(path)
 
     def apply(self, results: DataFrame) -> DataFrame:
         """Fill missing review scores, location scores and distances, and clip price, stay and window."""

@@ -56,6 +56,12 @@ def list_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     return sorted(int(suffix) for suffix in suffixes if suffix.isdigit())
 
 
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths that match a pattern."""
+    system, location = locate(spark, pattern)
+    return [match.getPath().toString() for match in system.globStatus(location) or []]
+
+
 def first_data_file(spark: SparkSession, path: str) -> str | None:
     """The name of one data file at or below a path, which may be a glob pattern."""
     system, location = locate(spark, path)

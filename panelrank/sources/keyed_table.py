@@ -10,7 +10,7 @@ from panelrank.operators.cleaning import keep_last
 from panelrank.operators.joins import join_lookup
 from panelrank.settings import KEYED_TABLE_PARTS
 from panelrank.sources import files
-from panelrank.sources.tables import local_table, write_table
+from panelrank.sources.tables import local_table, write_parquet
 from panelrank.sources.workspace import dropping_intermediates, materialize
 
 _VERSION_PREFIX = "version="
@@ -92,7 +92,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, version: int) -> None:
         gathered = rows.withColumn(_PART, self._part()).hint("rebalance", _PART)
-        write_table(gathered, self._folder(version), partition_by=[_PART])
+        write_parquet(gathered, self._folder(version), partition_by=[_PART])
 
     def _scan(self, first: int, last: int, parts: Sequence[int] | None = None) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, version long, {_PART} int").option("basePath", self.path)

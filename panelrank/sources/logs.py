@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from panelrank.operators.ordering import with_row_number
 from panelrank.operators.skew import use_all_cores
 from panelrank.session import run_concurrently
-from panelrank.sources import files, schemas
+from panelrank.sources import files, outputs, schemas
 from panelrank.sources.delimited import LineFormat, parse_lines
 from panelrank.sources.tables import Source, as_table, conform, is_text, write_table
 from panelrank.sources.workspace import materialize
@@ -35,7 +35,7 @@ def load_log(spark: SparkSession, source: Source, layout: LineFormat, columns: S
     schema = StructType([layout.schema[name] for name in columns or layout.schema.names])
     if not is_text(spark, source):
         return conform(as_table(spark, source), schema)
-    lines = spark.read.text(str(source)).selectExpr("value AS line_text")
+    lines = spark.read.text(outputs.resolve(spark, source)).selectExpr("value AS line_text")
     parsed = materialize(parse_lines(lines, layout).select("line_status", *schema.names))
     rejected = parsed.where("line_status = 'rejected'").count()
     if rejected:
@@ -47,7 +47,7 @@ def load_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Raw lines as (line_no, line_text). Lines of text files are numbered from 1, file by file."""
     if not is_text(spark, source):
         return conform(as_table(spark, source), schemas.RAW_LINES)
-    placed = spark.read.text(str(source)).selectExpr(
+    placed = spark.read.text(outputs.resolve(spark, source)).selectExpr(
         "value AS line_text",
         "_metadata.file_path AS file_path",
         "_metadata.file_block_start AS block_start",

@@ -2,6 +2,7 @@
 
 import secrets
 from collections.abc import Iterable, Sequence
+from contextlib import ExitStack
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructType
 
 from panelrank.session import map_concurrently
-from panelrank.sources import files, schemas
+from panelrank.sources import files, outputs, schemas
 
 # What a job accepts as input: a DataFrame, or the path of a Parquet table or of delimited text files.
 Source = DataFrame | str
@@ -29,15 +30,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def as_table(spark: SparkSession, source: Source) -> DataFrame:
-    """A DataFrame as it is, or the Parquet table at a path or glob pattern."""
-    return source if isinstance(source, DataFrame) else spark.read.parquet(str(source))
+    """A DataFrame as it is, or the Parquet table at a path or glob pattern. An output gives its current version."""
+    return source if isinstance(source, DataFrame) else spark.read.parquet(*outputs.resolve(spark, source))
 
 
 def is_text(spark: SparkSession, source: Source) -> bool:
     """Whether a source is a path to anything other than Parquet files."""
     if isinstance(source, DataFrame):
         return False
-    name = files.first_data_file(spark, source)
+    name = next(filter(None, (files.first_data_file(spark, path) for path in outputs.resolve(spark, source))), None)
     if name is None:
         raise FileNotFoundError(f"There are no data files at {source}.")
     return not name.endswith(".parquet")
@@ -68,36 +69,53 @@ def local_table(spark: SparkSession, records: Iterable[Sequence], schema: str |
     return spark.createDataFrame(pa.Table.from_pylist(content, to_arrow_schema(struct)), struct)
 
 
-def folder_writer(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer for one output folder. It replaces what this application wrote there, and refuses any other output."""
+def write_parquet(
+    rows: DataFrame, folder: str, compression: str = "snappy", partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Write Parquet files into a folder that is new or this application's own, and return a scan of them."""
     writer = rows.write.options(**_MARK_SUCCESS)
-    if files.claim_folder(rows.sparkSession, path):
-        return writer.mode("overwrite")
-    # Under an attempt number of its own, the write does not commit the finished tasks of a stopped one.
-    return writer.mode("append").option(_ATTEMPT, 1 + secrets.randbits(30))
+    if files.claim_folder(rows.sparkSession, folder):
+        writer.mode("overwrite")
+    else:
+        # Under an attempt number of its own, the write does not commit the finished tasks of a stopped one.
+        writer.mode("append").option(_ATTEMPT, 1 + secrets.randbits(30))
+    writer.parquet(folder, partitionBy=list(partition_by) or None, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def write_table(rows: DataFrame, path: str, compression: str = "snappy", partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a Parquet table through `folder_writer`, and return a scan of what was written."""
-    folder_writer(rows, path).parquet(path, partitionBy=list(partition_by) or None, compression=compression)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def write_table(rows: DataFrame, path: str, compression: str = "snappy") -> DataFrame:
+    """Make a Parquet table the output at a path, in place of any earlier run's, and return a scan of it."""
+    with outputs.publishing(rows.sparkSession, path) as folder:
+        return write_parquet(rows, folder, compression)
 
 
 def write_splits(rows: DataFrame, folder: str, splits: Sequence[str]) -> DataFrame:
-    """Write one table per ``split_name`` below a folder, and return a scan of them all."""
-    spark, paths = rows.sparkSession, {name: files.child(folder, name) for name in splits}
-    map_concurrently(spark, lambda name: write_table(rows.where(rows.split_name == name), paths[name]), splits)
+    """Write one table per ``split_name`` below a folder, and return a scan of them all.
+
+    No split replaces its earlier version before all of them are written.
+    """
+    spark = rows.sparkSession
+    with ExitStack() as stack:
+        paths = {name: stack.enter_context(outputs.publishing(spark, files.child(folder, name))) for name in splits}
+        map_concurrently(spark, lambda name: write_parquet(rows.where(rows.split_name == name), paths[name]), splits)
     return spark.read.schema(rows.schema).parquet(*paths.values())
 
 
-def read_stored(spark: SparkSession, path: str, made_by: str, schema: str | None = None) -> DataFrame:
+def read_stored(spark: SparkSession, path: str, made_by: str) -> DataFrame:
     """Read a table that an earlier job stored, or say which job has to run first."""
-    if not files.is_complete(spark, path):
+    folder = outputs.current(spark, path)
+    if folder is None:
         raise files.MissingStateError(f"Nothing complete is stored at {path}. Run {made_by} first.")
-    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    return spark.read.parquet(folder)
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Write CSV files with a header through `folder_writer`, and return a scan of them."""
-    folder_writer(rows, path).csv(path, header=True)
-    return rows.sparkSession.read.csv(path, schema=rows.schema, header=True)
+    """Make CSV files with a header the output at a path, in place of any earlier run's, and return a scan of them."""
+    with outputs.publishing(rows.sparkSession, path) as folder:
+        rows.write.csv(folder, header=True)
+    return rows.sparkSession.read.csv(folder, schema=rows.schema, header=True)
+
+
+def list_versions(spark: SparkSession, path: str) -> DataFrame:
+    """List the folders of an output's versions: the current one, superseded ones, and those of stopped runs."""
+    return local_table(spark, outputs.versions(spark, path).items(), "folder string, state string")

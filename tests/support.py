@@ -37,9 +37,14 @@ def frame(rows: DataFrame) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 
 
-def read_lines(folder: str | Path) -> list[str]:
+def current_version(output: str | Path) -> Path:
+    """The folder that an output's manifest names last, found the way a reader without the library would."""
+    return Path(output) / max((Path(output) / "_manifest").glob("[0-9]*")).name.partition(".")[2]
+
+
+def read_lines(output: str | Path) -> list[str]:
     """The lines of all part files, in the order of the files' names."""
-    return [line for part in sorted(Path(folder).glob("part-*")) for line in part.read_text().splitlines()]
+    return [line for part in sorted(current_version(output).glob("part-*")) for line in part.read_text().splitlines()]
 
 
 def modified_times(folder: str | Path) -> dict[Path, int]:

@@ -4,6 +4,7 @@ import pytest
 
 from panelrank import cli
 from panelrank.plans.mood import sql
+from panelrank.sources.tables import as_table
 from tests.support import assert_matches_sql
 
 
@@ -35,7 +36,7 @@ def test_job_options_take_paths_and_json(spark, odd_dir, tmp_path):
 
 def test_query_output_is_stored(spark, odd_dir, tmp_path):
     run(spark, "query", "mood_weekly_counts", "--data-dir", odd_dir, "--output-dir", tmp_path)
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "mood_weekly_counts")), sql.WEEKLY_COUNTS, odd_dir)
+    assert_matches_sql(as_table(spark, tmp_path / "mood_weekly_counts"), sql.WEEKLY_COUNTS, odd_dir)
 
 
 def test_stream_reads_its_inbox(spark, odd_dir, tmp_path):

@@ -12,7 +12,7 @@ from panelrank.plans.mood.columns import LOOKBACK_FEATURES
 from panelrank.sources.files import MissingStateError
 from panelrank.sources.keyed_table import KeyedTable
 from panelrank.sources.score_log import read_scores
-from panelrank.sources.tables import read_table, read_tables
+from panelrank.sources.tables import as_table, read_table, read_tables
 from tests import made_up_tables
 from tests.support import assert_matches_sql, frame, modified_times, records, run_sql, sample_dir
 
@@ -40,7 +40,7 @@ def test_ingest_stores_accepted_rows_and_quarantine(spark, odd_dir, tmp_path):
     for _ in range(2):
         result = ingest.run_csv_ingest(spark, read_table(spark, odd_dir, "mood_csv_lines"), str(tmp_path))
     ok = result.lines.where("line_status = 'ok'").drop("line_no", "line_status")
-    assert records(spark.read.parquet(str(tmp_path / "accepted"))) == records(ok)
+    assert records(as_table(spark, tmp_path / "accepted")) == records(ok)
     rejected = result.lines.where("line_status = 'rejected'").select("line_no")
     assert records(result.quarantine) == records(read_table(spark, odd_dir, "mood_csv_lines").join(rejected, "line_no"))
 
@@ -94,7 +94,7 @@ def test_model_matrix_scales_by_training_rows(spark, stored_panel, tmp_path):
     (tmp_path / "features.txt").write_text("mood_mean \n\n sat\n")
     matrix = frame(lookback.run_model_matrix(spark, stored_panel, str(tmp_path), str(tmp_path / "features.txt")))
     raw = frame(
-        lookback.lookback_features(spark.read.parquet(stored_panel)).select("person_id", "log_date", "mood_mean", "sat")
+        lookback.lookback_features(as_table(spark, stored_panel)).select("person_id", "log_date", "mood_mean", "sat")
     )
     both = matrix.merge(raw, on=["person_id", "log_date"], suffixes=("", "_raw"), validate="1:1")
     low, high = both[both.split_name == "train"].mood_mean_raw.agg(["min", "max"])
@@ -136,7 +136,7 @@ def test_trees_beat_the_training_mean(spark, stored_panel, tmp_path):
 
 
 def test_models_of_components_get_all_of_them(spark, stored_panel):
-    table = lookback.lookback_features(spark.read.parquet(stored_panel))
+    table = lookback.lookback_features(as_table(spark, stored_panel))
     (trial,) = forecast.Experiment(table, "day(log_date) % 2", [1], [], ["components"]).trials
     assert trial.problem.inputs.axes.shape == (len(LOOKBACK_FEATURES),) * 2
 
@@ -170,7 +170,7 @@ def test_kernel_regression_beats_the_training_mean(spark, stored_panel, tmp_path
 
 
 def test_comparison_and_sweep_share_their_folds(spark, stored_panel):
-    table, listed = spark.read.parquet(stored_panel), lookback.listed_features(spark)
+    table, listed = as_table(spark, stored_panel), lookback.listed_features(spark)
     compared = frame(forecast.compare_models(table, listed, n_folds=3))
     swept = frame(forecast.sweep_windows(table, listed, windows=(2, 7), n_folds=3)).set_index("window_days")
     assert len(compared) == 12 and (compared.mae**2 <= compared.mse).all()

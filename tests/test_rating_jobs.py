@@ -9,7 +9,7 @@ from panelrank.learning.embeddings import EmbeddingModel
 from panelrank.plans.ratings import neural, recommend, split, sql
 from panelrank.plans.ratings.negatives import Interactions, rank_held_out
 from panelrank.sources.score_log import read_scores
-from panelrank.sources.tables import read_table
+from panelrank.sources.tables import as_table, read_table
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -43,7 +43,7 @@ def test_split_of_text_files_reports_users_without_training_rows(spark, odd_dir,
     assert_matches_sql(
         split.run_rating_split(spark, str(tmp_path / "ratings.dat"), str(tmp_path)), sql.LEAVE_LATEST_OUT, odd_dir
     )
-    untrained = frame(spark.read.parquet(str(tmp_path / "test_only_users")))
+    untrained = frame(as_table(spark, tmp_path / "test_only_users"))
     assert sorted(untrained.user_id) == sorted(ratings.user_id[ratings.test_only])
     assert f"{len(untrained)} users are in the test split" in caplog.text
 

@@ -14,7 +14,7 @@ from panelrank.operators.sampling import downsample
 from panelrank.plans.search import columns, exploration, features, holidays, ids, matrices, results, sql
 from panelrank.sources import files
 from panelrank.sources.files import MissingStateError
-from panelrank.sources.tables import local_table, read_table, read_tables
+from panelrank.sources.tables import as_table, local_table, read_table, read_tables
 from tests import made_up_tables
 from tests.support import (
     assert_matches_sql,
@@ -81,7 +81,7 @@ def test_matrices_are_scaled_by_the_training_split(spark, odd_dir, tmp_path):
     np.testing.assert_allclose(np.stack(stored.features), (values - low) / (high - low).replace(0, 1), atol=1e-12)
     np.testing.assert_array_equal(stored.label, raw.label)
     assert stored.groupby(["is_test", "srch_id"]).split_name.nunique().max() == 1
-    assert spark.read.parquet(str(tmp_path / "matrices" / "validation")).count() > 0
+    assert as_table(spark, tmp_path / "matrices" / "validation").count() > 0
 
 
 def test_sparse_matrix_equals_the_dense_one(spark, odd_dir, cleaned, tmp_path):
@@ -215,6 +215,6 @@ def test_narrow_ids_read_back_with_their_types_and_values(spark, tmp_path):
     rows = [(-128, -129, 0, -(2**63), None), (127, 5, 32768, 2**31, 7)]
     table = local_table(spark, rows * 2, "a long, b long, c long, d long, kept long")
     ids.run_narrow_ids(spark, table, str(tmp_path), ["a", "b", "c", "d"])
-    stored = spark.read.parquet(str(tmp_path / "narrow_ids"))
+    stored = as_table(spark, tmp_path / "narrow_ids")
     assert [kind for _, kind in stored.dtypes] == ["tinyint", "smallint", "int", "bigint", "bigint"]
     assert records(stored) == rows

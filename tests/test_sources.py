@@ -11,7 +11,7 @@ from panelrank.sources.delimited import MOOD_CSV, RATING_LINES, parse_lines
 from panelrank.sources.keyed_table import KeyedTable
 from panelrank.sources.logs import load_lines, load_log
 from panelrank.sources.score_log import append_scores, read_scores
-from panelrank.sources.tables import local_table, write_csv, write_table
+from panelrank.sources.tables import local_table, write_csv, write_parquet, write_table
 from panelrank.sources.workspace import dropping_intermediates, materialize, scratch_folder
 from tests.support import options, records
 
@@ -103,7 +103,7 @@ def test_a_run_expires_its_own_old_versions_and_lists_those_of_earlier_runs(spar
     assert records(table.read()) == [(key, 1) for key in range(7)]
 
 
-@pytest.mark.parametrize("write", [write_table, write_csv])
+@pytest.mark.parametrize("write", [write_table, write_csv, write_parquet])
 def test_a_write_replaces_its_own_output_and_nothing_else(spark, tmp_path, write):
     (tmp_path / "not ours").write_text("kept")
     write(spark.range(5), str(tmp_path / "own"))
@@ -116,7 +116,7 @@ def test_a_write_replaces_its_own_output_and_nothing_else(spark, tmp_path, write
 
 def test_a_write_after_a_stopped_one_leaves_out_its_finished_tasks(spark, tmp_path):
     spark.range(100, 105).write.parquet(str(tmp_path / "_temporary" / "0" / "task_200001010000_0001_m_000000"))
-    assert records(write_table(spark.range(2), str(tmp_path))) == [(0,), (1,)]
+    assert records(write_parquet(spark.range(2), str(tmp_path))) == [(0,), (1,)]
     assert files.is_complete(spark, str(tmp_path))
 
 
