@@ -16,6 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelrank.sources import files
 
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 16,
+    "parquet.enable.dictionary": "false",
+}
+
 _application_folders: dict[tuple[str, str | None], str] = {}
 _folders_lock = threading.Lock()
 _job_tables: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("job_tables")
@@ -41,16 +48,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return files.child(_application_folder(spark), f"{purpose}-{uuid.uuid4().hex[:16]}")
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = (), large_rows: bool = False) -> DataFrame:
     """Compute a DataFrame once into a scratch table and return a scan of that table.
 
-    Columns to `partition_by` come last, and a filter on them reads only the matching files.
+    Columns to `partition_by` come last, and a filter on them reads only the matching files. `large_rows`, of up
+    to megabytes each, are kept in small row groups, because writers and readers hold a whole group in memory.
     """
     if rows in _scans:
         return rows
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    rows.write.options(**(_SMALL_ROW_GROUPS if large_rows else {})).parquet(path, partitionBy=list(partition_by) or None)
     _job_tables.get([]).append((spark, path))
     scan = spark.read.schema(rows.schema).parquet(path)
     _scans[scan] = path
