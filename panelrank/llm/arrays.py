@@ -1,6 +1,7 @@
 """Small numpy idioms for ragged data inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -56,3 +57,30 @@ def bounded_slices(sizes: np.ndarray, limit: int, max_items: int | None = None)
         stop = min(stop, start + max_items) if max_items else stop
         yield slice(start, stop)
         start = stop
+
+
+@dataclass(frozen=True)
+class Ragged:
+    """Rows of different lengths, end to end. Row `i` is ``values[bounds[i] : bounds[i + 1]]``."""
+
+    values: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def concat(cls, parts: Sequence["Ragged"]) -> "Ragged":
+        lengths = np.concatenate([np.diff(part.bounds) for part in parts])
+        return cls(np.concatenate([part.values for part in parts]), offsets(lengths))
+
+    def take(self, rows: np.ndarray) -> "Ragged":
+        starts = self.bounds[rows]
+        lengths = self.bounds[rows + 1] - starts
+        return Ragged(self.values[ranges(starts, lengths)], offsets(lengths))
+
+    def joined(self, bounds: np.ndarray) -> "Ragged":
+        """The rows between each two `bounds` as one row."""
+        return Ragged(self.values, self.bounds[bounds])
+
+    def emptied(self, is_empty: np.ndarray) -> "Ragged":
+        """The same number of rows, with no values in the marked ones."""
+        lengths = np.diff(self.bounds)
+        return Ragged(self.values[np.repeat(~is_empty, lengths)], offsets(lengths * ~is_empty))

@@ -4,7 +4,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelrank.llm import byte_bpe, fingerprints, fixity, language_model, languages, packing, pivots, simhash, toxicity
+from panelrank.llm import (
+    alignment,
+    best_fit,
+    byte_bpe,
+    centroids,
+    fingerprints,
+    fixity,
+    language_model,
+    languages,
+    packing,
+    pivots,
+    simhash,
+    toxicity,
+)
 from panelrank.llm.substrings import remove_repeated_spans
 from panelrank.sources import files
 from panelrank.sources.tables import Source, as_table, require_columns, write_table
@@ -84,6 +97,34 @@ def run_packing(
     return write_table(packing.assemble_sequences(pieces, length), files.child(output_dir, "sequences"))
 
 
+@dropping_intermediates()
+def run_best_fit_packing(
+    spark: SparkSession, documents: Source, tokenizer: str, output_dir: str, length: int = best_fit.SEQUENCE_LENGTH
+) -> DataFrame:
+    """Store the documents' tokens in as few ``best_fit_sequences`` as possible, cutting only those that fit none."""
+    pieces = best_fit.place_pieces(best_fit.cut_documents(_documents(spark, documents), tokenizer, length), length)
+    return write_table(packing.assemble_sequences(pieces, length), files.child(output_dir, "best_fit_sequences"))
+
+
+def run_alignment(
+    spark: SparkSession, documents: Source, byte_level_file: str, sentencepiece_file: str, output_dir: str
+) -> DataFrame:
+    """Store two tokenizers' ``alignments`` of the documents, and how many hold each pair of ids as ``link_counts``."""
+    aligned = alignment.align_tokens(_documents(spark, documents), byte_level_file, sentencepiece_file)
+    stored = write_table(aligned, files.child(output_dir, "alignments"))
+    return write_table(alignment.count_links(stored), files.child(output_dir, "link_counts"))
+
+
+@dropping_intermediates()
+def run_clustering(
+    spark: SparkSession, vectors: Source, output_dir: str, dimensions: int, n_clusters: int = 8, n_rounds: int = 10
+) -> DataFrame:
+    """Store the k-means ``clusters`` of the vectors with their centroids, and each vector's ``cluster_assignments``."""
+    found = centroids.cluster_vectors(_table(spark, vectors, "vec_id", "embedding"), dimensions, n_clusters, n_rounds)
+    write_table(found.clusters, files.child(output_dir, "clusters"))
+    return write_table(found.assignments, files.child(output_dir, "cluster_assignments"))
+
+
 @dropping_intermediates()
 def run_fixity_audit(spark: SparkSession, primary_dir: str, replica_dir: str, output_dir: str) -> DataFrame:
     """Compare two folders of WARC archives, and store their Merkle ``trees`` and the ``findings``."""
@@ -101,6 +142,9 @@ JOBS = {
     "likelihoods": run_likelihoods,
     "encode": run_encoding,
     "pack": run_packing,
+    "best-fit-pack": run_best_fit_packing,
+    "align-tokens": run_alignment,
+    "cluster": run_clustering,
     "fixity-audit": run_fixity_audit,
 }
 

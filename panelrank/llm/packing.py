@@ -5,22 +5,20 @@ partitions' totals makes those offsets global, and the second pass cuts each doc
 No token is shuffled until `assemble_sequences`. Tokens travel as little-endian unsigned 32-bit integers.
 """
 
-import json
-from collections.abc import Iterator, Sequence
-from itertools import batched, chain, pairwise
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from panelrank.llm.arrays import find, offsets, ranges
+from panelrank.llm.arrays import offsets
 from panelrank.llm.corpus import read_corpus_table
 from panelrank.llm.tasks import Columns, map_batches, per_worker, text_pieces
+from panelrank.llm.tokens import TextEncoder
 from panelrank.llm.vocabularies import read_vocabulary, tokenizer_file
-from panelrank.llm.words import WHITESPACE, Words, hash_words
 from panelrank.sources.tables import local_table
 from panelrank.sources.workspace import materialize
 
@@ -29,8 +27,6 @@ SEQUENCE_LENGTH = 2048
 TOKEN_BYTES = 4
 
 _PIECE_BYTES = 2 << 20
-_CACHED_TOKENS = 12_000_000
-_WORDS_PER_CALL = 256
 
 
 def pack_documents(
@@ -43,17 +39,18 @@ def pack_documents(
     each closed by `end_id`, and every sequence but the last is full.
 
     A null or empty text is just `end_id`, and a long one spans many sequences. Rows with a null or repeated id
-    are packed like any other. Spellings of special tokens are ordinary text. Other columns are ignored.
+    are packed like any other. Spellings of special tokens are ordinary text. Other columns are ignored, and an empty
+    table gives no rows.
     """
     spark = docs.sparkSession
-    encoder = per_worker(spark, read_vocabulary(tokenizer_path), _Encoder)
+    encoder = per_worker(spark, read_vocabulary(tokenizer_path), TextEncoder)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         before = 0
         for batch in batches:
             for rows, texts in text_pieces(batch["text"], _PIECE_BYTES):
-                ids, bounds = encoder().encode(texts)
-                ids, bounds = np.insert(ids, bounds[1:], end_id).astype("<u4"), bounds + np.arange(len(bounds))
+                encoded = encoder().encode(texts, end_id)
+                ids, bounds = encoded.values, encoded.bounds
                 yield {
                     "doc_id": batch["doc_id"][rows],
                     "part": [TaskContext.get().partitionId()] * len(texts),
@@ -119,56 +116,3 @@ def _cut(placed: DataFrame, size: int) -> DataFrame:
             f"substring(tokens, start * {TOKEN_BYTES} + 1, length * {TOKEN_BYTES}) AS tokens",
         )
     )
-
-
-class _Encoder:
-    """A tokenizer that encodes each distinct word once, if it drops white space and marks the ends of words."""
-
-    def __init__(self, content: bytes):
-        self.tokenizer = Tokenizer.from_buffer(content)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.tokenizer.encode_special_tokens = True
-        marks_ends = bool(json.loads(content)["model"].get("end_of_word_suffix"))
-        self.is_wordwise = marks_ends and not self._encode(WHITESPACE.decode()).ids
-        self._forget()
-
-    def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the texts end to end, and the bounds between the texts."""
-        if not self.is_wordwise:
-            ids = [self._encode(text.decode(errors="replace")).ids for text in texts]
-            return np.fromiter(chain.from_iterable(ids), np.uint32), offsets([len(each) for each in ids])
-        words = Words(texts)
-        codes, distinct = words.encode()
-        starts, lengths = self._look_up(distinct)[codes].T
-        return self.ids[ranges(starts, lengths)], offsets(lengths)[words.bounds]
-
-    def _encode(self, text: str):
-        return self.tokenizer.encode(text, add_special_tokens=False)
-
-    def _forget(self) -> None:
-        self.hashes, self.spans, self.ids = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.uint32)
-
-    def _look_up(self, distinct: pa.Array) -> np.ndarray:
-        """The start and length in `ids` of each word, after adding the words that are new."""
-        if len(self.ids) > _CACHED_TOKENS:
-            self._forget()
-        hashes, firsts, places = np.unique(hash_words(distinct), return_index=True, return_inverse=True)
-        is_new = find(self.hashes, hashes) == len(self.hashes)
-        if is_new.any():
-            new_words = [word.decode(errors="replace") for word in distinct.take(firsts[is_new]).to_pylist()]
-            ids, lengths = zip(*map(self._encode_words, batched(new_words, _WORDS_PER_CALL)), strict=True)
-            lengths = np.concatenate(lengths)
-            spans = np.stack([len(self.ids) + offsets(lengths)[:-1], lengths], axis=1).astype(np.int32)
-            at = np.searchsorted(self.hashes, hashes[is_new])
-            self.hashes = np.insert(self.hashes, at, hashes[is_new])
-            self.spans = np.insert(self.spans, at, spans.view(np.int64).ravel())
-            self.ids = np.concatenate([self.ids, *ids])
-        return self.spans[np.searchsorted(self.hashes, hashes)[places]].view(np.int32).reshape(-1, 2)
-
-    def _encode_words(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of some words and how many each word has. One call for them all is several times faster."""
-        encoded = self._encode(" ".join(words))
-        word_starts = offsets([len(word) + 1 for word in words])
-        first_tokens = np.searchsorted([start for start, _ in encoded.offsets], word_starts)
-        return np.array(encoded.ids, np.uint32), np.diff(first_tokens)

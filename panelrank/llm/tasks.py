@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from panelrank.llm.arrays import bounded_slices
 from panelrank.session import session_options
-from panelrank.sources.tables import write_table
+from panelrank.sources.tables import write_parquet
 from panelrank.sources.workspace import dropping_intermediates, scratch_folder
 
 Built = TypeVar("Built")
@@ -79,6 +79,14 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield pa.concat_batches(held)
 
 
+def frequent_from(counts: DataFrame, column: str, limit: int) -> tuple[int, bool]:
+    """The lowest power of two that `limit` of some positive counts at most reach, and whether any stays below it."""
+    by_width = dict(counts.groupBy(F.length(F.bin(column))).count().collect())
+    widths = range(max(by_width, default=0) + 1)
+    bits = next(bits for bits in widths if sum(n for width, n in by_width.items() if width > bits) <= limit)
+    return 1 << bits, bits > 0
+
+
 def per_worker(spark: SparkSession, content: object, build: Callable[..., Built]) -> Callable[[], Built]:
     """Broadcast `content`, and return a function that builds from it once in each Python worker."""
     shared = spark.sparkContext.broadcast({"content": content})
@@ -100,4 +108,4 @@ def tidying(spark: SparkSession) -> Iterator[None]:
 
 def keep(rows: DataFrame) -> DataFrame:
     """Store a result in the shared checkpoint folder until the application ends, and return a scan of it."""
-    return write_table(rows, scratch_folder(rows.sparkSession, "result"))
+    return write_parquet(rows, scratch_folder(rows.sparkSession, "result"))

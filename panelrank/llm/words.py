@@ -1,19 +1,25 @@
 """Splitting a batch of UTF-8 texts into words without a Python object per word."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-from panelrank.llm.arrays import offsets
+from panelrank.llm.arrays import bounded_slices, offsets
 
 WHITESPACE = b" \t\n\v\f\r"
 
 # The seed of Spark's xxhash64, so that tasks and SQL give a word the same hash.
 HASH_SEED = 42
 
+# Working arrays are many times the size of their text, so a longer text is taken in chunks of about this size.
+CHUNK_BYTES = 1 << 20
+
+_BETWEEN_WORDS = re.compile(b"[%s]" % WHITESPACE)
+
 
 class Words:
     """The words of some texts, end to end. Those of text `i` are numbered ``bounds[i]`` to ``bounds[i + 1]``.
@@ -56,3 +62,22 @@ def hash_words(words: pa.Array) -> np.ndarray:
     """The unsigned XXH64 of each word."""
     digest = xxhash.xxh64_intdigest
     return np.array([digest(word, HASH_SEED) for word in words.to_numpy(zero_copy_only=False)], np.uint64)
+
+
+def chunk_starts(text: bytes, boundary: re.Pattern | None = _BETWEEN_WORDS) -> list[int]:
+    """Where the chunks of a text start: at 0, and at the first `boundary` after every `CHUNK_BYTES`."""
+    starts = [0]
+    while boundary and (found := boundary.search(text, starts[-1] + CHUNK_BYTES)):
+        starts.append(found.start())
+    return starts
+
+
+def in_chunks(
+    texts: Sequence[bytes], boundary: re.Pattern | None = _BETWEEN_WORDS
+) -> tuple[Iterator[list[bytes]], np.ndarray]:
+    """The chunks of all texts in groups of bounded size, and the bounds between the texts among those chunks."""
+    starts = [chunk_starts(text, boundary) for text in texts]
+    spans = [(text, *span) for text, own in zip(texts, starts) for span in zip(own, [*own[1:], len(text)])]
+    slices = bounded_slices([end - start for _, start, end in spans], 2 * CHUNK_BYTES)
+    groups = ([text[start:end] for text, start, end in spans[some]] for some in slices)
+    return groups, offsets([len(own) for own in starts])

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 import pytest
 
 from panelrank import cli
-from panelrank.llm import byte_bpe, packing
+from panelrank.llm import alignment, byte_bpe, packing
 from panelrank.llm.jobs import JOBS
 from panelrank.llm.vocabularies import tokenizer_file
 from panelrank.llm.warc import write_archives
@@ -57,6 +57,10 @@ def test_scores_and_tokens(job, corpus):
     assert encoded.where("doc_id = 1").first().token_ids == plain_encoding().encode_ordinary(prose(1, 60))
     sequences = job("pack", documents=corpus, tokenizer=tokenizer_file(packing.TOKENIZER_FILE), length=100)
     assert sequences.where("n_tokens != 100").count() <= 1 < sequences.count()
+    whole = job("best-fit-pack", documents=corpus, tokenizer=tokenizer_file(packing.TOKENIZER_FILE), length=1000)
+    assert whole.selectExpr("inline(boundaries)").count() == len(ROWS)
+    a_file, b_file = map(tokenizer_file, (alignment.A_FILE, alignment.B_FILE))
+    assert job("align-tokens", documents=corpus, byte_level_file=a_file, sentencepiece_file=b_file).count() > 100
 
 
 def test_vectors_and_archives(spark, job, tmp_path):
@@ -64,6 +68,7 @@ def test_vectors_and_archives(spark, job, tmp_path):
     rows = [(1, [1.0, 0.0], 0), (2, [1.0, 0.3], 0)]
     local_table(spark, rows, "vec_id bigint, embedding array<double>, label int").write.parquet(vectors)
     assert rows_of(job("embedding-groups", vectors=vectors, min_cosine=0.9)) == [(1, 1, 1, True), (2, 1, 1, False)]
+    assert rows_of(job("cluster", vectors=vectors, dimensions=2, n_clusters=1)) == [(1, 0, 153**2), (2, 0, 154**2)]
 
     pages = local_table(spark, [(1, "https://example.org/", "<p>a page")], "page_id bigint, url string, html string")
     write_archives(pages, archives, datetime(2024, 1, 1, tzinfo=UTC))
