@@ -20,7 +20,6 @@ _SMALL_ROW_GROUPS = {
     "parquet.block.size": 8 << 20,
     "parquet.page.size.row.check.min": 1,
     "parquet.page.size.row.check.max": 16,
-    "parquet.enable.dictionary": "false",
 }
 
 _application_folders: dict[tuple[str, str | None], str] = {}
