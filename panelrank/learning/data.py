@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -9,13 +10,45 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 
+from panelrank.functions.draws import uniform
+from panelrank.functions.sql import literal
 from panelrank.operators.batches import list_column
+from panelrank.operators.blocks import Block, Blocks
 from panelrank.operators.skew import MERGE_GROUP, is_small
 
+# Boosting leaves this share of its groups unfitted, and stops when their loss no longer falls.
+STOPPING_SHARE = 0.1
+
 _MAX_ROWS_PER_TASK = 1_000_000
 _SHARED_TASKS = 8
 
 
+@dataclass(frozen=True)
+class TrainingRows:
+    """Rows with `keys`, numeric `features` and a ``target``, which for classes counts from 0 to below `n_classes`.
+
+    The first key names a row's group, such as its search. What a learner holds out is made of whole groups.
+    """
+
+    rows: DataFrame
+    keys: Sequence[str]
+    features: Sequence[str]
+    n_rows: int
+    n_tasks: int
+    n_classes: int = 0
+
+    def blocks(self, prepare: Callable[..., Block], *others: str) -> Blocks:
+        """Store the rows for many passes. `prepare` gets a matrix of features, and each of the `others` as an array."""
+        width, values = len(self.features), enumerate([*self.features, *others])
+        table = self.rows.selectExpr(*(f"double({value}) AS _{number}" for number, value in values))
+        return Blocks(table, lambda matrix: prepare(matrix[:, :width], *matrix[:, width:].T), self.n_tasks)
+
+
+def is_stopping(keys: Sequence[str], share: float = STOPPING_SHARE) -> str:
+    """Whether a row's group is among those that tell boosting when to stop."""
+    return f"({uniform(keys[:1], 'stopping')} < {literal(share)})"
+
+
 def learner_tasks(n_rows: int, min_rows_per_task: int) -> int:
     """How many tasks hold a learner's rows. Learners run many short jobs, so few rows get few tasks."""
     return max(math.ceil(n_rows / _MAX_ROWS_PER_TASK), min(_SHARED_TASKS, n_rows // min_rows_per_task), 1)

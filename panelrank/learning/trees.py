@@ -1,12 +1,13 @@
-"""Regression trees and forests of Spark ML."""
+"""Regression trees, and the importance of features in forests of them."""
 
 from collections.abc import Sequence
 
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from panelrank.functions.draws import DEFAULT_SEED
-from panelrank.learning.data import arranged, learner_tasks
+from panelrank.learning.data import TrainingRows, arranged, learner_tasks
+from panelrank.learning.extra_trees import fit_extra_trees
 from panelrank.operators.encoding import with_vector
 from panelrank.sources.tables import local_table
 
@@ -38,7 +39,25 @@ def forest_importance(
         forest = RandomForestRegressor(labelCol=target, numTrees=n_trees, maxDepth=depth, seed=DEFAULT_SEED)
         model = forest.fit(arranged(vectors, keys, learner_tasks(n_rows, min_rows_per_task=1000)))
         importances = model.featureImportances.toArray().tolist()
-    ranked = sorted(zip(features, importances), key=lambda pair: (-pair[1], pair[0]))
-    records = [(name, importance, rank, rank <= n_selected) for rank, (name, importance) in enumerate(ranked, 1)]
-    schema = "feature_name string, importance double, feature_rank int, selected boolean"
-    return local_table(rows.sparkSession, records, schema)
+    return _ranked(rows.sparkSession, "importance double", n_selected, features, importances)
+
+
+def extra_trees_importance(
+    rows: DataFrame, features: Sequence[str], target: str, n_trees: int = 100, depth: int = 7, n_selected: int = 20
+) -> DataFrame:
+    """Rank features as `forest_importance` does, but by extremely randomised trees, and count their ``n_splits``.
+
+    Random thresholds do not favour features with many values, and give each of several similar features its turn.
+    """
+    n_rows = rows.count()
+    training = TrainingRows(rows, [], features, n_rows, learner_tasks(n_rows, min_rows_per_task=2000))
+    forest = fit_extra_trees(training, [target], n_trees, depth)
+    measures = forest.split_counts().tolist(), forest.importances().tolist()
+    return _ranked(rows.sparkSession, "n_splits bigint, importance double", n_selected, features, *measures)
+
+
+def _ranked(spark: SparkSession, fields: str, n_selected: int, *columns: Sequence) -> DataFrame:
+    """A table of the features' names and `fields`, ranked by the last of those and then by name."""
+    ordered = sorted(zip(*columns, strict=True), key=lambda record: (-record[-1], record[0]))
+    records = [(*record, rank, rank <= n_selected) for rank, record in enumerate(ordered, 1)]
+    return local_table(spark, records, f"feature_name string, {fields}, feature_rank int, selected boolean")

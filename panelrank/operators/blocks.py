@@ -7,8 +7,9 @@ cached, so a lost executor costs a reread of its blocks.
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,8 @@ from panelrank.operators.batches import column_matrix
 from panelrank.sources.workspace import discard, materialize
 
 Block = dict[str, np.ndarray]
-Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
+Partial = TypeVar("Partial")
+Merge = Callable[[Partial, Partial], Partial]
 
 # The application fetches partial results of this many bytes in all, or a single one.
 FETCHED_BYTES = 16 << 20
@@ -32,17 +34,17 @@ _CONTENT = "content binary"
 
 def combine(
     rows: DataFrame,
-    work: Callable[[pa.RecordBatch], Iterable[np.ndarray]],
+    work: Callable[[pa.RecordBatch], Iterable[Partial]],
     n_tasks: int,
     result_bytes: int = 0,
     merge: Merge = np.add,
-) -> np.ndarray | None:
-    """Merge the arrays that `work` makes of each batch, in a tree; None if there are none.
+) -> Partial | None:
+    """Merge the partial results that `work` makes of each batch, in a tree; None if there are none.
 
-    `n_tasks` is at least the number of partitions of `rows`, and `result_bytes` about the size of one array.
+    `n_tasks` is at least the number of partitions of `rows`, and `result_bytes` about the size of one result.
     """
 
-    def folding(make: Callable[[pa.RecordBatch], Iterable[np.ndarray]]) -> Callable:
+    def folding(make: Callable[[pa.RecordBatch], Iterable[Partial]]) -> Callable:
         def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             results = (result for batch in batches for result in make(batch))
             for first in results:
@@ -59,6 +61,11 @@ def combine(
     return reduce(merge, fetched) if fetched else None
 
 
+def add_each(first: Sequence, second: Sequence) -> list:
+    """The merge of results that are several sums."""
+    return [a + b for a, b in zip(first, second, strict=True)]
+
+
 def unpacked(batch: pa.RecordBatch | pa.Table, column: str = "content") -> Iterator:
     """The arrays or blocks that `pack` put into a column."""
     return (pickle.loads(content.as_buffer()) for content in batch[column])
@@ -72,7 +79,7 @@ def pack(arrays: object) -> bytes:
 class Blocks:
     """A table of blocks that lasts until the end of a ``with`` statement.
 
-    `prepare` turns a matrix of the numeric columns of some `rows` into a block.
+    `prepare` turns a matrix of the numeric columns of some `rows` into a block. No rows are one empty block.
     """
 
     def __init__(self, rows: DataFrame, prepare: Callable[[np.ndarray], Block], n_tasks: int):
@@ -83,14 +90,15 @@ class Blocks:
                 for first in range(0, batch.num_rows, block_rows):
                     yield _packed(prepare(column_matrix(batch.slice(first, block_rows), names)))
 
-        self.n_tasks, self._stored = n_tasks, None
+        self.n_tasks, self._stored, self._empty = n_tasks, None, prepare(np.empty((0, len(names))))
         # A small table has few files, which would leave most cores idle in every pass.
         is_few = 1 < n_tasks <= rows.sparkSession.sparkContext.defaultParallelism
         self._store((rows.repartition(n_tasks) if is_few else rows).mapInArrow(cut, _CONTENT))
 
-    def combine(self, work: Callable[[Block], np.ndarray], result_bytes: int = 0, merge: Merge = np.add) -> np.ndarray:
+    def combine(self, work: Callable[[Block], Partial], result_bytes: int = 0, merge: Merge = np.add) -> Partial:
         """One pass: the sum, or another `merge`, of what `work` makes of each block."""
-        return combine(self._cached, lambda batch: map(work, unpacked(batch)), self.n_tasks, result_bytes, merge)
+        merged = combine(self._cached, lambda batch: map(work, unpacked(batch)), self.n_tasks, result_bytes, merge)
+        return work(self._empty) if merged is None else merged
 
     def update(self, change: Callable[[Block], Block]) -> None:
         """Store every block anew, with the arrays that `change` returns in place of the old ones."""

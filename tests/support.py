@@ -10,6 +10,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from panelrank.learning.data import TrainingRows
 from panelrank.session import session_options as options
 from panelrank.settings import BROADCAST_BYTES, SLICE_ROWS, SMALL_TABLE_BYTES
 from panelrank.sources import schemas
@@ -37,6 +38,13 @@ def frame(rows: DataFrame) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 
 
+def training_rows(spark: SparkSession, inputs: np.ndarray, targets: np.ndarray, n_tasks: int = 1) -> TrainingRows:
+    """A matrix of features, with NaN for null, as rows whose ``id`` is their place."""
+    features = {f"x{number}": pa.array(values, from_pandas=True) for number, values in enumerate(inputs.T)}
+    rows = spark.createDataFrame(pa.table({"id": np.arange(len(inputs)), **features, "target": targets}))
+    return TrainingRows(rows, ["id"], list(features), len(inputs), n_tasks, int(targets.max()) + 1)
+
+
 def current_version(output: str | Path) -> Path:
     """The folder that an output's manifest names last, found the way a reader without the library would."""
     return Path(output) / max((Path(output) / "_manifest").glob("[0-9]*")).name.partition(".")[2]
