@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from panelrank.functions.sql import assign, listed, literal, named
 from panelrank.operators.batches import list_column
+from panelrank.operators.buckets import BucketedTable
 from panelrank.operators.joins import join_lookup, union_all
 from panelrank.operators.ordering import with_row_number, with_running_totals
 from panelrank.operators.skew import GROUP, SLICE, slice_count, slice_in_order, split_large_groups, spread
@@ -24,6 +25,9 @@ from panelrank.sources.workspace import materialize
 
 STATISTICS = ("last", "min", "max", "median", "mean", "p25", "p75", "std", "count")
 
+# A column to order by, in which the rows of a stored past come before the new ones.
+IS_NEW = "_is_new"
+
 _QUARTILES = {"_p25": 0.25, "_median": 0.5, "_p75": 0.75}
 _BANDS_PER_SLICE = 4
 
@@ -42,19 +46,24 @@ def with_expanding_statistics(
     value: str,
     suffix: str,
     drop_copies: bool = False,
+    past: BucketedTable | None = None,
 ) -> DataFrame:
     """Add ``STATISTIC_SUFFIX`` for each of `STATISTICS`, over the history of a non-null double column.
 
     ``last`` is the previous row's value, or the row's own at the start, and ``std`` the sample
     deviation, 0 at the start. Quartiles are exact. `order` ascends and must tell the rows of a group apart,
     except for copies that `drop_copies` removes within the same shuffle. `rows` should be cheap to scan twice.
+
+    The rows of a stored `past` count in the histories too, and get no statistics of their own. Only those of the new
+    rows' groups are used, and but for hot groups they stay in their buckets.
     """
 
     def once(part: DataFrame) -> DataFrame:
-        return part.distinct() if drop_copies else part
+        return (part.distinct() if drop_copies else part).fillna(False, IS_NEW)
 
-    split = split_large_groups(rows, keys, is_cheap=True)
-    result = _whole_histories(once(spread(split.regular, keys)), keys, order, value)
+    new = rows.selectExpr("*", f"true AS {IS_NEW}")
+    split = past.meet(new) if past else split_large_groups(new, keys, is_cheap=True)
+    result = _whole_histories(once(split.regular if past else spread(split.regular, keys)), keys, order, value)
     if split.large is not None:
         n_slices = slice_count(rows, split.large_rows)
         sliced = slice_in_order(once(split.large), keys, order, n_slices)
@@ -62,7 +71,7 @@ def with_expanding_statistics(
         result = result.unionByName(_sliced_histories(sliced, n_slices, order, value, band_rows))
     quartiles = {name: f"get(_quartiles, {place})" for place, name in enumerate(_QUARTILES)}
     result = assign(result, {**quartiles, "_std": "if(_count = 1, 0D, sqrt(_squares / (_count - 1)))"})
-    return result.selectExpr(*rows.columns, *[f"_{name} AS {name}_{suffix}" for name in STATISTICS])
+    return result.where(IS_NEW).selectExpr(*rows.columns, *[f"_{name} AS {name}_{suffix}" for name in STATISTICS])
 
 
 def with_approximate_quartiles(
@@ -119,27 +128,27 @@ def _whole_histories(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     """Only values and counts travel to Python, in the window's order; all other columns wait in the JVM."""
 
     @F.arrow_udf(ArrayType(DoubleType()))
-    def quartiles(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for values, counts in _cut_between_histories(batches):
+    def quartiles(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for counts, values, is_new in _cut_between_histories(batches):
             if counts[0] != 1 or ((counts[1:] != 1) & (np.diff(counts) != 1)).any():
                 raise RuntimeError("The rows of a history did not arrive whole and in order.")
-            ends = np.arange(1, len(counts) + 1)
-            yield list_column(_quartiles(values, np.ones_like(counts), ends - counts, ends, counts))
+            ends, sizes = np.flatnonzero(is_new) + 1, counts[is_new]
+            yield _at_new_rows(_quartiles(values, np.ones_like(counts), ends - sizes, ends, sizes), is_new)
 
     moments = _with_window_moments(rows, keys, order, value).sortWithinPartitions(*keys, *order)
     # A row's result depends on the rows before it. Marked so, the call keeps later filters behind it.
-    return moments.withColumn("_quartiles", quartiles.asNondeterministic()(value, "_count"))
+    return moments.withColumn("_quartiles", quartiles.asNondeterministic()("_count", value, IS_NEW))
 
 
 def _sliced_histories(sliced: DataFrame, n_slices: int, order: Sequence[str], value: str, band_rows: int) -> DataFrame:
     def add_quartiles(own: pa.Table, past: pa.Table) -> pa.Table:
         own = own.sort_by("_count")
-        counts = own["_count"].to_numpy()
+        counts, is_new = own["_count"].to_numpy(), own[IS_NEW].to_numpy()
         values = np.concatenate([past["value"].to_numpy(), own[value].to_numpy()])
         weights = np.concatenate([past["weight"].to_numpy(), np.ones_like(counts)])
-        ends = past.num_rows + np.arange(1, own.num_rows + 1)
-        found = _quartiles(values, weights, np.zeros_like(ends), ends, counts)
-        return own.append_column("_quartiles", list_column(found))
+        ends = past.num_rows + np.flatnonzero(is_new) + 1
+        found = _quartiles(values, weights, np.zeros_like(ends), ends, counts[is_new])
+        return own.append_column("_quartiles", _at_new_rows(found, is_new))
 
     slices, cells = run_concurrently(
         sliced.sparkSession,
@@ -230,16 +239,22 @@ def _deciding_past(cells: DataFrame, slices: DataFrame) -> DataFrame:
     return union_all([exact.groupBy(GROUP, SLICE, "value").agg(*named({"weight": "sum(weight)"})), *sent])
 
 
-def _cut_between_histories(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Regroup sorted batches of (value, count) so that each holds whole histories."""
-    values, counts = np.empty(0), np.empty(0, np.int64)
-    for more_values, more_counts in batches:
-        values, counts = np.append(values, more_values), np.append(counts, more_counts)
-        if cut := len(counts) - counts[-1]:
-            yield values[:cut], counts[:cut]
-            values, counts = values[cut:], counts[cut:]
-    if len(counts):
-        yield values, counts
+def _cut_between_histories(batches: Iterator[Sequence[pa.Array]]) -> Iterator[list[np.ndarray]]:
+    """Regroup sorted batches of columns, the first being the count, so that each holds whole histories."""
+    held = []
+    for batch in batches:
+        more = [column.to_numpy(zero_copy_only=False) for column in batch]
+        held = [np.append(*parts) for parts in zip(held, more, strict=True)] if held else more
+        if cut := len(held[0]) - held[0][-1]:
+            yield [column[:cut] for column in held]
+            held = [column[cut:] for column in held]
+    if held:
+        yield held
+
+
+def _at_new_rows(quartiles: np.ndarray, is_new: np.ndarray) -> pa.Array:
+    """The quartiles of the new rows as a column, in which the others have empty arrays."""
+    return pa.ListArray.from_arrays(np.append(0, is_new.cumsum()) * len(_QUARTILES), quartiles.ravel())
 
 
 def _quartiles(

@@ -55,6 +55,11 @@ class LargeGroups:
             marked = marked.where(f"{GROUP_ROWS} IS NOT NULL").unionByName(rest)
         return marked.drop("_key_hash")
 
+    def split(self, rows: DataFrame) -> "GroupSplit":
+        marked = self.mark(rows)
+        regular, large = (marked.where(f"{GROUP_ROWS} {test}").drop(GROUP_ROWS) for test in ("IS NULL", "> 0"))
+        return GroupSplit(regular, large, self.n_rows)
+
 
 @dataclass(frozen=True)
 class GroupSplit:
@@ -140,9 +145,7 @@ def split_large_groups(
     found = find_large_groups(probe, keys)
     if found is None:
         return GroupSplit(rows)
-    marked = found.mark(rows if is_cheap or rows is probe else materialize(rows))
-    regular, large = (marked.where(f"{GROUP_ROWS} {test}").drop(GROUP_ROWS) for test in ("IS NULL", "> 0"))
-    return GroupSplit(regular, large, found.n_rows)
+    return found.split(rows if is_cheap or rows is probe else materialize(rows))
 
 
 def slice_count(rows: DataFrame, n_rows: int) -> int:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrank.operators import imputation
+from panelrank.operators.buckets import BucketedTable, read_bucketed, write_bucketed
 from panelrank.operators.imputation import ClipBounds
 from panelrank.operators.joins import union_named
 from panelrank.operators.skew import reusable
@@ -28,7 +29,6 @@ FITTED_COLUMNS = (*COUNTRY_PAIR, DISTANCE, LOCATION_SCORE, *CLIPPED_COLUMNS)
 FITTING_JOB = "the training feature job or the cleaning fit"
 
 _FIT_PREFIX = "fit-"
-_HISTORY_SCHEMA = "srch_id long, prop_id long, date_time timestamp_ntz, price_usd double"
 
 
 @dataclass(frozen=True)
@@ -61,7 +61,7 @@ class CleaningState:
             bounds = imputation.fit_clip_bounds(results, CLIPPED_COLUMNS)
             if with_prices:
                 prices = imputation.clip_columns(results, bounds).select(*PRICE_COLUMNS)
-                write_parquet(prices, files.child(folder, "price_history"))
+                write_bucketed(prices, files.child(folder, "price_history"), ["prop_id"], ["date_time", "srch_id"])
             return bounds
 
         (pairs, distance), (quartiles, score), bounds = run_concurrently(
@@ -86,12 +86,12 @@ class CleaningState:
         tables = [spark.read.parquet(files.child(folder, name)) for name in ("pair_medians", "country_quartiles")]
         return cls(folder, *tables, **files.read_json(spark, files.child(folder, "constants.json")))
 
-    def price_history(self) -> DataFrame:
-        """The clipped prices of the log that this state was fitted on."""
-        spark, path = self.pair_medians.sparkSession, files.child(self.folder, "price_history")
-        if not files.exists(spark, path):
+    def price_history(self) -> BucketedTable:
+        """The clipped prices of the log that this state was fitted on, in buckets by property."""
+        history = read_bucketed(self.pair_medians.sparkSession, files.child(self.folder, "price_history"))
+        if history is None:
             raise files.MissingStateError(f"{self.folder} holds no price history. Run the training feature job first.")
-        return spark.read.schema(_HISTORY_SCHEMA).parquet(path)
+        return history
 
     def apply(self, results: DataFrame) -> DataFrame:
         """Fill missing review scores, location scores and distances, and clip price, stay and window."""

@@ -9,8 +9,8 @@ from panelrank.functions.dates import add_days, covered_flags, date_parts, weekd
 from panelrank.functions.labels import GRADED
 from panelrank.functions.numeric import relative_change
 from panelrank.functions.sql import array, assign
-from panelrank.operators.expanding import with_approximate_quartiles, with_expanding_statistics
-from panelrank.operators.joins import union_all
+from panelrank.operators.buckets import BucketedTable
+from panelrank.operators.expanding import IS_NEW, with_approximate_quartiles, with_expanding_statistics
 from panelrank.plans.search import columns
 from panelrank.plans.search.cleaning import CleaningState
 from panelrank.plans.search.columns import KEYS, PRICE_COLUMNS
@@ -49,17 +49,15 @@ def with_stay_features(results: DataFrame, holidays: Mapping[str, Sequence[date]
     return assign(assign(results, stay), features).drop(*stay)
 
 
-def with_price_history(results: DataFrame, earlier: DataFrame | None = None, drop_copies: bool = True) -> DataFrame:
+def with_price_history(results: DataFrame, earlier: BucketedTable | None = None, drop_copies: bool = True) -> DataFrame:
     """Compare each price with the property's prices so far, by time and then search.
 
     `earlier` is a stored history that counts too; at equal times its rows come first.
     """
-    rows, order = results.selectExpr("*", "true AS is_new"), ["date_time", "srch_id"]
-    if earlier is not None:
-        rows, order = union_all([rows, earlier.selectExpr("*", "false AS is_new")]), ["date_time", "is_new", "srch_id"]
-    priced = with_expanding_statistics(rows, ["prop_id"], order, "price_usd", "price", drop_copies)
+    order = ["date_time", IS_NEW, "srch_id"]
+    priced = with_expanding_statistics(results, ["prop_id"], order, "price_usd", "price", drop_copies, earlier)
     changes = {f"diff_{level}": relative_change("price_usd", level) for level in columns.PRICE_LEVELS}
-    return assign(priced.where("is_new").drop("is_new"), changes)
+    return assign(priced, changes)
 
 
 def train_features(results: DataFrame, state: CleaningState, calendar: DataFrame) -> DataFrame:
@@ -69,7 +67,7 @@ def train_features(results: DataFrame, state: CleaningState, calendar: DataFrame
 
 
 def unlabelled_features(
-    log: DataFrame, state: CleaningState, calendar: DataFrame, earlier_prices: DataFrame
+    log: DataFrame, state: CleaningState, calendar: DataFrame, earlier_prices: BucketedTable
 ) -> DataFrame:
     """The features of a log's distinct results, whose price histories start with the training prices."""
     priced = with_price_history(state.apply(log), earlier_prices)
