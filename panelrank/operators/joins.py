@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelrank.functions.sql import listed, literal
-from panelrank.operators.skew import GROUP_ROWS, find_large_groups, input_bytes, reusable
+from panelrank.operators.skew import GROUP_ROWS, find_large_groups, input_bytes, is_small, reusable
 from panelrank.settings import BROADCAST_BYTES, SLICE_ROWS
 
+TILE = ("_left_part", "_right_part")
+
 # The hot keys of a stream cannot be known beforehand, so all its keys are dealt over this many tasks.
 _STREAM_SALTS = 16
 
@@ -54,6 +56,23 @@ def join_salted(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """Both tables with the `TILE` columns, for matching many rows to many however hot a key is on either side.
+
+    A side deals the rows of its hot keys into parts, and the other side's rows of those keys go to every part. So two
+    rows with equal keys meet in exactly one tile. The tables should be cheap to scan twice.
+    """
+    sides, limit = [left, right], SLICE_ROWS.get(left.sparkSession)
+    for dealer, (rows, part) in enumerate(zip((left, right), TILE, strict=True)):
+        hot = None if is_small(rows) else find_large_groups(rows, keys)
+        n_parts = f"(coalesce({GROUP_ROWS}, 0) div {limit} + 1)"
+        for number, side in enumerate(sides):
+            one, every = f"pmod(xxhash64({listed(rows.columns)}), {n_parts})", f"explode(sequence(0L, {n_parts} - 1))"
+            marked, parts = (hot.mark(side), one if number == dealer else every) if hot else (side, "0L")
+            sides[number] = marked.selectExpr(*side.columns, f"{parts} AS {part}")
+    return sides
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name; a column that a table lacks is null in its rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)

@@ -4,11 +4,17 @@ from collections import defaultdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from panelrank.functions.dates import covered_flags
-from panelrank.functions.sql import listed, named
-from panelrank.operators.cleaning import first_values
-from panelrank.sources.tables import local_table, read_table
+from panelrank.functions.sql import listed
+from panelrank.operators.intervals import join_overlapping
+from panelrank.operators.skew import reusable
+from panelrank.plans.search.columns import HOLIDAY_NAMES
+from panelrank.plans.search.stays import STAY, stays
+from panelrank.sources.tables import read_table
+
+# The dates of the holidays that get a flag travel with the query plan.
+MAX_FLAGGED_DATES = 100_000
 
 # Holidays on a fixed (month, day). One that falls on a weekend is also observed on the nearest weekday.
 FIXED_HOLIDAYS = {"new_year": (1, 1), "summer": (7, 4), "service": (11, 11), "midwinter": (12, 25)}
@@ -41,25 +47,27 @@ def calendar_by_rule(spark: SparkSession, first_year: int, last_year: int) -> Da
 
 
 def dates_by_name(calendar: DataFrame) -> dict[str, list[date]]:
-    """Each holiday's dates. A calendar has at most one row a day, so it is small whatever the logs hold."""
-    dates = defaultdict(list)
-    for day, name in sorted(calendar.select("holiday_date", "holiday_name").collect()):
+    """The dates of each holiday that gets a flag. A calendar with implausibly many is refused."""
+    flagged = calendar.where(F.col("holiday_name").isin(*HOLIDAY_NAMES)).select("holiday_date", "holiday_name")
+    days, dates = flagged.head(MAX_FLAGGED_DATES + 1), defaultdict(list)
+    if len(days) > MAX_FLAGGED_DATES:
+        raise ValueError(f"The calendar has more than {MAX_FLAGGED_DATES} dates of flagged holidays.")
+    for day, name in sorted(days):
         dates[name].append(day)
     return dict(dates)
 
 
 def stay_counts(log: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per holiday, the searches whose stay, from check-in through check-out, includes one of its dates."""
-    holidays = dates_by_name(calendar)
-    searches = first_values(log, ["srch_id"], "prop_id", ["date_time", "srch_booking_window", "srch_length_of_stay"])
-    stays = searches.selectExpr(
-        "date(date_time) + srch_booking_window AS checkin", "srch_length_of_stay + 1L AS n_dates"
-    )
-    flags = f"posexplode({covered_flags('checkin', 'n_dates', holidays.values())}) AS (column_no, covered)"
-    shares = {"n_searches": "sum(covered * count)", "search_share": "sum(covered * count) / sum(count)"}
-    counted = stays.groupBy(*stays.columns).count().selectExpr("count", flags).groupBy("column_no").agg(*named(shares))
-    names = local_table(log.sparkSession, enumerate(holidays), "column_no int, holiday_name string")
-    return names.join(counted, "column_no", "left").drop("column_no").fillna(0, ["n_searches"])
+    """Per holiday, the searches whose stay, from check-in through check-out, includes one of its dates.
+
+    Equal stays are counted first and then joined to the calendar by range, so that may be of any size.
+    """
+    counted = reusable(stays(log).groupBy(*STAY).count())
+    days = calendar.selectExpr("holiday_name", "unix_date(holiday_date) AS day")
+    covering = join_overlapping(counted, days, [], (STAY, ("day", "day"))).drop("day").distinct()
+    named = covering.unionByName(calendar.selectExpr("holiday_name", "0L AS count"), allowMissingColumns=True)
+    totals = named.groupBy("holiday_name").agg(F.sum("count").alias("n_searches"))
+    return totals.withColumn("search_share", F.try_divide("n_searches", counted.agg(F.sum("count")).scalar()))
 
 
 def holiday_stay_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,6 +120,25 @@ STAY_COUNTS = """
            n_searches / (SELECT nullif(count(*), 0) FROM stays) AS search_share
     FROM holiday_calendar LEFT JOIN stays ON holiday_date BETWEEN checkin AND checkout GROUP BY 1"""
 
+
+def _stays(log: str, summary: str = "NULL") -> str:
+    return f"""(
+        SELECT srch_id, srch_destination_id, date_time::DATE + srch_booking_window AS checkin,
+               checkin + srch_length_of_stay AS checkout, {summary} AS summary
+        FROM {log} QUALIFY row_number() OVER (PARTITION BY srch_id ORDER BY prop_id) = 1)"""
+
+
+_SHARED_DATES = "least(own.checkout, other.checkout) - greatest(own.checkin, other.checkin) + 1"
+
+STAY_OVERLAPS = f"""
+    SELECT own.srch_id, own.srch_destination_id, greatest(own.checkout - own.checkin + 1, 0) AS n_dates,
+           count(other.srch_id) AS n_searches, count(*) FILTER (other.summary = 1) AS n_booked,
+           coalesce(sum({_SHARED_DATES}) FILTER (other.srch_id IS NOT NULL), 0)::BIGINT AS shared_dates
+    FROM {_stays("search_test")} own
+    LEFT JOIN {_stays("search_train", "max(booking_bool) OVER (PARTITION BY srch_id)")} other
+      ON own.srch_destination_id = other.srch_destination_id AND {_SHARED_DATES} > 0
+    GROUP BY 1, 2, 3"""
+
 COLUMN_PROFILE = _union(
     f"""SELECT '{field.name}' AS column_name, '{field.dataType.simpleString()}' AS data_type, count(v) AS n_values,
                count(DISTINCT v) AS n_distinct, 100 * avg((v IS NULL)::INT) AS null_percent, avg(x) AS mean_value,
