@@ -1,9 +1,11 @@
 """Declared schemas of the input tables. A field that is not nullable must be filled in every row."""
 
 from pyspark.sql.types import (
+    ArrayType,
     DataType,
     DateType,
     DoubleType,
+    FloatType,
     IntegerType,
     LongType,
     StringType,
@@ -97,6 +99,10 @@ RATING_LOG = StructType(
 
 RAW_LINES = StructType([_filled("line_no", _ID), _optional("line_text", _TEXT)])
 
+EMBEDDINGS = StructType(
+    [_filled("vec_id", _ID), _optional("embedding", ArrayType(FloatType())), _optional("label", _INT)]
+)
+
 TABLES = {
     "mood_log": MOOD_LOG,
     "mood_csv_lines": RAW_LINES,
@@ -109,4 +115,5 @@ TABLES = {
     "rating_log": RATING_LOG,
     "ad_train_lines": RAW_LINES,
     "ad_test_lines": RAW_LINES,
+    "embeddings": EMBEDDINGS,
 }

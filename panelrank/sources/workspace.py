@@ -14,8 +14,11 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelrank.session import session_options
 from panelrank.sources import files
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _SMALL_ROW_GROUPS = {
     "parquet.block.size": 8 << 20,
     "parquet.page.size.row.check.min": 1,
@@ -87,6 +90,13 @@ def dropping_intermediates() -> Iterator[None]:
         _job_tables.reset(token)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each step's shuffle files once the step is stored, so that a loop does not pile them up."""
+    with session_options(spark, {_SHUFFLE_CLEANUP: "true"}):
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a DataFrame on the executors during a loop. Lost blocks are recomputed from its lineage."""
