@@ -55,6 +55,38 @@ LEADERBOARD = f"""
     FROM searches GROUP BY ALL"""
 
 
+def _voted(results: str, scores: str) -> str:
+    return f"""(
+        SELECT n_models, r.*, avg(click_prob + 5 * booking_prob ORDER BY member) AS score
+        FROM (SELECT *, unnest((SELECT list(member) FROM members)) AS n_models FROM {results})
+             AS sized JOIN {results} r USING (srch_id, prop_id)
+        LEFT JOIN (SELECT DISTINCT * FROM {scores} JOIN members USING (model_name)) s
+          ON s.srch_id = r.srch_id AND s.prop_id = r.prop_id AND member <= n_models
+        GROUP BY ALL)"""
+
+
+MODEL_ENSEMBLE = f"""
+    WITH members AS (
+        SELECT model_name, row_number() OVER (ORDER BY round(ndcg, 9) DESC, model_name)::INT AS member
+        FROM ({LEADERBOARD}) WHERE weighting = 'simple' AND model_name IN (SELECT model_name FROM test_scores)),
+    validated AS (SELECT DISTINCT srch_id, prop_id, label FROM {_LABELLED} JOIN members USING (model_name)),
+    tested AS (SELECT DISTINCT srch_id, prop_id FROM search_test),
+    searches AS (
+        SELECT n_models, sum(label / log2(place + 1)) FILTER (place <= 5) AS dcg,
+               nullif(sum(label / log2(ideal_place + 1)) FILTER (ideal_place <= 5), 0) AS ideal
+        FROM ({_placed(_voted("validated", "val_scores"), "score", "n_models, srch_id")}) GROUP BY n_models, srch_id),
+    ensembles AS (
+        SELECT n_models, avg(coalesce(dcg / ideal, 0)) AS val_ndcg,
+               row_number() OVER (ORDER BY round(val_ndcg, 9) DESC, n_models) = 1 AS chosen
+        FROM searches GROUP BY n_models)
+    SELECT n_models, srch_id, prop_id,
+           (SELECT list(model_name ORDER BY member) FROM members)[:n_models] AS model_names, score,
+           row_number() OVER (PARTITION BY n_models, srch_id ORDER BY score DESC NULLS LAST, prop_id)::INT
+               AS result_rank,
+           val_ndcg, chosen
+    FROM {_voted("tested", "test_scores")} JOIN ensembles USING (n_models)"""
+
+
 def fitness_of(candidates: str) -> str:
     """The fitness of a relation of distinct (model_name, w0, w1, w5)."""
     tried = f"{_LABELLED} JOIN {candidates} USING (model_name)"

@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 from panelrank.plans.mood import ingest, panel
 from panelrank.plans.mood import sql as mood_sql
-from panelrank.plans.ranking import submission
+from panelrank.plans.ranking import ensemble, submission
+from panelrank.plans.ranking.scores import TEST_TABLES, VALIDATION_TABLES
 from panelrank.plans.search import cleaning, features, results, submissions
 from panelrank.plans.search import sql as search_sql
 from panelrank.session import build_session, map_concurrently, run_concurrently
@@ -41,6 +42,7 @@ def run_jobs(spark: SparkSession, data_dir: str, folder: str) -> None:
         lambda: ingest.run_csv_ingest(spark, table("mood_csv_lines"), f"{folder}/mood"),
         lambda: results.run_csv_ingest(spark, table("search_csv_lines"), f"{folder}/search"),
         lambda: submission.run_submission(spark, table("test_scores"), table("search_test"), folder),
+        lambda: ensemble.run_ensemble(spark, *map(table, VALIDATION_TABLES + TEST_TABLES), folder),
     )
 
 
