@@ -18,9 +18,24 @@ from pyspark.sql import DataFrame, SparkSession
 from panelrank import plans, streaming
 from panelrank.plans.adverts import encoding, models
 from panelrank.plans.mood import forecast, ingest, lookback, panel, temporal
-from panelrank.plans.ranking import evaluation, submission, weights
+from panelrank.plans.ranking import ensemble, evaluation, submission, weights
 from panelrank.plans.ratings import neural, split
-from panelrank.plans.search import chain, classifiers, cleaning, features, ids, matrices, networks, results, submissions
+from panelrank.plans.search import (
+    boosting,
+    chain,
+    classifiers,
+    cleaning,
+    features,
+    ids,
+    linear,
+    matrices,
+    networks,
+    results,
+    spreading,
+    stays,
+    submissions,
+)
+from panelrank.plans.vectors import votes
 from panelrank.session import build_session
 from panelrank.sources import files
 from panelrank.sources.tables import list_versions, write_table
@@ -52,18 +67,27 @@ JOBS = {
     "search-tune": classifiers.run_grid_search,
     "search-train": classifiers.run_training,
     "search-score": classifiers.run_scoring,
+    "search-histogram-boosting": boosting.run_histogram_boosting,
+    "search-adaboost": boosting.run_adaboost,
+    "search-calibrated-svm": linear.run_calibrated_svm,
+    "search-ridge-path": linear.run_ridge_path,
+    "search-sparse-classifier": linear.run_sparse_classifier,
+    "search-label-spreading": spreading.run_label_spreading,
+    "search-stay-overlaps": stays.run_stay_overlaps,
     "search-network": networks.run_network,
     "search-to-ranking": chain.run_log_to_ranking,
     "search-submissions": submissions.run_submissions,
     "ranking-leaderboard": evaluation.run_leaderboard,
     "ranking-weights": weights.run_weight_search,
     "ranking-submission": submission.run_submission,
+    "ranking-ensemble": ensemble.run_ensemble,
     "advert-encode": encoding.run_encoding,
     "advert-clicks": models.run_click_model,
     "rating-split": split.run_rating_split,
     "rating-factors": neural.run_factorization,
     "rating-fusion": neural.run_fusion,
     "rating-score-checkpoint": neural.run_checkpoint_scoring,
+    "vector-neighbors": votes.run_neighbor_vote,
     "output-versions": list_versions,
 }
 

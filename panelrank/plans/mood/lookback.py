@@ -9,7 +9,7 @@ from panelrank.functions.dates import WEEKDAY_FLAGS
 from panelrank.functions.draws import fold_number, split_name
 from panelrank.functions.sql import array, assign
 from panelrank.learning.components import FoldMoments, Projection
-from panelrank.learning.trees import forest_importance
+from panelrank.learning.trees import extra_trees_importance, forest_importance
 from panelrank.operators.correlation import screen_features
 from panelrank.operators.metrics import regression_errors
 from panelrank.operators.ordering import dense_index
@@ -151,6 +151,12 @@ def mood_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest_importance(lookback, DAY_KEYS, LOOKBACK_FEATURES, "target", n_selected=N_SELECTED)
 
 
+def mood_extra_trees_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All look-back features, ranked by their importance in extremely randomised trees."""
+    lookback = materialize(_lookback_of(spark, data_dir))
+    return extra_trees_importance(lookback, LOOKBACK_FEATURES, "target", n_selected=N_SELECTED)
+
+
 def mood_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The principal components of the look-back features."""
     return component_report(spark, fit_components(materialize(_lookback_of(spark, data_dir))))
