@@ -1,107 +1,112 @@
 """Scoring documents with a hashed maximum-entropy language model.
 
-Tokens are the words of a text, with A-Z in lower case, and one end mark. The commonest tokens are symbols of their
-own, and all others share a symbol by their last two bytes. `maxent` predicts the symbol from the context, and a
-token takes its add-one share of that symbol's count. All unseen words are one event, with the probability that the
-add-one unigram model gives it. So the model sums to one over the same vocabulary as that baseline.
+Tokens are the words of a text, with A-Z in lower case, and one end mark. `maxent` predicts each frequent word from its
+context. A rare word takes its add-one share of what is predicted for the rare words of its class. All unseen words are
+one event, with the probability that the add-one unigram model gives it. So the model sums to one over the same
+vocabulary as that baseline.
 
 The counts of all tokens stay in a table. Only those of frequent tokens are broadcast; the rest are joined.
 """
 
+import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrank.llm.arrays import find, offsets, ranges
 from panelrank.llm.corpus import in_fold, read_documents
-from panelrank.llm.maxent import N_SYMBOLS, MaxEntropy, context_features
+from panelrank.llm.maxent import REACH, MaxEntropy, context_features, initial_weights, take_step
 from panelrank.llm.tasks import Columns, keep, map_batches, text_pieces, tidying
-from panelrank.llm.words import Words, hash_words
+from panelrank.llm.word_classes import WordClasses, build_classes
+from panelrank.llm.words import CHUNK_BYTES, Words, owned_chunks
 from panelrank.operators.skew import input_bytes
 from panelrank.sources.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 HELD_OUT = (7, 2)
 
-# A token is frequent if it is one in this many or more, so no more than this many are ever broadcast.
-MAX_FREQUENT_TOKENS = 1 << 22
+# So many tokens at most are predicted one by one and broadcast, at 27 bytes each with their share of the tree.
+MAX_FREQUENT_TOKENS = 1 << 17
+
+# One text in this many measures the progress of the training, as a batch of its own that is learned last.
+_MEASURING_ONE_IN, _MEASURING_BATCH = 64, -1
 
 # A task sends its gradient whole, so it should have read about this much stored input for it.
-_GRADIENT_TASK_BYTES = 14 << 20
-_MAX_GRADIENTS_PER_CORE = 4
-_GRADIENTS_PER_SUM = 8
+_GRADIENT_TASK_BYTES = 8 << 20
+_WEIGHT_BLOCKS = 6
+_GRADIENTS_PER_SUM = 64
 
+_GRADIENT_FIELDS = "task int, block int, counts binary, gain double, n_measured bigint"
 _PART_FIELDS = "row bigint, doc_id bigint, token binary, n bigint, n_frequent bigint, log_counts double, gain double"
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """Sorted hashes of the frequent tokens with their counts and own symbols, and the symbol of each ending.
+class LanguageModel:
+    """`counts` has every training `token` with its count `n`. The end mark is the empty token.
 
-    `counts` and `symbols` have one more entry, for any other token. A token without its own symbol has -1.
+    `gains` tells, before each step, how many nats per token the context saved on texts that were not yet learned.
     """
 
-    hashes: np.ndarray
-    counts: np.ndarray
-    symbols: np.ndarray
-    ending_symbols: np.ndarray
-
-
-@dataclass(frozen=True)
-class LanguageModel:
-    """`counts` has every training `token` with its count `n`. The end mark is the empty token."""
-
     counts: DataFrame
     n_tokens: int
     n_distinct: int
-    vocabulary: Vocabulary
-    context: MaxEntropy
+    classes: WordClasses
+    weights: np.ndarray
+    gains: list[float]
 
 
 def fit_language_model(
-    docs: DataFrame, n_steps: int = 6, hash_bits: int = 14, frequent_tokens: int = MAX_FREQUENT_TOKENS
+    docs: DataFrame,
+    n_batches: int = 8,
+    tolerance: float = 0.01,
+    max_epochs: int = 10,
+    hash_bits: int = 14,
+    frequent_tokens: int = MAX_FREQUENT_TOKENS,
 ) -> LanguageModel:
-    """Count all tokens of every `text`, then learn the context weights from them all in one epoch.
+    """Count all tokens of every `text`, then learn the context weights from them all.
 
-    Hashes of the texts deal them into `n_steps` batches. In each step all tasks use the same weights and their
-    gradients are summed, so the model does not depend on the partitioning. Each kind of feature has a table of
-    2 ** `hash_bits` rows. A null text is an empty one, and a repeated row counts as often as it occurs.
+    Hashes of the texts deal them into stored batches, and a step reads only its own. Every batch is learned once, and
+    then training goes on until a step gains less than `tolerance` nats per token, about that share of the perplexity.
+    In a step all tasks use the same weights and their gradients are summed, so the model does not depend on the
+    partitioning. The weights take 576 bytes times 2 ** `hash_bits`.
+
+    A null text is an empty one, and a repeated row counts as often as it occurs. A long text is read a megabyte at a
+    time. A corpus too small to spare texts for measuring is learned once.
     """
     spark, texts = docs.sparkSession, docs.select("text")
     with tidying(spark):
         partial_counts = map_batches(texts, _count_tokens, "token binary, n bigint")
         counts = keep(partial_counts.groupBy("token").agg(F.sum("n").alias("n")))
-        n_tokens, n_distinct, vocabulary, masses = _choose_symbols(counts, frequent_tokens)
-        context = MaxEntropy.unigram(masses, hash_bits)
-        shared_vocabulary = spark.sparkContext.broadcast(vars(vocabulary))
-        most_tasks = _MAX_GRADIENTS_PER_CORE * spark.sparkContext.defaultParallelism
-        n_tasks = min(input_bytes(texts) // (n_steps * _GRADIENT_TASK_BYTES) + 1, most_tasks)
-        for step in range(n_steps):
-            batch = texts.where(F.pmod(F.xxhash64("text"), n_steps) == step).coalesce(n_tasks)
-            weights = spark.sparkContext.broadcast((context.log_priors, context.weights))
-            gradients = map_batches(batch, partial(_gradient, shared_vocabulary, weights), "counts binary")
-            context = context.updated(_sum_gradients(gradients, n_tasks, (2, *context.weights.shape)))
-            weights.destroy()
-        shared_vocabulary.destroy()
-    return LanguageModel(counts, n_tokens, n_distinct, vocabulary, context)
+        classes, n_tokens, n_distinct = build_classes(counts, frequent_tokens)
+        draw = F.pmod(F.xxhash64("text"), _MEASURING_ONE_IN * n_batches).cast("int")
+        batch = F.when(draw < n_batches, _MEASURING_BATCH).otherwise(draw % n_batches)
+        training = _Training(materialize(texts.withColumn("batch", batch), ["batch"]), n_batches, classes, hash_bits)
+        for step in range(max_epochs * n_batches):
+            training.learn(step % n_batches)
+            if step + 1 >= n_batches and training.last_progress() < tolerance:
+                break
+        training.learn(_MEASURING_BATCH)
+        training.classes.destroy()
+    return LanguageModel(counts, n_tokens, n_distinct, classes, training.weights, training.gains)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per input row: `doc_id`, `n_tokens`, `n_known`, and two log10 probabilities of its whole `text`.
 
     `score` is the model's and `base_score` the add-one unigram model's. A null or empty text is one token, the end
-    mark. Rows with a null or repeated id are scored like any other, and other columns are ignored. A model that
-    was fitted on no rows knows no token and scores every text 0.
+    mark, and a long one is read a megabyte at a time. Rows with a null or repeated id are scored like any other, other
+    columns are ignored, and an empty table gives no rows. A model that was fitted on no rows scores every text 0.
     """
     broadcast = docs.sparkSession.sparkContext.broadcast
-    shared = broadcast(vars(model.vocabulary)), broadcast((model.context.log_priors, model.context.weights))
+    shared = broadcast(vars(model.classes)), broadcast(model.weights)
     rows = docs.selectExpr("monotonically_increasing_id() AS row", "bigint(doc_id) AS doc_id", "text")
     parts = materialize(map_batches(rows, partial(_score_parts, *shared), _PART_FIELDS))
     rare = (
@@ -143,122 +148,127 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _tokenize(texts: Sequence[bytes]) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """The tokens of the texts as indices into the distinct ones, those, and the number of tokens of each text."""
-    words = Words([text.lower() for text in texts])
-    codes, distinct = words.encode()
-    with_end = pa.concat_arrays([distinct, pa.array([b""])])
-    return np.insert(codes, words.bounds[1:], len(distinct)), with_end, words.counts + 1
-
-
-def _endings(tokens: pa.Array) -> np.ndarray:
-    """The last two bytes of each token as one number."""
-    lengths = pc.binary_length(tokens).to_numpy()
-    data = np.frombuffer(bytes(2) + (tokens.buffers()[2] or pa.py_buffer(b"")).to_pybytes(), np.uint8)
-    ends = offsets(lengths)[1:]
-    return data[ends].astype(np.int64) * (lengths > 1) << 8 | data[ends + 1] * (lengths > 0)
+class _Training:
+    """Gradient steps over texts that are stored by `batch`."""
+
+    def __init__(self, texts: DataFrame, n_batches: int, classes: WordClasses, hash_bits: int):
+        self.texts, self.n_tasks = texts, input_bytes(texts) // (n_batches * _GRADIENT_TASK_BYTES) + 1
+        self.classes = texts.sparkSession.sparkContext.broadcast(vars(classes))
+        self.weights, self.evidence = initial_weights(hash_bits), initial_weights(hash_bits)
+        self.gains: list[float] = []
+
+    def last_progress(self) -> float:
+        """What the last measured step has gained. That is 0 if nothing is measured, and unlimited until it is known."""
+        return np.diff([-math.inf, *self.gains])[-1] if self.gains else 0.0
+
+    def learn(self, batch: int) -> None:
+        """Executors sum the tasks' gradients block by block in a tree, so the application fetches each block once."""
+        shared, n_sums = self.texts.sparkSession.sparkContext.broadcast(self.weights), self.n_tasks
+        texts = self.texts.where(F.col("batch").isin(batch, _MEASURING_BATCH)).coalesce(n_sums)
+        parts = map_batches(texts, partial(_gradient, self.classes, shared, batch), _GRADIENT_FIELDS)
+        while n_sums > 1:
+            n_sums = math.ceil(n_sums / _GRADIENTS_PER_SUM)
+            adder = F.col("task") % n_sums * _WEIGHT_BLOCKS + F.col("block")
+            parts = map_batches(parts.repartitionById(n_sums * _WEIGHT_BLOCKS, adder), _add_gradients, _GRADIENT_FIELDS)
+        summed = parts.toArrow()
+        shared.destroy()
+
+        weights, evidence = (np.array_split(table.reshape(-1), _WEIGHT_BLOCKS) for table in (self.weights, self.evidence))
+        for block, counts in zip(summed["block"].to_pylist(), summed["counts"], strict=True):
+            take_step(weights[block], evidence[block], *np.frombuffer(counts.as_buffer(), np.float32).reshape(2, -1))
+        if n_measured := summed["n_measured"].to_numpy().sum():
+            self.gains.append(float(summed["gain"].to_numpy().sum() / n_measured))
+            logger.info("Before step %d, the context saves %.4f nats per token.", len(self.gains), self.gains[-1])
+
+
+class _Tokens(NamedTuple):
+    """Consecutive tokens: the row of each, and its index into the `distinct` ones, of which the end mark is the last."""
+
+    rows: np.ndarray
+    codes: np.ndarray
+    distinct: pa.Array
+
+
+def _tokenize(texts: pa.Array) -> Iterator[_Tokens]:
+    for rows, piece in text_pieces(texts, 2 * CHUNK_BYTES):
+        for chunks, owners, ends_text in owned_chunks(piece):
+            words = Words([chunk.lower() for chunk in chunks])
+            codes, distinct = words.encode()
+            codes = np.insert(codes, words.bounds[1:][ends_text], len(distinct))
+            with_end = pa.concat_arrays([distinct, pa.array([b""])])
+            yield _Tokens(np.repeat(rows.start + owners, words.counts + ends_text), codes, with_end)
+
+
+def _in_context(texts: pa.Array, classes: WordClasses) -> Iterator[tuple[_Tokens, np.ndarray, np.ndarray, np.ndarray]]:
+    """Tokens with their counts, which are 0 unless they are frequent, their features and their leaves."""
+    context = np.zeros(REACH, np.uint64), np.zeros(REACH, np.int16), np.ones(REACH, bool)
+    for tokens in _tokenize(texts):
+        hashes, own_classes, leaves, counts = classes.look_up(tokens.distinct)
+        if context[2][-1]:
+            context[0][-1], context[1][-1] = hashes[-1], own_classes[-1]
+        more = hashes[tokens.codes], own_classes[tokens.codes], tokens.codes == len(hashes) - 1
+        context = [np.append(before[-REACH:], own) for before, own in zip(context, more, strict=True)]
+        yield tokens, counts[tokens.codes], context_features(*context), leaves[tokens.codes]
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        pieces = (_tokenize(texts) for _, texts in text_pieces(batch["text"], 4 << 20))
-        tokens, counts = zip(*((distinct, np.bincount(codes)) for codes, distinct, _ in pieces), strict=True)
+        parts = ((own, np.bincount(codes, minlength=len(own))) for _, codes, own in _tokenize(batch["text"]))
+        tokens, counts = zip(*parts, strict=True)
         merged = pa.concat_arrays(tokens).dictionary_encode()
         yield {"token": merged.dictionary, "n": np.bincount(merged.indices, np.concatenate(counts)).astype(np.int64)}
 
 
-def _choose_symbols(counts: DataFrame, frequent_tokens: int) -> tuple[int, int, Vocabulary, np.ndarray]:
-    """The numbers of tokens and of distinct tokens, the vocabulary, and the add-one count of each symbol."""
-    ending = F.expr("substring(token, greatest(length(token) - 1, 1)) AS ending")
-    # Two bytes have fewer than 66,000 values.
-    by_ending = counts.groupBy(ending).agg(F.sum("n").alias("n"), F.count("*").alias("n_distinct")).toArrow()
-    n_tokens, n_distinct = (pc.sum(by_ending[name], min_count=0).as_py() for name in ("n", "n_distinct"))
-    frequent = counts.where(F.col("n") >= n_tokens / frequent_tokens).select(F.xxhash64("token"), "n", ending).toArrow()
-    order = np.argsort(frequent[0].to_numpy().view(np.uint64))
-    hashes, totals = frequent[0].to_numpy().view(np.uint64)[order], frequent["n"].to_numpy()[order]
-
-    own = np.argsort(-totals, kind="stable")[: N_SYMBOLS // 3]
-    symbols = np.full(len(hashes) + 1, -1)
-    symbols[own] = np.arange(len(own))
-    smoothed = by_ending["n"].to_numpy() + by_ending["n_distinct"].to_numpy()
-    shared = np.bincount(_endings(by_ending["ending"].combine_chunks()), smoothed, 1 << 16)
-    shared = shared - np.bincount(_endings(frequent["ending"].combine_chunks())[order[own]], totals[own] + 1, 1 << 16)
-    ending_symbols = np.minimum(len(own) + np.argsort(np.argsort(-shared, kind="stable")), N_SYMBOLS - 1)
-    masses = np.bincount(ending_symbols, shared, N_SYMBOLS)
-    masses[: len(own)] = totals[own] + 1
-    return n_tokens, n_distinct, Vocabulary(hashes, np.append(totals, 0), symbols, ending_symbols), masses
-
-
-class _Tokens:
-    """A piece of texts as the model sees it. `counts` is 0 for a distinct token that is not frequent."""
-
-    def __init__(self, texts: Sequence[bytes], vocabulary: Vocabulary):
-        self.codes, self.distinct, self.lengths = _tokenize(texts)
-        hashes = hash_words(self.distinct)
-        order = np.argsort(hashes)
-        places = np.empty_like(order)
-        places[order] = find(vocabulary.hashes, hashes[order])
-        self.counts, own = vocabulary.counts[places], vocabulary.symbols[places]
-        self.symbols = np.where(own >= 0, own, vocabulary.ending_symbols[_endings(self.distinct)])[self.codes]
-        within_text = ranges(np.zeros_like(self.lengths), self.lengths)
-        self.features = context_features(hashes[self.codes], self.symbols, within_text)
-
-
-def _gradient(vocabulary: Broadcast, weights: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    context = MaxEntropy(*weights.value)
-    total = np.zeros((2, *context.weights.shape))
+def _gradient(classes: Broadcast, weights: Broadcast, learned: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The counts of the `learned` batch by block of weights, and what the context gains on the other texts."""
+    tree = WordClasses(**classes.value)
+    model = MaxEntropy(tree.parents, tree.log_priors, weights.value)
+    total, gain, n_measured = np.zeros((2, *model.weights.shape), np.float32), 0.0, 0
     for batch in batches:
-        # Single precision is quick, and exact enough for the counts of one batch but not for those of a task.
-        counts = np.zeros(total.shape, np.float32)
-        for _, texts in text_pieces(batch["text"]):
-            tokens = _Tokens(texts, Vocabulary(**vocabulary.value))
-            context.add_counts(tokens.features, tokens.symbols, counts)
+        # Single precision counts a batch one by one, but would stall on a whole task.
+        counts, is_learned = np.zeros_like(total), batch["batch"].to_numpy() == learned
+        for *_, features, leaves in _in_context(batch["text"].filter(is_learned), tree):
+            model.add_counts(features, leaves, counts)
         total += counts
-    yield {"counts": [total.astype(np.float32).tobytes()]}
-
+        for *_, features, leaves in _in_context(batch["text"].filter(~is_learned), tree):
+            gain, n_measured = gain + model.log_ratios(features, leaves).sum(), n_measured + len(leaves)
+    for block, counts in enumerate(np.array_split(total.reshape(2, -1), _WEIGHT_BLOCKS, axis=1)):
+        yield _gradient_row(TaskContext.get().partitionId(), block, counts, gain, n_measured)
 
-def _sum_gradients(gradients: DataFrame, n_gradients: int, shape: tuple[int, ...]) -> np.ndarray:
-    """Sum in a tree, so that neither a task nor the application receives more than a few gradients."""
 
-    def add(parts: Iterator[bytes]) -> np.ndarray:
-        return sum((np.frombuffer(part, np.float32).reshape(shape) for part in parts), np.zeros(shape, np.float32))
+def _add_gradients(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    counts = gain = n_measured = 0
+    for batch in batches:
+        counts = sum((np.frombuffer(part.as_buffer(), np.float32) for part in batch["counts"]), counts)
+        gain, n_measured = gain + batch["gain"].sum().as_py(), n_measured + batch["n_measured"].sum().as_py()
+    if np.ndim(counts):
+        yield _gradient_row(*divmod(TaskContext.get().partitionId(), _WEIGHT_BLOCKS), counts, gain, n_measured)
 
-    def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        yield {"counts": [add(part.as_py() for batch in batches for part in batch["counts"]).tobytes()]}
 
-    while n_gradients > _GRADIENTS_PER_SUM:
-        n_gradients = math.ceil(n_gradients / _GRADIENTS_PER_SUM)
-        dealt = gradients.withColumn("task", F.spark_partition_id()).repartitionById(n_gradients, "task")
-        gradients = map_batches(dealt, add_batches, "counts binary")
-    return add(row.counts for row in gradients.collect())
+def _gradient_row(task: int, block: int, counts: np.ndarray, gain: float, n_measured: int) -> Columns:
+    return {"task": [task], "block": [block], "counts": [counts.tobytes()], "gain": [gain], "n_measured": [n_measured]}
 
 
-def _score_parts(vocabulary: Broadcast, weights: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """One row per text with the sums over its frequent tokens, and one for each distinct other `token` of it.
+def _score_parts(classes: Broadcast, weights: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """One row per text with the sums over its frequent tokens, and rows for the other tokens of it.
 
     `gain` is what the context adds to the log10 probability, provided that the token is known.
     """
-    context = MaxEntropy(*weights.value)
+    tree = WordClasses(**classes.value)
+    model = MaxEntropy(tree.parents, tree.log_priors, weights.value)
     for batch in batches:
-        for rows, texts in text_pieces(batch["text"]):
-            tokens = _Tokens(texts, Vocabulary(**vocabulary.value))
-            gains = context.log_ratios(tokens.features, tokens.symbols) / math.log(10)
-            starts, is_frequent = offsets(tokens.lengths)[:-1], (tokens.counts > 0)[tokens.codes]
-            yield {
-                "row": batch["row"][rows],
-                "doc_id": batch["doc_id"][rows],
-                "token": pa.nulls(len(texts)),
-                "n": tokens.lengths,
-                "n_frequent": np.add.reduceat(is_frequent, starts, dtype=np.int64),
-                "log_counts": np.add.reduceat(np.log10(tokens.counts + 1)[tokens.codes], starts),
-                "gain": np.add.reduceat(gains * is_frequent, starts),
-            }
-            cells = np.repeat(np.arange(len(texts)), tokens.lengths) * len(tokens.distinct) + tokens.codes
-            cells, places, counts = np.unique(cells[~is_frequent], return_inverse=True, return_counts=True)
+        sums = np.zeros((4, batch.num_rows))
+        for (rows, codes, distinct), counts, features, leaves in _in_context(batch["text"], tree):
+            gains, is_rare = model.log_ratios(features, leaves) / math.log(10), counts == 0
+            amounts = None, ~is_rare, np.log10(counts + 1), gains * ~is_rare
+            sums += [np.bincount(rows, own, batch.num_rows) for own in amounts]
+            cells, places, n = np.unique((rows * len(distinct) + codes)[is_rare], return_inverse=True, return_counts=True)
             yield {
-                "row": batch["row"][rows].take(cells // len(tokens.distinct)),
-                "token": tokens.distinct.take(cells % len(tokens.distinct)),
-                "n": counts,
-                "gain": np.bincount(places, gains[~is_frequent]),
+                "row": batch["row"].take(cells // len(distinct)),
+                "token": distinct.take(cells % len(distinct)),
+                "n": n,
+                "gain": np.bincount(places, gains[is_rare]),
                 **dict.fromkeys(("doc_id", "n_frequent", "log_counts"), pa.nulls(len(cells))),
             }
+        totals = dict(zip(("n", "n_frequent", "log_counts", "gain"), sums, strict=True))
+        yield {"row": batch["row"], "doc_id": batch["doc_id"], "token": pa.nulls(batch.num_rows), **totals}

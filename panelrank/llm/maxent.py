@@ -1,97 +1,104 @@
-"""A hashed maximum-entropy model of the next symbol, with a class-factored softmax.
+"""A hashed maximum-entropy model of the next word, with a class-factored softmax (Goodman, 2001; Mikolov, 2011).
 
-A symbol is the member of a class, and its probability is that of the class times that of the member within it.
-Each softmax adds to the log prior one row of weights for every feature of the context. Features are hashed into
-tables of fixed size, so a token costs a few row look-ups however many contexts the corpus has.
+A word's probability is the product of the softmaxes on its path through the `word_classes`. Each softmax adds to its
+log priors one row of weights for every feature of the context. A feature and a node are hashed to a row of a table of
+fixed size, so a token costs a few row look-ups however many words and contexts the corpus has.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 
 from panelrank.llm.arrays import mix
+from panelrank.llm.word_classes import WIDTH
 
-# The number of classes, and of members in each.
-WIDTH = 16
-N_SYMBOLS = WIDTH * WIDTH
-N_FEATURES = 5
+# How many tokens back the features look.
+REACH = 3
 
+_N_CLASS_FEATURES, _N_WORD_FEATURES = 5, 2
 _TOKENS_AT_ONCE = 4096
-_NEVER = -1e4
 
 # How many tokens' worth of evidence it takes to move a weight half as far as its counts suggest.
 _PRIOR_COUNT = 8.0
 
 
-def context_features(words: np.ndarray, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The feature keys of each token, given hashes and symbols of all tokens and their places within their texts.
+def context_features(words: np.ndarray, classes: np.ndarray, is_end: np.ndarray) -> np.ndarray:
+    """The feature keys of every token after the first `REACH`, given all tokens' hashes, classes and end marks.
 
-    They are the word bigram, the symbol bigram and trigram, and the symbols found by skipping one and two tokens.
+    A class is predicted by the class bigram and trigram, by the classes found by skipping one and two tokens, and by
+    the word bigram. A word within it is predicted by the word bigram and the class bigram. No feature looks past the
+    end of the text before.
     """
-    word = np.where(places >= 1, np.roll(words, 1), 0)
-    one, two, three = (np.where(places >= back, np.roll(symbols, back), N_SYMBOLS) for back in (1, 2, 3))
-    return np.stack([word.view(np.int64), one, mix(two, one).view(np.int64), two, three]) * (WIDTH + 1)
+    back = [np.arange(REACH - 1, len(words) - 1)]
+    while len(back) < REACH:
+        back.append(back[-1] - ~is_end[back[-1]])
+    word, (one, two, three) = words[back[0]].view(np.int64), (classes[places].astype(np.int64) for places in back)
+    of_classes = np.stack([word, one, mix(two, one).view(np.int64), two, three]) * (WIDTH + 1)
+    return np.vstack([of_classes, word, mix(one + 1).view(np.int64)])
+
+
+def initial_weights(hash_bits: int) -> np.ndarray:
+    """Weights that ignore the context. Each class feature has 2 ** `hash_bits` rows, and the word features share more."""
+    return np.zeros((_N_CLASS_FEATURES + 2 * _N_WORD_FEATURES << hash_bits, WIDTH), np.float32)
+
+
+def take_step(weights: np.ndarray, evidence: np.ndarray, observed: np.ndarray, expected: np.ndarray) -> None:
+    """Move weights along their gradient in place, scaled by a running estimate of each one's curvature.
+
+    The features of a token tell much the same story, so each takes only half of a Newton step.
+    """
+    evidence[:] = evidence * 0.3 + (observed + expected) / 2
+    weights += (observed - expected) / (evidence + _PRIOR_COUNT) / 2
 
 
 @dataclass(frozen=True)
 class MaxEntropy:
-    """Log priors (the classes, then each class's members), weights, and the evidence behind each weight."""
+    """The tree of a `WordClasses`, and the weights. Tokens are given by their features and their leaves."""
 
+    parents: np.ndarray
     log_priors: np.ndarray
     weights: np.ndarray
-    evidence: np.ndarray | float = 0.0
-
-    @classmethod
-    def unigram(cls, masses: np.ndarray, hash_bits: int) -> "MaxEntropy":
-        """The model that ignores the context and gives each symbol its share of the masses."""
-        members = masses.reshape(WIDTH, WIDTH)
-        rows = np.vstack([members.sum(axis=1), members])
-        shares = rows / np.maximum(rows.sum(axis=1, keepdims=True), 1)
-        log_priors = np.log(shares, where=shares > 0, out=np.full(shares.shape, _NEVER))
-        return cls(log_priors.astype(np.float32), np.zeros((N_FEATURES << hash_bits, WIDTH), np.float32))
-
-    def log_ratios(self, features: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each symbol's probability in its context over its prior probability."""
-        ratios = np.zeros(len(symbols))
-        for at, _, slots, outcomes, chances in self._softmaxes(features, symbols):
-            chance = chances[np.arange(len(outcomes)), outcomes]
-            ratios[at] += np.log(np.maximum(chance, 1e-30)) - self.log_priors[slots, outcomes]
+
+    def log_ratios(self, features: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        """The natural logarithm of each token's probability in its context over its prior probability."""
+        ratios = np.zeros(len(leaves))
+        for tokens, _, branches, chances in self._softmaxes(features, leaves):
+            chance = chances[np.arange(len(tokens)), branches % WIDTH]
+            ratios[tokens] += np.log(np.maximum(chance, 1e-30)) - self.log_priors.take(branches)
         return ratios
 
-    def add_counts(self, features: np.ndarray, symbols: np.ndarray, counts: np.ndarray) -> None:
+    def add_counts(self, features: np.ndarray, leaves: np.ndarray, counts: np.ndarray) -> None:
         """Add the observed and the expected count of each weight. Their difference is the gradient."""
         observed, expected = counts[0].reshape(-1), counts[1].reshape(-1).view(np.complex64)
-        for _, rows, _, outcomes, chances in self._softmaxes(features, symbols):
-            np.add.at(observed, (rows * WIDTH + outcomes).ravel(), np.float32(1))
+        for _, rows, branches, chances in self._softmaxes(features, leaves):
+            np.add.at(observed, (rows * WIDTH + branches % WIDTH).ravel(), np.float32(1))
             # Read as complex numbers, two columns are scattered at the price of one.
             columns = np.ascontiguousarray(chances.view(np.complex64).T)
             for cells in rows * (WIDTH // 2):
                 for place, column in enumerate(columns):
                     np.add.at(expected[place:], cells, column)
 
-    def updated(self, counts: np.ndarray) -> "MaxEntropy":
-        """Take a gradient step, scaled for each weight by a running estimate of its curvature.
-
-        The features of a token tell much the same story, so each takes only its share of a Newton step.
-        """
-        observed, expected = counts
-        evidence = self.evidence * 0.3 + (observed + expected) / 2
-        weights = self.weights + 2.5 / N_FEATURES * (observed - expected) / (evidence + _PRIOR_COUNT)
-        return replace(self, weights=weights, evidence=evidence)
-
-    def _softmaxes(self, features: np.ndarray, symbols: np.ndarray) -> Iterator[tuple]:
-        """Both softmaxes of each few tokens: their rows of weights and of priors, true outcomes and chances."""
-        table_rows = len(self.weights) // N_FEATURES
-        table_starts = np.arange(N_FEATURES)[:, None] * table_rows
-        for start in range(0, len(symbols), _TOKENS_AT_ONCE):
-            at = slice(start, start + _TOKENS_AT_ONCE)
-            classes, members = np.divmod(symbols[at], WIDTH)
-            for slots, outcomes in ((np.zeros_like(classes), classes), (classes + 1, members)):
-                rows = ((features[:, at] + slots) & (table_rows - 1)) + table_starts
-                chances = self.log_priors.take(slots, axis=0)
-                for row in rows:
-                    chances += self.weights.take(row, axis=0)
-                np.exp(chances, out=chances)
-                chances /= (np.einsum("ij->i", chances) + np.float32(1e-30))[:, None]
-                yield at, rows, slots, outcomes, chances
+    def _softmaxes(self, features: np.ndarray, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For a few tokens at a time, from their leaves up: the tokens, their rows of weights, branches and chances."""
+        size = len(self.weights) // (_N_CLASS_FEATURES + 2 * _N_WORD_FEATURES)
+        table_starts, word_rows = np.arange(_N_CLASS_FEATURES + 1)[:, None] * size, 2 * _N_WORD_FEATURES * size
+        for start in range(0, len(leaves), _TOKENS_AT_ONCE):
+            branches = leaves[start : start + _TOKENS_AT_ONCE].astype(np.int64)
+            of_classes, of_words = np.vsplit(features[:, start : start + _TOKENS_AT_ONCE], [_N_CLASS_FEATURES])
+            while len(below := np.flatnonzero(branches // WIDTH > WIDTH)):
+                nodes = branches[below] // WIDTH
+                rows = ((of_words[:, below] + nodes) & (word_rows - 1)) + table_starts[-1]
+                yield start + below, rows, branches[below], self._chances(nodes, rows)
+                branches[below] = self.parents[nodes]
+            for own in (branches, self.parents[branches // WIDTH]):
+                rows = ((of_classes + own // WIDTH) & (size - 1)) + table_starts[:-1]
+                yield start + np.arange(len(own)), rows, own, self._chances(own // WIDTH, rows)
+
+    def _chances(self, nodes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        chances = self.log_priors.take(nodes, axis=0)
+        for row in rows:
+            chances += self.weights.take(row, axis=0)
+        np.exp(chances, out=chances)
+        chances /= (np.einsum("ij->i", chances) + np.float32(1e-30))[:, None]
+        return chances

@@ -81,3 +81,12 @@ def in_chunks(
     slices = bounded_slices([end - start for _, start, end in spans], 2 * CHUNK_BYTES)
     groups = ([text[start:end] for text, start, end in spans[some]] for some in slices)
     return groups, offsets([len(own) for own in starts])
+
+
+def owned_chunks(texts: Sequence[bytes]) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray]]:
+    """Groups of chunks as by `in_chunks`, with the text that each chunk is from and whether it ends that text."""
+    (groups, bounds), n_before = in_chunks(texts), 0
+    for chunks in groups:
+        numbers, n_before = np.arange(n_before, n_before + len(chunks)), n_before + len(chunks)
+        owners = np.searchsorted(bounds, numbers, "right") - 1
+        yield chunks, owners, numbers + 1 == bounds[owners + 1]

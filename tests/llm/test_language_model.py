@@ -1,15 +1,18 @@
-"""The language model against plain counts, as a distribution, and on held-out text."""
+"""The language model against plain counts and a token-by-token version, as a distribution, and on held-out text."""
 
 import math
 import random
 from collections import Counter
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from panelrank.llm import language_model
+from panelrank.llm import language_model, words
+from panelrank.llm.arrays import mix
 from panelrank.llm.language_model import fit_language_model, score_documents
-from panelrank.llm.maxent import N_SYMBOLS, MaxEntropy, context_features
+from panelrank.llm.maxent import MaxEntropy, context_features, initial_weights
 from panelrank.sources.tables import local_table
 from tests.llm.support import ODD_ROWS, documents, in_order, prose, rows_of, words_of
 
@@ -21,72 +24,114 @@ def counting(seed: int, n_words: int) -> str:
     return " ".join(f"Word{(start + step) % 20} {rare[step]}" for step in range(n_words // 2))
 
 
-TRAINING = [*((number, counting(number, 200)) for number in range(120)), *ODD_ROWS]
+def tokens_of(text: str | None) -> list[bytes]:
+    return [*(word.lower() for word in words_of(text)), b""]
 
 
-def tokens_of(text: str | None) -> list[bytes]:
-    return [*(word.lower() for word in words_of(text)), b"the end"]
+TRAINING = [*((number, counting(number, 80)) for number in range(300)), *ODD_ROWS]
+COUNTS = Counter(token for _, text in TRAINING for token in tokens_of(text))
+
+# So few tokens count as frequent that most words take the joined path.
+SETTINGS = {"n_batches": 4, "hash_bits": 11, "frequent_tokens": 2000}
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    # So few tokens count as frequent that the rare words take the joined path.
-    return fit_language_model(documents(spark, TRAINING), frequent_tokens=2000)
+    return fit_language_model(documents(spark, TRAINING), **SETTINGS)
+
+
+def plain_log_probability(model, before: list[bytes], token: bytes) -> float:
+    """The log10 probability of one token after three others, softmax by softmax from its leaf to the root."""
+    base = math.log((COUNTS[token] + 1) / (COUNTS.total() + len(COUNTS) + 1))
+    hashes, classes, leaves, _ = model.classes.look_up(pa.array([*before, token]))
+    (three, two, one, _), word, size = classes.tolist(), int(hashes[2]), 2 ** SETTINGS["hash_bits"]
+    trigram, bigram = (int(mix(*np.array(own)[:, None])[0]) for own in ([two, one], [one + 1]))
+    branch = int(leaves[3]) if COUNTS[token] else -1
+    while branch >= 0:
+        node, child = divmod(branch, 16)
+        of_class = [n * size + (key * 17 + node) % size for n, key in enumerate([word, one, trigram, two, three])]
+        rows = of_class if node <= 16 else [5 * size + (key + node) % (4 * size) for key in (word, bigram)]
+        priors = model.classes.log_priors[node].astype(float)
+        scores = priors + model.weights[rows].sum(axis=0)
+        base += scores[child] - math.log(np.exp(scores).sum()) - priors[child]
+        branch = int(model.classes.parents[node])
+    return base / math.log(10)
 
 
 def test_counts_and_base_scores_equal_plain_counting(spark, model):
-    counts = Counter(token for _, text in TRAINING for token in tokens_of(text))
-    rows = [*TRAINING[100:], (500, counting(500, 300_000)), (501, "NEVER seen word3 before")]
-    total = counts.total() + len(counts) + 1
+    rows = [*TRAINING[280:], (500, counting(500, 600_000)), (501, "NEVER seen word3 before")]
+    total = COUNTS.total() + len(COUNTS) + 1
     expected = in_order(
         (doc_id, len(own), sum(map(bool, own)), sum(math.log10((count + 1) / total) for count in own))
-        for doc_id, own in ((doc_id, [counts[token] for token in tokens_of(text)]) for doc_id, text in rows)
+        for doc_id, own in ((doc_id, [COUNTS[token] for token in tokens_of(text)]) for doc_id, text in rows)
     )
     found = rows_of(score_documents(documents(spark, rows), model))
-    assert model.n_tokens == counts.total() and [row[:3] for row in found] == [row[:3] for row in expected]
+    assert model.n_tokens == COUNTS.total() and [row[:3] for row in found] == [row[:3] for row in expected]
     np.testing.assert_allclose([row[3] for row in found], [row[3] for row in expected])
     assert all(-math.inf < row[4] < 0 for row in found)
 
 
+def test_scores_equal_a_token_by_token_version_however_texts_are_cut(spark, model):
+    texts = [*(text for _, text in TRAINING[295:]), counting(900, 300), "NEVER seen word3 before"]
+    expected = []
+    for text in texts:
+        tokens = [b""] * 3 + tokens_of(text)
+        expected.append(sum(plain_log_probability(model, tokens[at - 3 : at], tokens[at]) for at in range(3, len(tokens))))
+    for chunk_bytes in (words.CHUNK_BYTES, 5):
+        with mock.patch.object(words, "CHUNK_BYTES", chunk_bytes):
+            scored = score_documents(documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()
+        np.testing.assert_allclose([row.score for row in scored], expected, rtol=1e-5)
+
+
+def test_all_words_and_the_unseen_one_add_up_to_one_in_any_context(model):
+    assert 0 < len(model.classes.hashes) < len(COUNTS)
+    for before in ([b""] * 3, [b"word3", b"unheard", b"word4"]):
+        assert sum(10 ** plain_log_probability(model, before, token) for token in [*COUNTS, b"?"]) == pytest.approx(1)
+
+
+def test_the_context_tells_words_of_one_class_apart(spark):
+    fillers = [prose(seed, 100, n_distinct=100) for seed in range(600)]
+    texts = [f"new york {first} roast pork {second}" for first, second in zip(fillers[::2], fillers[1::2])]
+    model = fit_language_model(documents(spark, enumerate(texts)), n_batches=4, max_epochs=1, hash_bits=12)
+    assert len(set(model.classes.look_up(pa.array([b"york", b"pork"]))[1])) == 1
+    york, pork = score_documents(documents(spark, enumerate(["new york", "new pork"])), model).orderBy("doc_id").collect()
+    assert york.base_score == pork.base_score and york.score > pork.score + 1
+
+
 def test_held_out_text_beats_the_baseline_and_its_own_shuffle(spark, model):
-    words = counting(700, 200).split()
-    texts = [" ".join(words), " ".join(random.Random(0).sample(words, len(words)))]
+    text = counting(700, 200).split()
+    texts = [" ".join(text), " ".join(random.Random(0).sample(text, len(text)))]
     fluent, shuffled = score_documents(documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()
     assert fluent.base_score == pytest.approx(shuffled.base_score)
     assert fluent.score > fluent.base_score + 0.4 * fluent.n_tokens and shuffled.score < shuffled.base_score
 
 
-def test_the_chances_of_all_symbols_add_up_to_one_in_any_context():
-    rng = np.random.default_rng(0)
-    masses = rng.integers(0, 50, N_SYMBOLS).astype(float)
-    context = MaxEntropy.unigram(masses, hash_bits=6)
-    context.weights[:] = rng.normal(size=context.weights.shape)
-    before = context_features(rng.integers(0, 2**63, 5).astype(np.uint64), rng.integers(0, N_SYMBOLS, 5), np.arange(5))
-    for features in before.T:
-        ratios = context.log_ratios(np.tile(features[:, None], N_SYMBOLS), np.arange(N_SYMBOLS))
-        assert np.exp(ratios[masses > 0]) @ masses[masses > 0] / masses.sum() == pytest.approx(1, abs=1e-5)
+def test_training_goes_on_past_one_epoch_until_a_step_gains_too_little(model):
+    *earlier, last = np.diff(model.gains[2:])
+    assert earlier and min(earlier) >= 0.01 > last and len(model.gains) < 40
 
 
-def test_the_gradient_equals_finite_differences():
-    rng = np.random.default_rng(1)
-    context, symbols = MaxEntropy.unigram(np.arange(1.0, N_SYMBOLS + 1), hash_bits=5), rng.integers(0, N_SYMBOLS, 300)
-    features = context_features(symbols.astype(np.uint64), symbols, np.arange(300))
-    counts, nudge = np.zeros((2, *context.weights.shape), np.float32), rng.normal(0, 1e-2, context.weights.shape)
-    context.add_counts(features, symbols, counts)
-    ahead, behind = (MaxEntropy(context.log_priors, np.float32(sign * nudge)) for sign in (1, -1))
-    change = (ahead.log_ratios(features, symbols) - behind.log_ratios(features, symbols)).sum() / 2
-    assert change == pytest.approx(((counts[0] - counts[1]) * nudge).sum(), rel=1e-2)
+def test_the_gradient_equals_finite_differences(model):
+    rng, tree = np.random.default_rng(1), (model.classes.parents, model.classes.log_priors)
+    hashes, classes, leaves, _ = model.classes.look_up(pa.array(tokens_of(counting(5, 80))))
+    tokens, weights = (context_features(hashes, classes, np.zeros(81, bool)), leaves[3:]), initial_weights(5)
+    counts, nudge = np.zeros((2, *weights.shape), np.float32), rng.normal(0, 1e-2, weights.shape)
+    MaxEntropy(*tree, weights).add_counts(*tokens, counts)
+    ahead, behind = (MaxEntropy(*tree, np.float32(sign * nudge)).log_ratios(*tokens) for sign in (1, -1))
+    assert (ahead - behind).sum() / 2 == pytest.approx(((counts[0] - counts[1]) * nudge).sum(), rel=1e-2)
 
 
-def test_the_weights_do_not_depend_on_the_number_of_tasks(spark, model, monkeypatch):
-    monkeypatch.setattr(language_model, "_GRADIENT_TASK_BYTES", 1)
-    dealt = local_table(spark, TRAINING, "doc_id bigint, text string").repartition(11)
-    other = fit_language_model(dealt, frequent_tokens=2000)
-    np.testing.assert_allclose(other.context.weights, model.context.weights, atol=1e-3)
+def test_the_weights_do_not_depend_on_the_number_of_tasks(spark, monkeypatch):
+    dealt, brief = local_table(spark, TRAINING, "doc_id bigint, text string"), {"n_batches": 2, "max_epochs": 1}
+    alone = fit_language_model(dealt, **SETTINGS | brief)
+    monkeypatch.setattr(language_model, "_GRADIENT_TASK_BYTES", 20_000)
+    monkeypatch.setattr(language_model, "_GRADIENTS_PER_SUM", 3)
+    other = fit_language_model(dealt.repartition(11), **SETTINGS | brief)
+    np.testing.assert_allclose(other.weights, alone.weights, atol=1e-3)
 
 
 def test_empty_tables(spark, model):
     assert not score_documents(documents(spark, []), model).collect()
-    untrained = fit_language_model(documents(spark, []), n_steps=1)
+    untrained = fit_language_model(documents(spark, []), n_batches=1, hash_bits=4)
     scored = score_documents(documents(spark, [(1, "a b"), (2, None)]), untrained)
     assert rows_of(scored) == [(1, 3, 0, 0, 0), (2, 1, 0, 0, 0)]
