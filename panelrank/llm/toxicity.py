@@ -1,13 +1,15 @@
 """Toxic spans and toxic documents by a linear-chain conditional random field.
 
-Tokens are runs of letters and digits, with A-Z in lower case; all characters beyond ASCII count as letters. The
+Tokens are lower-cased runs of letters, marks and digits of any script, so no quote, dash or space sticks to one. The
 tagger weighs each token's word, prefixes, suffix and neighbours, and learns from labelled tokens. Where labels
 cover only whole documents, `label_tokens` infers them. Its marginals give the offending offsets, and a logistic
 curve over their peak and mass gives the document's score.
 """
 
-from collections.abc import Sequence
+import unicodedata
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from panelrank.llm.arrays import find, mix, offsets, runs
 from panelrank.llm.components import lowest_reachable
 from panelrank.llm.corpus import in_fold, read_corpus_table, read_documents
 from panelrank.llm.tasks import Columns, text_function, with_fields
-from panelrank.llm.words import Words, hash_words
+from panelrank.llm.words import Words, chunk_starts, hash_words
 from panelrank.operators.joins import union_all
 from panelrank.operators.ordering import top_rows
 from panelrank.sources.workspace import materialize
@@ -40,6 +42,9 @@ _MIN_ODDS_RATIO = 8.0
 _MIN_TOXIC_TEXTS = 3
 _MAX_VOTES_PER_TEXT = 6
 
+# A chunk of a long text is tagged with this much around it. What tokens further away could add is below rounding.
+_MARGIN_BYTES = 1 << 13
+
 _MOST_CERTAIN = 0.9999
 _RIDGE = 0.1
 
@@ -84,15 +89,16 @@ def fit_toxicity(
     tagger = _fit_tagger(tokens, tags, max_steps)
     shares = np.array([totals.get(label, 0) / max(np.sum(is_toxic == label), 1) for label in (0, 1)])
     weights = shares[is_toxic.astype(int)] * len(sample) / max(sum(totals.values()), 1)
-    return replace(tagger, curve=_fit_curve(_evidence(tokens, tagger.marginals(tokens)), is_toxic, weights))
+    evidence = _evidence([_surprises(tokens.words.text_numbers, tagger.marginals(tokens), len(sample))])
+    return replace(tagger, curve=_fit_curve(evidence, is_toxic, weights))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, the chance that the whole `text` is toxic, and `toxic_spans`, without a shuffle.
 
     A span is a maximal run of tokens that are each likelier toxic than not: its code point offsets [start, end)
-    and its highest marginal. Null and empty texts have no spans and a low score. All rows stay, and all columns
-    but those of the two names.
+    and its highest marginal. Null and empty texts have no spans and a low score, and a long one is tagged a megabyte
+    at a time. All rows stay, repeated or not, and all columns but those of the two names. An empty table stays empty.
     """
     return with_fields(docs, _tagged(model))
 
@@ -122,7 +128,8 @@ class Tokens:
     """
 
     def __init__(self, texts: Sequence[bytes]):
-        self.words = Words([text.lower() for text in texts], _SEPARATORS)
+        self.unfolded = b" ".join([b"", *texts])
+        self.words = Words(_folded(texts), _SEPARATORS)
         self.codes, distinct = self.words.encode()
         self.is_first = self.words.places == 0
         self.hashes = hash_words(distinct)
@@ -150,7 +157,7 @@ class Tokens:
 
     def offsets(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The code point offsets within their texts at which some tokens start and end."""
-        continuations = np.flatnonzero(np.frombuffer(self.words.data, np.int8) < -64)
+        continuations = np.flatnonzero(_is_continuation(self.unfolded))
         text_starts = self.words.text_starts[self.words.text_numbers[tokens]]
         places = text_starts, self.words.starts[tokens], self.words.ends[tokens]
         base, starts, ends = (place - np.searchsorted(continuations, place) for place in places)
@@ -204,6 +211,39 @@ def _sample(docs: DataFrame, labelled: DataFrame, max_documents: int, max_bytes:
     return sorted(measured.where(F.col("size") <= max_bytes).select("toxic", "draw", "text", "spans").collect())
 
 
+def _is_continuation(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.int8) < -64
+
+
+def _folded(texts: Sequence[bytes]) -> list[bytes]:
+    """The texts in lower case, with spaces for the characters beyond ASCII that are no part of a word.
+
+    Every byte keeps its place, so the few letters whose lower case has another length stay as they are.
+    """
+    data = np.frombuffer(bytearray(b" ".join([*texts, bytes(3)]).lower()), np.uint8)
+    leads = np.flatnonzero(data >= 0xC0)
+    sizes = 2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0)
+    four_bytes = np.ndarray(len(data) - 3, "<u4", data, strides=1)
+    distinct, places = np.unique(four_bytes[leads] & (1 << 8 * sizes) - 1, return_inverse=True)
+    spelled = (_folded_character(code.to_bytes(4, "little").rstrip(b"\0")) for code in distinct.tolist())
+    folded = np.array([int.from_bytes(own, "little") for own in spelled], np.int64)
+    for byte in range(4):
+        changed = np.flatnonzero((folded != distinct)[places] & (sizes > byte))
+        data[leads[changed] + byte] = folded[places[changed]] >> 8 * byte & 0xFF
+    return [data[start : end - 1].tobytes() for start, end in pairwise(offsets([len(text) + 1 for text in texts]))]
+
+
+def _folded_character(spelling: bytes) -> bytes:
+    character = spelling.decode(errors="replace")
+    if len(character) != 1 or character.encode() != spelling:
+        return spelling
+    # A variation selector is a mark, but mostly that of an emoji.
+    if unicodedata.category(character)[0] not in "LMN" or "VARIATION SELECTOR" in unicodedata.name(character, ""):
+        return b" " * len(spelling)
+    lower = character.lower().encode()
+    return lower if len(lower) == len(spelling) else spelling
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     return values[runs(values)[0]]
@@ -252,18 +292,21 @@ def _fit_tagger(tokens: Tokens, tags: np.ndarray, max_steps: int) -> ToxicityMod
     return ToxicityModel(features, np.array(weights), bias, coupling)
 
 
-def _evidence(tokens: Tokens, marginals: np.ndarray) -> np.ndarray:
-    """For each text: 1, the peak of its tokens' evidence, and the logarithms of its mass and its density.
+def _surprises(owners: np.ndarray, marginals: np.ndarray, n_texts: int) -> np.ndarray:
+    """For each text, the number of the given tokens, and the peak and the sum of their evidence.
 
     A token's evidence is the surprise if it were harmless after all. Marginals are squared for this, so that faint
     doubts about many harmless words do not add up in a long text.
     """
-    surprises = -np.log1p(-_MOST_CERTAIN * marginals**2)
-    peak = np.zeros(len(tokens.words.counts))
-    np.maximum.at(peak, tokens.words.text_numbers, surprises)
-    mass = np.bincount(tokens.words.text_numbers, surprises, len(peak))
-    density = 100 * mass / (tokens.words.counts + 1)
-    return np.stack([np.ones(len(peak)), peak, np.log1p(mass), np.log1p(density)], axis=1)
+    surprises, peak = -np.log1p(-_MOST_CERTAIN * marginals**2), np.zeros(n_texts)
+    np.maximum.at(peak, owners, surprises)
+    return np.stack([np.bincount(owners, minlength=n_texts), peak, np.bincount(owners, surprises, n_texts)])
+
+
+def _evidence(parts: Sequence[np.ndarray]) -> np.ndarray:
+    """For each text: 1, the peak of its parts' `_surprises`, and the logarithms of their mass and their density."""
+    (n_tokens, _, mass), (_, peak, _) = np.sum(parts, axis=0), np.max(parts, axis=0)
+    return np.stack([np.ones(len(peak)), peak, np.log1p(mass), np.log1p(100 * mass / (n_tokens + 1))], axis=1)
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
@@ -280,20 +323,38 @@ def _fit_curve(evidence: np.ndarray, is_toxic: np.ndarray, weights: np.ndarray)
     return chain_crf.maximize(gradient, prior, max_steps=2000, tolerance=1e-4)
 
 
+def _views(texts: Sequence[bytes]) -> Iterator[tuple[Tokens, np.ndarray, int]]:
+    """Tokens to tag, those of them that count, and how many code points precede them. A long text comes alone."""
+    if len(texts) > 1:
+        yield (tokens := Tokens(texts)), np.arange(len(tokens.codes)), 0
+        return
+    (text,), n_before = texts, 0
+    for start, stop in pairwise([*chunk_starts(text), len(text)]):
+        margin = text[max(start - _MARGIN_BYTES, 0) : start]
+        tokens = Tokens([margin + text[start : stop + _MARGIN_BYTES]])
+        own = np.arange(*np.searchsorted(tokens.words.starts - 1 - len(margin), [0, stop - start]))
+        yield tokens, own, n_before - np.sum(~_is_continuation(margin))
+        n_before += np.sum(~_is_continuation(text[start:stop]))
+
+
 def _tagged(model: ToxicityModel) -> Column:
     def tag(texts: Sequence[bytes]) -> Columns:
-        tokens = Tokens(texts)
-        marginals = model.marginals(tokens)
-        firsts, lengths = runs(marginals > 0.5, tokens.words.text_numbers)
+        parts, marked, n_tagged = [], [], 0
+        for tokens, own, n_before in _views(texts):
+            marginals, owners = model.marginals(tokens)[own], tokens.words.text_numbers[own]
+            parts.append(_surprises(owners, marginals, len(texts)))
+            toxic = np.flatnonzero(marginals > 0.5)
+            starts, ends = tokens.offsets(own[toxic])
+            marked.append((owners[toxic], n_tagged + toxic, n_before + starts, n_before + ends, marginals[toxic]))
+            n_tagged += len(own)
+        owners, places, starts, ends, marginals = map(np.concatenate, zip(*marked, strict=True))
+        firsts, lengths = runs(owners, places - np.arange(len(places)))
+        bounds = [starts[firsts].astype(np.int32), ends[firsts + lengths - 1].astype(np.int32)]
         peaks = np.maximum.reduceat(marginals, firsts)
-        firsts, lasts, peaks = (column[peaks > 0.5] for column in (firsts, firsts + lengths - 1, peaks))
-        starts, ends = tokens.offsets(np.stack([firsts, lasts]))
-        spans = pa.StructArray.from_arrays(
-            [starts[0].astype(np.int32), ends[1].astype(np.int32), peaks], ["start", "end", "probability"]
-        )
+        spans = pa.StructArray.from_arrays([*bounds, peaks], ["start", "end", "probability"])
         return {
-            "score": _logistic(_evidence(tokens, marginals) @ model.curve),
-            "toxic_spans": pa.ListArray.from_arrays(np.searchsorted(firsts, tokens.words.bounds), spans),
+            "score": _logistic(_evidence(parts) @ model.curve),
+            "toxic_spans": pa.ListArray.from_arrays(np.searchsorted(owners[firsts], np.arange(len(texts) + 1)), spans),
         }
 
     return text_function(tag, _FIELDS)("text")

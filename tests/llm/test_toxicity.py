@@ -2,11 +2,12 @@
 
 import random
 from itertools import product
+from unittest import mock
 
 import numpy as np
 import pytest
 
-from panelrank.llm import chain_crf, toxicity
+from panelrank.llm import chain_crf, toxicity, words
 from panelrank.sources.tables import local_table
 from tests.llm.support import ODD_ROWS, documents, prose, rows_of
 from tests.support import frame, sample_dir
@@ -16,10 +17,10 @@ LABELS = "doc_id bigint, toxic int"
 
 
 def insulting(seed: int, n_words: int) -> str:
-    words, rng = prose(seed, n_words).split(), random.Random(seed)
+    text, rng = prose(seed, n_words).split(), random.Random(seed)
     for _ in range(2):
-        words.insert(rng.randrange(n_words), rng.choice(INSULTS))
-    return " ".join(words)
+        text.insert(rng.randrange(n_words), rng.choice(INSULTS))
+    return " ".join(text)
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +62,42 @@ def test_unseen_texts_get_their_label_and_the_offsets_of_the_insults(spark, mode
     assert spans == {0: [word for word in toxic[0].split() if word in INSULTS], 1: ["ZorgWux"], 2: ["quzzyx vuxtrozz"]}
 
 
+def test_quotes_dashes_and_spaces_of_any_script_change_no_verdict(spark, model):
+    marks = ['""', "“”", "‘’", "«»", "——", "……", "\u00a0\u00a0", "\u200b\u3000", "「」", "¡!", "\ufe0f😀"]
+    texts = [f"{prose(1, 20)}{before}{INSULTS[0]}{after}{prose(2, 20)}" for before, after in marks]
+    scored = toxicity.score_toxicity(documents(spark, enumerate(texts)), model).collect()
+    assert [row.score for row in scored] == [pytest.approx(scored[0].score)] * len(marks) and scored[0].score > 0.3
+    assert all([row.text[span.start : span.end] for span in row.toxic_spans] == INSULTS[:1] for row in scored)
+
+
+def test_tokens_are_lower_cased_in_any_script_and_broken_bytes_do_no_harm():
+    tokens = toxicity.Tokens(["ÉCOLE—Дурак हिन्दी İx".encode(), b"a\xe2\x80", b"\xff\xc3 b\xc3"]).words
+    found = [tokens.data[start:end] for start, end in zip(tokens.starts, tokens.ends)]
+    assert found == [*"école дурак हिन्दी İx".encode().split(), b"a\xe2\x80", b"\xff\xc3", b"b\xc3"]
+
+
+def test_a_document_s_score_follows_from_a_sum_over_all_its_taggings(spark, model):
+    text = f"{prose(3, 5)} {INSULTS[1]} {prose(4, 4)}"
+    tokens, known = toxicity.Tokens([text.encode()]), dict(zip(model.features.tolist(), model.weights))
+    *own, after, before = np.vectorize(lambda feature: known.get(feature, 0.0))(tokens.features[:, tokens.codes])
+    emissions = model.bias + sum(own) + np.append(0, after[:-1]) + np.append(before[1:], 0)
+    taggings = np.array(list(product([0, 1], repeat=10)))
+    weights = np.exp(taggings @ emissions + model.coupling * (taggings[:, 1:] * taggings[:, :-1]).sum(axis=1))
+    surprises = -np.log(1 - 0.9999 * (weights @ taggings / weights.sum()) ** 2)
+    log_odds = model.curve @ [1, surprises.max(), np.log1p(surprises.sum()), np.log1p(100 * surprises.sum() / 11)]
+    score = toxicity.score_toxicity(documents(spark, [(1, text)]), model).first().score
+    assert 1 - score == pytest.approx(1 / (1 + np.exp(log_odds)), rel=1e-4)
+
+
+def test_a_long_text_gets_the_same_score_and_spans_in_chunks(spark, model):
+    text = " é ".join(insulting(seed, 50) for seed in range(100)) + f" {INSULTS[0]}" * 200
+    (whole,) = toxicity.score_toxicity(documents(spark, [(1, text)]), model).collect()
+    with mock.patch.object(words, "CHUNK_BYTES", 700):
+        (chunked,) = toxicity.score_toxicity(documents(spark, [(1, text)]), model).collect()
+    assert chunked.score == pytest.approx(whole.score) and len(whole.toxic_spans) > 150
+    np.testing.assert_allclose(chunked.toxic_spans, whole.toxic_spans)
+
+
 def test_the_filter_returns_the_other_rows_unchanged(spark, model):
     docs = documents(spark, [(1, insulting(1, 40)), *ODD_ROWS])
     assert rows_of(toxicity.drop_toxic(docs, model)) == rows_of(documents(spark, ODD_ROWS))
