@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from panelrank.llm.arrays import find, ranges, runs
 from panelrank.llm.corpus import in_fold, read_documents
 from panelrank.llm.tasks import Columns, map_batches, per_worker, text_function, text_pieces, with_fields
+from panelrank.llm.words import owned_chunks
 from panelrank.operators.ordering import top_rows
 
 Profiles = Mapping[str, Sequence[str]]
@@ -56,7 +57,8 @@ def identify_languages(docs: DataFrame, profiles: Profiles, document_size: int =
     Each of the `document_size` most frequent n-grams of the whole `text` costs the difference of its two ranks,
     or the profile size if the language lacks it. `score` is 1 less the share of the highest possible cost.
     A tie goes to the language that sorts first. Null texts, texts without a letter, and all texts if there
-    are no profiles, get 'und' and 0. All rows stay, and all columns but those of the two names.
+    are no profiles, get 'und' and 0. A long text is counted a megabyte at a time. All rows stay, repeated or not, and
+    all columns but those of the two names. An empty table stays empty.
     """
     return with_fields(docs, _nearest_profile(docs.sparkSession, profiles, document_size))
 
@@ -64,7 +66,13 @@ def identify_languages(docs: DataFrame, profiles: Profiles, document_size: int =
 def keep_languages(
     docs: DataFrame, profiles: Profiles, wanted: Sequence[str] | None = None, min_score: float = 0.3
 ) -> DataFrame:
-    """The rows, unchanged, whose text is in a `wanted` language (any learned one by default) with enough score."""
+    """The rows, unchanged, whose text is in a `wanted` language (any learned one by default) with enough score.
+
+    A wanted language without a profile is an error, and so is having no profile, as every text would be dropped.
+    """
+    if not profiles or set(wanted or ()) - set(profiles):
+        needed, known = ", ".join(wanted or ["any language"]), ", ".join(profiles) or "none"
+        raise ValueError(f"Filtering needs training texts whose lang labels them as {needed}; the labels are {known}.")
     found = _nearest_profile(docs.sparkSession, profiles)
     return docs.where(found.lang_pred.isin(list(profiles if wanted is None else wanted)) & (found.score >= min_score))
 
@@ -96,6 +104,16 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _count_grams(texts: Sequence[bytes], owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The owner, n-gram and count of every n-gram that occurs, in that order. Owners are below 1024."""
+    keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+    for chunks, places, _ in owned_chunks(texts):
+        keys, counts = map(np.concatenate, zip((keys, counts), *_count_kinds(chunks, owners[places]), strict=True))
+        order = np.argsort(keys)
+        keys, counts = _summed(keys[order], counts[order])
+    return (keys >> _GRAM_BITS).astype(np.int64), (keys & _GRAM).astype(np.int64), counts
+
+
+def _count_kinds(texts: Sequence[bytes], owners: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each kind of n-gram, those that occur, packed with their owners, and their counts."""
     lowered = [text.decode(errors="replace").lower() for text in texts]
     points = np.frombuffer(" ".join(["", *lowered, " "]).encode("utf-32-le"), "<u4")
     alphabet = np.arange(points.max() + 1, dtype="<u4")
@@ -107,15 +125,12 @@ def _count_grams(texts: Sequence[bytes], owners: np.ndarray) -> tuple[np.ndarray
     around, counts = np.unique(around[chars[1:-1] != _BLANK], return_counts=True)
     left = around & _CHAR
     trigrams = (around >> _GRAM_BITS << _GRAM_BITS) | left << 2 * _CHAR_BITS | (around & _GRAM) >> _CHAR_BITS
-    kinds = [
+    return [
         _summed(around >> 2 * _CHAR_BITS << 2 * _CHAR_BITS, counts),
         _summed(around ^ left, counts),
         _summed(trigrams[left == _BLANK] >> _CHAR_BITS << _CHAR_BITS, counts[left == _BLANK]),
         (trigrams, counts),
     ]
-    keys, counts = map(np.concatenate, zip(*kinds, strict=True))
-    order = np.argsort(keys)
-    return (keys[order] >> _GRAM_BITS).astype(np.int64), (keys[order] & _GRAM).astype(np.int64), counts[order]
 
 
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -11,7 +11,7 @@ which leaves it 256 ** d distinct fingerprints at most.
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from panelrank.llm.arrays import bounded_slices, offsets, ranges, runs
 from panelrank.llm.components import EDGE_FIELDS, connected_components, stars
 from panelrank.llm.corpus import read_documents
 from panelrank.llm.tasks import Columns, keep, map_batches, text_function, tidying, whole_groups
-from panelrank.llm.words import HASH_SEED, Words
+from panelrank.llm.words import HASH_SEED, Words, chunk_starts
 from panelrank.operators.joins import join_lookup, join_salted
 from panelrank.sources.workspace import materialize
 
@@ -37,7 +37,7 @@ def simhash(text: Column | str, shingle_words: int = 3) -> Column:
     """The fingerprint of a text as a bigint: a bit is set if more than half of the shingles' XXH64 have it.
 
     Shingles are runs of words, with A-Z in lower case, joined by a space. A shorter text is one shingle.
-    A null text, or one without words, has the fingerprint 0.
+    A null text, or one without words, has the fingerprint 0. A long one votes a megabyte at a time.
     """
     return text_function(partial(_fingerprints, shingle_words=shingle_words), "fingerprint bigint")(text).fingerprint
 
@@ -53,7 +53,7 @@ def near_duplicate_groups(
 
     Null and empty texts form a group like any others, and so do repeated rows. Rows that share an id are
     grouped each by its own text. A group in which every id is null has a null `component_id`. Other columns
-    are ignored.
+    are ignored, and an empty table gives no rows.
     """
     if not 0 <= max_distance < N_BYTES:
         raise ValueError(f"max_distance must be from 0 to {N_BYTES - 1}, or no byte is sure to be shared.")
@@ -96,6 +96,26 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fingerprints(texts: Sequence[bytes], shingle_words: int) -> Columns:
+    # A long text comes alone.
+    parts = [texts] if len(texts) > 1 else ([chunk] for chunk in _overlapping_chunks(texts[0], shingle_words))
+    majority = np.packbits(sum(_net_votes(part, shingle_words) for part in parts) > 0, axis=1, bitorder="little")
+    return {"fingerprint": majority.view("<i8").ravel()}
+
+
+def _overlapping_chunks(text: bytes, shingle_words: int) -> Iterator[bytes]:
+    """Texts of bounded size that have, between them, exactly the shingles of the given one."""
+    words, is_short = [], True
+    for start, stop in pairwise([*chunk_starts(text), len(text)]):
+        words += text[start:stop].split()
+        if len(words) >= shingle_words:
+            yield b" ".join(words)
+            words, is_short = words[len(words) - shingle_words + 1 :], False
+    if is_short:
+        yield b" ".join(words)
+
+
+def _net_votes(texts: Sequence[bytes], shingle_words: int) -> np.ndarray:
+    """For each text and bit, the shingles that have it less those that do not."""
     words = Words([b" ".join(text.lower().split()) for text in texts])
     n_shingles = np.maximum(words.counts - shingle_words + 1, words.counts > 0)
     firsts = ranges(words.bounds[:-1], n_shingles)
@@ -109,8 +129,7 @@ def _fingerprints(texts: Sequence[bytes], shingle_words: int) -> Columns:
         owners = words.text_numbers[first]
         starts, _ = runs(owners)
         votes[owners[starts]] += np.stack([np.add.reduceat((hashes >> bit) & 1, starts) for bit in range(64)], axis=1)
-    majority = np.packbits(2 * votes > n_shingles[:, None], axis=1, bitorder="little")
-    return {"fingerprint": majority.view("<i8").ravel()}
+    return 2 * votes - n_shingles[:, None]
 
 
 def _route(positions: Iterable[int]) -> Column:

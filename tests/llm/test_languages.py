@@ -5,7 +5,7 @@ from itertools import groupby
 
 import pytest
 
-from panelrank.llm import languages
+from panelrank.llm import languages, words
 from tests.llm.support import ODD_ROWS, documents, in_order, prose, rows_of
 from tests.support import frame, sample_dir
 
@@ -46,7 +46,8 @@ def test_profiles_list_the_most_frequent_grams(profiles, training):
     assert profiles == {lang: plain_profile(texts[lang], 200) for lang in LETTERS}
 
 
-def test_predictions_equal_the_plain_distance(spark, profiles):
+def test_predictions_equal_the_plain_distance(spark, profiles, monkeypatch):
+    monkeypatch.setattr(words, "CHUNK_BYTES", 20_000)
     unseen = [(number, prose(100 + number, 3**number, LETTERS[lang])) for number, lang in enumerate([*LETTERS] * 4)]
     rows = [*unseen, (20, "42 + 7"), *ODD_ROWS]
     found = rows_of(languages.identify_languages(documents(spark, rows), profiles, 50), "doc_id", "lang_pred", "score")
@@ -69,6 +70,12 @@ def test_ties_missing_profiles_and_empty_tables(spark):
     assert not languages.identify_languages(nothing, {"x": ["a"]}).collect()
 
 
+@pytest.mark.parametrize("known, wanted", [({}, None), ({"x": ["a"]}, ["x", "y"])])
+def test_a_filter_without_its_profiles_is_refused(spark, known, wanted):
+    with pytest.raises(ValueError, match="needs training texts"):
+        languages.keep_languages(documents(spark, [(1, "ab")]), known, wanted)
+
+
 def test_held_out_sample_documents_get_their_language(spark):
     truth = spark.read.parquet(f"{sample_dir('sf0.01')}/documents.parquet").select("doc_id", "lang")
     found = frame(languages.document_languages(spark, sample_dir("sf0.01")).where("held_out").join(truth, "doc_id"))

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 import xxhash
 
-from panelrank.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from panelrank.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
 from tests.llm.support import ODD_ROWS, documents, groups_of, in_order, prose, words_of
 from tests.support import large_scale_plans
 
@@ -73,3 +73,9 @@ def test_an_empty_table_has_no_groups(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="max_distance"):
         near_duplicate_groups(documents(spark, []), max_distance=8)
+
+
+@pytest.mark.parametrize("text", [prose(1, 300), "two     Words", "a b c", "   " * 9], ids=range(4))
+def test_a_text_in_chunks_has_the_fingerprint_of_the_whole(spark, monkeypatch, text):
+    monkeypatch.setattr("panelrank.llm.words.CHUNK_BYTES", 3)
+    assert documents(spark, [(1, text)]).select(simhash("text")).collect()[0][0] % 2**64 == plain_fingerprint(text)
