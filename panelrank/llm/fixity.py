@@ -3,27 +3,37 @@
 Each archive's records are the leaves of a tree. A node above them covers a fixed range of byte offsets and hashes
 the places and digests of its children, in order. Each replica is hashed once, where it lies. An audit compares the
 roots and reads, level by level, only the children of nodes that differ, down to the damaged records.
+
+A task streams its archives through a small window and writes nodes as they close, so their size does not matter.
 """
 
 import hashlib
+import re
 from collections.abc import Iterator
-from itertools import groupby
+from functools import partial
+from itertools import batched
 from typing import NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelrank.llm.tasks import Columns, map_batches
-from panelrank.llm.warc import read_archives, split_records
+from panelrank.llm.warc import Archive, list_archives, read_archives, split_records
 from panelrank.operators.joins import join_lookup, union_all, union_named
 from panelrank.sources import files
+from panelrank.sources.tables import local_table
 from panelrank.sources.workspace import materialize, scratch_folder
 
-# How many low bits of a child's place its parent spans: 64 KiB of offsets, then 32 nodes each, up to 2 GiB.
-_SPAN_BITS = (16, 5, 5, 5)
+# How many low bits of a child's place its parent spans: 64 KiB of offsets, then 32 nodes twice, then all the rest.
+_SPAN_BITS = (16, 5, 5, 37)
 ROOT_LEVEL = len(_SPAN_BITS)
 
+_TASK_BYTES = 256 << 20
+_NODES_AT_ONCE = 10_000
+
 _SIDES = ("primary", "replica")
 _TREE_FIELDS = (
     "archive string, level int, place bigint, digest binary, length bigint, record_id string, is_valid boolean"
@@ -50,6 +60,23 @@ def write_trees(archives: DataFrame, path: str) -> DataFrame:
     return read_trees(archives.sparkSession, path)
 
 
+def write_folder_trees(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """Store, as `write_trees` does, the tree of every file below a folder, whatever its name and size.
+
+    Tasks open the files through Arrow's file systems. Where only Spark knows the scheme, `read_archives` reads them.
+    """
+    uri = re.sub("^s3[an]:", "s3:", quote(files.qualified(spark, folder), safe="/:@"))
+    try:
+        FileSystem.from_uri(uri)
+    except (pa.ArrowException, OSError):
+        return write_trees(read_archives(spark, folder), path)
+    sizes = list_archives(spark, folder)
+    n_tasks = min(max(spark.sparkContext.defaultParallelism, sum(sizes.values()) // _TASK_BYTES), len(sizes) + 1)
+    names = local_table(spark, zip(sizes), "archive string").repartition(n_tasks)
+    map_batches(names, partial(_hash_files, uri), _TREE_FIELDS).write.partitionBy("level").parquet(path)
+    return read_trees(spark, path)
+
+
 def read_trees(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_TREE_FIELDS).parquet(path)
 
@@ -62,7 +89,8 @@ def compare_trees(primary: DataFrame, replica: DataFrame) -> DataFrame:
     no record are 'unreadable'. Each side has its `offset`, `length` and `is_valid`, which tells the damaged copy.
 
     Records with the same id are paired in order of their offsets, and an archive that is listed twice with the
-    same content counts once. Two empty replicas give no rows.
+    same content counts once. Records that were gzipped together are one leaf, whose id is '*'. Two empty replicas
+    give no rows.
     """
     nodes = union_named({"primary": primary, "replica": replica}, "side")
     roots = materialize(_side_by_side(nodes.where(F.col("level") == ROOT_LEVEL), "archive", "place"))
@@ -87,26 +115,49 @@ def audit_replicas(spark: SparkSession, primary_dir: str, replica_dir: str, tree
     """Hash two folders of archives and compare them. The trees are kept for later audits if `tree_dir` is given."""
     tree_dir = tree_dir or scratch_folder(spark, "trees")
     folders = {"primary": primary_dir, "replica": replica_dir}
-    trees = [write_trees(read_archives(spark, folder), files.child(tree_dir, side)) for side, folder in folders.items()]
+    trees = [write_folder_trees(spark, folder, files.child(tree_dir, side)) for side, folder in folders.items()]
     return compare_trees(*trees)
 
 
 def _hash_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        for archive, content in zip(batch["archive"].to_pylist(), batch["content"], strict=True):
-            nodes = list(_tree(memoryview(content.as_buffer() or b"").cast("B")))
-            yield {"archive": [archive] * len(nodes), **dict(zip(_Node._fields, zip(*nodes, strict=True), strict=True))}
-
-
-def _tree(content: memoryview) -> Iterator[_Node]:
-    nodes = [
-        _Node(0, offset, hashlib.sha256(content[offset : offset + length]).digest(), length, record_id, is_valid)
-        for offset, length, record_id, is_valid in split_records(content)
-    ]
-    for level, bits in enumerate(_SPAN_BITS, 1):
-        yield from nodes
-        nodes = [_parent(level, place, list(some)) for place, some in groupby(nodes, lambda node: node.place >> bits)]
-    yield nodes[0] if nodes else _parent(ROOT_LEVEL, 0, [])
+        for name, content in zip(batch["archive"].to_pylist(), batch["content"], strict=True):
+            yield from _tree(name, Archive(pa.BufferReader(content.as_buffer() or b"")))
+
+
+def _hash_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    system, folder = FileSystem.from_uri(uri)
+    for name in (name for batch in batches for name in batch["archive"].to_pylist()):
+        with system.open_input_file(f"{folder}/{name}") as file:
+            yield from _tree(name, Archive(file))
+
+
+def _tree(name: str, archive: Archive) -> Iterator[Columns]:
+    nodes = (_leaf(archive, *record) for record in split_records(archive))
+    for level in range(1, ROOT_LEVEL + 1):
+        nodes = _with_level(nodes, level)
+    for some in batched(nodes if archive.size else [_parent(ROOT_LEVEL, 0, [])], _NODES_AT_ONCE):
+        yield {"archive": [name] * len(some), **dict(zip(_Node._fields, zip(*some, strict=True), strict=True))}
+
+
+def _leaf(archive: Archive, offset: int, length: int, record_id: str | None, is_valid: bool) -> _Node:
+    running = hashlib.sha256()
+    for part in archive.parts(offset, length):
+        running.update(part)
+    return _Node(0, offset, running.digest(), length, record_id, is_valid)
+
+
+def _with_level(nodes: Iterator[_Node], level: int) -> Iterator[_Node]:
+    """The nodes of all lower levels, and among them those of this level, each once its children have passed."""
+    children, bits = [], _SPAN_BITS[level - 1]
+    for node in nodes:
+        yield node
+        if node.level == level - 1:
+            if children and children[0].place >> bits != node.place >> bits:
+                yield _parent(level, children[0].place >> bits, children)
+                children = []
+            children.append(node)
+    yield _parent(level, children[0].place >> bits, children)
 
 
 def _parent(level: int, place: int, children: list[_Node]) -> _Node:

@@ -4,21 +4,28 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrank.sources import files
+from panelrank.sources.tables import local_table
+
+# The id of a gzip member that holds several records, whose bytes cannot be told apart in the file.
+SEVERAL_RECORDS = "*"
 
 _BLANK_LINE = b"\r\n\r\n"
-_RECORD_START = re.compile(rb"WARC/\d\.\d+\r\n|\x1f\x8b\x08")
+_RECORD_START = re.compile(rb"WARC/\d\.\d{1,8}\r\n|\x1f\x8b\x08")
 _HEADER = re.compile(rb"^(content-length|warc-record-id|warc-block-digest):[ \t]*(\S+)", re.IGNORECASE | re.MULTILINE)
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _MAX_HEADER_BYTES = 1 << 16
 _INFLATE_BYTES = 1 << 14
+_STEP_BYTES = 1 << 20
+_STEPS_PER_WINDOW = 8
 
 
 class Record(NamedTuple):
@@ -30,6 +37,32 @@ class Record(NamedTuple):
     is_valid: bool = False
 
 
+class Archive:
+    """The bytes of an open file of any size, read through a window of a few megabytes."""
+
+    def __init__(self, file: pa.NativeFile):
+        self.file, self.size, self._start, self._window = file, file.size(), 0, memoryview(b"")
+
+    def read(self, offset: int, length: int) -> memoryview:
+        """A few steps' worth of bytes at most; fewer at the end of the file."""
+        offset, end = min(offset, self.size), min(offset + length, self.size)
+        if offset < self._start or end > self._start + len(self._window):
+            # A record is read once more for its hash, so the window starts a little earlier.
+            self._start = max(offset - _STEP_BYTES, 0)
+            self._window = memoryview(self.file.read_at(_STEPS_PER_WINDOW * _STEP_BYTES, self._start))
+        return self._window[offset - self._start : end - self._start]
+
+    def parts(self, offset: int, length: int) -> Iterator[memoryview]:
+        return (self.read(offset + at, min(_STEP_BYTES, length - at)) for at in range(0, length, _STEP_BYTES))
+
+    def next_start(self, position: int) -> int | None:
+        """Where a plain record or a gzip member may start, from a position on."""
+        for at in range(position, self.size, _STEP_BYTES):
+            if found := _RECORD_START.search(self.read(at, 2 * _STEP_BYTES)):
+                return at + found.start()
+        return None
+
+
 def write_archives(pages: DataFrame, folder: str, captured_at: datetime, records_per_file: int = 20_000) -> None:
     """Write each row's `url` and `html` as a resource record with a SHA-256 block digest, into a new folder.
 
@@ -52,70 +85,118 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime, records
     records.write.option("maxRecordsPerFile", records_per_file).text(folder, lineSep=_BLANK_LINE.decode())
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per non-empty file below a folder: `archive`, its path from there, and its `content`, under 2 GiB."""
+def list_archives(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size of every file below a folder, by its path from there. Only markers of finished writes are left out."""
     system, location = files.locate(spark, folder)
-    prefix = system.makeQualified(location).toString().rstrip("/") + "/"
+    sizes, unopened = {}, [("", location)]
+    for prefix, inner in unopened:
+        for status in system.listStatus(inner):
+            path = status.getPath()
+            if status.isDirectory():
+                unopened.append((f"{prefix}{path.getName()}/", path))
+            elif path.getName() != "_SUCCESS":
+                sizes[prefix + path.getName()] = status.getLen()
+    return sizes
+
+
+def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file below a folder: `archive`, its path from there, and its whole `content`, under 2 GiB.
+
+    Spark's reader passes over names that start with a dot or an underscore, so a folder that has any is refused.
+    """
+    sizes = list_archives(spark, folder)
+    if hidden := [name for name, size in sizes.items() if size and re.search(r"(^|/)[._]", name)]:
+        raise ValueError(f"Spark cannot read {hidden[0]} in {folder}, as it takes that name for a hidden one.")
+    prefix = files.qualified(spark, folder).rstrip("/") + "/"
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return found.select(F.substr("path", F.lit(len(prefix) + 1)).alias("archive"), "content")
+    filled = found.select(F.substr("path", F.lit(len(prefix) + 1)).alias("archive"), "content")
+    return filled.union(local_table(spark, [(name, b"") for name, size in sizes.items() if not size], filled.schema))
 
 
-def split_records(content: bytes | memoryview) -> Iterator[Record]:
-    """Cover every byte of an archive, plain or gzipped by record. After damage, reading resumes at the next record."""
+def split_records(content: Archive | bytes) -> Iterator[Record]:
+    """Cover every byte of an archive, plain or gzipped. After damage, reading resumes at the next record."""
+    archive = content if isinstance(content, Archive) else Archive(pa.BufferReader(content))
     covered = position = 0
-    while start := _RECORD_START.search(content, position):
-        record = (_plain_record if start[0].startswith(b"WARC") else _gzipped_record)(content, start.start())
+    while (start := archive.next_start(position)) is not None:
+        record = (_plain_record if archive.read(start, 4) == b"WARC" else _gzipped_record)(archive, start)
         if record is None:
-            position = start.end()
+            position = start + 1
             continue
         if record.offset > covered:
             yield Record(covered, record.offset - covered)
         yield record
         covered = position = record.offset + record.length
-    if covered < len(content):
-        yield Record(covered, len(content) - covered)
+    if covered < archive.size:
+        yield Record(covered, archive.size - covered)
 
 
-def _headers(content: bytes | memoryview, offset: int) -> tuple[dict[str, str], int]:
-    """The header fields that matter here, by lower-case name, and the offset of the block."""
-    end = re.compile(_BLANK_LINE).search(content, offset, offset + _MAX_HEADER_BYTES)
-    if end is None:
-        return {}, offset
-    found = _HEADER.findall(bytes(content[offset : end.start()]))
-    return {name.lower().decode(): value.decode(errors="replace") for name, value in reversed(found)}, end.end()
+class _Header(NamedTuple):
+    size: int
+    block_size: int
+    record_id: str | None
+    digest: str
 
 
-def _plain_record(content: bytes | memoryview, offset: int) -> Record | None:
-    headers, start = _headers(content, offset)
-    if not re.fullmatch(r"[0-9]{1,18}", headers.get("content-length", "")):
+def _header(start: bytes | memoryview) -> _Header | None:
+    """What matters here of the header at the start of some bytes, if it ends and gives its block's length."""
+    end = re.search(_BLANK_LINE, start)
+    found = _HEADER.findall(bytes(start[: end.start()])) if end else []
+    fields = {name.lower().decode(): value.decode(errors="replace") for name, value in reversed(found)}
+    if not re.fullmatch(r"[0-9]{1,18}", length := fields.get("content-length", "")):
         return None
-    end = start + int(headers["content-length"])
-    if content[end : end + len(_BLANK_LINE)] != _BLANK_LINE:
+    return _Header(end.end(), int(length), fields.get("warc-record-id"), fields.get("warc-block-digest", ""))
+
+
+def _plain_record(archive: Archive, offset: int) -> Record | None:
+    header = _header(archive.read(offset, _MAX_HEADER_BYTES))
+    if header is None or archive.read(offset + header.size + header.block_size, len(_BLANK_LINE)) != _BLANK_LINE:
         return None
-    is_valid = _digest_holds(headers.get("warc-block-digest", ""), content[start:end])
-    return Record(offset, end + len(_BLANK_LINE) - offset, headers.get("warc-record-id"), is_valid)
+    is_valid = _digest_holds(header.digest, archive.parts(offset + header.size, header.block_size))
+    return Record(offset, header.size + header.block_size + len(_BLANK_LINE), header.record_id, is_valid)
 
 
-def _digest_holds(declared: str, block: bytes | memoryview) -> bool:
-    """Whether a block has the digest that it declares, in base 16 or 32. No or an unknown digest holds."""
+def _digest_holds(declared: str, block: Iterable[bytes | memoryview]) -> bool:
+    """Read a block, and tell whether it has the digest that it declares, in base 16 or 32. An unknown one holds."""
     algorithm, _, value = declared.lower().partition(":")
-    if algorithm not in _DIGESTS:
-        return True
-    digest = hashlib.new(algorithm, block).digest()
-    return value.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+    hashes = [hashlib.new(algorithm)] if algorithm in _DIGESTS else []
+    for part in block:
+        for running in hashes:
+            running.update(part)
+    spellings = ((own.hexdigest(), base64.b32encode(own.digest()).decode().lower().rstrip("=")) for own in hashes)
+    return all(value.rstrip("=") in own for own in spellings)
+
 
+class _Member:
+    """The content of the gzip member at an offset, inflated as it is taken. Damage raises ``zlib.error``."""
 
-def _gzipped_record(content: bytes | memoryview, offset: int) -> Record | None:
-    """One gzip member, inflated in small steps of which only the start is kept. Its checksum vouches for it."""
-    inflater, head, position = zlib.decompressobj(31), b"", offset
+    def __init__(self, archive: Archive, offset: int):
+        self.archive, self.position, self.inflater, self.held = archive, offset, zlib.decompressobj(31), b""
+
+    def peek(self, size: int) -> bytes:
+        while len(self.held) < size and not self.inflater.eof:
+            if not (step := self.archive.read(self.position, _INFLATE_BYTES)):
+                raise zlib.error("The member is cut short.")
+            self.held += self.inflater.decompress(step)
+            self.position += len(step) - len(self.inflater.unused_data)
+        return self.held[:size]
+
+    def take(self, size: int) -> Iterator[bytes]:
+        while part := self.peek(min(size, _STEP_BYTES)):
+            self.held, size = self.held[len(part) :], size - len(part)
+            yield part
+
+
+def _gzipped_record(archive: Archive, offset: int) -> Record | None:
+    """One gzip member. It is valid if it holds nothing but whole records whose digests hold."""
+    member, record_ids, is_valid = _Member(archive, offset), [], True
     try:
-        while not inflater.eof and position < len(content):
-            step = content[position : position + _INFLATE_BYTES]
-            head += inflater.decompress(step)[: _MAX_HEADER_BYTES - len(head)]
-            position += len(step)
+        while header := _header(member.peek(_MAX_HEADER_BYTES)):
+            record_ids = [SEVERAL_RECORDS if record_ids else header.record_id]
+            is_valid &= b"".join(member.take(header.size)).startswith(b"WARC/")
+            is_valid &= _digest_holds(header.digest, member.take(header.block_size))
+            is_valid &= b"".join(member.take(len(_BLANK_LINE))) == _BLANK_LINE
+        while b"".join(member.take(_STEP_BYTES)):
+            is_valid = False
     except zlib.error:
         return None
-    if not inflater.eof:
-        return None
-    headers, _ = _headers(head, 0)
-    return Record(offset, position - len(inflater.unused_data) - offset, headers.get("warc-record-id"), True)
+    return Record(offset, member.position - offset, *record_ids, is_valid=is_valid and bool(record_ids))

@@ -1,13 +1,18 @@
 """Archives and their audits. The pages, and all damage to them, are made up for the test."""
 
 import gzip
+import hashlib
+import random
+import tracemalloc
 from datetime import UTC, datetime
 
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from panelrank.llm.fixity import ROOT_LEVEL, audit_replicas, compare_trees, write_trees
-from panelrank.llm.warc import read_archives, split_records, write_archives
+from panelrank.llm.warc import SEVERAL_RECORDS, Archive, read_archives, split_records, write_archives
 from panelrank.sources.tables import local_table
 from tests.llm.support import documents, in_order, prose, rows_of
 
@@ -81,6 +86,66 @@ def test_every_kind_of_damage_is_located(spark, tmp_path):
     )
 
 
+def flat_findings(name: str, primary: bytes, replica: bytes) -> list[tuple]:
+    """What a comparison of all records of two archives finds, without any tree."""
+    ours, theirs = (
+        {(found.record_id, found.offset, own[found.offset :][: found.length]) for found in split_records(own)}
+        for own in (primary, replica)
+    )
+    lost, new = ({key or at: (at, data) for key, at, data in own} for own in (ours - theirs, theirs - ours))
+    findings = []
+    for key in lost | new:
+        (first, before), (second, after) = (own.get(key, (None, None)) for own in (lost, new))
+        kind = "missing" if not after else "unexpected" if not before else "moved" if before == after else "altered"
+        findings.append((name, *((kind, key) if isinstance(key, str) else ("unreadable", None)), first, second))
+    return findings or [(name, "identical", None, 0, 0)]
+
+
+def test_findings_equal_a_flat_comparison_under_random_damage_to_any_file(spark, tmp_path):
+    rng, expected = random.Random(5), []
+    for number, name in enumerate(["_u.warc", ".hidden", "_sub/a%20b.warc.gz", *(f"{n}.warc" for n in range(20))]):
+        chosen = rng.sample(RECORDS, 40)
+        primary = replica = b"".join(gzip.compress(own, mtime=0) if number % 2 else own for own in chosen)
+        for _ in range(number % 5):
+            at = rng.randrange(len(replica))
+            replica = replica[:at] + rng.randbytes(rng.choice([0, 1, 300])) + replica[at + rng.choice([0, 1, 20_000]) :]
+        replica = b"" if number == 0 else replica
+        for side, content in (("primary", primary), ("replica", replica)):
+            (tmp_path / side / name).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / side / name).write_bytes(content)
+        expected += flat_findings(name, primary, replica)
+    findings = audit_replicas(spark, str(tmp_path / "primary"), str(tmp_path / "replica"))
+    found = rows_of(findings, "archive", "finding", "record_id", "primary_offset", "replica_offset")
+    assert found == in_order(expected)
+    with pytest.raises(ValueError, match="hidden"):
+        read_archives(spark, str(tmp_path / "primary"))
+
+
+def test_digests_are_checked_inside_gzip_members_and_a_shared_member_blames_no_one_record():
+    def declaring(digested: bytes) -> bytes:
+        digest = b"WARC-Block-Digest: sha1:%b\r\ncontent-length" % hashlib.sha1(digested).hexdigest().encode()
+        return record(1, b"block" * 500_000).replace(b"content-length", digest)
+
+    good, bad = declaring(b"block" * 500_000), declaring(b"other")
+    members = [good, bad, good + good, good + bad + good, good + b"junk", good[:-1], b"junk"]
+    found = [(own.record_id, own.is_valid) for own in split_records(b"".join(map(gzip.compress, members)))]
+    assert [own_id for own_id, _ in found] == ["<1>", "<1>", SEVERAL_RECORDS, SEVERAL_RECORDS, "<1>", "<1>", None]
+    assert [is_valid for _, is_valid in found] == [True, False, True, False, False, False, False]
+
+
+def test_a_large_archive_is_read_in_little_memory(tmp_path):
+    with open(tmp_path / "large.warc", "wb") as file:
+        file.write(record(1, b"").replace(b"length: 0", b"length: 100000000")[:-4])
+        file.seek(100_000_000, 1)
+        file.write(b"\r\n\r\n" + bytes(5_000_000) + RECORDS[2])
+    tracemalloc.start()
+    with pa.OSFile(str(tmp_path / "large.warc")) as file:
+        found = [own.record_id for own in split_records(Archive(file))]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == ["<1>", None, "<2>"] and peak < 40 << 20
+
+
 def test_branches_whose_digests_agree_are_not_entered(spark, tmp_path):
     primary = trees_of(spark, tmp_path / "a", [("x", b"".join(RECORDS))])
     replica = trees_of(spark, tmp_path / "b", [("x", b"".join(RECORDS[:-1]))])
