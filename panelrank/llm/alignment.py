@@ -141,7 +141,8 @@ def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
         }
     )
     # Every link ends one token, and the last link of a group ends two.
-    scored = score_links(described, materialize(count_links(aligned))).selectExpr("*", "n_a - n_links + n_b AS n_groups")
+    grouped = described.selectExpr("*", "n_a - n_links + n_b AS n_groups")
+    scored = score_links(grouped, materialize(count_links(aligned)))
     numbers = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
     return scored.select(*[F.col(name).cast("bigint") for name in numbers], "groups_sha256")
 
@@ -207,7 +208,9 @@ def _tallies(a_ids: pa.Array, b_ids: pa.Array, steps: pa.Array) -> Iterator[_Tal
         cells = n_links = np.empty(0, np.int64)
         for stretch in _stretches(a_ids[piece], b_ids[piece], steps[piece]):
             more, n_more = np.unique(stretch.pairs() << _ROW_BITS | stretch.rows, return_counts=True)
-            cells, n_links = _summed(np.append(cells, more), np.append(n_links, n_more)) if len(cells) else (more, n_more)
+            if len(cells):
+                more, n_more = _summed(np.append(cells, more), np.append(n_links, n_more))
+            cells, n_links = more, n_more
         starts, n_rows = runs(cells >> _ROW_BITS)
         yield _Tally(piece.stop - piece.start, cells[starts] >> _ROW_BITS, n_rows, cells & ~(-1 << _ROW_BITS), n_links)
 

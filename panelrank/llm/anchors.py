@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from panelrank.llm.arrays import mix, ranges, runs
 from panelrank.llm.tasks import Columns, map_batches, text_pieces, whole_groups
 from panelrank.llm.words import Words, hash_words
-from panelrank.operators.skew import task_count
+from panelrank.operators.skew import input_bytes, task_count
 from panelrank.sources.workspace import materialize
 
 SECTION_WORDS = 1024
@@ -28,7 +28,11 @@ LEAD_FIELDS = "doc_id bigint, version bigint, first int, n_windows int, route bi
 _ENTRY_TYPES = {"anchor": "u4", "doc_id": "i8", "version": "u4", "first": "i4", "n_windows": "i2", "absent": "i4"}
 _PACK_FIELDS = "bucket int, is_sent boolean, " + ", ".join(f"{name} binary" for name in _ENTRY_TYPES)
 
-_BUCKETS_PER_TASK = 2
+# A task holds one bucket of anchors at a time. There are enough for each to stand for this much stored text at most.
+_BUCKETS_PER_TASK, _BUCKET_BYTES = 2, 32 << 20
+
+# The size of a table that is not stored is unknown, and counts as huge.
+_MAX_BUCKETS = 1 << 24
 
 # An anchor of more documents than this within one batch is sent once for them all.
 _BATCH_CROWD = 8
@@ -41,7 +45,8 @@ def find_leads(docs: DataFrame, window: int, crowd: int) -> DataFrame:
     within one batch, it is `crowded`: its windows would overload a shard, and its route is the anchor itself.
     """
     n_tasks = task_count(docs)
-    pack = partial(_pack_entries, window=window, n_buckets=n_tasks * _BUCKETS_PER_TASK)
+    n_buckets = max(n_tasks * _BUCKETS_PER_TASK, min(input_bytes(docs) // _BUCKET_BYTES, _MAX_BUCKETS))
+    pack = partial(_pack_entries, window=window, n_buckets=n_buckets)
     packs = materialize(map_batches(docs, pack, _PACK_FIELDS))
     by_bucket = packs.where("is_sent").repartitionById(n_tasks, "bucket").sortWithinPartitions("bucket")
     compared = map_batches(by_bucket, partial(_compare_entries, crowd=crowd), LEAD_FIELDS)

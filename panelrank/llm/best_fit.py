@@ -82,7 +82,11 @@ def place_pieces(
     """
     numbered = materialize(pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id()))
     placed = numbered.where(F.col("length").between(1, sequence_length)).selectExpr(
-        "_row", "bigint(length) AS length", "_row AS sequence_id", "0L AS offset", f"length = {sequence_length} AS is_full"
+        "_row",
+        "bigint(length) AS length",
+        "_row AS sequence_id",
+        "0L AS offset",
+        f"length = {sequence_length} AS is_full",
     )
     solve = partial(_pack_shard, sequence_length, steps_per_piece)
     finished, free_before, n_shards = [], math.inf, math.inf

@@ -33,6 +33,7 @@ def encode_texts(docs: DataFrame, rank_file: str, chunk_chars: int = 1 << 16) ->
     Long texts are encoded in chunks of about `chunk_chars`, cut only where that changes no id. There are no
     special tokens: their spellings are ordinary text. Null and empty texts get no ids, and bytes that are not
     UTF-8 count as U+FFFD. Every row stays, repeated or not, and so does every column but an old `token_ids`.
+    An empty table stays empty.
     """
     encoder = per_worker(docs.sparkSession, read_vocabulary(rank_file), partial(_Encoder, chunk_chars=chunk_chars))
 

@@ -30,7 +30,7 @@ def fingerprint_texts(docs: DataFrame, keys: Sequence[str] = ("doc_id",), term_w
     the fingerprint 0. The result depends on nothing but the text.
 
     Votes are summed before the shuffle. There is one row for each distinct combination of keys, null or not,
-    and text. Other columns are ignored.
+    and text. Other columns are ignored, and an empty table gives no rows.
     """
     names = [f"key_{place}" for place in range(len(keys))]
     words = docs.select(

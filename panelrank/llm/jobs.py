@@ -19,7 +19,7 @@ from panelrank.llm import (
     toxicity,
 )
 from panelrank.llm.substrings import remove_repeated_spans
-from panelrank.sources import files
+from panelrank.sources import files, outputs
 from panelrank.sources.tables import Source, as_table, require_columns, write_table
 from panelrank.sources.workspace import dropping_intermediates
 
@@ -59,9 +59,12 @@ def run_substring_dedup(spark: SparkSession, documents: Source, output_dir: str,
 
 
 @dropping_intermediates()
-def run_embedding_groups(spark: SparkSession, vectors: Source, output_dir: str, min_cosine: float = 0.98) -> DataFrame:
+def run_embedding_groups(
+    spark: SparkSession, vectors: Source, output_dir: str, min_cosine: float = 0.98, exact: bool = False
+) -> DataFrame:
     """Store each vector's group of near copies, and whether it is the one to keep, as ``embedding_groups``."""
-    groups = pivots.embedding_groups(_table(spark, vectors, "vec_id", "embedding", "label"), min_cosine)
+    index = pivots.EXHAUSTIVE if exact else pivots.PivotIndex()
+    groups = pivots.embedding_groups(_table(spark, vectors, "vec_id", "embedding", "label"), min_cosine, index)
     return write_table(groups, files.child(output_dir, "embedding_groups"))
 
 
@@ -128,7 +131,8 @@ def run_clustering(
 @dropping_intermediates()
 def run_fixity_audit(spark: SparkSession, primary_dir: str, replica_dir: str, output_dir: str) -> DataFrame:
     """Compare two folders of WARC archives, and store their Merkle ``trees`` and the ``findings``."""
-    findings = fixity.audit_replicas(spark, primary_dir, replica_dir, files.child(output_dir, "trees"))
+    with outputs.publishing(spark, files.child(output_dir, "trees")) as tree_dir:
+        findings = fixity.audit_replicas(spark, primary_dir, replica_dir, tree_dir)
     return write_table(findings, files.child(output_dir, "findings"))
 
 

@@ -173,7 +173,7 @@ class _Training:
         summed = parts.toArrow()
         shared.destroy()
 
-        weights, evidence = (np.array_split(table.reshape(-1), _WEIGHT_BLOCKS) for table in (self.weights, self.evidence))
+        weights, evidence = (np.array_split(own.reshape(-1), _WEIGHT_BLOCKS) for own in (self.weights, self.evidence))
         for block, counts in zip(summed["block"].to_pylist(), summed["counts"], strict=True):
             take_step(weights[block], evidence[block], *np.frombuffer(counts.as_buffer(), np.float32).reshape(2, -1))
         if n_measured := summed["n_measured"].to_numpy().sum():
@@ -182,7 +182,7 @@ class _Training:
 
 
 class _Tokens(NamedTuple):
-    """Consecutive tokens: the row of each, and its index into the `distinct` ones, of which the end mark is the last."""
+    """Consecutive tokens: the row of each, and its index into the `distinct` ones, which close with the end mark."""
 
     rows: np.ndarray
     codes: np.ndarray
@@ -219,7 +219,9 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield {"token": merged.dictionary, "n": np.bincount(merged.indices, np.concatenate(counts)).astype(np.int64)}
 
 
-def _gradient(classes: Broadcast, weights: Broadcast, learned: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _gradient(
+    classes: Broadcast, weights: Broadcast, learned: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     """The counts of the `learned` batch by block of weights, and what the context gains on the other texts."""
     tree = WordClasses(**classes.value)
     model = MaxEntropy(tree.parents, tree.log_priors, weights.value)
@@ -262,7 +264,8 @@ def _score_parts(classes: Broadcast, weights: Broadcast, batches: Iterator[pa.Re
             gains, is_rare = model.log_ratios(features, leaves) / math.log(10), counts == 0
             amounts = None, ~is_rare, np.log10(counts + 1), gains * ~is_rare
             sums += [np.bincount(rows, own, batch.num_rows) for own in amounts]
-            cells, places, n = np.unique((rows * len(distinct) + codes)[is_rare], return_inverse=True, return_counts=True)
+            rare = (rows * len(distinct) + codes)[is_rare]
+            cells, places, n = np.unique(rare, return_inverse=True, return_counts=True)
             yield {
                 "row": batch["row"].take(cells // len(distinct)),
                 "token": distinct.take(cells % len(distinct)),

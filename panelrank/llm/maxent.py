@@ -39,7 +39,7 @@ def context_features(words: np.ndarray, classes: np.ndarray, is_end: np.ndarray)
 
 
 def initial_weights(hash_bits: int) -> np.ndarray:
-    """Weights that ignore the context. Each class feature has 2 ** `hash_bits` rows, and the word features share more."""
+    """Weights that ignore the context. A class feature has 2 ** `hash_bits` rows, and word features share more."""
     return np.zeros((_N_CLASS_FEATURES + 2 * _N_WORD_FEATURES << hash_bits, WIDTH), np.float32)
 
 

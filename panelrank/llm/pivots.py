@@ -54,16 +54,21 @@ class PivotIndex:
     tile_rows: int = 1024
 
 
+# Without pivots each label is one list, which is compared in full. No link can be lost, but the work is quadratic.
+EXHAUSTIVE = PivotIndex(sample_rows=0, signature_pivots=2, posted_pivots=2, min_shared=2)
+
+
 def embedding_groups(vectors: DataFrame, min_cosine: float = 0.98, index: PivotIndex = PivotIndex()) -> DataFrame:
     """One row per input row: `vec_id`, `n_links`, `component_id` (the lowest id that links lead to) and `kept`.
 
     Two rows are linked if the index finds them, their `label` is equal and not null, and their `embedding` has a
     cosine of `min_cosine` or more. Pivots come from a hash sample of at most `index.sample_rows` distinct vectors,
-    and every row is indexed. Equal vectors are indexed once, and long lists are compared in tiles, in full.
+    and every row is indexed. Equal vectors are indexed once, and long lists are compared in tiles, in full. The
+    default index misses about one link in a thousand, close to the threshold. `EXHAUSTIVE` misses none.
 
     An embedding that is null, empty or zero, or has a null or non-finite value, links with nothing, and neither
     does a row without an id. Embeddings of different lengths never link. Repeated rows link with each other.
-    Other columns are ignored.
+    Other columns are ignored, and an empty table gives no rows.
     """
     spark = vectors.sparkSession
     is_usable = F.expr(

@@ -51,6 +51,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = 13, crowd: int = 512) -
 
     Every row stays, even if no word does, and a null text stays null. Repeats within a document or between rows
     with the same id are kept. A row without an id has no place in the order: it neither loses nor removes words.
+    An empty table stays empty. A long text is matched whole, and its task needs some tens of bytes for each of its own.
     """
     cut = _cut_rows(docs, window, crowd)
     counts = ["n_words", "n_removed", "removed_spans"]

@@ -13,9 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from panelrank.llm.arrays import bounded_slices
-from panelrank.session import session_options
 from panelrank.sources.tables import write_parquet
-from panelrank.sources.workspace import dropping_intermediates, scratch_folder
+from panelrank.sources.workspace import dropping_intermediates, freeing_shuffles, scratch_folder
 
 Built = TypeVar("Built")
 Columns = Mapping[str, object]
@@ -24,8 +23,6 @@ Columns = Mapping[str, object]
 PIECE_BYTES = 1 << 20
 PIECE_ROWS = 1024
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def text_pieces(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[tuple[slice, list[bytes]]]:
     """A column of texts in pieces: their rows, and their UTF-8 bytes with null as empty. No text is cut."""
@@ -102,7 +99,7 @@ def per_worker(spark: SparkSession, content: object, build: Callable[..., Built]
 @contextmanager
 def tidying(spark: SparkSession) -> Iterator[None]:
     """Free each step's shuffle files once it is stored, and all stored steps at the end but those from `keep`."""
-    with session_options(spark, {_SHUFFLE_CLEANUP: "true"}), dropping_intermediates():
+    with freeing_shuffles(spark), dropping_intermediates():
         yield
 
 

@@ -23,7 +23,8 @@ class WordCache:
 
     def look_up(self, distinct: pa.Array) -> list[Ragged]:
         """Each table that `compute` returns, with one row per word."""
-        if sum(table.values.nbytes + table.bounds.nbytes for table in self.tables) + 12 * len(self.rows) > self.max_bytes:
+        n_bytes = sum(table.values.nbytes + table.bounds.nbytes for table in self.tables)
+        if n_bytes + self.hashes.nbytes + self.rows.nbytes > self.max_bytes:
             self._forget()
         hashes, firsts, places = np.unique(hash_words(distinct), return_index=True, return_inverse=True)
         is_new = find(self.hashes, hashes) == len(self.hashes)

@@ -3,19 +3,24 @@
 import hashlib
 import zlib
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from panelrank.llm import byte_bpe, language_model, packing, pivots, simhash, substrings
+from panelrank.llm import byte_bpe, language_model, languages, packing, pivots, simhash, substrings, toxicity
+from panelrank.llm.corpus import in_fold, read_corpus_table
+from panelrank.llm.vocabularies import tokenizer_file
 from panelrank.sources.tables import local_table
 from panelrank.sources.workspace import materialize
-from tests.llm.support import ODD_ROWS, documents, in_order, prose, rows_of, words_of
+from tests.llm.support import ODD_ROWS, documents, groups_of, in_order, prose, rows_of, words_of
 from tests.llm.test_simhash import plain_groups
 from tests.llm.test_substrings import plain_removal
 from tests.llm.test_tokens import plain_encoding
 from tests.llm.test_toxicity import LABELS, insulting
-from tests.support import frame, sample_dir
+from tests.support import assert_rows, frame, records, sample_dir
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 PASSAGE = prose(4000, 60)
@@ -81,10 +86,39 @@ def test_likelihoods_learn_only_from_training_documents_and_beat_the_baseline(sp
     assert set(found.train_tokens) == {n_tokens}
 
 
-def test_every_document_is_packed_and_every_vector_is_grouped(spark, sample):
-    assert packing.packed_document_pieces(spark, sample_dir("sf0.001")).where("start = 0").count() == len(sample)
-    n_vectors = pq.read_metadata(f"{sample_dir('sf0.001')}/embeddings.parquet").num_rows
-    assert pivots.embedding_near_duplicates(spark, sample_dir("sf0.001")).count() == n_vectors
+def test_packed_pieces_have_the_checksums_of_plainly_tokenized_documents(spark, sample):
+    tokenizer = Tokenizer.from_file(tokenizer_file(packing.TOKENIZER_FILE))
+    ids = {own: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4") for own, text in sample}
+    pieces = packing.packed_document_pieces(spark, sample_dir("sf0.001")).collect()
+    assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
+    assert all(piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length]) for piece in pieces)
+
+
+def test_embeddings_with_planted_near_copies_are_grouped_as_by_all_pairs(spark, tmp_path):
+    plain = read_corpus_table(spark, sample_dir("sf0.001"), "embeddings")
+    nudged = "transform(embedding, (x, i) -> float(x + sin(i * vec_id) / 200))"
+    copies = plain.where("vec_id % 5 = 0").selectExpr("vec_id + 10000", nudged, "label + int(vec_id % 15 = 0)")
+    plain.select("vec_id", "embedding", "label").union(copies).write.parquet(str(tmp_path / "embeddings.parquet"))
+    table = frame(read_corpus_table(spark, str(tmp_path), "embeddings"))
+    vectors, ids, labels = np.stack(table.embedding).astype(float), table.vec_id.to_numpy(), table.label.to_numpy()
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    is_link = (units @ units.T >= 0.98) & (labels[:, None] == labels) & (ids[:, None] != ids)
+    firsts = [min(group) for group in groups_of(ids.tolist(), ids[np.argwhere(is_link)].tolist()).values()]
+    assert is_link.any() and rows_of(pivots.embedding_near_duplicates(spark, str(tmp_path))) == in_order(
+        zip(ids.tolist(), is_link.sum(axis=1).tolist(), firsts, (ids == firsts).tolist())
+    )
+
+
+def test_held_out_labels_change_no_toxicity_and_no_language(spark, corpus_dir, tmp_path):
+    spoiled = {
+        "documents": {"lang": F.when(in_fold(*languages.HELD_OUT), "zz").otherwise(F.col("lang"))},
+        "labels": {"toxic": F.when(in_fold(*toxicity.HELD_OUT), 1 - F.col("toxic")).otherwise(F.col("toxic"))},
+    }
+    for name, changes in spoiled.items():
+        read_corpus_table(spark, corpus_dir, name).withColumns(changes).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for query in (toxicity.document_toxicity, languages.document_languages):
+        honest, other = (query(spark, folder).drop("toxic_spans") for folder in (corpus_dir, str(tmp_path)))
+        assert_rows(other, records(honest))
 
 
 def test_each_stage_catches_its_case_and_the_last_packs_what_is_left(spark, rows, corpus_dir):

@@ -76,7 +76,8 @@ def test_scores_equal_a_token_by_token_version_however_texts_are_cut(spark, mode
     expected = []
     for text in texts:
         tokens = [b""] * 3 + tokens_of(text)
-        expected.append(sum(plain_log_probability(model, tokens[at - 3 : at], tokens[at]) for at in range(3, len(tokens))))
+        each = (plain_log_probability(model, tokens[at - 3 : at], tokens[at]) for at in range(3, len(tokens)))
+        expected.append(sum(each))
     for chunk_bytes in (words.CHUNK_BYTES, 5):
         with mock.patch.object(words, "CHUNK_BYTES", chunk_bytes):
             scored = score_documents(documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()
@@ -94,7 +95,7 @@ def test_the_context_tells_words_of_one_class_apart(spark):
     texts = [f"new york {first} roast pork {second}" for first, second in zip(fillers[::2], fillers[1::2])]
     model = fit_language_model(documents(spark, enumerate(texts)), n_batches=4, max_epochs=1, hash_bits=12)
     assert len(set(model.classes.look_up(pa.array([b"york", b"pork"]))[1])) == 1
-    york, pork = score_documents(documents(spark, enumerate(["new york", "new pork"])), model).orderBy("doc_id").collect()
+    york, pork = sorted(score_documents(documents(spark, enumerate(["new york", "new pork"])), model).collect())
     assert york.base_score == pork.base_score and york.score > pork.score + 1
 
 

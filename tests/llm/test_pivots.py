@@ -1,6 +1,7 @@
 """The pivot index against the cosines of all pairs."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -64,6 +65,13 @@ def test_a_tight_crowd_is_linked_without_meeting_in_tiles(spark, monkeypatch):
     assert n_tiled[0] <= len(vectors) * math.comb(index.posted_pivots, 2)
 
 
+def test_the_exhaustive_index_finds_every_link_at_a_threshold_that_pivots_cannot_serve(spark):
+    units = turned(rng := np.random.default_rng(2), rng.normal(size=(400, 48)), 0.5)
+    table = documents(spark, [(number, vector, "a") for number, vector in enumerate(units.tolist())], SCHEMA)
+    found = embedding_groups(table, 0.45, replace(pivots.EXHAUSTIVE, tile_rows=90)).orderBy("vec_id").toArrow()
+    assert found["n_links"].to_pylist() == ((units @ units.T >= 0.45).sum(axis=1) - 1).tolist() != [0] * 400
+
+
 def test_odd_rows(spark):
     lonely = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2 + [[1.0, 2.0, 0.0], [-1.0, -2.0]]
     rows = [(number, vector, "a") for number, vector in enumerate(lonely)]
