@@ -38,6 +38,8 @@ def run_network(
     output_dir: str,
     model_name: str = "factorization",
     epochs: int | None = None,
+    tolerance: float | None = None,
+    batch_rows: int | None = None,
 ) -> DataFrame:
     """Train one of `MODELS` on downsampled training searches and score every result.
 
@@ -45,7 +47,7 @@ def run_network(
     The model and the probabilities are stored under its name, and the validation accuracy is logged.
     """
     network, training = MODELS[model_name]
-    training = replace(training, epochs=epochs or training.epochs)
+    training = replace(training, epochs=epochs or training.epochs, tolerance=tolerance or training.tolerance)
     examples = as_table(spark, standardized).selectExpr(
         *KEYS,
         "split_name",
@@ -56,7 +58,7 @@ def run_network(
 
     def train() -> EmbeddingModel:
         sample = materialize(downsample(examples.where("split_name = 'train'"), KEYS, label="target"))
-        return EmbeddingModel.untrained(network).train(Shards(sample, KEYS, min_rows=20_000), training)
+        return EmbeddingModel.untrained(network).train(Shards(sample, KEYS, 20_000, batch_rows), training)
 
     model, everything = run_concurrently(spark, train, lambda: Shards(examples, KEYS, min_rows=10_000))
     model.save(files.child(output_dir, "models", model_name))
