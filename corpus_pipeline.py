@@ -2,7 +2,7 @@
 
 A stage takes the session, the documents that its predecessor kept, and the folder of the corpus, whose labelled
 documents the two filters learn from. Stages before the last return the columns of their input. All of them accept
-empty tables, further columns and texts of any length.
+empty tables and further columns. Long texts are read a megabyte at a time, except where passages are cut.
 """
 
 import argparse
@@ -19,12 +19,18 @@ from panelrank.sources.workspace import materialize
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents with a toxicity of 0.3 or more. Only the text counts; null and empty texts stay."""
+    """Drop the documents with a toxicity of 0.3 or more. Null and empty texts stay.
+
+    Only the text counts, so repeated rows stay or go together.
+    """
     return toxicity.drop_toxic(docs, toxicity.learn_corpus_toxicity(spark, sf_dir))
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are far from every learned language, and those that are null or have no letter."""
+    """Drop the texts that are far from every learned language, and those that are null or have no letter.
+
+    Repeated rows stay or go together, and a tie between languages drops nothing. A corpus without labels is an error.
+    """
     return languages.keep_languages(docs, languages.learn_corpus_profiles(spark, sf_dir))
 
 
@@ -34,12 +40,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the runs of 13 words that a lower id has too, and count `n_chars` anew. Every row stays, null or empty."""
+    """Cut the runs of 13 words that a lower id has too, and count `n_chars` anew. Every row stays, null or empty.
+
+    Rows with the same id, repeated ones among them, cut nothing from each other.
+    """
     return substrings.without_repeated_spans(docs, window=13).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all rows, with their tokens, in sequences of 2048. A null or empty text is just the end mark."""
+    """The pieces of all rows, with their tokens, in sequences of 2048. A null or empty text is just the end mark.
+
+    Rows are packed in the order in which they are stored, and a repeated one as often as it occurs.
+    """
     return packing.with_checksums(packing.pack_documents(docs, tokenizer_file(packing.TOKENIZER_FILE)))
 
 

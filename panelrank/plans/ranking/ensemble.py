@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelrank.functions.labels import GRADED
 from panelrank.functions.sql import array, assign, literal, named

@@ -39,7 +39,7 @@ def run_neighbor_vote(
     recall: float = Hashing.recall,
     bucket_rows: int = Hashing.bucket_rows,
 ) -> DataFrame:
-    """Store ``neighbor_votes`` for a table of vec_id, embedding and label, finding a `recall` of the true neighbours."""
+    """Store ``neighbor_votes`` for a table of vec_id, embedding and label, with a `recall` of the true neighbours."""
     votes = wide_neighbor_vote(as_table(spark, vectors), k, Hashing(recall, bucket_rows))
     return write_table(votes, files.child(output_dir, "neighbor_votes"))
 

@@ -60,7 +60,8 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = (), large_rows: b
         return rows
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
-    rows.write.options(**(_SMALL_ROW_GROUPS if large_rows else {})).parquet(path, partitionBy=list(partition_by) or None)
+    options = _SMALL_ROW_GROUPS if large_rows else {}
+    rows.write.options(**options).parquet(path, partitionBy=list(partition_by) or None)
     _job_tables.get([]).append((spark, path))
     scan = spark.read.schema(rows.schema).parquet(path)
     _scans[scan] = path

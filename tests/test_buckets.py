@@ -29,7 +29,8 @@ def bucket_scans(node, has_moved: bool = False) -> Iterator[bool]:
 @pytest.mark.parametrize("slice_rows", [100_000, 150])
 def test_statistics_over_a_stored_past_equal_those_over_one_table(spark, tmp_path, slice_rows):
     # Key 0 is hot in the past and key 1 among the new rows. Some keys are on one side only.
-    old, new = prices(spark, 1500, "if(id % 3 = 0, 0, id % 20)", 0), prices(spark, 600, "if(id < 300, 1, id % 40 * 3)", 1)
+    old = prices(spark, 1500, "if(id % 3 = 0, 0, id % 20)", 0)
+    new = prices(spark, 600, "if(id < 300, 1, id % 40 * 3)", 1)
     whole = with_expanding_statistics(old.union(new), ["key"], ["time", "id"], "x", "x").where("id % 2 = 1")
     with large_scale_plans(spark, slice_rows):
         write_bucketed(old, str(tmp_path / "a past"), ["key"], ["time"])

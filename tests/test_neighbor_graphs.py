@@ -53,8 +53,9 @@ def test_copies_and_crowds_get_their_true_neighbors(spark, splits_buckets):
     points = crowded_points(1200)
     rows = local_table(spark, enumerate(points.tolist()), "id long, vector array<float>")
     with large_scale_plans(spark, slice_rows=60) if splits_buckets else nullcontext():
-        found = approximate_neighbors(rows, "id", "vector", 3, Hashing(n_probes=2)).orderBy("id")
-        places, distances = (np.stack(own) for _, own in frame(found.select("neighbors.id", "neighbors.distance")).items())
+        found = approximate_neighbors(rows, "id", "vector", 3, Hashing(n_probes=2))
+    lists = frame(found.orderBy("id").select("neighbors.id", "neighbors.distance"))
+    places, distances = np.stack(lists.id), np.stack(lists.distance)
     assert share_of_good_neighbors(points, places, distances) > 0.92 and not distances[::3].any()
 
 
@@ -113,10 +114,10 @@ def test_label_spreading_equals_dense_rounds(spark, odd_dir):
 
 def test_spreading_converges_to_the_dense_solution_around_a_heap_of_equal_points(spark):
     points = np.vstack([np.zeros((60, 2)), np.random.default_rng(0).random((60, 2)), np.full((4, 2), 50)])
-    nodes = local_table(spark, [(node, *own) for node, own in enumerate(points.tolist())], "node long, x double, y double")
+    nodes = local_table(spark, zip(range(124), *points.T), "node long, x double, y double")
     seeds = np.zeros((124, 2))
     seeds[:120:5, 0] = seeds[1:120:5, 1] = 1
-    seeded = local_table(spark, [(n, *own) for n, own in enumerate(seeds.tolist()) if any(own)], "node long, a double, b double")
+    seeded = local_table(spark, zip(range(124), *seeds.T), "node long, a double, b double").where("a + b > 0")
     with large_scale_plans(spark, slice_rows=30):
         masses, n_rounds = spread_labels(neighbor_graph(nodes, ["x", "y"], 3), seeded, share=0.1, tolerance=1e-4)
     found = frame(masses).set_index("node").reindex(range(124), fill_value=0)
