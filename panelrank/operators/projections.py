@@ -74,7 +74,7 @@ def closest(queries: np.ndarray, points: np.ndarray, count: int) -> tuple[np.nda
 
     A matrix product finds them. Their distances are then measured directly, so a pair gets the same one anywhere.
     """
-    count, centre = min(count, len(points)), queries.mean(axis=0)
+    count, centre = min(count, len(points)), np.median(queries, axis=0)
     centred, places, distances = points - centre, [], []
     halved_squares = (centred**2).sum(axis=1) / 2
     n_rows = max(1, _DISTANCES_AT_ONCE // max(len(points), count * points.shape[1]))

@@ -2,6 +2,8 @@
 
 import math
 import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -38,6 +40,12 @@ def frame(rows: DataFrame) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 
 
+def side_by_side(**jobs: Callable[[], DataFrame]) -> dict[str, Future[pd.DataFrame]]:
+    """Finish long jobs together, since each keeps only a core or two busy. A failure shows where its result is used."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        return {name: pool.submit(lambda job: frame(job()), job) for name, job in jobs.items()}
+
+
 def training_rows(spark: SparkSession, inputs: np.ndarray, targets: np.ndarray, n_tasks: int = 1) -> TrainingRows:
     """A matrix of features, with NaN for null, as rows whose ``id`` is their place."""
     features = {f"x{number}": pa.array(values, from_pandas=True) for number, values in enumerate(inputs.T)}

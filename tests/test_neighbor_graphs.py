@@ -8,7 +8,7 @@ import pytest
 
 from panelrank.functions.labels import GRADES, PROBABILITIES
 from panelrank.learning.spreading import neighbor_graph, spread_labels
-from panelrank.operators.projections import ProjectionHash, Vectors
+from panelrank.operators.projections import ProjectionHash, Vectors, closest
 from panelrank.operators.wide_neighbors import Hashing, approximate_neighbors
 from panelrank.plans.search import baselines, spreading
 from panelrank.plans.vectors.votes import approx_wide_neighbor_vote, wide_neighbor_vote
@@ -67,6 +67,12 @@ def test_buckets_stay_even_among_copies_and_below_the_reach_of_the_sample():
     assert (probes[:, :1] == table.buckets(vectors)).all() and np.diff(np.sort(probes)).all()
 
 
+def test_one_huge_vector_costs_the_others_no_precision():
+    points = np.vstack([np.random.default_rng(0).normal(size=(50, 8)), np.full(8, 1e30)])
+    _, distances = closest(points, points, 2)
+    np.testing.assert_allclose(distances.max(axis=1), distances_between(points).min(axis=1))
+
+
 def test_unusable_vectors_take_no_part_and_lengths_never_mix(spark):
     unusable = [None, [], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     usable = [([0.0, 0.0], 7), ([0.0, 0.0], 3), ([3.0, 4.0], None), ([9.0], 1), ([1.0] * 3, None), ([1.0] * 3, 2)]
