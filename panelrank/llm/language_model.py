@@ -21,11 +21,12 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelrank.llm.arrays import runs
 from panelrank.llm.corpus import in_fold, read_documents
-from panelrank.llm.maxent import REACH, MaxEntropy, context_features, initial_weights, take_step
+from panelrank.llm.maxent import REACH, MaxEntropy, Run, initial_weights, take_step
 from panelrank.llm.tasks import Columns, keep, map_batches, text_pieces, tidying
 from panelrank.llm.word_classes import WordClasses, build_classes
-from panelrank.llm.words import CHUNK_BYTES, Words, owned_chunks
+from panelrank.llm.words import Words, owned_chunks
 from panelrank.operators.skew import input_bytes
 from panelrank.sources.workspace import materialize
 
@@ -190,7 +191,7 @@ class _Tokens(NamedTuple):
 
 
 def _tokenize(texts: pa.Array) -> Iterator[_Tokens]:
-    for rows, piece in text_pieces(texts, 2 * CHUNK_BYTES):
+    for rows, piece in text_pieces(texts):
         for chunks, owners, ends_text in owned_chunks(piece):
             words = Words([chunk.lower() for chunk in chunks])
             codes, distinct = words.encode()
@@ -199,16 +200,16 @@ def _tokenize(texts: pa.Array) -> Iterator[_Tokens]:
             yield _Tokens(np.repeat(rows.start + owners, words.counts + ends_text), codes, with_end)
 
 
-def _in_context(texts: pa.Array, classes: WordClasses) -> Iterator[tuple[_Tokens, np.ndarray, np.ndarray, np.ndarray]]:
-    """Tokens with their counts, which are 0 unless they are frequent, their features and their leaves."""
-    context = np.zeros(REACH, np.uint64), np.zeros(REACH, np.int16), np.ones(REACH, bool)
+def _in_context(texts: pa.Array, classes: WordClasses) -> Iterator[tuple[_Tokens, np.ndarray, Run]]:
+    """Tokens, the counts of the distinct ones, which are 0 unless those are frequent, and what the model sees."""
+    run = None
     for tokens in _tokenize(texts):
-        hashes, own_classes, leaves, counts = classes.look_up(tokens.distinct)
-        if context[2][-1]:
-            context[0][-1], context[1][-1] = hashes[-1], own_classes[-1]
-        more = hashes[tokens.codes], own_classes[tokens.codes], tokens.codes == len(hashes) - 1
-        context = [np.append(before[-REACH:], own) for before, own in zip(context, more, strict=True)]
-        yield tokens, counts[tokens.codes], context_features(*context), leaves[tokens.codes]
+        *known, counts = classes.look_up(tokens.distinct)
+        codes = np.append([len(counts) - 1] * REACH, tokens.codes)
+        before, run = run, Run(*(column[codes] for column in known), codes == len(counts) - 1)
+        for column, earlier in zip(run, before or ()):
+            column[:REACH] = earlier[-REACH:]
+        yield tokens, counts, run
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -229,11 +230,11 @@ def _gradient(
     for batch in batches:
         # Single precision counts a batch one by one, but would stall on a whole task.
         counts, is_learned = np.zeros_like(total), batch["batch"].to_numpy() == learned
-        for *_, features, leaves in _in_context(batch["text"].filter(is_learned), tree):
-            model.add_counts(features, leaves, counts)
+        for *_, run in _in_context(batch["text"].filter(is_learned), tree):
+            model.add_counts(run, counts)
         total += counts
-        for *_, features, leaves in _in_context(batch["text"].filter(~is_learned), tree):
-            gain, n_measured = gain + model.log_ratios(features, leaves).sum(), n_measured + len(leaves)
+        for tokens, _, run in _in_context(batch["text"].filter(~is_learned), tree):
+            gain, n_measured = gain + model.log_ratios(run).sum(), n_measured + len(tokens.codes)
     for block, counts in enumerate(np.array_split(total.reshape(2, -1), _WEIGHT_BLOCKS, axis=1)):
         yield _gradient_row(TaskContext.get().partitionId(), block, counts, gain, n_measured)
 
@@ -260,17 +261,18 @@ def _score_parts(classes: Broadcast, weights: Broadcast, batches: Iterator[pa.Re
     model = MaxEntropy(tree.parents, tree.log_priors, weights.value)
     for batch in batches:
         sums = np.zeros((4, batch.num_rows))
-        for (rows, codes, distinct), counts, features, leaves in _in_context(batch["text"], tree):
-            gains, is_rare = model.log_ratios(features, leaves) / math.log(10), counts == 0
-            amounts = None, ~is_rare, np.log10(counts + 1), gains * ~is_rare
-            sums += [np.bincount(rows, own, batch.num_rows) for own in amounts]
-            rare = (rows * len(distinct) + codes)[is_rare]
-            cells, places, n = np.unique(rare, return_inverse=True, return_counts=True)
+        for (rows, codes, distinct), counts, run in _in_context(batch["text"], tree):
+            gains, is_frequent = model.log_ratios(run) / math.log(10), (counts > 0)[codes]
+            (starts, lengths), rare = runs(rows), np.flatnonzero(~is_frequent)
+            amounts = is_frequent, np.log10(counts + 1)[codes], gains * is_frequent
+            sums[:, rows[starts]] += [lengths, *(np.add.reduceat(own, starts, dtype=float) for own in amounts)]
+            pairs = rows[rare] * len(distinct) + codes[rare]
+            cells, places, n = np.unique(pairs, return_inverse=True, return_counts=True)
             yield {
                 "row": batch["row"].take(cells // len(distinct)),
                 "token": distinct.take(cells % len(distinct)),
                 "n": n,
-                "gain": np.bincount(places, gains[is_rare]),
+                "gain": np.bincount(places, gains[rare]),
                 **dict.fromkeys(("doc_id", "n_frequent", "log_counts"), pa.nulls(len(cells))),
             }
         totals = dict(zip(("n", "n_frequent", "log_counts", "gain"), sums, strict=True))

@@ -7,6 +7,7 @@ fixed size, so a token costs a few row look-ups however many words and contexts
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -23,19 +24,26 @@ _TOKENS_AT_ONCE = 4096
 _PRIOR_COUNT = 8.0
 
 
-def context_features(words: np.ndarray, classes: np.ndarray, is_end: np.ndarray) -> np.ndarray:
-    """The feature keys of every token after the first `REACH`, given all tokens' hashes, classes and end marks.
+class Run(NamedTuple):
+    """Consecutive tokens: their hashes, classes and leaves, and the end marks. The first `REACH` are only context."""
 
-    A class is predicted by the class bigram and trigram, by the classes found by skipping one and two tokens, and by
-    the word bigram. A word within it is predicted by the word bigram and the class bigram. No feature looks past the
-    end of the text before.
-    """
-    back = [np.arange(REACH - 1, len(words) - 1)]
-    while len(back) < REACH:
-        back.append(back[-1] - ~is_end[back[-1]])
-    word, (one, two, three) = words[back[0]].view(np.int64), (classes[places].astype(np.int64) for places in back)
-    of_classes = np.stack([word, one, mix(two, one).view(np.int64), two, three]) * (WIDTH + 1)
-    return np.vstack([of_classes, word, mix(one + 1).view(np.int64)])
+    words: np.ndarray
+    classes: np.ndarray
+    leaves: np.ndarray
+    is_end: np.ndarray
+
+    def features(self) -> tuple[np.ndarray, np.ndarray]:
+        """The keys that predict each token's class, and those that predict its word within that class.
+
+        The first are the word bigram, the class bigram and trigram, and the classes found by skipping one and two
+        tokens. The others are the word bigram and the class bigram. None looks past the end of the text before.
+        """
+        word, classes = self.words[2:-1].view(np.int64), self.classes.astype(np.int64)
+        one = classes[2:-1]
+        two = np.where(self.is_end[2:-1], one, classes[1:-2])
+        three = np.where(self.is_end[2:-1] | self.is_end[1:-2], two, classes[:-3])
+        of_classes = np.stack([word, one, mix(two, one).view(np.int64), two, three])
+        return of_classes * (WIDTH + 1), np.stack([word, mix(one + 1).view(np.int64)])
 
 
 def initial_weights(hash_bits: int) -> np.ndarray:
@@ -54,51 +62,56 @@ def take_step(weights: np.ndarray, evidence: np.ndarray, observed: np.ndarray, e
 
 @dataclass(frozen=True)
 class MaxEntropy:
-    """The tree of a `WordClasses`, and the weights. Tokens are given by their features and their leaves."""
+    """The tree of a `WordClasses`, and the weights."""
 
     parents: np.ndarray
     log_priors: np.ndarray
     weights: np.ndarray
 
-    def log_ratios(self, features: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+    def log_ratios(self, run: Run) -> np.ndarray:
         """The natural logarithm of each token's probability in its context over its prior probability."""
-        ratios = np.zeros(len(leaves))
-        for tokens, _, branches, chances in self._softmaxes(features, leaves):
-            chance = chances[np.arange(len(tokens)), branches % WIDTH]
-            ratios[tokens] += np.log(np.maximum(chance, 1e-30)) - self.log_priors.take(branches)
+        ratios = np.zeros(len(run.leaves) - REACH)
+        for tokens, branches, rows in self._decisions(run):
+            odds, totals = self._odds(branches, rows)
+            chances = odds.take(np.arange(0, odds.size, WIDTH) + (branches & WIDTH - 1)) / totals
+            logs = np.log(np.maximum(chances, 1e-30)) - self.log_priors.take(branches)
+            np.add.at(ratios, tokens, logs.astype(float))
         return ratios
 
-    def add_counts(self, features: np.ndarray, leaves: np.ndarray, counts: np.ndarray) -> None:
+    def add_counts(self, run: Run, counts: np.ndarray) -> None:
         """Add the observed and the expected count of each weight. Their difference is the gradient."""
         observed, expected = counts[0].reshape(-1), counts[1].reshape(-1).view(np.complex64)
-        for _, rows, branches, chances in self._softmaxes(features, leaves):
-            np.add.at(observed, (rows * WIDTH + branches % WIDTH).ravel(), np.float32(1))
+        for _, branches, rows in self._decisions(run):
+            chances, totals = self._odds(branches, rows)
+            chances /= totals[:, None]
+            np.add.at(observed, (rows * WIDTH + (branches & WIDTH - 1)).ravel(), np.float32(1))
             # Read as complex numbers, two columns are scattered at the price of one.
             columns = np.ascontiguousarray(chances.view(np.complex64).T)
             for cells in rows * (WIDTH // 2):
                 for place, column in enumerate(columns):
                     np.add.at(expected[place:], cells, column)
 
-    def _softmaxes(self, features: np.ndarray, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """For a few tokens at a time, from their leaves up: the tokens, their rows of weights, branches and chances."""
+    def _decisions(self, run: Run) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Every softmax of every token, few enough at a time to stay in the cache: its token, branch and rows."""
         size = len(self.weights) // (_N_CLASS_FEATURES + 2 * _N_WORD_FEATURES)
         table_starts, word_rows = np.arange(_N_CLASS_FEATURES + 1)[:, None] * size, 2 * _N_WORD_FEATURES * size
-        for start in range(0, len(leaves), _TOKENS_AT_ONCE):
-            branches = leaves[start : start + _TOKENS_AT_ONCE].astype(np.int64)
-            of_classes, of_words = np.vsplit(features[:, start : start + _TOKENS_AT_ONCE], [_N_CLASS_FEATURES])
-            while len(below := np.flatnonzero(branches // WIDTH > WIDTH)):
-                nodes = branches[below] // WIDTH
-                rows = ((of_words[:, below] + nodes) & (word_rows - 1)) + table_starts[-1]
-                yield start + below, rows, branches[below], self._chances(nodes, rows)
-                branches[below] = self.parents[nodes]
-            for own in (branches, self.parents[branches // WIDTH]):
-                rows = ((of_classes + own // WIDTH) & (size - 1)) + table_starts[:-1]
-                yield start + np.arange(len(own)), rows, own, self._chances(own // WIDTH, rows)
-
-    def _chances(self, nodes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        chances = self.log_priors.take(nodes, axis=0)
-        for row in rows:
-            chances += self.weights.take(row, axis=0)
-        np.exp(chances, out=chances)
-        chances /= (np.einsum("ij->i", chances) + np.float32(1e-30))[:, None]
-        return chances
+        for start in range(0, len(run.leaves) - REACH, _TOKENS_AT_ONCE):
+            part = Run(*(column[start : start + REACH + _TOKENS_AT_ONCE] for column in run))
+            (of_classes, of_words), branches, deep = part.features(), part.leaves[REACH:].astype(np.int64), []
+            tokens = below = np.arange(len(branches))
+            while len(below := below[branches[below] >= WIDTH * (WIDTH + 1)]):
+                deep.append((below, branches[below]))
+                branches[below] = self.parents[branches[below] // WIDTH]
+            if deep:
+                below, own = map(np.concatenate, zip(*deep, strict=True))
+                yield start + below, own, (of_words.take(below, 1) + own // WIDTH & word_rows - 1) + table_starts[-1]
+            for own in (branches, branches // WIDTH - 1):
+                yield start + tokens, own, (of_classes + own // WIDTH & size - 1) + table_starts[:-1]
+
+    def _odds(self, branches: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The odds of each branch and its siblings, and their sum."""
+        odds = self.log_priors.take(branches // WIDTH, axis=0)
+        for own in rows:
+            odds += self.weights.take(own, axis=0)
+        np.exp(odds, out=odds)
+        return odds, np.einsum("ij->i", odds) + np.float32(1e-30)

@@ -12,7 +12,7 @@ import pytest
 from panelrank.llm import language_model, words
 from panelrank.llm.arrays import mix
 from panelrank.llm.language_model import fit_language_model, score_documents
-from panelrank.llm.maxent import MaxEntropy, context_features, initial_weights
+from panelrank.llm.maxent import MaxEntropy, Run, initial_weights
 from panelrank.sources.tables import local_table
 from tests.llm.support import ODD_ROWS, documents, in_order, prose, rows_of, words_of
 
@@ -115,10 +115,10 @@ def test_training_goes_on_past_one_epoch_until_a_step_gains_too_little(model):
 def test_the_gradient_equals_finite_differences(model):
     rng, tree = np.random.default_rng(1), (model.classes.parents, model.classes.log_priors)
     hashes, classes, leaves, _ = model.classes.look_up(pa.array(tokens_of(counting(5, 80))))
-    tokens, weights = (context_features(hashes, classes, np.zeros(81, bool)), leaves[3:]), initial_weights(5)
+    run, weights = Run(hashes, classes, leaves, np.zeros(81, bool)), initial_weights(5)
     counts, nudge = np.zeros((2, *weights.shape), np.float32), rng.normal(0, 1e-2, weights.shape)
-    MaxEntropy(*tree, weights).add_counts(*tokens, counts)
-    ahead, behind = (MaxEntropy(*tree, np.float32(sign * nudge)).log_ratios(*tokens) for sign in (1, -1))
+    MaxEntropy(*tree, weights).add_counts(run, counts)
+    ahead, behind = (MaxEntropy(*tree, np.float32(sign * nudge)).log_ratios(run) for sign in (1, -1))
     assert (ahead - behind).sum() / 2 == pytest.approx(((counts[0] - counts[1]) * nudge).sum(), rel=1e-2)
 
 
