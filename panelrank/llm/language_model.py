@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from panelrank.llm.arrays import runs
 from panelrank.llm.corpus import in_fold, read_documents
 from panelrank.llm.maxent import REACH, MaxEntropy, Run, initial_weights, take_step
-from panelrank.llm.tasks import Columns, keep, map_batches, text_pieces, tidying
+from panelrank.llm.tasks import PIECE_BYTES, Columns, keep, map_batches, small_batches, text_pieces, tidying
 from panelrank.llm.word_classes import WordClasses, build_classes
 from panelrank.llm.words import Words, owned_chunks
 from panelrank.operators.skew import input_bytes
@@ -45,6 +45,9 @@ _GRADIENT_TASK_BYTES = 8 << 20
 _WEIGHT_BLOCKS = 6
 _GRADIENTS_PER_SUM = 64
 
+# Single precision counts so many tokens one by one, but would stall on those of a large task.
+_TOKENS_PER_SUM = 1 << 22
+
 _GRADIENT_FIELDS = "task int, block int, counts binary, gain double, n_measured bigint"
 _PART_FIELDS = "row bigint, doc_id bigint, token binary, n bigint, n_frequent bigint, log_counts double, gain double"
 
@@ -109,7 +112,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     broadcast = docs.sparkSession.sparkContext.broadcast
     shared = broadcast(vars(model.classes)), broadcast(model.weights)
     rows = docs.selectExpr("monotonically_increasing_id() AS row", "bigint(doc_id) AS doc_id", "text")
-    parts = materialize(map_batches(rows, partial(_score_parts, *shared), _PART_FIELDS))
+    with small_batches(docs.sparkSession):
+        parts = materialize(map_batches(rows, partial(_score_parts, *shared), _PART_FIELDS))
     rare = (
         parts.join(model.counts.withColumnRenamed("n", "count").hint("shuffle_hash"), "token")
         .groupBy("row")
@@ -171,7 +175,8 @@ class _Training:
             n_sums = math.ceil(n_sums / _GRADIENTS_PER_SUM)
             adder = F.col("task") % n_sums * _WEIGHT_BLOCKS + F.col("block")
             parts = map_batches(parts.repartitionById(n_sums * _WEIGHT_BLOCKS, adder), _add_gradients, _GRADIENT_FIELDS)
-        summed = parts.toArrow()
+        with small_batches(texts.sparkSession):
+            summed = parts.toArrow()
         shared.destroy()
 
         weights, evidence = (np.array_split(own.reshape(-1), _WEIGHT_BLOCKS) for own in (self.weights, self.evidence))
@@ -191,7 +196,7 @@ class _Tokens(NamedTuple):
 
 
 def _tokenize(texts: pa.Array) -> Iterator[_Tokens]:
-    for rows, piece in text_pieces(texts):
+    for rows, piece in text_pieces(texts, 3 * PIECE_BYTES):
         for chunks, owners, ends_text in owned_chunks(piece):
             words = Words([chunk.lower() for chunk in chunks])
             codes, distinct = words.encode()
@@ -226,17 +231,20 @@ def _gradient(
     """The counts of the `learned` batch by block of weights, and what the context gains on the other texts."""
     tree = WordClasses(**classes.value)
     model = MaxEntropy(tree.parents, tree.log_priors, weights.value)
-    total, gain, n_measured = np.zeros((2, *model.weights.shape), np.float32), 0.0, 0
+    counts = np.zeros((2, *model.weights.shape), np.float32)
+    earlier = n_counted = gain = n_measured = 0
     for batch in batches:
-        # Single precision counts a batch one by one, but would stall on a whole task.
-        counts, is_learned = np.zeros_like(total), batch["batch"].to_numpy() == learned
-        for *_, run in _in_context(batch["text"].filter(is_learned), tree):
+        is_learned = batch["batch"].to_numpy() == learned
+        for tokens, _, run in _in_context(batch["text"].filter(is_learned), tree):
             model.add_counts(run, counts)
-        total += counts
+            n_counted += len(tokens.codes)
+            if n_counted > _TOKENS_PER_SUM:
+                earlier, counts, n_counted = earlier + counts, np.zeros_like(counts), 0
         for tokens, _, run in _in_context(batch["text"].filter(~is_learned), tree):
             gain, n_measured = gain + model.log_ratios(run).sum(), n_measured + len(tokens.codes)
-    for block, counts in enumerate(np.array_split(total.reshape(2, -1), _WEIGHT_BLOCKS, axis=1)):
-        yield _gradient_row(TaskContext.get().partitionId(), block, counts, gain, n_measured)
+    counts += earlier
+    for block, own in enumerate(np.array_split(counts.reshape(2, -1), _WEIGHT_BLOCKS, axis=1)):
+        yield _gradient_row(TaskContext.get().partitionId(), block, own, gain, n_measured)
 
 
 def _add_gradients(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -105,8 +105,10 @@ class MaxEntropy:
             if deep:
                 below, own = map(np.concatenate, zip(*deep, strict=True))
                 yield start + below, own, (of_words.take(below, 1) + own // WIDTH & word_rows - 1) + table_starts[-1]
-            for own in (branches, branches // WIDTH - 1):
-                yield start + tokens, own, (of_classes + own // WIDTH & size - 1) + table_starts[:-1]
+            # A key's rows for the root and the nodes below it follow each other, if need be into the next table.
+            nodes, root_rows = branches // WIDTH, (of_classes & size - 1) + table_starts[:-1]
+            yield start + tokens, nodes - 1, root_rows
+            yield start + tokens, branches, root_rows + nodes
 
     def _odds(self, branches: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The odds of each branch and its siblings, and their sum."""

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from panelrank.llm.arrays import bounded_slices
+from panelrank.session import session_options
 from panelrank.sources.tables import write_parquet
 from panelrank.sources.workspace import dropping_intermediates, freeing_shuffles, scratch_folder
 
@@ -103,6 +104,13 @@ def tidying(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send texts to Python a piece or two at a time, which spares both sides buffers of many megabytes per task."""
+    with session_options(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": 2 * PIECE_BYTES}):
+        yield
+
+
 def keep(rows: DataFrame) -> DataFrame:
     """Store a result in the shared checkpoint folder until the application ends, and return a scan of it."""
     return write_parquet(rows, scratch_folder(rows.sparkSession, "result"))

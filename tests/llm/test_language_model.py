@@ -49,7 +49,7 @@ def plain_log_probability(model, before: list[bytes], token: bytes) -> float:
     branch = int(leaves[3]) if COUNTS[token] else -1
     while branch >= 0:
         node, child = divmod(branch, 16)
-        of_class = [n * size + (key * 17 + node) % size for n, key in enumerate([word, one, trigram, two, three])]
+        of_class = [n * size + key * 17 % size + node for n, key in enumerate([word, one, trigram, two, three])]
         rows = of_class if node <= 16 else [5 * size + (key + node) % (4 * size) for key in (word, bigram)]
         priors = model.classes.log_priors[node].astype(float)
         scores = priors + model.weights[rows].sum(axis=0)
