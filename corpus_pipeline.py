@@ -2,7 +2,7 @@
 
 A stage takes the session, the documents that its predecessor kept, and the folder of the corpus, whose labelled
 documents the two filters learn from. Stages before the last return the columns of their input. All of them accept
-empty tables and further columns. Long texts are read a megabyte at a time, except where passages are cut.
+empty tables and further columns. Long texts are worked through a megabyte at a time.
 """
 
 import argparse

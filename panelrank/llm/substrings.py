@@ -26,8 +26,9 @@ from panelrank.llm.anchors import SECTION_WORDS, find_leads
 from panelrank.llm.arrays import find, ranges, runs
 from panelrank.llm.automaton import SuffixAutomaton
 from panelrank.llm.corpus import read_documents
+from panelrank.llm.segments import Segments
 from panelrank.llm.tasks import Columns, keep, map_batches, text_function, text_pieces, tidying
-from panelrank.llm.words import Words
+from panelrank.llm.words import Words, chunk_starts
 from panelrank.operators.skew import spread, task_count
 from panelrank.settings import BROADCAST_BYTES
 from panelrank.sources.workspace import materialize
@@ -51,7 +52,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = 13, crowd: int = 512) -
 
     Every row stays, even if no word does, and a null text stays null. Repeats within a document or between rows
     with the same id are kept. A row without an id has no place in the order: it neither loses nor removes words.
-    An empty table stays empty. A long text is matched whole, and its task needs some tens of bytes for each of its own.
+    An empty table stays empty. A long text is matched in overlapping segments of a megabyte, with the same result.
     """
     cut = _cut_rows(docs, window, crowd)
     counts = ["n_words", "n_removed", "removed_spans"]
@@ -84,8 +85,9 @@ def _cut_rows(docs: DataFrame, window: int, crowd: int) -> DataFrame:
     return cut.select(F.col("row").withField("text", kept).alias("row"), "cut.*")
 
 
-def _repeated_spans(docs: DataFrame, window: int, crowd: int) -> DataFrame:
-    leads = find_leads(docs, window, crowd)
+def _repeated_spans(texts: DataFrame, window: int, crowd: int) -> DataFrame:
+    segments = Segments(texts, overlap=window - 1)
+    docs, leads = segments.rows, find_leads(segments.rows, window, crowd)
     shards = docs.sparkSession.sparkContext.broadcast(_most_wanted_shards(docs, leads, window))
     lead = F.struct("first", "n_windows", "route", "crowded")
     n_tasks = task_count(docs)
@@ -102,7 +104,7 @@ def _repeated_spans(docs: DataFrame, window: int, crowd: int) -> DataFrame:
     passages = streamed.where("passage IS NOT NULL").withColumn("route", F.coalesce("route", F.xxhash64("passage")))
     in_order = spread(passages, ["route"]).sortWithinPartitions("route", "doc_id")
     matched = map_batches(in_order, partial(_stream_passages, window=window), _SPAN_FIELDS)
-    spans = matched.union(streamed.where("passage IS NULL").select(matched.columns))
+    spans = segments.in_documents(matched.union(streamed.where("passage IS NULL").select(matched.columns)))
     return spans.groupBy(*_KEYS).agg(F.sort_array(F.collect_list(F.struct("first", "stop"))).alias("spans"))
 
 
@@ -242,28 +244,41 @@ def _stream_shard(passages: Iterator[tuple], window: int) -> Iterator[tuple[int,
 
 
 def _cut_texts(texts: Sequence[bytes], spans: pa.ListArray) -> Columns:
-    words = Words(texts)
-    base = np.repeat(words.bounds[:-1], spans.value_lengths().fill_null(0).to_numpy())
-    firsts, stops = (base + field.to_numpy() for field in spans.flatten().flatten())
-    opened, closed = (np.bincount(edges, minlength=len(words) + 1) for edges in (firsts, stops))
-    is_removed = np.cumsum(opened - closed)[:-1] > 0
-    starts, lengths = runs(is_removed, words.text_numbers)
-    starts, lengths = starts[is_removed[starts]], lengths[is_removed[starts]]
-    owners = words.text_numbers[starts]
-
-    # A cut reaches from its first word to the next word of the same text, or else to that text's end.
-    text_ends = words.text_starts[1:] - 1
-    cut_ends = np.minimum(np.append(words.starts, len(words.data))[starts + lengths], text_ends[owners])
-    cuts = np.stack([words.starts[starts], cut_ends], axis=1).ravel().tolist()
-    bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
-    kept = list(texts)
-    for text in np.unique(owners):
-        edges = [words.text_starts[text], *cuts[2 * bounds[text] : 2 * bounds[text + 1]], text_ends[text]]
-        kept[text] = b"".join(words.data[start:end] for start, end in batched(edges, 2))
-    places = [pa.array(words.places[starts] + extent, pa.int32()) for extent in (0, lengths)]
+    """A cut reaches from its first word to the next word of the same text, or else to that text's end."""
+    owners, places = _maximal_spans(spans)
+    n_words, positions = _locate_words(texts, np.repeat(owners, 2), places.ravel())
+    bounds, cuts, kept = np.searchsorted(owners, np.arange(len(texts) + 1)), positions.tolist(), list(texts)
+    for number in np.unique(owners):
+        edges = [0, *cuts[2 * bounds[number] : 2 * bounds[number + 1]], len(texts[number])]
+        kept[number] = b"".join(texts[number][start:end] for start, end in batched(edges, 2))
+    removed = pa.StructArray.from_arrays([pa.array(edge, pa.int32()) for edge in places.T], ["first", "stop"])
     return {
         "kept": kept,
-        "n_words": words.counts,
-        "n_removed": np.bincount(owners, lengths, len(texts)).astype(np.int64),
-        "removed_spans": pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(places, ["first", "stop"])),
+        "n_words": n_words,
+        "n_removed": np.bincount(owners, places[:, 1] - places[:, 0], len(texts)).astype(np.int64),
+        "removed_spans": pa.ListArray.from_arrays(bounds, removed),
     }
+
+
+def _maximal_spans(spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Merge those of each text's sorted spans that overlap or touch. Returns each one's text, and its two edges."""
+    base = np.repeat(np.arange(len(spans)) << 32, spans.value_lengths().fill_null(0).to_numpy())
+    firsts, stops = (base + field.to_numpy() for field in spans.flatten().flatten())
+    reach = np.maximum.accumulate(stops)
+    opens = firsts > np.append(-1, reach)[:-1]
+    return base[opens] >> 32, np.column_stack([firsts[opens], reach[np.roll(opens, -1)]]) - base[opens, None]
+
+
+def _locate_words(texts: Sequence[bytes], owners: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many words each text has, and the byte at which some of them start. A place past the last is the end."""
+    sizes, starts = np.array([len(text) for text in texts]), [chunk_starts(text) for text in texts]
+    n_words, positions, ends = np.zeros_like(sizes), sizes[owners], np.zeros_like(sizes)
+    for number in range(1, max(map(len, starts)) + 1):
+        begins, ends = ends, np.array([own[number] if number < len(own) else size for own, size in zip(starts, sizes)])
+        words = Words([text[begin:end] for text, begin, end in zip(texts, begins, ends, strict=True)])
+        within = places - n_words[owners]
+        here = np.flatnonzero((within >= 0) & (within < words.counts[owners]))
+        own = owners[here]
+        positions[here] = begins[own] + words.starts[words.bounds[own] + within[here]] - words.text_starts[own]
+        n_words += words.counts
+    return n_words, positions

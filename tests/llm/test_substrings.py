@@ -1,11 +1,14 @@
 """Substring deduplication against a table of all windows."""
 
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from panelrank.llm import substrings
 from panelrank.llm.automaton import SuffixAutomaton
 from panelrank.llm.substrings import remove_repeated_spans, without_repeated_spans
 from panelrank.settings import BROADCAST_BYTES
@@ -81,6 +84,25 @@ def test_short_windows_over_three_words_match_by_chance(spark, window):
     assert found_removal(remove_repeated_spans(documents(spark, rows), window)) == plain_removal(rows, window)
 
 
+def test_segments_of_long_texts_change_neither_texts_nor_spans(spark, rows, monkeypatch):
+    some, columns = [row for row in rows if len(row[1] or "") < 3000], ("doc_id", "text", "n_words", "removed_spans")
+    whole = rows_of(remove_repeated_spans(documents(spark, some)), *columns)
+    # A segment is then shorter than a window, so its overlap reaches over several others.
+    for module in ("words", "segments"):
+        monkeypatch.setattr(f"panelrank.llm.{module}.CHUNK_BYTES", 40)
+    segmented = remove_repeated_spans(documents(spark, some))
+    assert found_removal(segmented) == plain_removal(some, 13) and rows_of(segmented, *columns) == whole
+
+
+def test_cutting_a_long_text_takes_little_more_memory_than_its_copy():
+    text, spans = b"ab cd " * 5_000_000, [{"first": 1, "stop": 3}, {"first": 2, "stop": 9_000_001}]
+    tracemalloc.start()
+    cut = substrings._cut_texts([text], pa.array([spans]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert cut["kept"] == [b"ab cd " * 500_000] and cut["n_words"] == 10_000_000 and peak < len(text)
+
+
 def test_cuts_leave_the_layout_and_other_columns_alone(spark):
     docs = documents(spark, [(1, "a b c d"), (2, " x\n\na b\tc d y  b c d\n"), (3, None), (4, "b c d")])
     assert rows_of(remove_repeated_spans(docs, window=3), "doc_id", "text", "removed_spans", "spans") == [
