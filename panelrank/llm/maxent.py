@@ -6,7 +6,6 @@ fixed size, so a token costs a few row look-ups however many words and contexts
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -60,13 +59,14 @@ def take_step(weights: np.ndarray, evidence: np.ndarray, observed: np.ndarray, e
     weights += (observed - expected) / (evidence + _PRIOR_COUNT) / 2
 
 
-@dataclass(frozen=True)
 class MaxEntropy:
-    """The tree of a `WordClasses`, and the weights."""
+    """The tree of a `WordClasses`, and the weights. They are exponentiated once, so a softmax only multiplies rows."""
 
-    parents: np.ndarray
-    log_priors: np.ndarray
-    weights: np.ndarray
+    def __init__(self, parents: np.ndarray, log_priors: np.ndarray, weights: np.ndarray):
+        self.parents, self.log_priors, self.weights = parents, log_priors, weights
+        self._priors, self._factors = np.exp(log_priors), np.exp(weights)
+        # Fresh arrays for the odds and for the rows that make them would cost more than the arithmetic.
+        self._buffers = np.empty((2, _TOKENS_AT_ONCE, WIDTH), np.float32)
 
     def log_ratios(self, run: Run) -> np.ndarray:
         """The natural logarithm of each token's probability in its context over its prior probability."""
@@ -86,7 +86,8 @@ class MaxEntropy:
             chances /= totals[:, None]
             np.add.at(observed, (rows * WIDTH + (branches & WIDTH - 1)).ravel(), np.float32(1))
             # Read as complex numbers, two columns are scattered at the price of one.
-            columns = np.ascontiguousarray(chances.view(np.complex64).T)
+            columns = self._buffers[1, : len(branches)].view(np.complex64).reshape(WIDTH // 2, -1)
+            columns[:] = chances.view(np.complex64).T
             for cells in rows * (WIDTH // 2):
                 for place, column in enumerate(columns):
                     np.add.at(expected[place:], cells, column)
@@ -98,10 +99,12 @@ class MaxEntropy:
         for start in range(0, len(run.leaves) - REACH, _TOKENS_AT_ONCE):
             part = Run(*(column[start : start + REACH + _TOKENS_AT_ONCE] for column in run))
             (of_classes, of_words), branches, deep = part.features(), part.leaves[REACH:].astype(np.int64), []
-            tokens = below = np.arange(len(branches))
-            while len(below := below[branches[below] >= WIDTH * (WIDTH + 1)]):
-                deep.append((below, branches[below]))
-                branches[below] = self.parents[branches[below] // WIDTH]
+            tokens, own = np.arange(len(branches)), branches
+            below = tokens
+            while len(deeper := np.flatnonzero(own >= WIDTH * (WIDTH + 1))):
+                below, own = below.take(deeper), own.take(deeper)
+                deep.append((below, own))
+                branches[below] = own = self.parents.take(own // WIDTH)
             if deep:
                 below, own = map(np.concatenate, zip(*deep, strict=True))
                 yield start + below, own, (of_words.take(below, 1) + own // WIDTH & word_rows - 1) + table_starts[-1]
@@ -111,9 +114,12 @@ class MaxEntropy:
             yield start + tokens, branches, root_rows + nodes
 
     def _odds(self, branches: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The odds of each branch and its siblings, and their sum."""
-        odds = self.log_priors.take(branches // WIDTH, axis=0)
+        """The odds of each branch and its siblings, which the next call overwrites, and their sum."""
+        if len(branches) > self._buffers.shape[1]:
+            self._buffers = np.empty((2, 2 * len(branches), WIDTH), np.float32)
+        odds, factors = self._buffers[:, : len(branches)]
+        # No row is out of range, but in its default mode `take` would write to a copy first.
+        self._priors.take(branches // WIDTH, axis=0, out=odds, mode="clip")
         for own in rows:
-            odds += self.weights.take(own, axis=0)
-        np.exp(odds, out=odds)
+            odds *= self._factors.take(own, axis=0, out=factors, mode="clip")
         return odds, np.einsum("ij->i", odds) + np.float32(1e-30)

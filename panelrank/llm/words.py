@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator, Sequence
 from functools import cached_property
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -60,8 +61,8 @@ class Words:
 
 def hash_words(words: pa.Array) -> np.ndarray:
     """The unsigned XXH64 of each word."""
-    digest = xxhash.xxh64_intdigest
-    return np.array([digest(word, HASH_SEED) for word in words.to_numpy(zero_copy_only=False)], np.uint64)
+    digests = map(xxhash.xxh64_intdigest, words.to_numpy(zero_copy_only=False), repeat(HASH_SEED))
+    return np.fromiter(digests, np.uint64, len(words))
 
 
 def chunk_starts(text: bytes, boundary: re.Pattern | None = _BETWEEN_WORDS) -> list[int]:
