@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from panelrank.functions.labels import GRADES, PROBABILITIES
-from panelrank.learning.spreading import neighbor_graph, spread_labels
+from panelrank.learning.spreading import neighbor_graph, propagate_labels, spread_labels
 from panelrank.operators.projections import ProjectionHash, Vectors, closest
 from panelrank.operators.wide_neighbors import Hashing, approximate_neighbors
 from panelrank.plans.search import baselines, spreading
@@ -135,3 +135,27 @@ def test_spreading_converges_to_the_dense_solution_around_a_heap_of_equal_points
 def test_nothing_spreads_without_labelled_results(spark, odd_dir, tmp_path):
     train, test = read_tables(spark, odd_dir, "search_train", "search_test")
     assert spreading.run_label_spreading(spark, train.where("false"), test, str(tmp_path)).isEmpty()
+
+
+def test_label_propagation_equals_dense_rounds_with_the_labels_held(spark, odd_dir):
+    points = baselines.Points.from_logs(*read_tables(spark, odd_dir, "search_train", "search_test"))
+    train, test = (frame(rows).sort_values(KEYS) for rows in (points.labelled, points.unlabelled))
+    steps = (dense_operator(np.vstack([own[list(baselines.FEATURES)] for own in (train, test)]), 6) > 0) / 6
+    masses = [np.zeros((len(test), 3))]
+    while len(masses) == 1 or (masses[-1] - masses[-2]).sum(axis=1).max() >= 0.001:
+        masses.append(steps[len(train) :] @ np.vstack([train.label.to_numpy()[:, None] == GRADES, masses[-1]]))
+
+    found, final = frame(spreading.search_label_propagation(spark, odd_dir)).sort_values(KEYS), masses[-1]
+    assert set(found.n_rounds) == {len(masses) - 1}
+    with np.errstate(invalid="ignore"):
+        np.testing.assert_allclose(found[list(PROBABILITIES)], final / final.sum(axis=1, keepdims=True), atol=1e-12)
+
+
+def test_propagation_along_a_path_gives_the_chances_of_reaching_either_end_first(spark, monkeypatch):
+    monkeypatch.setattr("panelrank.learning.spreading._MAX_STORED_CHANGES", 3)
+    links = [(0, 1), (1, 2), (2, 3), (8, 9)]
+    edges = local_table(spark, [*links, *(link[::-1] for link in links)], "node long, neighbor long")
+    seeds = local_table(spark, [(0, 1.0, 0.0), (3, 0.0, 1.0)], "node long, a double, b double")
+    masses, n_rounds = propagate_labels(edges, seeds, tolerance=0.01)
+    np.testing.assert_allclose(records(masses), [(1, 2 / 3, 1 / 3), (2, 1 / 3, 2 / 3)], atol=0.01)
+    assert n_rounds == 7 and propagate_labels(edges, seeds.where("false"))[0].isEmpty()
