@@ -28,6 +28,7 @@ from panelrank.plans.search import (
     features,
     ids,
     linear,
+    margins,
     matrices,
     networks,
     results,
@@ -70,9 +71,12 @@ JOBS = {
     "search-histogram-boosting": boosting.run_histogram_boosting,
     "search-adaboost": boosting.run_adaboost,
     "search-calibrated-svm": linear.run_calibrated_svm,
+    "search-kernel-svm": margins.run_kernel_svm,
+    "search-online-classifiers": margins.run_online_classifiers,
     "search-ridge-path": linear.run_ridge_path,
     "search-sparse-classifier": linear.run_sparse_classifier,
     "search-label-spreading": spreading.run_label_spreading,
+    "search-label-propagation": spreading.run_label_propagation,
     "search-stay-overlaps": stays.run_stay_overlaps,
     "search-network": networks.run_network,
     "search-to-ranking": chain.run_log_to_ranking,
