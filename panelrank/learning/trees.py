@@ -37,7 +37,8 @@ def forest_importance(
     if n_rows := rows.count():
         vectors = with_vector(rows, features).select(*keys, "features", target)
         forest = RandomForestRegressor(labelCol=target, numTrees=n_trees, maxDepth=depth, seed=DEFAULT_SEED)
-        model = forest.fit(arranged(vectors, keys, learner_tasks(n_rows, min_rows_per_task=1000)))
+        n_tasks = learner_tasks(n_rows, min_rows_per_task=1000, n_features=len(features))
+        model = forest.fit(arranged(vectors, keys, n_tasks))
         importances = model.featureImportances.toArray().tolist()
     return _ranked(rows.sparkSession, "importance double", n_selected, features, importances)
 
