@@ -1,11 +1,13 @@
-"""Alternating least squares for implicit feedback (Hu, Koren and Volinsky, 2008), as joins and sums.
+"""Alternating least squares for implicit feedback (Hu, Koren and Volinsky, 2008).
 
-Spark ML's ALS gathers all likes of a user or an item in one task, and takes only 32-bit ids. Here the
-terms of each id's normal equations are summed on the map side, so a hot id costs one row per task.
+Spark ML's ALS gathers all likes of a user or an item in one task, and takes only 32-bit ids. Here the likes are packed
+once in ranges of users and once in ranges of items. A range is sent the factors that it uses and sums the terms of its
+ids' normal equations, so an ordinary id costs one row of sums, and a hot id one for each range that it spans.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +16,17 @@ from pyspark.sql import functions as F
 
 from panelrank.functions.draws import uniform
 from panelrank.functions.sql import array, named
+from panelrank.learning.data import learner_tasks
 from panelrank.operators.batches import list_column, list_matrix
-from panelrank.operators.joins import join_lookup
+from panelrank.operators.blocks import Block
+from panelrank.operators.parts import Parts, pack_ranges, vector_parts
+from panelrank.settings import SLICE_ROWS
 from panelrank.sources.workspace import materialize
 
+_MIN_LIKES_PER_RANGE = 50_000
+_SLICES_PER_RANGE = 4
+_TERM_FIELDS = "products array<double>, sums array<double>, n_likes long"
+
 
 def fit_implicit_factors(likes: DataFrame, n_factors: int, **settings) -> tuple[DataFrame, DataFrame]:
     """The factors after the last of the `factor_sweeps`."""
@@ -39,9 +48,15 @@ def factor_sweeps(
     pairs, with weight 1. Each id's penalty is `ridge` times its number of likes. Sweeps end when one lowers
     the loss by less than the share `tolerance`.
     """
+    likes = likes.selectExpr("bigint(user_id) AS user_id", "bigint(item_id) AS item_id").dropna()
     upper = np.triu_indices(n_factors)
     products = array(f"sum(f{i} * f{j})" for i, j in zip(*upper))
-    terms = {"products": products, "sums": array(f"sum(f{i})" for i in range(n_factors)), "n_likes": "count(*)"}
+    terms = {
+        "products": array(f"sum(products[{i}])" for i in range(len(upper[0]))),
+        "sums": array(f"sum(sums[{i}])" for i in range(n_factors)),
+        "n_likes": "sum(n_likes)",
+    }
+    ranges = {"user_id": _ranges(likes, "user_id", "item_id"), "item_id": _ranges(likes, "item_id", "user_id")}
 
     def best_factors(key: str, others: DataFrame) -> DataFrame:
         other_key = others.columns[0]
@@ -61,7 +76,10 @@ def factor_sweeps(
                 columns = [batch[key], list_column(factors.astype(np.float32)), penalty, loss]
                 yield pa.record_batch(columns, [key, "factors", "penalty", "loss"])
 
-        summed = join_lookup(likes, flat, [other_key], "inner").groupBy(key).agg(*named(terms))
+        hashed = others.selectExpr(f"xxhash64({other_key}) AS other", "factors AS vector")
+        known = vector_parts(hashed, ranges[key].count, n_factors)
+        by_range = ranges[key].with_vectors(known, n_factors, partial(_terms, key)).rows(f"{key} long, {_TERM_FIELDS}")
+        summed = by_range.groupBy(key).agg(*named(terms))
         return materialize(summed.mapInArrow(solve, f"{key} long, factors array<float>, penalty double, loss double"))
 
     noise = array(f"float({uniform(['item_id'], f'factor {i}')} - 0.25)" for i in range(n_factors))
@@ -75,3 +93,26 @@ def factor_sweeps(
         if loss is None or loss >= (1 - tolerance) * before:
             return
         before = loss
+
+
+def _ranges(likes: DataFrame, key: str, other_key: str) -> Parts:
+    """The likes in ranges of their `key`. A block's ``keys`` are the hashes of the other side's ids."""
+    n_likes, most = likes.count(), _SLICES_PER_RANGE * SLICE_ROWS.get(likes.sparkSession)
+    count = max(learner_tasks(n_likes, _MIN_LIKES_PER_RANGE), math.ceil(n_likes / most))
+
+    def prepare(rows: pa.Table) -> Block:
+        rows = rows.sort_by([(key, "ascending"), ("other", "ascending")])
+        ids, n_likes = np.unique(rows[key].to_numpy(), return_counts=True)
+        keys, places = np.unique(rows["other"].to_numpy(), return_inverse=True)
+        return {"ids": ids, "n_likes": n_likes, "keys": keys, "places": places.astype(np.int32)}
+
+    hashed = likes.selectExpr(key, f"xxhash64({other_key}) AS other")
+    return Parts.read(pack_ranges(hashed, [key, "other"], count, prepare), count)
+
+
+def _terms(key: str, likes: Block, factors: np.ndarray) -> pa.Table:
+    """Per id of a range, the sums of the other side's factors and of their products."""
+    liked, starts = factors.T.take(likes["places"], axis=1), likes["n_likes"].cumsum() - likes["n_likes"]
+    products = [np.add.reduceat(liked[i] * liked[j], starts) for i, j in zip(*np.triu_indices(len(liked)))]
+    sums = {"products": np.column_stack(products), "sums": np.add.reduceat(liked, starts, axis=1).T}
+    return pa.table({key: likes["ids"], **{n: list_column(own) for n, own in sums.items()}, "n_likes": likes["n_likes"]})
