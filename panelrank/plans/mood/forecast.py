@@ -185,7 +185,7 @@ def sweep_windows(
     """Cross-validate the 'listed' tree for each look-back length, beside the error of a constant forecast."""
 
     def score(window_days: int) -> tuple:
-        table = lookback.lookback_features(panel, window_days)
+        table = lookback.some_lookback_features(panel, window_days, [*listed, "mood_mean"])
         experiment = Experiment(table, fold_number(DAY_KEYS, n_folds), range(n_folds), listed, ["listed"])
         n_rows, mean = experiment.rows.agg(F.expr("count(*)"), F.expr("avg(target)")).first()
         constant = regression_errors(experiment.rows, prediction=literal(mean)).first()

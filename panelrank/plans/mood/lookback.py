@@ -34,10 +34,13 @@ TEST_SPLIT = {"test": 0.15}
 THREE_WAY_SPLIT = {**TEST_SPLIT, "validation": 0.85 * 0.18}
 
 
-def lookback_table(panel: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
+def lookback_table(
+    panel: DataFrame, window_days: int = WINDOW_DAYS, averaged: Sequence[str] = tuple(columns.PANEL_COLUMNS)
+) -> DataFrame:
     """Summarise each person's last `window_days` panel rows, with their next mean mood as ``target``.
 
-    Rows are left out if they have no target, or if their window is short or holds a null.
+    Rows are left out if they have no target, or if their window is short or holds a null, whichever of the panel's
+    columns are `averaged`.
     """
     if window_days < 2:
         raise ValueError("A look-back window needs at least two days to have a deviation.")
@@ -47,8 +50,8 @@ def lookback_table(panel: DataFrame, window_days: int = WINDOW_DAYS) -> DataFram
     sleep = {f"sleep_{statistic}": ("sleep_mean", statistic) for statistic in columns.SLEEP_STATISTICS}
     days = with_rolling(days, *DAY_KEYS, window_days, sleep | {"n_complete": (f"int({complete})", "sum")})
 
-    usable = rolling_means(days, *DAY_KEYS, columns.PANEL_COLUMNS, window_days).where(f"n_complete = {window_days}")
-    table = usable.selectExpr(*DAY_KEYS, *WEEKDAY_FLAGS, *columns.PANEL_COLUMNS, f"{array(sleep)} AS sleep", "target")
+    usable = rolling_means(days, *DAY_KEYS, averaged, window_days).where(f"n_complete = {window_days}")
+    table = usable.selectExpr(*DAY_KEYS, *WEEKDAY_FLAGS, *averaged, f"{array(sleep)} AS sleep", "target")
     return table.where("target IS NOT NULL")
 
 
@@ -57,6 +60,13 @@ def lookback_features(panel: DataFrame, window_days: int = WINDOW_DAYS) -> DataF
     return unpack_arrays(lookback_table(panel, window_days), columns.LOOKBACK_ARRAYS)
 
 
+def some_lookback_features(panel: DataFrame, window_days: int, features: Sequence[str]) -> DataFrame:
+    """Keys, target and some of the `lookback_features`. Spark cannot prune the others from their shared window."""
+    sources = {name: columns.LOOKBACK_ARRAYS.get(name, [name]) for name in columns.PANEL_COLUMNS}
+    table = lookback_table(panel, window_days, [name for name, own in sources.items() if set(own) & set(features)])
+    return unpack_arrays(table, columns.LOOKBACK_ARRAYS).select(*DAY_KEYS, *dict.fromkeys(features), "target")
+
+
 def run_lookback_table(
     spark: SparkSession, panel: Source, output_dir: str, window_days: int = WINDOW_DAYS
 ) -> DataFrame:
