@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from panelrank.operators.skew import use_all_cores
 from panelrank.sources import files
+from panelrank.sources.workspace import materialize
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,6 +18,15 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_corpus_table(spark, data_dir, "documents"), "doc_id")
 
 
+def read_documents_for_passes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents for a job that scans them several times: shuffled once at most, and never with a file per core."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    dealt = use_all_cores(docs, "doc_id")
+    if dealt is docs or len(docs.inputFiles()) >= spark.sparkContext.defaultParallelism:
+        return docs
+    return materialize(dealt)
+
+
 def in_fold(n_folds: int, fold: int) -> Column:
     """Whether the CRC-32 of a row's `doc_id`, as text, leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrank.llm.arrays import runs
-from panelrank.llm.corpus import in_fold, read_documents
+from panelrank.llm.corpus import in_fold, read_documents_for_passes
 from panelrank.llm.maxent import REACH, MaxEntropy, Run, initial_weights, take_step
 from panelrank.llm.tasks import PIECE_BYTES, Columns, keep, map_batches, small_batches, text_pieces, tidying
 from panelrank.llm.word_classes import WordClasses, build_classes
@@ -87,12 +87,13 @@ def fit_language_model(
     """
     spark, texts = docs.sparkSession, docs.select("text")
     with tidying(spark):
-        partial_counts = map_batches(texts, _count_tokens, "token binary, n bigint")
-        counts = keep(partial_counts.groupBy("token").agg(F.sum("n").alias("n")))
-        classes, n_tokens, n_distinct = build_classes(counts, frequent_tokens)
         draw = F.pmod(F.xxhash64("text"), _MEASURING_ONE_IN * n_batches).cast("int")
         batch = F.when(draw < n_batches, _MEASURING_BATCH).otherwise(draw % n_batches)
-        training = _Training(materialize(texts.withColumn("batch", batch), ["batch"]), n_batches, classes, hash_bits)
+        stored = materialize(texts.withColumn("batch", batch), ["batch"])
+        partial_counts = map_batches(stored.select("text"), _count_tokens, "token binary, n bigint")
+        counts = keep(partial_counts.groupBy("token").agg(F.sum("n").alias("n")))
+        classes, n_tokens, n_distinct = build_classes(counts, frequent_tokens)
+        training = _Training(stored, n_batches, classes, hash_bits)
         for step in range(max_epochs * n_batches):
             training.learn(step % n_batches)
             if step + 1 >= n_batches and training.last_progress() < tolerance:
@@ -140,7 +141,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a model of the corpus, with a seventh held out of training."""
-    docs = read_documents(spark, data_dir)
+    docs = read_documents_for_passes(spark, data_dir)
     model = fit_language_model(docs.where(~in_fold(*HELD_OUT)))
     return score_documents(docs, model).select(
         "doc_id",

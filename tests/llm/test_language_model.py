@@ -136,3 +136,14 @@ def test_empty_tables(spark, model):
     untrained = fit_language_model(documents(spark, []), n_batches=1, hash_bits=4)
     scored = score_documents(documents(spark, [(1, "a b"), (2, None)]), untrained)
     assert rows_of(scored) == [(1, 3, 0, 0, 0), (2, 1, 0, 0, 0)]
+
+
+@pytest.mark.parametrize("has_many_files", [False, True])
+def test_no_pass_over_the_documents_shuffles_them(spark, tmp_path, monkeypatch, has_many_files):
+    monkeypatch.setattr("panelrank.operators.skew._MIN_TASK_BYTES", 1)
+    n_files = spark.sparkContext.defaultParallelism if has_many_files else 1
+    numbers = spark.range(500, numPartitions=n_files).selectExpr("id AS doc_id", "string(id) AS text")
+    numbers.write.parquet(str(tmp_path / "documents.parquet"))
+    docs = language_model.read_documents_for_passes(spark, str(tmp_path))
+    assert docs.count() == 500 and "Exchange" not in docs._jdf.queryExecution().executedPlan().toString()
+    assert not has_many_files or all("documents.parquet" in name for name in docs.inputFiles())
