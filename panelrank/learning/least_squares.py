@@ -115,4 +115,6 @@ def _terms(key: str, likes: Block, factors: np.ndarray) -> pa.Table:
     liked, starts = factors.T.take(likes["places"], axis=1), likes["n_likes"].cumsum() - likes["n_likes"]
     products = [np.add.reduceat(liked[i] * liked[j], starts) for i, j in zip(*np.triu_indices(len(liked)))]
     sums = {"products": np.column_stack(products), "sums": np.add.reduceat(liked, starts, axis=1).T}
-    return pa.table({key: likes["ids"], **{n: list_column(own) for n, own in sums.items()}, "n_likes": likes["n_likes"]})
+    return pa.table(
+        {key: likes["ids"], **{n: list_column(own) for n, own in sums.items()}, "n_likes": likes["n_likes"]}
+    )
