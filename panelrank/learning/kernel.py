@@ -7,6 +7,7 @@ Newton steps whose sums Spark gathers. Models that are fitted together share eve
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,14 @@ class RegressionProblem:
     held_out: int
 
 
+class Regression(Protocol):
+    """A kernel model, or any other that was fitted to a `problem` and predicts for a batch."""
+
+    problem: RegressionProblem
+
+    def predict(self, batch: pa.RecordBatch) -> np.ndarray: ...
+
+
 @dataclass
 class KernelModel:
     """One weight per landmark, and a last one for the constant."""
@@ -114,7 +123,7 @@ def fit_kernel_models(
 
 
 def predict_kernel_models(
-    rows: DataFrame, models: Sequence[KernelModel], keep: Sequence[str], held_out_only: bool
+    rows: DataFrame, models: Sequence[Regression], keep: Sequence[str], held_out_only: bool
 ) -> DataFrame:
     """(`keep`, model_no, prediction) from every model, for all rows or for its held-out fold."""
 

@@ -11,8 +11,12 @@ from panelrank.learning.extra_trees import fit_extra_trees
 from panelrank.operators.encoding import with_vector
 from panelrank.sources.tables import local_table
 
+TREE_DEPTH, MIN_LEAF_ROWS = 4, 10
 
-def fit_regression_tree(rows: DataFrame, depth: int = 4, min_leaf_rows: int = 10) -> DecisionTreeRegressionModel:
+
+def fit_regression_tree(
+    rows: DataFrame, depth: int = TREE_DEPTH, min_leaf_rows: int = MIN_LEAF_ROWS
+) -> DecisionTreeRegressionModel:
     """Fit a tree that predicts ``target`` from the vector ``features``."""
     learner = DecisionTreeRegressor(
         labelCol="target", maxDepth=depth, minInstancesPerNode=min_leaf_rows, seed=DEFAULT_SEED

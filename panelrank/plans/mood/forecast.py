@@ -17,8 +17,9 @@ from panelrank.functions.draws import fold_number, split_name
 from panelrank.functions.numeric import clip
 from panelrank.functions.sql import array, assign, literal
 from panelrank.learning.components import FoldMoments, Projection
-from panelrank.learning.data import arranged, learner_tasks
-from panelrank.learning.kernel import RegressionProblem, fit_kernel_models, predict_kernel_models
+from panelrank.learning.data import TrainingRows, arranged, learner_tasks
+from panelrank.learning.fold_trees import fit_fold_trees
+from panelrank.learning.kernel import Regression, RegressionProblem, fit_kernel_models, predict_kernel_models
 from panelrank.learning.trees import fit_regression_tree
 from panelrank.operators.encoding import with_vector
 from panelrank.operators.joins import union_all
@@ -38,6 +39,9 @@ SWEPT_WINDOWS = (2, 3, 4, 7)
 _MIN_TREE_ROWS = 5000
 _KEPT = [*DAY_KEYS, "fold", "target"]
 
+# Beyond this many rows, the trees of all trials grow in shared passes instead of one Spark ML fit each.
+_MAX_ML_TREE_ROWS = 50_000
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -83,6 +87,12 @@ class Experiment:
 
     def tree_predictions(self, held_out_only: bool) -> DataFrame:
         """Fit one regression tree per trial, several at a time, and predict with each."""
+        n_rows, problems = sum(self.fold_rows.values()), [trial.problem for trial in self.trials]
+        if problems and n_rows > _MAX_ML_TREE_ROWS:
+            read = [name for problem in problems for name in problem.inputs.columns]
+            n_tasks = learner_tasks(n_rows, _MIN_TREE_ROWS, len(set(read)))
+            training = TrainingRows(self.rows, DAY_KEYS, list(dict.fromkeys(read)), n_rows, n_tasks)
+            return self._predictions(fit_fold_trees(training, problems), held_out_only)
 
         def fit_and_predict(trial: Trial) -> DataFrame:
             problem = trial.problem
@@ -93,7 +103,7 @@ class Experiment:
             prediction = clip("prediction", *problem.target_range)
             return predicted.selectExpr(f"'{trial.method}' AS method_name", *_KEPT, f"{prediction} AS prediction")
 
-        n_tasks = learner_tasks(sum(self.fold_rows.values()), _MIN_TREE_ROWS * max(1, len(self.trials)))
+        n_tasks = learner_tasks(n_rows, _MIN_TREE_ROWS * max(1, len(self.trials)))
         with cached(arranged(self.rows, DAY_KEYS, n_tasks)) as laid_out:
             predictions = map_concurrently(self.rows.sparkSession, fit_and_predict, self.trials)
         return union_all(predictions) if predictions else self._no_predictions()
@@ -103,6 +113,9 @@ class Experiment:
         if not self.trials:
             return self._no_predictions()
         models = fit_kernel_models(self.rows, DAY_KEYS, [trial.problem for trial in self.trials])
+        return self._predictions(models, held_out_only)
+
+    def _predictions(self, models: Sequence[Regression], held_out_only: bool) -> DataFrame:
         methods = array(literal(trial.method) for trial in self.trials)
         predictions = predict_kernel_models(self.rows, models, _KEPT, held_out_only)
         return predictions.selectExpr(f"{methods}[int(model_no)] AS method_name", *_KEPT, "prediction")
